@@ -84,6 +84,12 @@ def carry_forward(values: Column) -> Column:
     return F.flatten(F.transform(held, lambda run: F.array_repeat(run["value"], run["length"])))
 
 
+def count_before(values: Column, condition: Callable[[Column], Column]) -> Column:
+    """For every position, how many earlier elements meet the condition."""
+    between_matches = runs(F.concat(nulls(1), values), lambda _, value: condition(value))
+    return F.flatten(F.transform(between_matches, lambda run, n: F.array_repeat(n, run["length"])))
+
+
 def quantile_of_sorted(ordered: Column, probability: float) -> Column:
     """The exact, linearly interpolated quantile of a sorted array; null if it is empty."""
     position = (F.size(ordered) - 1) * probability
@@ -131,7 +137,7 @@ def scatter(entries: Column, length: int) -> Column:
     """Put each struct at its ``day_no`` in an array of ``length`` days, in one pass.
 
     ``entries`` must be in the order of their distinct ``day_no``, or null for none. Days without
-    an entry are null.
+    an entry are null. Entries on consecutive days are moved as one block.
     """
 
     def spread(known: Column) -> Column:
@@ -141,8 +147,11 @@ def scatter(entries: Column, length: int) -> Column:
         def with_gap(entry: Column, index: Column) -> Column:
             return F.concat(F.array(entry), nulls(day_of(index + 1) - entry["day_no"] - 1))
 
-        from_first_entry = F.coalesce(F.flatten(F.transform(known, with_gap)), F.array())
-        return F.concat(nulls(day_of(0)), from_first_entry)
+        after_last = day_of(F.size(known) - 1) + 1
+        from_first = F.when(
+            after_last - day_of(0) == F.size(known), F.concat(known, nulls(length - after_last))
+        ).otherwise(F.flatten(F.transform(known, with_gap)))
+        return F.concat(nulls(day_of(0)), F.coalesce(from_first, F.array()))
 
     return let(entries, spread)
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
+# A feature whose variance is below this share of its mean square is constant but for rounding.
+CONSTANT = 1e-9
 # Standardised features whose spread in some direction is below this share count as collinear.
 COLLINEAR = 1e-11
 
@@ -31,18 +33,15 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Moments:
-    """Sums of products of a constant, the features and the target, and the features' ranges."""
+    """The sums of all products of a constant, the features and the target, in that order."""
 
     features: Sequence[str]
     products: np.ndarray
-    least: np.ndarray
-    greatest: np.ndarray
 
     @classmethod
     def empty(cls, features: Sequence[str]) -> Moments:
         """The moments of no rows."""
-        count = len(features)
-        return cls(features, np.zeros((count + 2,) * 2), np.full(count, np.inf), np.full(count, -np.inf))
+        return cls(features, np.zeros((len(features) + 2,) * 2))
 
     @property
     def target_mean(self) -> float | None:
@@ -50,12 +49,7 @@ class Moments:
         return float(units / rows) if rows else None
 
     def __add__(self, other: Moments) -> Moments:
-        return Moments(
-            self.features,
-            self.products + other.products,
-            np.minimum(self.least, other.least),
-            np.maximum(self.greatest, other.greatest),
-        )
+        return Moments(self.features, self.products + other.products)
 
     def fit(self) -> LinearModel:
         """The unpenalised fit. A constant feature gets weight 0, and collinear ones share theirs."""
@@ -64,7 +58,7 @@ class Moments:
             return LinearModel({}, 0, None)
         means = self.products[0, 1:] / rows
         centred = self.products[1:, 1:] - rows * np.outer(means, means)
-        used = np.flatnonzero((self.least < self.greatest) & (centred.diagonal()[:-1] > 0))
+        used = np.flatnonzero(centred.diagonal()[:-1] > CONSTANT * self.products.diagonal()[1:-1])
         scale = np.sqrt(centred.diagonal()[used])
         correlation = centred[np.ix_(used, used)] / np.outer(scale, scale)
         slopes = np.zeros(len(self.features))
@@ -80,22 +74,18 @@ def moments_by(
 ) -> dict[object, Moments]:
     """The moments of each of a few groups of rows that have no nulls."""
     factors = ["1D", *(f"double({name})" for name in (*features, target))]
-    sums = (f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
-    ranges = ([f"{end}(double({name}))" for name in features] for end in ("min", "max"))
-    aggregates = (F.expr(f"array({', '.join(terms)})") for terms in (sums, *ranges))
+    sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
 
     def symmetric(upper: Sequence[float]) -> np.ndarray:
         matrix = np.zeros((len(factors),) * 2)
         matrix[np.triu_indices(len(factors))] = upper
         return matrix + np.triu(matrix, 1).T
 
-    return {
-        group: Moments(features, symmetric(upper), np.array(least), np.array(greatest))
-        for group, upper, least, greatest in rows.groupBy(by).agg(*aggregates).collect()
-    }
+    groups = rows.groupBy(by).agg(F.expr(f"array({sums})")).collect()
+    return {group: Moments(features, symmetric(upper)) for group, upper in groups}
 
 
-def predict(weights: Mapping[str, float]) -> Column:
+def predict(weights: Mapping[str, float | Column]) -> Column:
     """The prediction of a linear model; null for a model that had nothing to learn from."""
     terms = (F.col(name) * weight for name, weight in weights.items() if name != INTERCEPT)
     return sum(terms, F.lit(weights.get(INTERCEPT)).cast("double"))

@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from demandprep.functions.numeric import mae, rmse
-from demandprep.models.least_squares import LinearModel, Moments, moments_by, predict
+from demandprep.models.least_squares import INTERCEPT, LinearModel, Moments, moments_by, predict
 from demandprep.models.quality import report_quality
 from demandprep.operators.folds import TEST, assign_folds, place_in_folds
+from demandprep.operators.tables import evaluated_once
 from demandprep.schemas import BIGINT, DOUBLE, INT, PREDICTORS, SERIES_KEY, STRING, schema_of
 from demandprep.session import small_table
 from demandprep.settings import LAGS
@@ -17,6 +19,7 @@ from demandprep.sources.storage import Location
 
 WEIGHTS = schema_of(term=STRING, weight=DOUBLE)
 FOLD_WEIGHTS = schema_of(fold=INT, term=STRING, weight=DOUBLE)
+FOLD_MODELS = schema_of(fold=INT, weights=ArrayType(DOUBLE))
 FOLD_FITS = schema_of(fold=INT, train_rows=BIGINT, train_rmse=DOUBLE)
 
 
@@ -25,7 +28,7 @@ def fit_per_fold(features: DataFrame, folds: DataFrame) -> dict[int, LinearModel
 
     Training sets are nested, so a fold's moments are those of the rows that entered by then.
     """
-    rows = place_in_folds(features.dropna(), folds).dropna(subset=["first_train_fold"])
+    rows = place_in_folds(_complete(features), folds).dropna(subset=["first_train_fold"])
     entering = moments_by(rows, PREDICTORS, "sales", "first_train_fold")
     known, models = Moments.empty(PREDICTORS), {}
     for (fold,) in sorted(folds.select("fold").collect()):
@@ -42,10 +45,14 @@ def store_fold_weights(models: dict[int, LinearModel], location: Location) -> No
 
 def score_per_fold(models: dict[int, LinearModel], features: DataFrame, folds: DataFrame) -> DataFrame:
     """Each fold's training error, and its errors on the complete rows of its test period."""
-    own_model = (F.when(F.col("fold") == fold, predict(m.weights)) for fold, m in models.items())
+    spark = features.sparkSession
+    terms = [INTERCEPT, *PREDICTORS]
+    weights = [(fold, [model.weights.get(term) for term in terms]) for fold, model in models.items()]
+    prediction = predict({term: F.get("weights", position) for position, term in enumerate(terms)})
     scores = (
-        assign_folds(features.dropna(), folds, roles=[TEST])
-        .withColumn("error", F.coalesce(*own_model, F.lit(None)) - F.col("sales"))
+        assign_folds(_complete(features), folds, roles=[TEST])
+        .join(F.broadcast(small_table(spark, weights, FOLD_MODELS)), "fold")
+        .withColumn("error", prediction - F.col("sales"))
         .groupBy("fold")
         .agg(
             F.count("*").alias("test_rows"),
@@ -55,7 +62,7 @@ def score_per_fold(models: dict[int, LinearModel], features: DataFrame, folds: D
     )
     fits = [(fold, model.train_rows, model.train_rmse) for fold, model in models.items()]
     return (
-        small_table(features.sparkSession, fits, FOLD_FITS)
+        small_table(spark, fits, FOLD_FITS)
         .join(scores, "fold", "left")
         .fillna({"test_rows": 0})
         .select("fold", "train_rows", "test_rows", "train_rmse", "test_rmse", "test_mae")
@@ -104,3 +111,8 @@ def report_forecast_errors(forecasts: DataFrame, train_mean: float | None, folde
         rmse(F.lit(train_mean) - sales).alias("train_mean_rmse"),
     )
     return report_quality(errors.first().asDict(), folder)
+
+
+def _complete(features: DataFrame) -> DataFrame:
+    """The date, sales and predictors of the rows that have them all."""
+    return evaluated_once(features.select("date", "sales", *PREDICTORS)).dropna()

@@ -1,6 +1,6 @@
 """The chance that a series sells anything on a day, by logistic regression.
 
-Every input is a small count or a flag. Spark therefore reduces any number of training cells to a
+Every input is a flag or a coarse rate. Spark therefore reduces any number of training cells to a
 bounded table of distinct patterns in one pass, and the iterative fit runs on that, with weights.
 """
 
@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandprep.functions import arrays
 from demandprep.models.quality import report_quality
 from demandprep.operators.features import FLAG_INPUTS, calendar_flags
 from demandprep.operators.histories import SALES, Histories
@@ -21,24 +22,35 @@ from demandprep.session import checkpointed
 from demandprep.sources.formats import stored
 from demandprep.sources.storage import Location
 
-# How many days back each count of selling days looks. The far past is probed on every fifth day.
-LOOK_BACKS = {"last_week": range(1, 8), "last_month": range(8, 29), "earlier": range(30, 130, 5)}
-FLAGS = ["is_weekend", "snap", "priced", "after_gap"]
+# The stretches of earlier days over which a series' rate of selling days is measured.
+LOOK_BACKS = {"last_week": 7, "last_month": 28, "last_half_year": 182}
+FLAGS = ["is_weekend", "snap", "priced", "dormant"]
+LOG_ODDS_STEP = 0.5
 
 
 def occurrence_patterns(priced: Histories, since: date | None = None) -> DataFrame:
     """Every known cell: whether it ``sold``, and what was known about it the day before."""
+    counts = {
+        "sold_so_far": arrays.count_before(F.col(SALES), lambda value: value > 0),
+        "missing_so_far": arrays.count_before(F.col(SALES), F.isnull),
+    }
 
-    def selling_days(days_back: range) -> Column:
-        sold = (f"IF(get({SALES}, day_no - {back}) > 0, 1, 0)" for back in days_back)
-        return F.expr(" + ".join(sold))
+    def within(count: str, days: int) -> Column:
+        return F.expr(f"{count}[day_no] - {count}[greatest(day_no - {days}, 0)]")
 
-    known = {name: selling_days(days_back) for name, days_back in LOOK_BACKS.items()}
-    known |= calendar_flags() | {
-        "priced": F.isnotnull("sell_price"),
-        "after_gap": F.isnull(F.get(SALES, F.col("day_no") - 7)),
-    }
-    cells = priced.daily(*FLAG_INPUTS, since=since).dropna(subset=["sales"])
+    def observed(days: int) -> Column:
+        return F.least("day_no", F.lit(days)) - within("missing_so_far", days)
+
+    def log_odds(days: int) -> Column:
+        sold = within("sold_so_far", days)
+        odds = (sold + 0.5) / (observed(days) - sold + 0.5)
+        return F.rint(F.log(odds) / LOG_ODDS_STEP) * LOG_ODDS_STEP
+
+    month = LOOK_BACKS["last_month"]
+    known = {name: log_odds(days) for name, days in LOOK_BACKS.items()} | calendar_flags()
+    known["priced"] = F.isnotnull("sell_price")
+    known["dormant"] = (within("sold_so_far", month) == 0) & (observed(month) > 0)
+    cells = priced.with_columns(counts).daily(*FLAG_INPUTS, since=since).dropna(subset=["sales"])
     return cells.select("date", *SERIES_KEY, (F.col("sales") > 0).alias("sold"), *named(known))
 
 
@@ -78,8 +90,5 @@ def _label() -> Column:
 
 
 def _features() -> Column:
-    """Each count as smoothed log-odds, the flags, and whether the last four weeks had no sale."""
-    odds = [F.log((F.col(n) + 0.5) / (len(days) - F.col(n) + 0.5)) for n, days in LOOK_BACKS.items()]
-    dormant = F.col("last_week") + F.col("last_month") == 0
-    flags = [column.cast("double") for column in (*map(F.col, FLAGS), dormant)]
-    return array_to_vector(F.array(*odds, *flags)).alias("features")
+    inputs = (F.col(name).cast("double") for name in (*LOOK_BACKS, *FLAGS))
+    return array_to_vector(F.array(*inputs)).alias("features")

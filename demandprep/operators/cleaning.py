@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from demandprep import schemas
 from demandprep.functions import arrays
+from demandprep.operators import windows
+from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import SALES, Histories
-from demandprep.operators.prices import with_prices
+from demandprep.operators.joins import join_calendar
+from demandprep.operators.prices import join_prices, with_prices
 from demandprep.operators.tables import conform
 from demandprep.settings import SNAP_FLAGS, CleanSettings
 
@@ -49,6 +52,25 @@ def clean_table(cleaned: Histories) -> DataFrame:
     return conform(cleaned.daily(*CLEAN_CALENDAR_COLUMNS), schemas.CLEAN)
 
 
+def clean_daily_rows(
+    rows: DataFrame, days: DayAxis, prices: DataFrame, settings: CleanSettings = CleanSettings()
+) -> DataFrame:
+    """The clean table of sales that come in long form, each series over a span of its own.
+
+    ``rows`` are unique per series and ``date``, and have ``state_id`` and ``sales``. A date that a
+    series skips counts as a missing value.
+    """
+    dense = windows.complete_dates(rows.select(*schemas.DAY_KEY, "state_id", "sales"), ["state_id"])
+    cleaned = (
+        join_calendar(dense, days, *CLEAN_CALENDAR_COLUMNS, on="date")
+        .transform(join_prices, prices, days)
+        .transform(windows.ffill, "sales", settings.fill_limit)
+        .transform(windows.cap_outliers, "sales", settings)
+        .transform(windows.ffill, "sell_price")
+    )
+    return conform(cleaned, schemas.CLEAN)
+
+
 def raw_panel(priced: Histories) -> DataFrame:
     """Every cell as it was delivered, with its labels, its calendar row and its week's price."""
     described = [name for name in schemas.CALENDAR.names if name not in ("d", "date")]

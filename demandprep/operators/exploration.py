@@ -4,7 +4,7 @@ Cells are first reduced to totals per day and group, inside the tasks that read
 joined to those totals, and every mean is a ratio of their sums.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -139,16 +139,40 @@ def hierarchy_weekly_totals(priced: Histories) -> DataFrame:
 
 
 def correlations(rows: DataFrame, by: str, features: Sequence[str], target: str) -> DataFrame:
-    """Per group and feature, Pearson's correlation with the target over the rows that have both."""
+    """Per group and feature, Pearson's correlation with the target over the rows that have both.
 
-    def correlation(feature: str) -> Column:
-        y, x = F.col(target), F.col(feature)
-        paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-        varies = (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))
-        pearson = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-        return record(feature=feature, pairs=F.count(paired_x), correlation=F.when(varies, pearson))
+    Rows are summed per pattern of missing features, so the features share the target's sums.
+    """
+
+    def sums(name: str) -> Column:
+        x, y = f"double({name})", f"double({target})"
+        fields = f"min({x}) AS low, max({x}) AS high, sum({x}) AS x, sum({x} * {x}) AS xx"
+        return F.expr(f"struct({fields}, sum({x} * {y}) AS xy)").alias(name)
+
+    pattern = F.expr(" | ".join(f"IF({name} IS NULL, {2**n}L, 0L)" for n, name in enumerate(features)))
+    per_feature = F.array(*(record(feature=name, own=F.col(name)) for name in features))
+    patterns = (
+        rows.groupBy(by, F.isnotnull(target).alias("has_target"), pattern)
+        .agg(F.count("*").alias("count"), *map(sums, [*features, target]))
+        .select(by, "has_target", "count", F.col(target).alias("other"), F.inline(per_feature))
+    )
+    paired = F.col("has_target") & F.isnotnull("own.x")
+
+    def over_pairs(aggregate: Callable[[Column], Column], name: str) -> Column:
+        return aggregate(F.when(paired, F.col(name)))
 
-    return aggregate_rows(rows, map(correlation, features), [by])
+    def centred(products: str, left: str, right: str) -> Column:
+        return over_pairs(F.sum, products) - over_pairs(F.sum, left) * over_pairs(F.sum, right) / pairs
+
+    def varies(side: str) -> Column:
+        return over_pairs(F.min, f"{side}.low") < over_pairs(F.max, f"{side}.high")
+
+    pairs = over_pairs(total, "count")
+    spreads = centred("own.xx", "own.x", "own.x") * centred("other.xx", "other.x", "other.x")
+    pearson = F.try_divide(centred("own.xy", "own.x", "other.x"), F.sqrt(spreads))
+    return patterns.groupBy(by, "feature").agg(
+        pairs.alias("pairs"), F.when(varies("own") & varies("other"), pearson).alias("correlation")
+    )
 
 
 def _mean_sales(condition: Column | None = None) -> Column:

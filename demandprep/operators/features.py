@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandprep import schemas
 from demandprep.functions import arrays, calendar
 from demandprep.operators.folds import TEST, assign_folds, walk_forward_folds
-from demandprep.operators.histories import SALES, Histories
+from demandprep.operators.histories import BY_DAY, SALES, Histories
 from demandprep.operators.tables import conform, named
 from demandprep.schemas import DAY_KEY, SERIES_KEY
 from demandprep.settings import LAGS, ROLLING_WINDOWS, SNAP_FLAGS, SplitSettings
@@ -17,14 +17,20 @@ from demandprep.settings import LAGS, ROLLING_WINDOWS, SNAP_FLAGS, SplitSettings
 FLAG_INPUTS = ["event_name_1", *SNAP_FLAGS.values()]
 
 
-def calendar_flags() -> dict[str, Column]:
-    """The calendar features of a row that has ``date``, ``state_id`` and `FLAG_INPUTS`."""
+def date_flags() -> dict[str, Column]:
+    """The calendar features that follow from a row's ``date`` alone."""
     day = F.col("date")
     return {
         "day_of_week": calendar.day_of_week(day),
         "month": calendar.month_of_year(day),
-        "is_holiday": calendar.is_holiday(F.col("event_name_1")),
         "is_weekend": calendar.is_weekend(day),
+    }
+
+
+def calendar_flags() -> dict[str, Column]:
+    """All calendar features of a row that has ``date``, ``state_id`` and `FLAG_INPUTS`."""
+    return date_flags() | {
+        "is_holiday": calendar.is_holiday(F.col("event_name_1")),
         "snap": calendar.snap_flag(F.col("state_id")),
     }
 
@@ -42,19 +48,22 @@ def calendar_features(clean: DataFrame) -> DataFrame:
 def feature_table(flagged: DataFrame) -> DataFrame:
     """The model input from daily rows with calendar flags, ordered by item, store and date.
 
-    Each series is gathered into one row, so it is series that are ordered, not days, and the range
-    shuffle that gathers them also orders the output. Lags count rows: a series needs one per day.
+    Each task gathers the series that it reads, so whole series are shuffled and ordered, not days.
+    Lags count rows: a series needs one row per day.
     """
-    carried = [name for name in flagged.columns if name not in DAY_KEY]
+    gathered = ["date", "sales", "sell_price", "is_holiday", "snap"]
     series = (
-        flagged.repartitionByRange(*SERIES_KEY)
-        .groupBy(*SERIES_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("date", *carried))).alias("rows"))
-        .withColumn(SALES, F.col("rows.sales"))
-        .sortWithinPartitions(*SERIES_KEY)
+        flagged.groupBy(*SERIES_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct(*gathered))).alias("rows"))
+        .select(*SERIES_KEY, *(F.col("rows")[name].alias(name + BY_DAY) for name in gathered))
+        .orderBy(*SERIES_KEY)
+    )
+    daily = (
+        series.select("*", F.posexplode_outer(SALES).alias("day_no", "sales"))
+        .withColumns({name: F.get(name + BY_DAY, "day_no") for name in gathered})
+        .withColumns(date_flags() | history_features())
     )
-    daily = series.select(*SERIES_KEY, SALES, F.posexplode_outer("rows").alias("day_no", "row"))
-    return conform(daily.select(*SERIES_KEY, "row.*", *named(history_features())), schemas.FEATURES)
+    return conform(daily, schemas.FEATURES)
 
 
 def features_of(

@@ -30,15 +30,19 @@ PRICES = "sell_price" + BY_DAY
 
 @dataclass(frozen=True)
 class Histories:
-    """A ``frame`` with one row per series; each ``<name>_by_day`` column runs along ``days``."""
+    """A ``frame`` with one row per series; each ``<name>_by_day`` column runs along ``days``.
+
+    ``tasks`` is set for an input so small that Spark, which judges by bytes, would leave cores idle.
+    """
 
     frame: DataFrame
     days: DayAxis
+    tasks: int | None = None
 
     @classmethod
     def of(cls, matrix: SalesMatrix, days: DayAxis) -> Histories:
         """Pack the matrix' columns for these days, in date order."""
-        return cls(matrix.pack(days.labels, SALES), days)
+        return cls(matrix.pack(days.labels, SALES), days, matrix.spread_over)
 
     @property
     def day_arrays(self) -> list[str]:
@@ -54,7 +58,8 @@ class Histories:
 
     def join(self, series: DataFrame, how: str = "left") -> Histories:
         """Join a table that has at most one row per series."""
-        return self.transform(lambda frame: join_series(frame, series, how))
+        frame = self.frame.repartition(self.tasks, *SERIES_KEY) if self.tasks else self.frame
+        return replace(self, frame=join_series(frame, series, how))
 
     def checkpointed(self) -> Histories:
         """Compute the histories once, for a job that reads them several times."""
@@ -70,7 +75,7 @@ class Histories:
             kept = F.slice(name, self.days.position(shared.first) + 1, len(shared))
             return F.concat(arrays.nulls(leading), kept, arrays.nulls(trailing))
 
-        return Histories(self.frame.withColumns({n: moved(n) for n in self.day_arrays}), days)
+        return replace(self.with_columns({name: moved(name) for name in self.day_arrays}), days=days)
 
     def before(self, cutoff: date) -> Histories:
         """Keep the days that precede ``cutoff``."""

@@ -44,6 +44,11 @@ class SalesMatrix:
         """All other columns."""
         return [name for name in self.frame.columns if not name.startswith(self.prefix)]
 
+    @property
+    def spread_over(self) -> int | None:
+        """The number of cores, if the matrix has too few files to occupy them all."""
+        return self._cores if self._cores_per_file > 1 else None
+
     def series(self) -> DataFrame:
         """The labels of every series; no day column is read."""
         return self._reading([]).select(*self.labels)
@@ -67,13 +72,13 @@ class SalesMatrix:
         A matrix with enough files for all cores is packed as it is scanned. A smaller one is also
         spread over the cores by series, because each of its rows is thousands of cells of work.
         """
-        if self._cores_per_file == 1:
+        if not self.spread_over:
             return self.frame.select(*self.labels, self._cells(columns).alias(into))
         # With text rather than a number as the tag, all groups share one piece of generated code.
         groups = self._in_groups(columns, lambda number, _: F.lit(f"{number:04}"))
         in_order = F.sort_array(F.collect_list(F.struct("tag", "cells")))
         return (
-            groups.repartition(self._cores, *SERIES_KEY)
+            groups.repartition(self.spread_over, *SERIES_KEY)
             .groupBy(*self.labels)
             .agg(F.flatten(in_order["cells"]).alias(into))
         )
@@ -92,10 +97,11 @@ class SalesMatrix:
         count = min(self._cores_per_file, len(columns) // MIN_GROUP_WIDTH) if self.scan else 1
         width = math.ceil(len(columns) / max(1, count))
         groups = [list(columns[start : start + width]) for start in range(0, len(columns), width)]
+        labels = [F.col(name) for name in self.labels]
         return union_all(
-            self._reading(names)
-            .select(*self.labels, tag(number, names), self._cells(names))
-            .toDF(*self.labels, "tag", "cells")
+            self._reading(names).select(
+                *labels, tag(number, names).alias("tag"), self._cells(names).alias("cells")
+            )
             for number, names in enumerate(groups)
         )
 

@@ -7,7 +7,7 @@ from demandprep.functions import arrays
 from demandprep.functions.numeric import pct_lift, total
 from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import PRICES, Histories
-from demandprep.operators.joins import distinct_prices, join_series
+from demandprep.operators.joins import join_series
 from demandprep.operators.tables import positive_only
 from demandprep.schemas import BIGINT, INT, PRICE_KEY, SERIES_KEY, schema_of
 from demandprep.session import small_table
@@ -18,6 +18,11 @@ WEEKS = schema_of(week_no=INT, wm_yr_wk=BIGINT, day_no=INT, days=INT)
 WEEKS_PER_BLOCK = 32
 
 
+def distinct_prices(prices: DataFrame) -> DataFrame:
+    """One row per store, item and week; rows that agree in these are copies."""
+    return prices.groupBy(*PRICE_KEY).agg(F.max("sell_price").alias("sell_price"))
+
+
 def join_weeks(rows: DataFrame, days: DayAxis, on: str = "wm_yr_wk", how: str = "inner") -> DataFrame:
     """Add a week's number on the axis, its ``wm_yr_wk``, its first ``day_no`` and its ``days``."""
     weeks = [(week_no, *week) for week_no, week in enumerate(days.weeks())]
@@ -63,6 +68,15 @@ def with_prices(histories: Histories, prices: DataFrame, *, carry_forward: bool)
     return priced.transform(lambda frame: frame.withColumn(PRICES, daily).drop("weekly_prices"))
 
 
+def join_prices(rows: DataFrame, prices: DataFrame, days: DayAxis) -> DataFrame:
+    """Add to daily rows the raw ``sell_price`` of their store, item and ``wm_yr_wk``.
+
+    The join is by series rather than by week, so it shares its shuffle with per-series windows.
+    """
+    priced = join_series(join_weeks(rows, days, how="left"), weekly_prices(prices, days))
+    return priced.select(*rows.columns, F.get("weekly_prices", "week_no").alias("sell_price"))
+
+
 def first_price_dates(prices: DataFrame, days: DayAxis) -> DataFrame:
     """Per series that has a price on the axis, its ``first_priced_date``."""
     priced = join_weeks(prices.dropna(subset=["sell_price"]), days)

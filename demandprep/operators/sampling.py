@@ -10,9 +10,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandprep.functions.numeric import sample_std
 from demandprep.operators.joins import distinct_series
 from demandprep.operators.quantiles import exact_quantiles
-from demandprep.operators.tables import first_rows
+from demandprep.operators.tables import aggregate_rows, first_rows, record
 from demandprep.schemas import SERIES_KEY
 from demandprep.settings import INTERMITTENT, SampleSettings
 
@@ -20,6 +21,7 @@ TERTILES = (Fraction(1, 3), Fraction(2, 3))
 TERTILE_LABELS = ("low", "mid", "high")
 TERTILE_COLUMNS = {"cv": "cv_tertile", "mean_sales": "mean_tertile"}
 STRATUM_KEY = ["demand_type", "stratum"]
+COMPARED_MEASURES = ("mean_sales", "cv", "zero_ratio", "missing_ratio", "trend_slope")
 
 
 def sampleable(profile: DataFrame) -> DataFrame:
@@ -87,6 +89,28 @@ def stratified_sample(profile: DataFrame, settings: SampleSettings = SampleSetti
     )
 
 
+def representativeness(profile: DataFrame, sample: DataFrame) -> DataFrame:
+    """Per demand type and profile measure, the sample's mean beside that of all sampleable series.
+
+    ``standardized_gap`` is their difference in standard deviations of all those series.
+    """
+    drawn = F.col("drawn")
+    series = in_sample(sampleable(profile), sample.select(*SERIES_KEY, F.lit(True).alias("drawn")), "left")
+
+    def comparison(measure: str) -> Column:
+        overall, sampled = F.avg(measure), F.avg(F.when(drawn, F.col(measure)))
+        return record(
+            measure=measure,
+            all_series=F.count("*"),
+            sampled_series=F.count(drawn),
+            all_mean=overall,
+            sample_mean=sampled,
+            standardized_gap=F.try_divide(sampled - overall, sample_std(F.col(measure))),
+        )
+
+    return aggregate_rows(series, map(comparison, COMPARED_MEASURES), ["demand_type"])
+
+
 def random_series(rows: DataFrame, count: int, seed: int = SampleSettings.seed) -> DataFrame:
     """Draw ``count`` of the series in ``rows``, numbered by ``draw_no``."""
     return first_rows(distinct_series(rows), _draw_order(seed), count, "draw_no")

@@ -26,6 +26,16 @@ def aggregate_rows(frame: DataFrame, records: Iterable[Column], by: Sequence[str
     return grouped.select(*by, F.inline_outer("records"))
 
 
+def evaluated_once(frame: DataFrame) -> DataFrame:
+    """The same rows, with their columns computed before any later filter looks at them.
+
+    The optimizer copies a column's whole expression into each filter on it. For costly columns that
+    repeats the work, and it can grow generated code beyond what the JVM compiles. A generator of
+    one row is a boundary that it does not cross.
+    """
+    return frame.select(F.inline(F.array(F.struct("*"))))
+
+
 def conform(frame: DataFrame, schema: StructType, *extra: str) -> DataFrame:
     """Keep the schema's columns, in its order and with its types, followed by ``extra``."""
     casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)

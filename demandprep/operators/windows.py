@@ -5,7 +5,7 @@ holds one series, whose length the calendar bounds. Offsets count rows, which ar
 series has exactly one row per date.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +15,19 @@ from demandprep.schemas import SERIES_KEY
 from demandprep.settings import CleanSettings
 
 
+def complete_dates(daily: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Insert a row for every date that a series skips; its columns are null except for ``labels``."""
+    last_date = F.coalesce(F.date_sub(F.lead("date").over(_in_date_order()), 1), "date")
+    kept = (*SERIES_KEY, *labels, "date")
+    values = {name: F.when(F.col("gap") == 0, F.col(name)) for name in daily.columns if name not in kept}
+    return (
+        daily.withColumn("skipped", F.datediff(last_date, "date"))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), "skipped")))
+        .withColumns(values | {"date": F.date_add("date", "gap")})
+        .select(*daily.columns)
+    )
+
+
 def day_index(daily: DataFrame, name: str = "day_index") -> DataFrame:
     """Add each row's position in its series, from 0."""
     return daily.withColumn(name, F.row_number().over(_in_date_order()) - 1)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from demandprep import schemas
@@ -66,14 +66,15 @@ class OutputFolder:
     ) -> dict:
         """Check the frame's schema, replace the output, and return its facts.
 
-        The aggregates in ``measures`` are taken during the write and join the ``facts``.
+        The aggregates in ``measures`` are taken from the stored rows and join the ``facts``.
         """
         require_schema(frame, output.schema, output.name)
         origin = self._origin(source, settings)
-        observation = Observation()
-        observed = frame.observe(observation, *named(measures)) if measures else frame
-        output.sink(observed, self.location(output).path)
-        facts = {**(observation.get if measures else {}), **(facts or {})}
+        path = self.location(output).path
+        output.sink(frame, path)
+        facts = dict(facts or {})
+        if measures:
+            facts |= output.scan(self.spark, path, output.schema).agg(*named(measures)).first().asDict()
         receipt = {"version": uuid.uuid4().hex, "origin": origin, "facts": facts}
         (self.location(output) / RECEIPT).write_text(json.dumps(receipt, indent=2))
         return facts

@@ -7,7 +7,7 @@ from demandprep.queries.preparation_sql import CALENDAR_FEATURE_TABLE, CLEAN_SAL
 def _columns_of(table: str) -> str:
     return f"""
 SELECT column_name, (row_number() OVER ())::INT AS position,
-       IF(column_name IN ('sales', 'sell_price'), replace(column_type, 'FLOAT', 'DOUBLE'), column_type) AS kind
+       IF(column_name IN ('sales', 'sell_price') AND column_type = 'FLOAT', 'DOUBLE', column_type) AS kind
 FROM (DESCRIBE {table})
 """
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandprep.operators import features
-from demandprep.operators.tables import union_all
+from demandprep.operators.tables import first_rows, union_all
 from demandprep.plans import acceptance, steps
 from demandprep.plans.outputs import (
     CALENDAR_FEATURES,
@@ -16,6 +16,7 @@ from demandprep.plans.outputs import (
 )
 from demandprep.plans.preparation import Preparation
 from demandprep.queries.common import clean_histories, clean_sales, output_folder, pre_test_profile
+from demandprep.schemas import DAY_KEY
 from demandprep.settings import SplitSettings
 from demandprep.sources.inputs import Tables
 
@@ -88,6 +89,11 @@ def output_inspection(spark: SparkSession, data_dir: str, output_dir: str | None
     return acceptance.inspect_outputs(outputs)
 
 
+def feature_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The first rows of the feature table in its order of item, store and date."""
+    return first_rows(features.features_of(clean_histories(spark, data_dir)), DAY_KEY, rows, "row_no")
+
+
 def _with_clean_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> OutputFolder:
     outputs = output_folder(spark, output_dir)
     steps.write_clean(Tables(spark, data_dir), outputs)

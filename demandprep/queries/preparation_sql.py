@@ -9,6 +9,11 @@ MODEL_FEATURE_TABLE = features(DATED_CELLS)
 SERIES_PROFILES = f"SELECT * FROM ({BOTH_PROFILES})"
 WALK_FORWARD_FOLDS = folds(horizon=14, step=14)
 
+FEATURE_PREVIEW = f"""
+SELECT (row_number() OVER (ORDER BY item_id, store_id, date))::INT AS row_no, *
+FROM ({MODEL_FEATURE_TABLE}) QUALIFY row_no <= 10
+"""
+
 PREPARE_ALL = f"""
 SELECT 'clean' AS artifact, 13 AS column_count, count(*) AS row_count,
        coalesce(sum(sales::DOUBLE), 0) AS control_total, true AS valid

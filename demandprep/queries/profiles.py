@@ -40,6 +40,12 @@ def stratum_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.allocate_quotas(series_strata(spark, data_dir))
 
 
+def sample_representativeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the stratified sample resembles all series of each demand type."""
+    profile = checkpointed(pre_test_profile(clean_sales(spark, data_dir)))
+    return sampling.representativeness(profile, sampling.stratified_sample(profile))
+
+
 def approx_tertile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the tertile edges that define the strata."""
     return distributions.approx_tertile_edges(pre_test_profile(clean_sales(spark, data_dir)))

@@ -5,6 +5,7 @@ from demandprep.queries.common_sql import (
     CURRENT_REPORTS,
     DATED_CELLS,
     DISTINCT_PRICES,
+    clean,
     clean_sales,
     features,
 )
@@ -86,6 +87,25 @@ SELECT source_table, file_id, file_name, line_no, reason, line_text
 FROM (({SALES_LINES}) UNION ALL ({PRICE_LINES})) WHERE reason IS NOT NULL
 """
 
+_RECEIVED_CELLS = f"""
+WITH latest AS (
+  SELECT item_id, store_id, state_id, date, sales
+  FROM ({SALES_FILES_INGEST}) JOIN sales_files USING (file_id) JOIN retail_calendar USING (d)
+  QUALIFY 1 = row_number() OVER (
+    PARTITION BY item_id, store_id, date ORDER BY received_at DESC, file_id DESC, line_no DESC)
+), spans AS (
+  SELECT item_id, store_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+  FROM latest GROUP BY item_id, store_id
+)
+SELECT item_id, store_id, state_id, IF(latest.date = spans.date, sales, NULL) AS sales,
+       calendar.* REPLACE (nullif(event_name_1, 'None') AS event_name_1)
+FROM spans
+ASOF JOIN latest USING (item_id, store_id, date)
+JOIN retail_calendar AS calendar ON calendar.date = spans.date
+"""
+
+CLEAN_RECEIVED_SALES = clean(_RECEIVED_CELLS)
+
 LATEST_RECEIVED_PRICES = f"""
 SELECT store_id, item_id, wm_yr_wk, sell_price, file_id, received_at, count(*) OVER week AS line_count
 FROM ({PRICE_FILES_INGEST}) JOIN price_files USING (file_id) WHERE sell_price > 0

@@ -1,7 +1,6 @@
 """Parquet, CSV and JSON with declared schemas, written so that they read back unchanged."""
 
 from collections.abc import Sequence
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +90,7 @@ def raw_csv_scan(
 
 def _replacing(frame: DataFrame, path: str, overwrite_mode: str = "static") -> DataFrameWriter:
     """A writer that replaces ``path``. Spark clears it before reading, so it must not be an input."""
-    target = urlsplit(Location(frame.sparkSession, path).absolute())
-    for source in map(urlsplit, frame.inputFiles()):
-        if source[:2] == target[:2] and f"{source.path}/".startswith(f"{target.path}/"):
-            raise InputError(f"refusing to replace {path}, which is being read")
+    target = Location(frame.sparkSession, path)
+    if target.exists() and target.holds_any(frame.inputFiles()):
+        raise InputError(f"refusing to replace {path}, which is being read")
     return frame.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

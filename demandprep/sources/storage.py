@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,9 +37,14 @@ class Location:
             return []
         return [item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path)]
 
-    def absolute(self) -> str:
-        """The full URI, escaped as Spark reports the files that it reads."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether one of the files, named as by ``DataFrame.inputFiles``, is or lies in this one."""
+        own = urlsplit(self._file_system.makeQualified(self._hadoop_path).toUri().toString())
+        return any(
+            (file.scheme, file.netloc) == (own.scheme, own.netloc)
+            and PurePosixPath(file.path).is_relative_to(own.path)
+            for file in map(urlsplit, uris)
+        )
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)

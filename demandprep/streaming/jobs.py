@@ -41,8 +41,8 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     they are read. In a stream the current timestamp identifies the batch, also when that is replayed,
     so a row is new as long as it has been seen at one time only.
     """
-    batch_time = F.current_timestamp()
-    seen = stream.groupBy(*stream.columns).agg((F.min(batch_time) == F.max(batch_time)).alias("new"))
+    stamped = stream.withColumn("seen_at", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("seen_at") == F.max("seen_at")).alias("new"))
     return seen.where("new").drop("new")
 
 
