@@ -68,9 +68,12 @@ def _fill_up(scores: DataFrame, centres: list[Centre], count: int) -> list[Centr
             F.collect_set("segment"), F.max(F.struct("distance", *SCORES))
         )
         used, farthest = census.first()
-        if len(used) == count or farthest is None or farthest.distance == 0:
+        if farthest is None:
             return centres
-        centres = sorted([list(farthest[1:]), *(centres[segment - 1] for segment in used)])
+        centres = sorted(centres[segment - 1] for segment in used)
+        if len(centres) == count or farthest.distance == 0:
+            return centres
+        centres = sorted([list(farthest[1:]), *centres])
 
 
 def _with_nearest(scores: DataFrame, centres: Sequence[Centre]) -> DataFrame:

@@ -1,15 +1,89 @@
-"""Helpers that compare results with DuckDB and with expected rows."""
+"""Helpers that build small inputs, and compare results with DuckDB and with expected rows."""
 
 import os
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+from demandprep import schemas
+from demandprep.operators.days import DayAxis
+from demandprep.operators.histories import SALES, Histories
+from demandprep.session import small_table
 
 TABLES = ("sales_wide", "retail_calendar", "sell_prices", "sales_feed", "sales_files", "price_files")
+# A Saturday, and the day with the label d_1.
+FIRST_DATE = date(2011, 1, 29)
+
+
+def day_label(day: date) -> str:
+    return f"d_{(day - FIRST_DATE).days + 1}"
+
+
+def calendar_rows(first: date, last: date) -> list[dict]:
+    """Calendar rows without events. A week is named after its Saturday's year and place in it."""
+    rows = []
+    for day in (first + timedelta(n) for n in range((last - first).days + 1)):
+        wday = (day - FIRST_DATE).days % 7 + 1
+        saturday = day - timedelta(wday - 1)
+        rows.append(
+            {
+                "date": day,
+                "wm_yr_wk": saturday.year * 100 + (saturday.timetuple().tm_yday - 1) // 7 + 1,
+                "weekday": f"{day:%A}",
+                "wday": wday,
+                "month": day.month,
+                "year": day.year,
+                "d": day_label(day),
+                "snap_ca": int(day.day <= 10),
+                "snap_tx": int(day.day <= 15 and day.day % 2),
+                "snap_wi": int(5 < day.day <= 15),
+            }
+        )
+    return rows
+
+
+def arrow_table(rows: Sequence[Mapping], schema: StructType) -> pa.Table:
+    """Rows as an Arrow table whose timestamps have no zone, like those of the raw inputs."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema, timestamp_utc=False))
+
+
+def frame_of(spark: SparkSession, ddl: str, rows: Sequence[Sequence]) -> DataFrame:
+    return small_table(spark, rows, StructType.fromDDL(ddl))
+
+
+def calendar_of(spark: SparkSession, days: int) -> DataFrame:
+    rows = calendar_rows(FIRST_DATE, FIRST_DATE + timedelta(days - 1))
+    return spark.createDataFrame(arrow_table(rows, schemas.CALENDAR))
+
+
+def histories_of(spark: SparkSession, *series: Sequence[float | None]) -> Histories:
+    """Series of equal length from `FIRST_DATE` on, as items 0, 1, ... of one Californian store."""
+    labels = dict.fromkeys(["item_id", "store_id", "state_id"], schemas.STRING)
+    schema = schemas.schema_of(**labels, **{SALES: ArrayType(schemas.DOUBLE)})
+    rows = [(str(number), "S", "CA", list(sales)) for number, sales in enumerate(series)]
+    return Histories(small_table(spark, rows, schema), DayAxis.of(calendar_of(spark, len(series[0]))))
+
+
+def by_series(daily: DataFrame, column: str) -> list[list]:
+    """A column of daily rows that stem from `histories_of`, as one list per series."""
+    values = {}
+    for row in sorted(daily.select("item_id", "date", column).collect(), key=lambda row: row.date):
+        values.setdefault(int(row.item_id), []).append(row[column])
+    return [values[number] for number in sorted(values)]
+
+
+def file_versions(folder: str | Path) -> dict[str, int]:
+    """When each file below a folder was last written."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
 def scale_dir(scale: str) -> str:
