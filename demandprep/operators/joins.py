@@ -34,6 +34,11 @@ def join_series(left: DataFrame, series: DataFrame, how: str = "left") -> DataFr
     return left.join(series.hint("merge"), SERIES_KEY, how)
 
 
+def named_in(series: DataFrame, rows: DataFrame) -> DataFrame:
+    """The series that stored ``rows`` name. While those are few, ``series`` is not shuffled."""
+    return series.join(broadcast_if_few(distinct_series(rows)), SERIES_KEY, "left_semi")
+
+
 def annotate_days(daily: DataFrame, series: DataFrame) -> DataFrame:
     """Add a few values per series to daily rows, without sorting those.
 

@@ -14,6 +14,7 @@ from demandprep.functions import arrays
 from demandprep.functions.text import parse_as
 from demandprep.operators.tables import union_all
 from demandprep.schemas import DAY_PREFIX, DOUBLE, SERIES_KEY, STRING
+from demandprep.session import cores_per_file
 
 # Each group of columns is a scan of its own, which only pays for itself from about this width.
 MIN_GROUP_WIDTH = 240
@@ -47,7 +48,7 @@ class SalesMatrix:
     @property
     def spread_over(self) -> int | None:
         """The number of cores, if the matrix has too few files to occupy them all."""
-        return self._cores if self._cores_per_file > 1 else None
+        return self.frame.sparkSession.sparkContext.defaultParallelism if self._cores_per_file > 1 else None
 
     def series(self) -> DataFrame:
         """The labels of every series; no day column is read."""
@@ -83,14 +84,9 @@ class SalesMatrix:
             .agg(F.flatten(in_order["cells"]).alias(into))
         )
 
-    @cached_property
-    def _cores(self) -> int:
-        return self.frame.sparkSession.sparkContext.defaultParallelism
-
     @cached_property
     def _cores_per_file(self) -> int:
-        files = len(self.frame.inputFiles())
-        return math.ceil(self._cores / files) if files else 1
+        return cores_per_file(self.frame)
 
     def _in_groups(self, columns: Sequence[str], tag: Callable[[int, list], Column]) -> DataFrame:
         """One row per series and group of ``columns``: the labels, a ``tag`` and the ``cells``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -61,6 +62,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def cores_per_file(frame: DataFrame) -> int:
+    """How many cores there are for each file that the frame reads; 1 if none would be idle."""
+    # The public inputFiles() would fetch each of perhaps a million names from the JVM on its own.
+    files = len(frame._jdf.inputFiles())
+    return math.ceil(frame.sparkSession.sparkContext.defaultParallelism / files) if files else 1
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows from memory, whose exact size the optimizer knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

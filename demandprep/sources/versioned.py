@@ -1,6 +1,6 @@
 """Parquet tables that take upserts and appends without being rewritten.
 
-Each commit is a new folder, ``v<number>``, and counts once Spark has marked it ``_SUCCESS``. A write
+Each commit is a new folder, ``v<number>``, and counts once a marker follows its data. A write
 that stops therefore leaves the earlier table readable, and a numbered commit happens exactly once
 however often it is replayed. ``v0`` is the optional initial load; later versions hold changed rows.
 Every 8th version also absorbs the 7 before it, every 64th the 63 before it and so on, so a reader
@@ -22,6 +22,7 @@ from demandprep.sources.storage import Location
 
 INITIAL_LOAD = 0
 FOLD_EVERY = 8
+MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,12 @@ class VersionedTable:
 
     def has(self, version: int) -> bool:
         """Whether this commit has finished."""
-        return (self._folder(version) / "_SUCCESS").exists()
+        return (self._folder(version) / MARKER).exists()
 
     def load(self, rows: DataFrame) -> None:
         """Store the table's initial rows, unless it exists already."""
         if self.version() is None:
-            parquet_sink(conform(rows, self.schema), self._folder(INITIAL_LOAD).path)
+            self._write(conform(rows, self.schema), INITIAL_LOAD)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique in the keys, replacing stored rows with their key.
@@ -57,8 +58,7 @@ class VersionedTable:
         if version == following:
             absorbed = [older for older in _layers(version - 1) if older > version - _span(version)]
             layers = {older: self._scan(older) for older in absorbed}
-            folded = self._newest_rows(layers | {version: conform(rows, self.schema)})
-            parquet_sink(folded, self._folder(version).path)
+            self._write(self._newest_rows(layers | {version: conform(rows, self.schema)}), version)
 
     def accumulate(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -97,6 +97,10 @@ class VersionedTable:
         needed = {INITIAL_LOAD, *_layers(latest)}
         return [self._folder(n).path for n in sorted(self._started()) if n < latest and n not in needed]
 
+    def _write(self, rows: DataFrame, version: int) -> None:
+        parquet_sink(rows, self._folder(version).path)
+        (self._folder(version) / MARKER).write_text("")
+
     def _current_layers(self) -> dict[int, DataFrame]:
         initial = [INITIAL_LOAD] if self.has(INITIAL_LOAD) else []
         return {version: self._scan(version) for version in initial + _layers(self.version() or 0)}

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their source, exactly-once batches, and how they are started."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 STATE_STORE = "spark.sql.streaming.stateStore"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 def arrivals(source: Location, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single file.
@@ -67,7 +70,7 @@ class StreamJob:
             .foreachBatch(self._land_and_apply)
             .trigger(**trigger)
         )
-        with _state_defaults(self.folder.spark):
+        with _ONE_START_AT_A_TIME, _state_defaults(self.folder.spark):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

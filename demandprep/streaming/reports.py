@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demandprep.functions.calendar import utc_date
 from demandprep.operators import diagnostics, reports
 from demandprep.operators.days import DayAxis
-from demandprep.operators.joins import join_calendar, join_series
+from demandprep.operators.joins import join_calendar, join_series, named_in
 from demandprep.operators.prices import weekly_prices
 from demandprep.operators.reports import REPORT_ORDER, REPORTED_DAY
 from demandprep.operators.tables import latest_per_key
@@ -93,7 +93,7 @@ def enrich_feed(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJ
     accepted = VersionedTable(folder / "reports", ENRICHED_REPORTS)
 
     def apply(batch: DataFrame, version: int) -> None:
-        enriched = checkpointed(reports.enrich_reports(batch, series, days))
+        enriched = checkpointed(reports.enrich_reports(batch, named_in(series, batch), days))
         usable = F.col("status") == reports.OK
         accepted.commit(enriched.where(usable), version)
         quarantined_reports(folder).commit(enriched.where(~usable), version)

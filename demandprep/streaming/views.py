@@ -16,7 +16,7 @@ from demandprep.functions.numeric import total
 from demandprep.operators import features, profiling, reports
 from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import Histories
-from demandprep.operators.joins import distinct_series
+from demandprep.operators.joins import named_in
 from demandprep.operators.tables import latest_per_key
 from demandprep.schemas import (
     BIGINT,
@@ -106,7 +106,7 @@ def lag_features(feed: DataFrame, inputs: RawInputs, folder: Location) -> Stream
 
 def _corrected(history: Histories, current: DataFrame) -> Histories:
     """The histories of the reported series, with their reports in place."""
-    return reports.with_reports(history.join(distinct_series(current), "left_semi"), current)
+    return reports.with_reports(history.transform(lambda series: named_in(series, current)), current)
 
 
 def _maintain(
@@ -127,7 +127,8 @@ def _maintain(
     def apply(batch: DataFrame, version: int) -> None:
         arrived = checkpointed(reports.current_reports(batch, series, days))
         current.accumulate(arrived, latest, version)
-        view.commit(derive(current.lookup(arrived.select(*group).distinct())), version)
+        touched = checkpointed(current.lookup(arrived.select(*group).distinct()))
+        view.commit(derive(touched), version)
 
     stream = feed.select(*reports.REPORT_ORDER, *reports.REPORTED_DAY, "sales")
     return StreamJob(folder, stream, apply, view)

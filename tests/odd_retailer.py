@@ -72,8 +72,8 @@ def _sales(series: list[dict], random: np.random.Generator) -> pa.Table:
     cells[7, :40] = np.nan
     cells[8, -40:] = np.nan
     labels = {name: [row[name] for row in series] for name in schemas.SERIES_LABELS}
-    shuffled = {day_label(DATES[n]): pa.array(cells[:, n], from_pandas=True) for n in random.permutation(days)}
-    return pa.table(labels | shuffled)
+    order = random.permutation(days)
+    return pa.table(labels | {day_label(DATES[n]): pa.array(cells[:, n], from_pandas=True) for n in order})
 
 
 def _prices(series: list[dict], random: np.random.Generator) -> list[dict]:
@@ -113,16 +113,16 @@ def _feed(series: list[dict], random: np.random.Generator) -> list[dict]:
 
 def _files(bodies: list[str | None]) -> pa.Table:
     rows = [
-        {"file_id": 100 - n, "file_name": f"{n % 4}.csv", "received_at": START + timedelta(n // 3), "body": body}
+        dict(file_id=100 - n, file_name=f"{n % 4}.csv", received_at=START + timedelta(n // 3), body=body)
         for n, body in enumerate([*bodies, bodies[0], None, "", "\n\n"])
     ]
     return arrow_table(rows, schemas.RECEIVED_FILES)
 
 
-# Deliberately corrupted deliveries.
+# Deliberately corrupted deliveries, made up for the tests.
 SALES_BODIES = [
     "item_id,store_id,state_id,d_1900,d_1901\nI1,CA_1,CA,1,2\n\nI1,CA_1,CA,3,NA\nI2,CA_1,,-0.25,\n",
-    '﻿"d_1909",dept_id,"state_id",store_id,item_id,d_x\r\n"9",3x,CA,CA_1,I1,1\r\n4,,TX," S","a,""b""",2',
+    '\ufeff"d_1909",dept_id,"state_id",store_id,item_id,d_x\r\n"9",3x,CA,CA_1,I1,1\r\n4,,TX," S","a,""b""",2',
     "item_id,store_id,state_id,d_1900\nI3,CA_1,CA\nI3,CA_1,CA,1,2\nnull,CA_1,CA,x\nI3,CA_1,CA,1e3\n"
     'I3,CA_1,CA, 1\nI3,CA_1,CA,1.\nI3,CA_1,CA,"4,9"\nI3,CA_1,CA,٣\n \nI3,"",CA,1\n',
     "Item_id,store_id,state_id,d_1900\nI4,CA_1,CA,1\nshort\n",

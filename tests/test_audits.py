@@ -62,7 +62,8 @@ def test_each_fold_rule(spark):
         "test_end": F.expr("IF(fold = 3, test_start, test_end)"),
         "train_start": F.expr("IF(fold = 4, train_end, train_start)"),
     }
-    assert rows_of(audits.audit_folds(good.withColumns(faults).where("fold < 7"), rules)) == [(6, False, 1, 1, 2, 4)]
+    bad = good.withColumns(faults).where("fold < 7")
+    assert rows_of(audits.audit_folds(bad, rules)) == [(6, False, 1, 1, 2, 4)]
 
 
 def test_a_series_must_match_as_a_whole(spark):

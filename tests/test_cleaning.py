@@ -96,15 +96,16 @@ def test_prices_spread_over_their_week_and_never_backward(spark, carry_forward,
 def test_a_price_is_carried_across_any_number_of_weeks(spark):
     raw = histories_of(spark, [1] * 700)
     weeks = raw.days.weeks()
-    prices = small_table(spark, [("S", "0", weeks[0].key, 1.0), ("S", "0", weeks[99].key, 2.0)], schemas.PRICES)
+    rows = [("S", "0", weeks[0].key, 1.0), ("S", "0", weeks[99].key, 2.0)]
+    prices = small_table(spark, rows, schemas.PRICES)
     daily = with_prices(raw, prices, carry_forward=True).daily()
     assert by_series(daily, "sell_price") == [[1.0] * 693 + [2.0] * 7]
 
 
 def test_skipped_dates_become_missing_rows(spark):
     rows = [("0", "S", "CA", FIRST_DATE + timedelta(n), float(n)) for n in (4, 0, 1)]
-    sparse = frame_of(spark, "item_id string, store_id string, state_id string, date date, sales double", rows)
-    dense = windows.complete_dates(sparse, ["state_id"])
+    columns = "item_id string, store_id string, state_id string, date date, sales double"
+    dense = windows.complete_dates(frame_of(spark, columns, rows), ["state_id"])
     assert by_series(dense, "sales") == [[0, 1, _, _, 4]]
     assert by_series(dense, "state_id") == [["CA"] * 5]
 

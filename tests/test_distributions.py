@@ -71,6 +71,7 @@ def test_selling_items_are_close_to_the_distinct_count(spark, odd_dir):
         GROUP BY state_id, year, ROLLUP (cells.month) ORDER BY ALL
     """
     expected = sql_frame(odd_dir, exact).itertuples(index=False)
-    for found, wanted in zip(rows_of(exploration.approx_selling_items(spark, odd_dir)), expected, strict=True):
+    estimates = rows_of(exploration.approx_selling_items(spark, odd_dir))
+    for found, wanted in zip(estimates, expected, strict=True):
         assert found[:4] == wanted[:4]
         assert found[4] == pytest.approx(wanted[4], rel=0.05, abs=2)

@@ -41,7 +41,7 @@ def test_sales_are_cleaned_without_a_shuffle_a_sort_or_python(large_histories, p
     assert not re.search(r"Exchange|Sort |Window|Python|Pandas", plan)
 
 
-def test_features_shuffle_only_packed_series_and_broadcast_only_the_calendar(large_histories, odd_tables, plan_of):
+def test_features_shuffle_no_days_and_broadcast_only_the_calendar(large_histories, odd_tables, plan_of):
     plan = plan_of(features.features_of(cleaning.clean_histories(large_histories, odd_tables.prices)))
     assert shuffles(plan.partition("Generate posexplode")[0]) == 0
     assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["day_no", "wm_yr_wk"]

@@ -56,8 +56,9 @@ def raw_rows(spark, tmp_path, text):
 
 
 def test_raw_csv_is_bound_by_header_name_and_knows_missing_values(spark, tmp_path):
-    text = '﻿VALUE,other,name,day\nNaN,x,None,2016-03-01\n1.5,x,"none, ",2016-03-02\n'
-    assert raw_rows(spark, tmp_path, text) == [(date(2016, 3, 1), None, None), (date(2016, 3, 2), "none, ", 1.5)]
+    text = '\ufeffVALUE,other,name,day\nNaN,x,None,2016-03-01\n1.5,x,"none, ",2016-03-02\n'
+    expected = [(date(2016, 3, 1), None, None), (date(2016, 3, 2), "none, ", 1.5)]
+    assert raw_rows(spark, tmp_path, text) == expected
 
 
 # The files below are deliberately corrupted, and made up for the test.

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,18 +42,25 @@ def test_melt_keeps_missing_cells_and_finds_days_by_prefix(spark):
 def test_histories_follow_the_calendar_rather_than_the_column_order(spark):
     matrix = SalesMatrix(frame_of(spark, WIDE, [(2, "0", "D", 1.0, "S", 3.0)]))
     days = DayAxis.of(calendar_of(spark, 20)).covering(matrix.day_columns)
-    assert rows_of(Histories.of(matrix, days).daily(), "date", "sales") == [(day(8), 1), (day(9), 2), (day(10), 3)]
+    daily = Histories.of(matrix, days).daily()
+    assert rows_of(daily, "date", "sales") == [(day(8), 1), (day(9), 2), (day(10), 3)]
 
 
 def test_a_matrix_gives_the_same_rows_from_one_file_and_from_many(spark, tmp_path):
     tables = Tables(spark, scale_dir("sf0.001"))
-    tables.sales.frame.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "sales_wide.parquet"))
+    matrix = pq.read_table(tables.path("sales_wide"))
+    rows_per_file = max(1, matrix.num_rows // spark.sparkContext.defaultParallelism)
+    (tmp_path / "sales_wide.parquet").mkdir()
+    for start in range(0, matrix.num_rows, rows_per_file):
+        file = tmp_path / "sales_wide.parquet" / f"{start}.parquet"
+        pq.write_table(matrix.slice(start, rows_per_file), file)
     many = Histories.of(Tables(spark, str(tmp_path)).sales, tables.days)
     assert_same_rows(*(one.daily().select("id", "date", "sales") for one in (many, tables.histories())))
 
 
 @pytest.mark.parametrize(
-    ("labels", "complaint"), [(["d_1", "d_99"], "without a calendar row: d_99"), (["d_1", "d_3"], "absent: d_2")]
+    ("labels", "complaint"),
+    [(["d_1", "d_99"], "without a calendar row: d_99"), (["d_1", "d_3"], "absent: d_2")],
 )
 def test_day_columns_must_be_known_and_consecutive(spark, labels, complaint):
     with pytest.raises(InputError, match=complaint):

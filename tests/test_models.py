@@ -85,7 +85,8 @@ def test_the_global_forecast_beats_both_baselines(spark, data_dir, tmp_path):
 
 
 def test_sale_probabilities_rank_and_fit_the_test_period(spark, data_dir, tmp_path):
-    cells = sql_frame(data_dir, f"SELECT *, sales > 0 AS sold FROM ({common_sql.DATED_CELLS}) WHERE sales NOTNULL")
+    cells = sql_frame(data_dir, f"FROM ({common_sql.DATED_CELLS}) WHERE sales IS NOT NULL")
+    cells["sold"] = cells.sales > 0
     rows = models.sale_probability(spark, data_dir, str(tmp_path)).toPandas()
     assert len(rows.merge(cells, validate="1:1")) == len(rows) == (cells.date >= TEST_START).sum()
     assert rows.probability.between(0, 1).all()
@@ -104,7 +105,8 @@ def test_sale_probabilities_rank_and_fit_the_test_period(spark, data_dir, tmp_pa
 
 def test_sale_patterns_use_earlier_days_only(spark):
     shared = [n % 3 or _ for n in range(40)]
-    raw = histories_of(spark, shared + [0, 0], shared + [5, 5]).with_columns({PRICES: F.array_repeat(F.lit(1.0), 42)})
+    prices = {PRICES: F.array_repeat(F.lit(1.0), 42)}
+    raw = histories_of(spark, shared + [0, 0], shared + [5, 5]).with_columns(prices)
     patterns = occurrence.occurrence_patterns(raw).where(F.col("date") == FIRST_DATE + timedelta(40))
     assert patterns.count() == 2
     assert patterns.drop("item_id", "sold").distinct().count() == 1
@@ -115,16 +117,19 @@ def test_seasonal_factors_reproduce_every_margin(spark, data_dir):
     cells["holiday"] = cells.event_name_1.notna().astype(int)
     ordinary = cells[(cells.holiday == 0) & (cells.sales > 0)].drop_duplicates(["dept_id", "wday", "month"])
     fitted = models.seasonal_factors(spark, data_dir).toPandas()
-    assert set(fitted.dept_id) == {dept for dept, pairs in ordinary.dept_id.value_counts().items() if pairs == 84}
-    for dept, rows in fitted.groupby("dept_id"):
+    pairs = ordinary.dept_id.value_counts()
+    assert set(fitted.dept_id) == set(pairs[pairs == 7 * 12].index)
+    for dept, rows in fitted.set_index("dimension_value").sort_index().groupby("dept_id"):
         own = cells[cells.dept_id == dept]
-        dimensions = {name: part.set_index("dimension_value").sort_index() for name, part in rows.groupby("dimension")}
+        dimensions = list(rows.groupby("dimension"))
         (base,) = rows.base.unique()
-        own = own.assign(fit=base * np.prod([own[name].map(part.factor) for name, part in dimensions.items()], 0))
-        for name, part in dimensions.items():
-            margins = own.groupby(name).agg(observed=("sales", "size"), units=("sales", "sum"), fit=("fit", "sum"))
+        own = own.assign(fit=base * np.prod([own[name].map(part.factor) for name, part in dimensions], 0))
+        for name, part in dimensions:
+            margins = own.groupby(name)
             assert part.factor.mean() == pytest.approx(1)
-            assert part[["observed", "units", "units"]].to_numpy() == pytest.approx(margins.to_numpy(), rel=1e-9)
+            assert part.observed.tolist() == margins.size().tolist()
+            assert part.units.tolist() == margins.sales.sum().tolist()
+            assert part.units.tolist() == pytest.approx(margins.fit.sum().tolist(), rel=1e-9)
 
 
 def test_segments_explain_most_of_the_spread(spark, data_dir, tmp_path):
@@ -133,7 +138,8 @@ def test_segments_explain_most_of_the_spread(spark, data_dir, tmp_path):
     found = models.series_segments(spark, data_dir, str(tmp_path)).toPandas().set_index(SERIES_KEY)
     scores = found[segments.SCORES]
     assert len(found) == len(series)
-    assert scores.loc[series.index].to_numpy() == pytest.approx(((measures - measures.mean()) / measures.std()).to_numpy())
+    expected = (measures - measures.mean()) / measures.std()
+    assert scores.loc[series.index].to_numpy() == pytest.approx(expected.to_numpy())
     assert set(found.segment) == {1, 2, 3, 4, 5, 6}
     within = scores - scores.groupby(found.segment).transform("mean")
     assert np.square(within.to_numpy()).sum() <= 0.3 * np.square(scores.to_numpy()).sum()
@@ -145,15 +151,16 @@ def test_segments_explain_most_of_the_spread(spark, data_dir, tmp_path):
 def test_segments_of_few_distinct_series(spark, distinct, used):
     volumes = list(range(distinct)) + [0] * 200 * bool(distinct)
     rows = [(str(n), "S", float(volume), 1.0, 0.1) for n, volume in enumerate(volumes)]
-    profile = frame_of(spark, "item_id string, store_id string, mean_sales double, cv double, zero_ratio double", rows)
-    found = segments.assign_segments(segments.standard_scores(profile))
-    assert rows_of(found["segment", "cv_score", "zero_score"].distinct()) == [(n + 1, 0, 0) for n in range(used)]
+    columns = "item_id string, store_id string, mean_sales double, cv double, zero_ratio double"
+    found = segments.assign_segments(segments.standard_scores(frame_of(spark, columns, rows)))
+    expected = [(segment + 1, 0, 0) for segment in range(used)]
+    assert rows_of(found["segment", "cv_score", "zero_score"].distinct()) == expected
 
 
 def test_selection_finds_the_weekday_pattern_and_the_recent_level(spark):
     weekly = [70 if day % 7 == 0 else 7 for day in range(210)]
     stepped = [100] * 170 + [5] * 40
-    kinds = F.when(F.col("item_id") == "0", "weekly").when(F.col("item_id") == "1", "stepped").otherwise("unseen")
+    kinds = F.get(F.lit(["weekly", "stepped", "unseen"]), F.col("item_id").cast("int"))
     series = histories_of(spark, weekly, stepped, [_] * 210).with_columns({"demand_type": kinds})
     split = SplitSettings(FIRST_DATE + timedelta(182), FIRST_DATE + timedelta(230), horizon=14, step=14)
     best = selection.best_candidates(selection.score_candidates(series, split))
@@ -173,4 +180,5 @@ def test_every_series_is_forecast_by_the_best_candidate_of_its_type(spark, odd_d
     scores = pd.read_parquet(tmp_path / "candidate_scores")
     assert (scores.groupby("demand_type").scored_rows.nunique() == 1).all()
     used = forecasts[["demand_type", *selection.CANDIDATE_KEY]].drop_duplicates().merge(scores)
-    assert used.set_index("demand_type").rmse.to_dict() == pytest.approx(scores.groupby("demand_type").rmse.min().to_dict())
+    least = scores.groupby("demand_type").rmse.min()
+    assert used.set_index("demand_type").rmse.to_dict() == pytest.approx(least.to_dict())

@@ -129,7 +129,8 @@ def test_acceptance_catches_faults_in_every_output(run, finished_run):
         "sell_price": F.expr(f"IF({one_day.replace('I3', 'I10')}, 1D, sell_price)"),
     }
     run.outputs.write(FEATURES, good.read(FEATURES).withColumns(faults).where("date < '2016-05-22'"))
-    profile, selection = good.read(SAMPLING_PROFILE), good.read(SELECTED_SERIES).orderBy("item_id", "store_id")
+    profile = good.read(SAMPLING_PROFILE)
+    selection = good.read(SELECTED_SERIES).orderBy("item_id", "store_id")
     run.outputs.write(SAMPLING_PROFILE, profile.union(profile.limit(2)))
     strangers = selection.limit(1).withColumn("item_id", F.lit("nowhere"))
     run.outputs.write(SELECTED_SERIES, selection.limit(5).union(selection.limit(1)).union(strangers))
@@ -174,8 +175,8 @@ def test_the_command_line_reports_a_resumed_run(run, odd_dir, capsys):
 def test_the_command_line_fails_on_too_few_folds(run, tmp_path):
     settings = tmp_path / "split.json"
     settings.write_text('{"test_start": "2016-03-01", "test_end": "2016-06-19", "horizon": 28, "step": 28}')
-    arguments = ["prepare", "--output", run.outputs.root, "--step", "split", "--split-settings", str(settings)]
-    assert cli.main(arguments) == 1
+    split_step = ["prepare", "--output", run.outputs.root, "--step", "split"]
+    assert cli.main([*split_step, "--split-settings", str(settings)]) == 1
     assert run.outputs.facts(FOLDS) == {"folds": 4, "valid": False}
 
 

@@ -65,7 +65,8 @@ def test_the_trend_of_sparse_rows_can_be_taken_per_row(spark):
 
 def test_the_pre_test_scope_ends_the_day_before_the_cutoff(spark):
     profiles = profiling.scoped_profiles(histories_of(spark, [1, 1, 10]).daily(), FIRST_DATE + timedelta(2))
-    assert rows_of(profiles, "profile_scope", "total_days", "mean_sales") == [("full", 3, 4), ("pre_test", 2, 1)]
+    found = rows_of(profiles, "profile_scope", "total_days", "mean_sales")
+    assert found == [("full", 3, 4), ("pre_test", 2, 1)]
 
 
 def test_cleaning_before_the_cutoff_keeps_later_days_out_of_the_profile(spark):

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,25 +11,38 @@ from demandprep import queries
 from tests.support import assert_same_rows, run_sql, scale_dir
 
 
-def queries_with_sql() -> list:
+def queries_with_sql() -> dict[str, tuple]:
     """Each function of a query module, paired with the constant of the same name beside it."""
-    pairs = []
+    pairs = {}
     for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if found.name.endswith(("_sql", ".common")):
             continue
         module, sql = importlib.import_module(found.name), importlib.import_module(f"{found.name}_sql")
         for name, query in inspect.getmembers(module, inspect.isfunction):
             if query.__module__ == found.name and hasattr(sql, name.upper()):
-                pairs.append(pytest.param(query, getattr(sql, name.upper()), id=name))
+                pairs[name] = (query, getattr(sql, name.upper()))
     return pairs
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_on_the_odd_retailer(spark, odd_dir, query, sql):
-    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, sql))
+QUERIES = queries_with_sql()
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_on_the_shared_tables(spark, query, sql):
-    data_dir = scale_dir("sf0.001")
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """Start the selected comparisons, several at a time, because small Spark jobs mostly wait."""
+
+    def compare(name, tables):
+        query, sql = QUERIES[name]
+        data_dir = odd_dir if tables == "odd_retailer" else scale_dir(tables)
+        assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["odd_retailer", "sf0.001"])
+def test_a_query_returns_what_its_sql_does(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -47,8 +47,9 @@ def test_quantiles_are_exact(spark, values):
     ],
 )
 def test_tertiles(spark, values, labels):
-    profile = frame_of(spark, PROFILE, [(str(n), "S", "intermittent", cv, 1.0) for n, cv in enumerate(values)])
-    assert [row[1] for row in rows_of(sampling.assign_strata(profile), "item_id", "stratum")] == labels.split()
+    rows = [(str(n), "S", "intermittent", cv, 1.0) for n, cv in enumerate(values)]
+    strata = sampling.assign_strata(frame_of(spark, PROFILE, rows))
+    assert [row[1] for row in rows_of(strata, "item_id", "stratum")] == labels.split()
 
 
 @pytest.mark.parametrize(
@@ -75,7 +76,8 @@ def test_the_sample_takes_each_quota_from_its_own_stratum(spark, odd_dir, tmp_pa
     assert len(drawn.drop_duplicates(SERIES_KEY).merge(sql_frame(odd_dir, profiles_sql.SERIES_STRATA))) == 100
     outputs = OutputFolder(spark, str(tmp_path))
     assert_same_rows(outputs.read(SELECTED_SERIES), sample.select(*SERIES_KEY))
-    assert outputs.facts(SELECTED_SERIES).items() >= {"valid": True, "intermittent": 25, "regular": 75}.items()
+    facts = outputs.facts(SELECTED_SERIES)
+    assert (facts["valid"], facts["intermittent"], facts["regular"]) == (True, 25, 75)
 
 
 def test_a_short_sample_is_stored_but_marked_invalid(spark, tmp_path, caplog):
@@ -103,7 +105,8 @@ def test_random_histories_are_whole_and_unchanged(spark, odd_dir, finished_run):
     drawn = histories.select("draw_no", *SERIES_KEY).distinct()
     assert rows_of(drawn, "draw_no") == [(n,) for n in range(1, 11)]
     assert drawn.drop("draw_no").distinct().count() == 10
-    assert_same_rows(histories, finished_run.outputs.read(FEATURES).join(drawn, SERIES_KEY)[histories.columns])
+    expected = finished_run.outputs.read(FEATURES).join(drawn, SERIES_KEY)
+    assert_same_rows(histories, expected[histories.columns])
 
 
 def test_representativeness_compares_the_sample_with_all_sampleable_series(spark, odd_dir, finished_run):

@@ -28,7 +28,7 @@ def test_merging_the_same_reports_again_changes_no_sales(spark, odd_dir, folder)
     second = jobs.sales_upsert(spark, odd_dir, folder.path)
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
     quarantine = spark.read.parquet((folder / "unusable_reports").path)
-    assert rows_of(quarantine.select("status").distinct()) == [("null_key",), ("unknown_day",), ("unknown_series",)]
+    assert {row.status for row in quarantine.collect()} == {"null_key", "unknown_day", "unknown_series"}
 
 
 def test_an_older_report_that_is_merged_later_does_not_win(odd_dir, odd_tables, folder):
@@ -68,4 +68,5 @@ def test_the_export_of_new_days_reads_back_as_a_sales_matrix(spark, odd_dir, odd
     csv_sink(odd_tables.calendar, (folder / "calendar").path)
     exported = CsvFiles(spark, (folder / "new_days").path, (folder / "calendar").path, "not read")
     reported = current_reports(odd_tables, odd_tables.feed).where(F.col("date") > odd_tables.days.last)
-    assert_same_rows(*(rows[[*DAY_KEY, "sales"]].dropna() for rows in (exported.histories().daily(), reported)))
+    columns = [*DAY_KEY, "sales"]
+    assert_same_rows(exported.histories().daily()[columns].dropna(), reported[columns].dropna())
