@@ -1,9 +1,9 @@
 """The response of weekly demand to price."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandprep.operators.histories import PRICES, Histories
+from demandprep.operators.histories import Histories
 from demandprep.schemas import SERIES_KEY
 
 FULL_WEEK = 7
@@ -15,19 +15,11 @@ def price_elasticity(priced: Histories, by: str) -> DataFrame:
     A week counts if all seven days are known and both its units and its price are positive. The
     elasticity is null if no series of the group changes its price in such weeks.
     """
-
-    def week_measures(week: Column, sales: Column) -> dict[str, Column]:
-        units = F.aggregate(sales, F.lit(0.0), lambda so_far, value: so_far + value)
-        return {
-            "units": F.when(week["days"] == FULL_WEEK, units),
-            "price": F.get(PRICES, week["day_no"]),
-        }
-
-    y, x = F.log("units"), F.log("price")
-    repriced = F.min("price") < F.max("price")
+    y, x = F.log("units"), F.log("sell_price")
+    repriced = F.min("sell_price") < F.max("sell_price")
     return (
-        priced.by_period(priced.days.weeks(), week_measures)
-        .where((F.col("units") > 0) & (F.col("price") > 0))
+        priced.weekly()
+        .where((F.col("observed") == FULL_WEEK) & (F.col("units") > 0) & (F.col("sell_price") > 0))
         .groupBy(*SERIES_KEY, by)
         .agg(
             F.count("*").alias("weeks"),

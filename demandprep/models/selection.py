@@ -40,7 +40,7 @@ def _moving_average(history: Column, days: Column) -> Column:
 
 
 def _smoothed_level(history: Column, alpha: Column) -> Column:
-    return smooth(F.array_compact(history), alpha)["level"]
+    return smooth(F.array_compact(history), alpha)
 
 
 def _intermittent_rate(history: Column, alpha: Column) -> Column:

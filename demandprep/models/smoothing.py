@@ -1,38 +1,34 @@
-"""Exponential smoothing of single series, as folds over their day arrays."""
+"""Exponential smoothing of single series."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.functions import arrays
 from demandprep.operators.histories import SALES, Histories
 from demandprep.operators.tables import record
-from demandprep.schemas import SERIES_KEY
+from demandprep.schemas import BIGINT, DOUBLE, SERIES_KEY, STRING, schema_of
 
 ALPHAS = (0.05, 0.1, 0.2, 0.3, 0.5)
 INTERMITTENT_ALPHA = 0.1
 # Sums of squared errors this close, relatively or absolutely, are a tie.
 TIE = 1e-9
+BEST_FITS = schema_of(
+    item_id=STRING, store_id=STRING, observed=BIGINT, alpha=DOUBLE, final_level=DOUBLE, rmse=DOUBLE
+)
 
 
 def smooth(values: Column, alpha: Column) -> Column:
-    """Smooth values without nulls, starting at the first.
+    """The level after smoothing values without nulls, starting at the first; null without any."""
 
-    Gives a struct of the final ``level`` and the ``squared_error`` of all one-step forecasts.
-    """
-
-    def step(state: Column, value: Column) -> Column:
-        error = value - state["level"]
-        return record(
-            level=state["level"] + alpha * error,
-            squared_error=state["squared_error"] + error * error,
-        )
-
-    def run(known: Column) -> Column:
-        return F.aggregate(known, record(level=F.get(known, 0), squared_error=0.0), step)
+    def step(level: Column, value: Column) -> Column:
+        return F.coalesce(level + alpha * (value - level), value)
 
-    return arrays.let(values.cast("array<double>"), run)
+    return F.aggregate(values, F.lit(None).cast("double"), step)
 
 
 def smooth_intermittent(sales: Column, alpha: Column) -> Column:
@@ -45,8 +41,8 @@ def smooth_intermittent(sales: Column, alpha: Column) -> Column:
         def wait(day: Column, index: Column) -> Column:
             return day - F.coalesce(F.get(sale_days, index - 1), F.lit(-1))
 
-        size = smooth(F.filter(sales, lambda value: value > 0), alpha)["level"]
-        waited = smooth(F.transform(sale_days, wait), alpha)["level"]
+        size = smooth(F.filter(sales, lambda value: value > 0), alpha)
+        waited = smooth(F.transform(sale_days, wait), alpha)
         return arrays.let(
             F.array(size, waited),
             lambda both: record(
@@ -61,29 +57,42 @@ def smooth_intermittent(sales: Column, alpha: Column) -> Column:
     return arrays.let(F.array_compact(positions), estimate)
 
 
+def intermittent_rates(histories: Histories, alpha: float = INTERMITTENT_ALPHA) -> DataFrame:
+    """Per series, its smoothed sale size and wait, and the daily rate that they imply."""
+    estimate = smooth_intermittent(F.col(SALES), F.lit(alpha))
+    return histories.frame.select(*SERIES_KEY, F.inline(F.array(estimate)))
+
+
 def smoothed_levels(histories: Histories, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     """Per series with two values or more, the smallest weight with the least error, and its level."""
-    values = F.col("values")
-    weights = F.lit(sorted(alphas))
-
-    def best(fits: Column) -> Column:
-        errors = fits["squared_error"]
-        good_enough = F.array_min(errors) * (1 + TIE) + TIE
-        first = F.array_position(F.transform(errors, lambda error: error <= good_enough), True)
-        chosen = first.cast("int") - 1
-        return record(
-            observed=F.size(values).cast("bigint"),
-            alpha=F.get(weights, chosen),
-            final_level=F.get(fits, chosen)["level"],
-            rmse=F.sqrt(F.get(errors, chosen) / (F.size(values) - 1)),
-        )
+    search = _weight_search(sorted(alphas), len(histories.days))
+    fits = histories.frame.select(*SERIES_KEY, SALES).mapInArrow(partial(map, search), BEST_FITS)
+    return fits.where(F.col("observed") >= 2)
 
-    fit = arrays.let(F.transform(weights, lambda alpha: smooth(values, alpha)), best)
-    present = histories.frame.select(*SERIES_KEY, F.array_compact(SALES).alias("values"))
-    return present.select(*SERIES_KEY, F.inline(F.when(F.size(values) >= 2, F.array(fit))))
 
+def _weight_search(alphas: Sequence[float], days: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """The search for a batch of series, as a closure so that executors don't need this package.
 
-def intermittent_rates(histories: Histories, alpha: float = INTERMITTENT_ALPHA) -> DataFrame:
-    """Per series, its smoothed sale size and wait, and the daily rate that they imply."""
-    estimate = smooth_intermittent(F.col(SALES), F.lit(alpha))
-    return histories.frame.select(*SERIES_KEY, F.inline(F.array(estimate)))
+    Each day is one vector step for all series and weights of the batch. The same recurrence as a
+    built-in ``aggregate`` is interpreted value by value, and takes many times as long.
+    """
+    weights, names = np.array(alphas), BEST_FITS.names
+
+    def search(series: pa.RecordBatch) -> pa.RecordBatch:
+        sales = series[SALES].flatten().to_numpy(zero_copy_only=False).reshape(len(series), days)
+        observed = np.zeros(len(series), np.int64)
+        level, squared_error = np.zeros((2, len(weights), len(series)))
+        for values in sales.T:
+            present = ~np.isnan(values)
+            level = np.where(observed == 0, values, level)
+            error = np.where(present, values - level, 0)
+            level += weights[:, np.newaxis] * error
+            squared_error += error * error
+            observed += present
+        chosen = np.argmax(squared_error <= squared_error.min(axis=0) * (1 + TIE) + TIE, axis=0)
+        best = chosen, np.arange(len(series))
+        rmse = np.sqrt(squared_error[best] / np.maximum(observed - 1, 1))
+        keys = series.select(SERIES_KEY).columns
+        return pa.record_batch([*keys, observed, weights[chosen], level[best], rmse], names)
+
+    return search

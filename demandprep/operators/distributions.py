@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandprep.functions import arrays
 from demandprep.operators.histories import Histories
 from demandprep.operators.sampling import TERTILE_COLUMNS, TERTILES, sampleable
-from demandprep.operators.tables import aggregate_rows, positive_only, record, union_labelled
+from demandprep.operators.tables import aggregate_rows, evaluated_once, positive_only, record, union_labelled
 from demandprep.schemas import BIGINT, DOUBLE, INT, schema_of
 from demandprep.session import checkpointed, small_table
 
@@ -19,7 +19,7 @@ LOG_DEPTHS = (1, 2)
 HISTOGRAM = schema_of(bin=INT, bin_start=DOUBLE, bin_end=DOUBLE, cells=BIGINT)
 
 # The rank of an estimated quantile is off by at most one in this many values.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 # 2^14 registers count distinct values with a standard error of about 0.8%.
 HLL_LOG_REGISTERS = 14
 
@@ -98,20 +98,15 @@ def approx_selling_items(raw: Histories, by: str) -> DataFrame:
 
     A series enters a sketch once per month, and a year's sketch is the union of its months'.
     """
-
-    def month_measures(month: Column, sales: Column) -> dict[str, Column]:
-        first_day = raw.days.date_at(month["day_no"])
-        return {
-            "year": F.year(first_day),
-            "month": F.month(first_day),
-            "selling_cells": arrays.count_where(sales, lambda value: value > 0),
-        }
-
+    months = raw.by_period(raw.days.months(), selling_cells=lambda sales: (sales > 0).cast("int"))
+    first_day = raw.days.date_at(F.col("day_no"))
+    year, month = F.year(first_day).alias("year"), F.month(first_day).alias("month")
+    months = evaluated_once(months.select(by, "item_id", year, month, "selling_cells"))
     selling_cells = F.sum("selling_cells").alias("selling_cells")
     # The sketch would skip an empty id, but not its hash.
     items = F.hll_sketch_agg(F.xxhash64("item_id"), HLL_LOG_REGISTERS)
     return (
-        positive_only(raw.by_period(raw.days.months(), month_measures), "selling_cells")
+        positive_only(months, "selling_cells")
         .groupBy(by, "year", "month")
         .agg(selling_cells, items.alias("items"))
         .withColumn("month", F.explode(F.array("month", F.lit(0))))

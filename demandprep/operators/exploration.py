@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandprep.functions import arrays, calendar
 from demandprep.functions.numeric import pct_lift, percent, total
 from demandprep.operators.days import DayAxis
-from demandprep.operators.histories import BY_DAY, PRICES, Histories
+from demandprep.operators.histories import BY_DAY, Histories
 from demandprep.operators.joins import join_calendar
 from demandprep.operators.tables import aggregate_rows, record
 from demandprep.settings import SNAP_FLAGS
@@ -111,14 +111,6 @@ def hierarchy_weekly_totals(priced: Histories) -> DataFrame:
     Only the totals per store and product group are multiplied out to the nine pairs.
     """
 
-    def week_measures(week: Column, sales: Column) -> dict[str, Column]:
-        return {
-            "wm_yr_wk": week["key"],
-            "observed": week["days"] - arrays.count_missing(sales),
-            "units": arrays.sum_present(sales),
-            "price": F.get(PRICES, week["day_no"]),
-        }
-
     def member(column: str | None) -> Column:
         return F.col(column) if column else F.lit(ALL)
 
@@ -128,8 +120,8 @@ def hierarchy_weekly_totals(priced: Histories) -> DataFrame:
     ]
     sums = [total(name).alias(name) for name in ("observed", "units", "revenue")]
     return (
-        priced.by_period(priced.days.weeks(), week_measures)
-        .withColumn("revenue", F.when(F.col("price") > 0, F.col("units") * F.col("price")))
+        priced.weekly()
+        .withColumn("revenue", F.when(F.col("sell_price") > 0, F.col("units") * F.col("sell_price")))
         .groupBy("state_id", "store_id", "cat_id", "dept_id", "wm_yr_wk")
         .agg(*sums)
         .select("*", F.inline(F.array(*level_pairs)))

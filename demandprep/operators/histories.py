@@ -19,7 +19,6 @@ from demandprep.functions import arrays
 from demandprep.operators.days import DayAxis, Period
 from demandprep.operators.joins import join_calendar, join_series
 from demandprep.operators.matrix import SalesMatrix
-from demandprep.operators.tables import record
 from demandprep.schemas import SERIES_KEY
 from demandprep.session import checkpointed
 
@@ -118,19 +117,25 @@ class Histories:
             rows = join_calendar(rows, self.days, *calendar_columns, on="day_no")
         return rows
 
-    def by_period(
-        self, periods: Sequence[Period], measures: Callable[[Column, Column], Mapping[str, Column]]
-    ) -> DataFrame:
-        """One row per series and period, with the columns that ``measures(period, sales)`` gives.
+    def by_period(self, periods: Sequence[Period], **terms: Callable[[Column], Column]) -> DataFrame:
+        """One row per series and `Period`, with the sum of each term of its daily sales, or 0.
 
-        ``period`` is a struct like `Period`, and ``sales`` is the array of its days.
+        As with `daily`, the arrays stay available and must be left behind before a shuffle.
         """
         rows = [period._asdict() for period in periods]
         table = arrays.constant(rows, "struct<key: bigint, day_no: int, days: int>")
-
-        def measured(period: Column) -> Column:
-            sales = F.slice(SALES, period["day_no"] + 1, period["days"])
-            return arrays.let(sales, lambda values: record(**measures(period, values)))
-
-        labels = [name for name in self.frame.columns if name not in self.day_arrays]
-        return self.frame.select(*labels, F.inline_outer(F.transform(table, measured)))
+        longest = max((period.days for period in periods), default=0)
+        sales = [F.expr(f"IF({day} < days, {SALES}[day_no + {day}], NULL)") for day in range(longest)]
+        zero = F.lit(0)
+        sums = {
+            name: sum((F.coalesce(term(value), zero) for value in sales), zero)
+            for name, term in terms.items()
+        }
+        return self.frame.select("*", F.inline(table)).withColumns(sums)
+
+    def weekly(self) -> DataFrame:
+        """One row per series and ``wm_yr_wk``: its ``observed`` days, ``units`` and ``sell_price``."""
+        weeks = self.by_period(
+            self.days.weeks(), observed=lambda sales: sales.isNotNull().cast("int"), units=lambda sales: sales
+        )
+        return weeks.withColumns({"wm_yr_wk": F.col("key"), "sell_price": F.get(PRICES, "day_no")})

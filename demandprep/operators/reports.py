@@ -24,6 +24,7 @@ def with_status(feed: DataFrame, series: DataFrame, days: DayAxis, *calendar: st
     """Add ``status``, which is ``ok`` or the reason why a report is not usable.
 
     The report's ``date``, further ``calendar`` columns and those of ``series`` are added as well.
+    Adaptive execution splits a hot series, provided that ``series`` is read from storage.
     """
     dated = join_calendar(feed, days.whole_calendar(), "date", *calendar)
     lacks_key = F.greatest(*(F.isnull(name) for name in REPORTED_DAY))
@@ -39,8 +40,8 @@ def with_status(feed: DataFrame, series: DataFrame, days: DayAxis, *calendar: st
 
 def unusable_reports(feed: DataFrame, series: DataFrame, days: DayAxis) -> DataFrame:
     """Each report that cannot be used, once, with its ``status``."""
-    judged = with_status(feed, series.select(*SERIES_KEY), days)
-    return judged.where(F.col("status") != OK).select(*feed.columns, "status").distinct()
+    judged = with_status(feed.distinct(), series.select(*SERIES_KEY), days)
+    return judged.where(F.col("status") != OK).select(*feed.columns, "status")
 
 
 def enrich_reports(feed: DataFrame, priced_series: DataFrame, days: DayAxis) -> DataFrame:

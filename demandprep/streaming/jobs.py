@@ -24,9 +24,9 @@ _ONE_START_AT_A_TIME = threading.Lock()
 def arrivals(source: Location, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single file.
 
-    A backlog is worked off in batches of bounded size.
+    A file counts however old its timestamp is. A backlog is worked off in batches of bounded size.
     """
-    reader = source.spark.readStream.schema(schema)
+    reader = source.spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -93,7 +93,8 @@ def enrich_feed(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJ
     accepted = VersionedTable(folder / "reports", ENRICHED_REPORTS)
 
     def apply(batch: DataFrame, version: int) -> None:
-        enriched = checkpointed(reports.enrich_reports(batch, named_in(series, batch), days))
+        reported = checkpointed(named_in(series, batch))
+        enriched = checkpointed(reports.enrich_reports(batch, reported, days))
         usable = F.col("status") == reports.OK
         accepted.commit(enriched.where(usable), version)
         quarantined_reports(folder).commit(enriched.where(~usable), version)

@@ -23,7 +23,8 @@ PROFILE = "item_id string, store_id string, demand_type string, cv double, mean_
     [
         pytest.param([4.0], id="one"),
         pytest.param([2.0, -1.0], id="two"),
-        pytest.param(RANDOM.lognormal(size=150_001), id="more than a sketch holds"),
+        pytest.param(RANDOM.lognormal(size=150_001), id="many"),
+        pytest.param(np.append(1 + RANDOM.random(999) * 1e-9, 1e12), id="one far outlier"),
         pytest.param(RANDOM.poisson(0.6, 60_000), id="few distinct"),
         pytest.param(np.concatenate([np.zeros(20_000), RANDOM.normal(size=40_000)]), id="one hot value"),
     ],

@@ -55,7 +55,7 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, odd_
 def test_rebuilding_a_store_touches_only_its_own_folder(odd_tables, folder):
     table = updates.CleanByStore(folder / "clean")
     raw, current = odd_tables.histories().checkpointed(), current_reports(odd_tables, odd_tables.feed)
-    table.write(raw, odd_tables.prices)
+    table.load(raw, odd_tables.prices)
     before = file_versions(table.location.path)
     assert table.rebuild("TX_1", raw, odd_tables.prices, current) > 0
     touched = {name for name, _ in before.items() ^ file_versions(table.location.path).items()}
