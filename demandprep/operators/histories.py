@@ -57,8 +57,10 @@ class Histories:
 
     def join(self, series: DataFrame, how: str = "left") -> Histories:
         """Join a table that has at most one row per series."""
-        frame = self.frame.repartition(self.tasks, *SERIES_KEY) if self.tasks else self.frame
-        return replace(self, frame=join_series(frame, series, how))
+        sides = [self.frame, series]
+        if self.tasks:
+            sides = [side.repartition(self.tasks, *SERIES_KEY) for side in sides]
+        return replace(self, frame=join_series(*sides, how))
 
     def checkpointed(self) -> Histories:
         """Compute the histories once, for a job that reads them several times."""

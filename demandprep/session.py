@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -17,23 +17,39 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+# These give way to whatever the cluster or the caller has set.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Sales compress to about a byte per cell, so this is already tens of millions of cells per task.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
 
 def build_session(
     app_name: str = "demandprep", master: str | None = None, config: dict[str, str] | None = None
 ) -> SparkSession:
     """A session for the command line and for tests; the jobs run on any other session as well."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording a Python call site for every column expression triples the time to build a plan.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (config or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (config or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_unset(spark, SQL_DEFAULTS)
+    if _is_local(spark):
+        set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
+
+
+def set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session doesn't have yet, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="demandprep-")
     if context.getCheckpointDir() is None:
@@ -64,10 +80,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def cores_per_file(frame: DataFrame) -> int:
-    """How many cores there are for each file that the frame reads; 1 if none would be idle."""
-    # The public inputFiles() would fetch each of perhaps a million names from the JVM on its own.
-    files = len(frame._jdf.inputFiles())
-    return math.ceil(frame.sparkSession.sparkContext.defaultParallelism / files) if files else 1
+    """How many cores there are for each file of a small input; 1 if the input occupies them all.
+
+    A few splits don't prove that it does, because all rows of a small file may be in one of them.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.select().rdd.getNumPartitions() > 2 * cores:
+        return 1
+    return math.ceil(cores / (len(frame.inputFiles()) or cores))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -82,3 +102,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
         futures = [pool.submit(with_job_properties(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

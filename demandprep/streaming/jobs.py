@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from demandprep.session import set_if_unset
 from demandprep.sources.formats import parquet_scan, parquet_sink
 from demandprep.sources.storage import Location
 from demandprep.sources.versioned import VersionedTable
@@ -100,9 +101,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = set_if_unset(spark, defaults)
     try:
         yield
     finally:
