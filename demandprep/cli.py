@@ -2,12 +2,12 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandprep.errors import InputError, MissingOutputError
-from demandprep.plans.acceptance import acceptance_checks, inspect_outputs
+from demandprep.plans.acceptance import acceptance_checks, inspect_outputs, preview_outputs
 from demandprep.plans.outputs import OutputFolder
 from demandprep.plans.preparation import ALL_STEPS, STEPS, Preparation
 from demandprep.plans.report import write_exploration_report
@@ -49,7 +49,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> bool:
-    return _show(inspect_outputs(OutputFolder(spark, options.output)))
+    outputs = OutputFolder(spark, options.output)
+    return all(map(_show, [inspect_outputs(outputs), *preview_outputs(outputs)]))
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -85,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="demandprep", description="Prepare daily sales for forecasting.")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(name: str, command: object, summary: str) -> argparse.ArgumentParser:
+    def add_command(name: str, command: Callable[..., bool], summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--output", required=True, help="the folder of the stored outputs")
         added.set_defaults(command=command)
@@ -101,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_inputs(check, required=True)
     _add_settings(check)
 
-    add_command("inspect", _inspect, "list the columns of the stored features and profiles")
+    add_command("inspect", _inspect, "list the columns and first rows of the stored features and profiles")
     _add_inputs(add_command("explore", _explore, "store the exploration report"), required=True)
     return parser
 

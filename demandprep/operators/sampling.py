@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandprep.functions.numeric import sample_std
-from demandprep.operators.joins import distinct_series
+from demandprep.operators.joins import broadcast_if_few, distinct_series
 from demandprep.operators.quantiles import exact_quantiles
 from demandprep.operators.tables import aggregate_rows, first_rows, record
 from demandprep.schemas import SERIES_KEY
+from demandprep.session import checkpointed
 from demandprep.settings import INTERMITTENT, SampleSettings
 
 TERTILES = (Fraction(1, 3), Fraction(2, 3))
@@ -71,13 +72,12 @@ def allocate_quotas(strata: DataFrame, settings: SampleSettings = SampleSettings
     )
 
 
-def stratified_sample(profile: DataFrame, settings: SampleSettings = SampleSettings()) -> DataFrame:
-    """Draw each stratum's quota from a stored or checkpointed profile; shortfalls stay.
+def draw_quotas(strata: DataFrame, settings: SampleSettings = SampleSettings()) -> DataFrame:
+    """Draw each stratum's quota, numbered by ``draw_no``; a shortfall is not made up elsewhere.
 
     The constant bound on ``draw_no`` lets every task pass on only its own best candidates, so a
     large stratum is never sorted in one place.
     """
-    strata = assign_strata(profile)
     quotas = allocate_quotas(strata, settings).select(*STRATUM_KEY, "quota")
     in_draw_order = Window.partitionBy(*STRATUM_KEY).orderBy(*_draw_order(settings.seed))
     return (
@@ -89,6 +89,11 @@ def stratified_sample(profile: DataFrame, settings: SampleSettings = SampleSetti
     )
 
 
+def stratified_sample(profile: DataFrame, settings: SampleSettings = SampleSettings()) -> DataFrame:
+    """A checkpointed, stratified draw from a stored or checkpointed profile."""
+    return checkpointed(draw_quotas(assign_strata(profile), settings))
+
+
 def representativeness(profile: DataFrame, sample: DataFrame) -> DataFrame:
     """Per demand type and profile measure, the sample's mean beside that of all sampleable series.
 
@@ -112,13 +117,13 @@ def representativeness(profile: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def random_series(rows: DataFrame, count: int, seed: int = SampleSettings.seed) -> DataFrame:
-    """Draw ``count`` of the series in ``rows``, numbered by ``draw_no``."""
-    return first_rows(distinct_series(rows), _draw_order(seed), count, "draw_no")
+    """A checkpointed draw of ``count`` of the series in ``rows``, numbered by ``draw_no``."""
+    return checkpointed(first_rows(distinct_series(rows), _draw_order(seed), count, "draw_no"))
 
 
 def in_sample(rows: DataFrame, sample: DataFrame, how: str = "inner") -> DataFrame:
-    """The rows of the sampled series. A sample has the size that was asked for, so it is broadcast."""
-    return rows.join(F.broadcast(sample), SERIES_KEY, how)
+    """The rows of the sampled series, with the sample's columns."""
+    return rows.join(broadcast_if_few(sample), SERIES_KEY, how)
 
 
 def _draw_order(seed: int) -> list[Column | str]:

@@ -42,7 +42,7 @@ def selected_backtest_set(
     """Store the sampled series' feature histories, with each day's place in the folds."""
     tables = Tables(spark, data_dir)
     cleaned = cleaning.clean_sales(tables.histories()).checkpointed()
-    sample = checkpointed(sampling.stratified_sample(checkpointed(pre_test_profile(cleaned))))
+    sample = sampling.stratified_sample(checkpointed(pre_test_profile(cleaned)))
 
     def sampled(rows: DataFrame) -> DataFrame:
         return sampling.in_sample(rows, sample, "left_semi")

@@ -1,11 +1,14 @@
 """The starting points that several queries share, with the default settings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from demandprep.operators import cleaning, folds, profiling
+from demandprep.operators import cleaning, features, folds, profiling
 from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import Histories
 from demandprep.operators.prices import with_prices
+from demandprep.operators.sampling import in_sample
 from demandprep.plans.outputs import OutputFolder
 from demandprep.session import work_folder
 from demandprep.settings import PRE_TEST, TEST_START, SplitSettings
@@ -35,6 +38,13 @@ def clean_histories(spark: SparkSession, data_dir: str) -> Histories:
     return cleaning.clean_histories(tables.histories(), tables.prices)
 
 
+def features_of_sample(tables: Tables, sample: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The feature rows of some series; no other series is cleaned or priced."""
+    raw = tables.histories().transform(lambda series: in_sample(series, sample))
+    cleaned = cleaning.clean_histories(raw, in_sample(tables.prices, sample, "left_semi"))
+    return features.features_of(cleaned, extra=extra)
+
+
 def pre_test_profile(cleaned: Histories) -> DataFrame:
     """The profile of the days before the test period."""
     return profiling.series_profile(cleaned.daily(), PRE_TEST, before=TEST_START)

@@ -15,8 +15,15 @@ from demandprep.plans.outputs import (
     OutputFolder,
 )
 from demandprep.plans.preparation import Preparation
-from demandprep.queries.common import clean_histories, clean_sales, output_folder, pre_test_profile
-from demandprep.schemas import DAY_KEY
+from demandprep.queries.common import (
+    clean_histories,
+    clean_sales,
+    features_of_sample,
+    output_folder,
+    pre_test_profile,
+)
+from demandprep.schemas import DAY_KEY, SERIES_KEY
+from demandprep.session import checkpointed
 from demandprep.settings import SplitSettings
 from demandprep.sources.inputs import Tables
 
@@ -90,8 +97,13 @@ def output_inspection(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def feature_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
-    """The first rows of the feature table in its order of item, store and date."""
-    return first_rows(features.features_of(clean_histories(spark, data_dir)), DAY_KEY, rows, "row_no")
+    """The first rows of the feature table in its order of item, store and date.
+
+    Every series has rows, so these can only come from as many first series.
+    """
+    tables = Tables(spark, data_dir)
+    first_series = checkpointed(tables.sales.series().select(*SERIES_KEY).orderBy(*SERIES_KEY).limit(rows))
+    return first_rows(features_of_sample(tables, first_series), DAY_KEY, rows, "row_no")
 
 
 def _with_clean_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> OutputFolder:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandprep.operators import cleaning, distributions, features, profiling, sampling
-from demandprep.queries.common import clean_sales, pre_test_profile, raw_sales
+from demandprep.operators import cleaning, distributions, profiling, sampling
+from demandprep.queries.common import clean_sales, features_of_sample, pre_test_profile, raw_sales
 from demandprep.schemas import SERIES_KEY
 from demandprep.session import checkpointed
 from demandprep.settings import LAGS, ROLLING_WINDOWS, TEST_START
@@ -52,15 +52,9 @@ def approx_tertile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_series_histories(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The complete feature histories of a few series drawn at random, for spot checks.
-
-    The draw comes first, so that only the drawn series are cleaned.
-    """
+    """The complete feature histories of a few series drawn at random, for spot checks."""
     tables = Tables(spark, data_dir)
-    drawn = checkpointed(sampling.random_series(tables.sales.series(), count))
-    raw = tables.histories().transform(lambda series: sampling.in_sample(series, drawn))
-    cleaned = cleaning.clean_histories(raw, sampling.in_sample(tables.prices, drawn, "left_semi"))
-    rows = features.features_of(cleaned, extra=["draw_no"])
+    rows = features_of_sample(tables, sampling.random_series(tables.sales.series(), count), ["draw_no"])
     return rows.select("draw_no", "date", *SERIES_KEY, "sales", "sell_price", *ROLLING_WINDOWS, *LAGS)
 
 

@@ -24,6 +24,9 @@ ROLLING_WINDOWS = {"rolling_7": 7, "rolling_28": 28}
 LAGS = {"lag_7": 7, "lag_14": 14, "lag_28": 28}
 LOOKBACK_DAYS = max(*ROLLING_WINDOWS.values(), *LAGS.values())
 
+# A year of daily folds. This is the bound behind every broadcast of folds.
+MAX_FOLDS = 366
+
 # The states that have food-benefit (SNAP) days, with the calendar column that flags them.
 SNAP_FLAGS = {"CA": "snap_ca", "TX": "snap_tx", "WI": "snap_wi"}
 
@@ -79,6 +82,8 @@ class SplitSettings:
         for name, days in (("horizon", self.horizon), ("step", self.step)):
             if not isinstance(days, int) or days < 1:
                 raise ValueError(f"{name} must be a whole number of days, at least 1, not {days!r}")
+        if self.fold_count > MAX_FOLDS:
+            raise ValueError(f"a step of {self.step} gives more than {MAX_FOLDS} folds")
 
     @property
     def fold_count(self) -> int:

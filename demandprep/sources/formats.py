@@ -1,5 +1,6 @@
 """Parquet, CSV and JSON with declared schemas, written so that they read back unchanged."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,6 +20,8 @@ CSV_DIALECT = {
     "enforceSchema": False,
     "mode": "FAILFAST",
 }
+# What Spark puts in a table's folder: data files, partitions, and markers of finished or running writes.
+TABLE_ENTRY = re.compile(r"part-|\w+=|_SUCCESS|_temporary|\.spark-staging")
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -89,8 +92,20 @@ def raw_csv_scan(
 
 
 def _replacing(frame: DataFrame, path: str, overwrite_mode: str = "static") -> DataFrameWriter:
-    """A writer that replaces ``path``. Spark clears it before reading, so it must not be an input."""
+    """A writer that replaces the table at ``path``.
+
+    Spark clears the path before it reads anything, so that must be neither an input nor other files.
+    """
     target = Location(frame.sparkSession, path)
-    if target.exists() and target.holds_any(frame.inputFiles()):
-        raise InputError(f"refusing to replace {path}, which is being read")
+    if target.exists():
+        if target.holds_any(frame.inputFiles()):
+            raise InputError(f"refusing to replace {path}, which is being read")
+        if not _is_table_or_empty(target):
+            raise InputError(f"refusing to replace {path}, which is not a table that Spark wrote")
     return frame.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+
+
+def _is_table_or_empty(target: Location) -> bool:
+    if target.is_file():
+        return False
+    return not any(target.children()) or any(map(TABLE_ENTRY.match, target.children()))

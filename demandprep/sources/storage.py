@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import PurePosixPath
@@ -31,11 +31,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def children(self) -> list[str]:
+    def children(self) -> Iterator[str]:
         """The names in a folder; none if there is no such folder."""
-        if not self.exists():
-            return []
-        return [item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path)]
+        if self.exists():
+            yield from (item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path))
 
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether one of the files, named as by ``DataFrame.inputFiles``, is or lies in this one."""

@@ -36,8 +36,9 @@ def test_edges_are_compared_exactly(spark):
     assert [row[3] for row in histogram_of(spark, [1, 4 / 3, 2], bins=3)] == [2, 0, 1]
 
 
-def test_sales_quantiles_are_within_half_a_percent_of_their_rank(spark):
-    data_dir = scale_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["odd_retailer", "sf0.01"])
+def test_sales_quantiles_are_within_half_a_percent_of_their_rank(spark, odd_dir, tables):
+    data_dir = odd_dir if tables == "odd_retailer" else scale_dir(tables)
     stores = sql_frame(data_dir, f"SELECT store_id, sales FROM ({common_sql.CELLS}) WHERE sales > 0")
     stores = {store: rows.sales for store, rows in stores.groupby("store_id")}
     found = exploration.approx_sales_quantiles(spark, data_dir).collect()

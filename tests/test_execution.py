@@ -59,7 +59,8 @@ def test_a_chain_of_windows_shares_one_shuffle_and_one_sort(finished_run, plan_o
 
 
 def test_a_draw_limits_each_stratum_before_the_shuffle(finished_run, plan_of):
-    plan = plan_of(sampling.stratified_sample(finished_run.outputs.read(SAMPLING_PROFILE)))
+    strata = sampling.assign_strata(finished_run.outputs.read(SAMPLING_PROFILE))
+    plan = plan_of(sampling.draw_quotas(strata))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 

@@ -44,6 +44,14 @@ def test_a_sink_refuses_to_replace_what_it_reads(spark, tmp_path, target):
     assert source.count() == 3
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_a_sink_refuses_to_replace_other_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(InputError, match="not a table"):
+        formats.csv_sink(spark.range(3), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_json_can_be_one_array(spark, tmp_path):
     (tmp_path / "all.json").write_text(json.dumps([{"day": "2016-03-01"}, {"value": 2}], indent=4))
     found = formats.json_scan(spark, str(tmp_path / "all.json"), SAMPLE, one_array=True)

@@ -157,6 +157,40 @@ def test_segments_of_few_distinct_series(spark, distinct, used):
     assert rows_of(found["segment", "cv_score", "zero_score"].distinct()) == expected
 
 
+def forecast_by_loop(history, method, parameter, by_weekday, days):
+    """A candidate's forecast for the days after a history, in plain pandas."""
+    known, sold = history.dropna(), history[history > 0]
+
+    def smoothed(values):
+        return pd.Series(values).ewm(alpha=parameter, adjust=False).mean().iloc[-1] if len(values) else np.nan
+
+    if method == "moving_average":
+        level = known.tail(int(parameter)).mean()
+    elif method == "exponential_smoothing":
+        level = smoothed(known)
+    else:
+        level = smoothed(sold) / smoothed(np.diff(sold.index, prepend=-1)) * (1 - parameter / 2)
+    recent = sold[sold.index >= len(history) - selection.SEASON_DAYS]
+    week = np.bincount((recent.index - len(history)) % 7, recent, 7) + selection.SEASON_PRIOR_UNITS
+    return np.fmax(level, 0) * np.resize(week / week.mean() if by_weekday else 1.0, days)
+
+
+def test_candidate_scores_equal_those_of_a_plain_loop(spark):
+    random = np.random.default_rng(5)
+    series = [random.choice([0, 0, 1, 4, -1, _], 230).tolist(), [0] * 230, [_] * 205 + [2] * 25]
+    split = SplitSettings(FIRST_DATE + timedelta(200), FIRST_DATE + timedelta(224), horizon=14, step=12)
+    sample = histories_of(spark, *series).with_columns({"demand_type": F.lit("any")})
+    scores = selection.score_candidates(sample, split).collect()
+    assert len(scores) == 2 * sum(len(method.parameters) for method in selection.METHODS.values())
+    for score in scores:
+        errors = pd.concat(
+            forecast_by_loop(sales[:start], *score[1:4], end - start) - sales[start:end]
+            for sales in (pd.Series(values, dtype=float) for values in series)
+            for start, end in ((200, 214), (212, 225), (224, 225))
+        ).dropna()
+        assert score[4:] == pytest.approx((len(errors), rmse(errors), errors.abs().mean()))
+
+
 def test_selection_finds_the_weekday_pattern_and_the_recent_level(spark):
     weekly = [70 if day % 7 == 0 else 7 for day in range(210)]
     stepped = [100] * 170 + [5] * 40
