@@ -1,17 +1,19 @@
 """What is wrong with the raw sales, and what cleaning does about it.
 
-Each series is measured on its array, so these reports unpack and shuffle no daily rows.
+A series is measured in the task that reads it, so these reports shuffle no daily rows.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandprep.functions import arrays
 from demandprep.functions.numeric import demand_type
 from demandprep.operators.cleaning import cap_outliers, fill_gaps, with_fences
+from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import SALES, Histories
+from demandprep.operators.joins import join_calendar
 from demandprep.operators.tables import named
 from demandprep.schemas import SERIES_KEY
 from demandprep.settings import INTERMITTENT, REGULAR, CleanSettings
@@ -104,3 +106,32 @@ def gap_runs(
         place.otherwise("inner").alias("place"),
         filled.otherwise(0).alias("filled_days"),
     )
+
+
+def store_outages(cells: DataFrame, days: DayAxis, settings: CleanSettings = CleanSettings()) -> DataFrame:
+    """Every stretch of days on which a store has no value for any of its series.
+
+    The fill treats such a stretch like any gap, so ``filled_days`` of it get sales that a closed store
+    never made. Cells are reduced first, so the window sees one row per day of a store at most.
+    """
+    silent = (
+        cells.groupBy("store_id", "d")
+        .agg(F.count("*").alias("series_count"), F.count("sales").alias("observed"))
+        .where(F.col("observed") == 0)
+    )
+    outage = F.date_sub("date", F.row_number().over(Window.partitionBy("store_id").orderBy("date")))
+    start, length = F.min("date"), F.count("*").cast("int")
+    filled = F.when(start > days.first, F.least(length, F.lit(settings.fill_limit))).otherwise(0)
+    return (
+        join_calendar(silent, days, "date")
+        .withColumn("outage", outage)
+        .groupBy("store_id", "outage")
+        .agg(
+            start.alias("start_date"),
+            F.max("date").alias("end_date"),
+            length.alias("outage_days"),
+            filled.alias("filled_days"),
+            F.max("series_count").alias("series_count"),
+        )
+        .drop("outage")
+    )

@@ -14,7 +14,7 @@ from demandprep.functions import arrays
 from demandprep.functions.text import parse_as
 from demandprep.operators.tables import union_all
 from demandprep.schemas import DAY_PREFIX, DOUBLE, SERIES_KEY, STRING
-from demandprep.session import cores_per_file
+from demandprep.session import readers_per_file
 
 # Each group of columns is a scan of its own, which only pays for itself from about this width.
 MIN_GROUP_WIDTH = 240
@@ -48,7 +48,7 @@ class SalesMatrix:
     @property
     def spread_over(self) -> int | None:
         """The number of cores, if the matrix has too few files to occupy them all."""
-        return self.frame.sparkSession.sparkContext.defaultParallelism if self._cores_per_file > 1 else None
+        return self.frame.sparkSession.sparkContext.defaultParallelism if self._readers_per_file > 1 else None
 
     def series(self) -> DataFrame:
         """The labels of every series; no day column is read."""
@@ -85,12 +85,12 @@ class SalesMatrix:
         )
 
     @cached_property
-    def _cores_per_file(self) -> int:
-        return cores_per_file(self.frame)
+    def _readers_per_file(self) -> int:
+        return readers_per_file(self.frame)
 
     def _in_groups(self, columns: Sequence[str], tag: Callable[[int, list], Column]) -> DataFrame:
         """One row per series and group of ``columns``: the labels, a ``tag`` and the ``cells``."""
-        count = min(self._cores_per_file, len(columns) // MIN_GROUP_WIDTH) if self.scan else 1
+        count = min(self._readers_per_file, len(columns) // MIN_GROUP_WIDTH) if self.scan else 1
         width = math.ceil(len(columns) / max(1, count))
         groups = [list(columns[start : start + width]) for start in range(0, len(columns), width)]
         labels = [F.col(name) for name in self.labels]

@@ -60,6 +60,12 @@ def sales_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.gap_runs(raw_sales(spark, data_dir))
 
 
+def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of days on which a whole store reported nothing, and how much of it is filled."""
+    tables = Tables(spark, data_dir)
+    return diagnostics.store_outages(tables.sales.melt(), tables.days)
+
+
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each series' prices are missing, and how much it sold without one."""
     return prices.price_coverage(raw_histories(spark, data_dir))

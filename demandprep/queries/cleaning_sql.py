@@ -70,6 +70,17 @@ FROM islands GROUP BY item_id, store_id, kind, island, first_date, last_date
 HAVING kind = 'missing' OR count(*) >= 28
 """
 
+STORE_OUTAGES = f"""
+WITH days AS (
+  SELECT store_id, date, count(*) AS series_count, count(sales) AS observed,
+         sum(count(sales)) OVER (PARTITION BY store_id ORDER BY date) AS observed_so_far
+  FROM ({DATED_CELLS}) GROUP BY store_id, date
+)
+SELECT store_id, min(date) AS start_date, max(date) AS end_date, count(*)::INT AS outage_days,
+       IF(observed_so_far = 0, 0, least(outage_days, 3)) AS filled_days, series_count
+FROM days WHERE observed = 0 GROUP BY store_id, series_count, observed_so_far
+"""
+
 PRICE_COVERAGE = f"""
 SELECT item_id, store_id, min(date) FILTER (sell_price IS NOT NULL) AS first_priced_date,
        count(sell_price) AS priced_days, count(*) FILTER (prices_so_far = 0) AS leading_days,

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandprep.operators import cleaning, distributions, profiling, sampling
-from demandprep.queries.common import clean_sales, features_of_sample, pre_test_profile, raw_sales
+from demandprep.queries.common import (
+    clean_histories,
+    clean_sales,
+    features_of_sample,
+    pre_test_profile,
+    raw_sales,
+)
 from demandprep.schemas import SERIES_KEY
 from demandprep.session import checkpointed
 from demandprep.settings import LAGS, ROLLING_WINDOWS, TEST_START
@@ -30,6 +36,15 @@ def profile_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pre_test_profile(cleaning.clean_sales(raw_sales(spark, data_dir).before(TEST_START)))
 
 
+def profile_since_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pre-test profile from each series' first price on; a series without one has no row.
+
+    The zeros before an item reaches the shelf can make a steady seller look intermittent.
+    """
+    on_the_shelf = clean_histories(spark, data_dir).daily().dropna(subset=["sell_price"])
+    return profiling.series_profile(on_the_shelf, "since_launch", before=TEST_START)
+
+
 def series_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sampleable series with its variability tertile, volume tertile and stratum."""
     return sampling.assign_strata(checkpointed(pre_test_profile(clean_sales(spark, data_dir))))

@@ -5,6 +5,7 @@ from demandprep.queries.common_sql import (
     FULL_PROFILE,
     PRE_TEST_PROFILE,
     before_test,
+    clean,
     clean_sales,
     profile,
 )
@@ -33,6 +34,7 @@ GROUP BY ALL
 """
 
 PROFILE_WITHOUT_LEAKAGE = profile(clean_sales(before_test(DATED_CELLS)), "pre_test")
+PROFILE_SINCE_LAUNCH = profile(f"{before_test(clean(DATED_CELLS))} AND sell_price NOTNULL", "since_launch")
 
 
 def _tertile(measure: str) -> str:

@@ -79,15 +79,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def cores_per_file(frame: DataFrame) -> int:
-    """How many cores there are for each file of a small input; 1 if the input occupies them all.
+def readers_per_file(frame: DataFrame) -> int:
+    """How many tasks should share each file of an input; 1 if it occupies all cores as it is.
 
     A few splits don't prove that it does, because all rows of a small file may be in one of them.
+    They do show its size, and a tiny file is not worth many readers.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.select().rdd.getNumPartitions() > 2 * cores:
+    splits = frame.select().rdd.getNumPartitions()
+    if not 0 < splits <= 2 * cores:
         return 1
-    return math.ceil(cores / (len(frame.inputFiles()) or cores))
+    return min(2 * splits, math.ceil(cores / (len(frame.inputFiles()) or cores)))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
