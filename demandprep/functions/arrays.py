@@ -85,7 +85,7 @@ def carry_forward(values: Column) -> Column:
 
 
 def count_before(values: Column, condition: Callable[[Column], Column]) -> Column:
-    """For every position, how many earlier elements meet the condition."""
+    """For every position and for the end, how many earlier elements meet the condition."""
     between_matches = runs(F.concat(nulls(1), values), lambda _, value: condition(value))
     return F.flatten(F.transform(between_matches, lambda run, n: F.array_repeat(n, run["length"])))
 

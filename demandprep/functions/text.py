@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType
 
 # The spellings of a missing value in CSV files that come from outside.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
@@ -36,6 +36,8 @@ def parse_as(text: Column, data_type: DataType, what: str) -> Column:
     value = text.try_cast(data_type)
     if isinstance(data_type, DateType):
         value = F.when(text.rlike(ISO_DATE), value)
+    elif isinstance(data_type, DoubleType):
+        value = F.nanvl(value, F.lit(None))
     complaint = F.concat(F.lit(f"{what} is not a valid {data_type.simpleString()}: "), text)
     return F.when(~is_missing(text), F.coalesce(value, F.raise_error(complaint)))
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.functions import arrays
-from demandprep.operators.histories import Histories
+from demandprep.operators.histories import SALES, Histories
 from demandprep.operators.sampling import TERTILE_COLUMNS, TERTILES, sampleable
-from demandprep.operators.tables import aggregate_rows, evaluated_once, positive_only, record, union_labelled
+from demandprep.operators.tables import aggregate_rows, positive_only, record, union_labelled
 from demandprep.schemas import BIGINT, DOUBLE, INT, schema_of
 from demandprep.session import checkpointed, small_table
 
@@ -98,10 +98,15 @@ def approx_selling_items(raw: Histories, by: str) -> DataFrame:
 
     A series enters a sketch once per month, and a year's sketch is the union of its months'.
     """
-    months = raw.by_period(raw.days.months(), selling_cells=lambda sales: (sales > 0).cast("int"))
+    counted = raw.with_columns({"sold": arrays.count_before(F.col(SALES), lambda sales: sales > 0)})
     first_day = raw.days.date_at(F.col("day_no"))
-    year, month = F.year(first_day).alias("year"), F.month(first_day).alias("month")
-    months = evaluated_once(months.select(by, "item_id", year, month, "selling_cells"))
+    months = counted.by_period(raw.days.months()).select(
+        by,
+        "item_id",
+        F.year(first_day).alias("year"),
+        F.month(first_day).alias("month"),
+        F.expr("sold[day_no + days] - sold[day_no]").alias("selling_cells"),
+    )
     selling_cells = F.sum("selling_cells").alias("selling_cells")
     # The sketch would skip an empty id, but not its hash.
     items = F.hll_sketch_agg(F.xxhash64("item_id"), HLL_LOG_REGISTERS)

@@ -119,25 +119,22 @@ class Histories:
             rows = join_calendar(rows, self.days, *calendar_columns, on="day_no")
         return rows
 
-    def by_period(self, periods: Sequence[Period], **terms: Callable[[Column], Column]) -> DataFrame:
-        """One row per series and `Period`, with the sum of each term of its daily sales, or 0.
-
-        As with `daily`, the arrays stay available and must be left behind before a shuffle.
-        """
+    def by_period(self, periods: Sequence[Period]) -> DataFrame:
+        """One row per series and period, with the fields of `Period`; as in `daily`, the arrays stay."""
         rows = [period._asdict() for period in periods]
         table = arrays.constant(rows, "struct<key: bigint, day_no: int, days: int>")
-        longest = max((period.days for period in periods), default=0)
-        sales = [F.expr(f"IF({day} < days, {SALES}[day_no + {day}], NULL)") for day in range(longest)]
-        zero = F.lit(0)
-        sums = {
-            name: sum((F.coalesce(term(value), zero) for value in sales), zero)
-            for name, term in terms.items()
-        }
-        return self.frame.select("*", F.inline(table)).withColumns(sums)
+        return self.frame.select("*", F.inline(table))
 
     def weekly(self) -> DataFrame:
-        """One row per series and ``wm_yr_wk``: its ``observed`` days, ``units`` and ``sell_price``."""
-        weeks = self.by_period(
-            self.days.weeks(), observed=lambda sales: sales.isNotNull().cast("int"), units=lambda sales: sales
+        """Priced histories by ``wm_yr_wk``: the ``observed`` days, their ``units``, the ``sell_price``."""
+        weeks = self.days.weeks()
+        longest = max(week.days for week in weeks)
+        sales = [f"IF({day} < days, {SALES}[day_no + {day}], NULL)" for day in range(longest)]
+        return self.by_period(weeks).withColumns(
+            {
+                "wm_yr_wk": F.col("key"),
+                "observed": F.expr(" + ".join(f"int({value} IS NOT NULL)" for value in sales)),
+                "units": F.expr(" + ".join(f"coalesce({value}, 0D)" for value in sales)),
+                "sell_price": F.get(PRICES, "day_no"),
+            }
         )
-        return weeks.withColumns({"wm_yr_wk": F.col("key"), "sell_price": F.get(PRICES, "day_no")})

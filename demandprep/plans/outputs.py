@@ -19,14 +19,14 @@ from demandprep.sources.storage import Location
 RECEIPT = "_RECEIPT.json"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Output:
     """A table that a step stores: its folder name, its schema and its file format."""
 
     name: str
     schema: StructType
     sink: Callable[[DataFrame, str], None] = formats.parquet_sink
-    scan: Callable[[SparkSession, str, StructType], DataFrame] = formats.parquet_scan
+    scan: Callable[[SparkSession, str, StructType | None], DataFrame] = formats.parquet_scan
 
 
 DAILY_SALES = Output("daily_sales", schemas.DAILY_SALES)
@@ -84,6 +84,11 @@ class OutputFolder:
         self.require(output)
         return output.scan(self.spark, self.location(output).path, output.schema)
 
+    def read_as_stored(self, output: Output) -> DataFrame:
+        """Read a finished output with the columns in its files rather than the declared ones."""
+        self.require(output)
+        return output.scan(self.spark, self.location(output).path, None)
+
     def require(self, output: Output) -> None:
         """Raise unless the output is finished."""
         if not self._receipt(output):

@@ -37,9 +37,9 @@ FROM {table}
 
 def _key_audit(name: str, table: str, key: str) -> str:
     return f"""
-SELECT '{name}' AS check_name, sum(copies)::BIGINT AS checked, count(*) AS distinct_keys,
+SELECT '{name}' AS check_name, coalesce(sum(copies), 0)::BIGINT AS checked, count(*) AS distinct_keys,
        checked - distinct_keys AS violations, count(*) FILTER (copies > 1) AS repeated_keys,
-       max(copies) AS most_rows
+       coalesce(max(copies), 0) AS most_rows
 FROM (SELECT count(*) AS copies FROM {table} GROUP BY {key})
 """
 

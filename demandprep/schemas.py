@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 STRING = T.StringType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
+BOOLEAN = T.BooleanType()
 TINYINT = T.ByteType()
 INT = T.IntegerType()
 BIGINT = T.LongType()

@@ -45,7 +45,7 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
     _replacing(frame, path, "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     """Read what `csv_sink` wrote: only an empty, unquoted field is null."""
     options = CSV_DIALECT | {"multiLine": True, "nullValue": "\0"}
     return spark.read.options(**options).csv(path, schema)
@@ -57,7 +57,7 @@ def csv_sink(frame: DataFrame, path: str) -> None:
 
 
 def json_scan(
-    spark: SparkSession, path: str, schema: StructType, one_array: bool = False
+    spark: SparkSession, path: str, schema: StructType | None, one_array: bool = False
 ) -> DataFrame:
     """Read JSON Lines, or with ``one_array`` files that each hold one array of records."""
     return spark.read.json(path, schema, mode="FAILFAST", multiLine=one_array)
@@ -87,8 +87,8 @@ def raw_csv_scan(
     if absent:
         raise InputError(f"{path} lacks the columns {', '.join(absent)}")
     typed = (parse_as(F.col(header[f.name]), f.dataType, f.name).alias(f.name) for f in schema)
-    passed = [name for name in text.columns if text_prefix and name.startswith(text_prefix)]
-    return text.select(*typed, *([text.colRegex(f"`(?-i){text_prefix}.*`")] if passed else []))
+    passed_on = [text.colRegex(f"`{re.escape(text_prefix)}.*`")] if text_prefix else []
+    return text.select(*typed, *passed_on)
 
 
 def _replacing(frame: DataFrame, path: str, overwrite_mode: str = "static") -> DataFrameWriter:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from demandprep.errors import MissingOutputError
 from demandprep.session import set_if_unset
 from demandprep.sources.formats import parquet_scan, parquet_sink
 from demandprep.sources.storage import Location
@@ -65,9 +66,12 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with the arguments of Spark's ``trigger``."""
+        checkpoint = self.folder / "checkpoint"
+        if self.result.version() and not checkpoint.exists():
+            raise MissingOutputError(f"{checkpoint.path} is gone, so new batches would be taken for old ones")
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .option("checkpointLocation", checkpoint.path)
             .foreachBatch(self._land_and_apply)
             .trigger(**trigger)
         )

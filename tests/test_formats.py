@@ -70,7 +70,7 @@ def test_raw_csv_is_bound_by_header_name_and_knows_missing_values(spark, tmp_pat
 
 
 # The files below are deliberately corrupted, and made up for the test.
-@pytest.mark.parametrize("line", ["03/01/2016,a,1", "2016-3-1,a,1", "2016-02-30,a,1", "2016-03-01,a,tbd"])
+@pytest.mark.parametrize("line", ["03/01/2016,a,1", "2016-3-1,a,1", "2016-02-30,a,1", ",a,tbd", ",a,NAN"])
 def test_an_unreadable_raw_value_fails(spark, tmp_path, line):
     with pytest.raises(PySparkException, match="is not a valid"):
         raw_rows(spark, tmp_path, f"day,name,value\n{line}\n")

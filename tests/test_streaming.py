@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from demandprep import schemas
+from demandprep.errors import MissingOutputError
 from demandprep.functions.calendar import utc_date
 from demandprep.queries import streams, streams_sql
 from demandprep.sources.received import PRICE_FILES
@@ -78,6 +79,13 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, odd_dir):
     assert spark.conf.getAll == before
 
 
+def test_a_job_refuses_to_start_over_on_its_old_tables(spark, odd_dir, tmp_path):
+    streams.stream_report_lateness(spark, odd_dir, str(tmp_path))
+    shutil.rmtree(tmp_path / "report_lateness" / "checkpoint")
+    with pytest.raises(MissingOutputError, match="is gone"):
+        streams.stream_report_lateness(spark, odd_dir, str(tmp_path))
+
+
 def test_a_report_date_ignores_the_session_time_zone(spark):
     session = spark.newSession()
     moments = frame_of(session, "at timestamp", [(datetime(2016, 5, 24, 23, 30),)])
