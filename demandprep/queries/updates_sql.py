@@ -5,6 +5,7 @@ from demandprep.queries.common_sql import (
     CURRENT_REPORTS,
     DATED_CELLS,
     DISTINCT_PRICES,
+    SERIES_BY_DATE,
     clean,
     clean_sales,
     features,
@@ -89,7 +90,7 @@ FROM (({SALES_LINES}) UNION ALL ({PRICE_LINES})) WHERE reason IS NOT NULL
 
 _RECEIVED_CELLS = f"""
 WITH latest AS (
-  SELECT item_id, store_id, state_id, date, sales
+  SELECT item_id, store_id, [state_id] AS state, date, sales
   FROM ({SALES_FILES_INGEST}) JOIN sales_files USING (file_id) JOIN retail_calendar USING (d)
   QUALIFY 1 = row_number() OVER (
     PARTITION BY item_id, store_id, date ORDER BY received_at DESC, file_id DESC, line_no DESC)
@@ -97,11 +98,9 @@ WITH latest AS (
   SELECT item_id, store_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
   FROM latest GROUP BY item_id, store_id
 )
-SELECT item_id, store_id, state_id, IF(latest.date = spans.date, sales, NULL) AS sales,
+SELECT item_id, store_id, sales, (last_value(state IGNORE NULLS) OVER ({SERIES_BY_DATE}))[1] AS state_id,
        calendar.* REPLACE (nullif(event_name_1, 'None') AS event_name_1)
-FROM spans
-ASOF JOIN latest USING (item_id, store_id, date)
-JOIN retail_calendar AS calendar ON calendar.date = spans.date
+FROM spans JOIN retail_calendar AS calendar USING (date) LEFT JOIN latest USING (item_id, store_id, date)
 """
 
 CLEAN_RECEIVED_SALES = clean(_RECEIVED_CELLS)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from demandprep import session
-from demandprep.operators import cleaning, features, sampling, windows
+from demandprep.operators import cleaning, features, reports, sampling, windows
 from demandprep.operators.histories import Histories
 from demandprep.plans.outputs import CLEAN, SAMPLING_PROFILE
 from demandprep.queries import backtests, exploration
@@ -64,6 +64,18 @@ def test_a_draw_limits_each_stratum_before_the_shuffle(finished_run, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_a_hot_series_is_split_when_reports_meet_their_series(spark, odd_dir, plan_of):
+    sensitive = spark.newSession()
+    sensitive.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    sensitive.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    tables = Tables(sensitive, odd_dir)
+    mostly_one_item = "IF(id % 20 = 0, 'I' || id, 'I1') AS item_id"
+    feed = sensitive.range(30_000).selectExpr("id", mostly_one_item, "'CA_1' AS store_id", "'d_1950' AS d")
+    unusable = reports.unusable_reports(feed, tables.sales.series(), tables.days)
+    assert len(unusable.collect()) == 1_497
+    assert "SortMergeJoin(skew=true)" in plan_of(unusable)
+
+
 def test_a_state_filter_reaches_the_scan(spark, odd_dir, plan_of):
     assert "EqualTo(state_id,CA)" in plan_of(cleaning_queries.state_demand_slice(spark, odd_dir))
 

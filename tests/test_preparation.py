@@ -20,6 +20,7 @@ from demandprep.plans.outputs import (
     SELECTED_SERIES,
     OutputFolder,
 )
+from demandprep.plans.report import HEADLINES
 from demandprep.settings import RunSettings, SampleSettings
 from tests.support import assert_same_rows, file_versions, rows_of
 
@@ -172,6 +173,22 @@ def test_the_command_line_reports_a_resumed_run(run, odd_dir, capsys):
     assert cli.main(["check", "--tables", odd_dir, "--output", run.outputs.root]) == 1
 
 
+def test_the_command_line_cleans_again_when_its_settings_change(run, finished_run, odd_dir):
+    clean_step = ["prepare", "--tables", odd_dir, "--output", run.outputs.root, "--step", "clean", "--resume"]
+    assert cli.main([*clean_step, "--keep-zeros", "--fit-before-test"]) == 0
+    kept, default = (one.outputs.read(CLEAN).where("sales = 0").count() for one in (run, finished_run))
+    assert kept > default
+
+
+def test_the_command_line_stores_the_exploration_and_replaces_it(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        assert cli.main(["explore", "--tables", odd_dir, "--output", str(tmp_path)]) == 0
+    extras = {"log_sales_histograms", "month_by_category", "wday_by_category", "table_shapes"}
+    assert {path.name for path in (tmp_path / "exploration").iterdir()} == {*HEADLINES, *extras}
+    shapes = spark.read.parquet(str(tmp_path / "exploration" / "table_shapes"))
+    assert rows_of(shapes.where("table = 'joined'")) == [("joined", 180 * 475, 22)]
+
+
 def test_the_command_line_fails_on_too_few_folds(run, tmp_path):
     settings = tmp_path / "split.json"
     settings.write_text('{"test_start": "2016-03-01", "test_end": "2016-06-19", "horizon": 28, "step": 28}')
