@@ -157,4 +157,6 @@ def scatter(entries: Column, length: int) -> Column:
 
 
 def _look_back(values: str, position: str, days: int) -> str:
-    return f"double(get({values}, {position} - {days}))"
+    """The index is ``position - days``. As a difference of dates it compiles without an overflow check."""
+    index = f"datediff(date_from_unix_date({position}), date_from_unix_date({days}))"
+    return f"double(get({values}, {index}))"
