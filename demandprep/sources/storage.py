@@ -25,6 +25,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -53,12 +58,18 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
