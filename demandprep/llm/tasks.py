@@ -1,6 +1,7 @@
 """Running this package's Arrow code in Spark's tasks, in pieces of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -22,24 +23,30 @@ Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, object]
 
 SLICE_BYTES = 8 << 20
+PACKAGE = Path(__file__).resolve().parents[1]
+
+_ONE_SUPPLY_AT_A_TIME = threading.Lock()
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that it needn't be installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    package = Path(__file__).resolve().parents[1]
+    """Send the library to the executors, once, so that it needn't be installed there."""
     # A package that was imported from an archive came with --py-files, and is there already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = Location(spark, work_folder(spark)) / f"{package.name}-source.zip"
-        target.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(target.address)
-    _supplied.add(spark.sparkContext)
+    with _ONE_SUPPLY_AT_A_TIME:
+        if PACKAGE.is_dir() and spark.sparkContext not in _supplied:
+            target = Location(spark, work_folder(spark)) / f"{PACKAGE.name}-source.zip"
+            target.write_bytes(library_archive())
+            spark.sparkContext.addPyFile(target.address)
+            _supplied.add(spark.sparkContext)
+
+
+def library_archive() -> bytes:
+    """The library's modules and settings files as an importable zip file."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for file in sorted(file for file in PACKAGE.rglob("*") if file.suffix in (".py", ".json")):
+            archive.writestr(file.relative_to(PACKAGE.parent).as_posix(), file.read_bytes())
+    return content.getvalue()
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]], ddl: str) -> DataFrame:
