@@ -3,12 +3,13 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandprep.errors import InputError, MissingOutputError
 from demandprep.plans.acceptance import acceptance_checks, inspect_outputs, preview_outputs
-from demandprep.plans.outputs import OutputFolder
+from demandprep.plans.outputs import ExternalRun, OutputFolder
 from demandprep.plans.preparation import ALL_STEPS, STEPS, Preparation
 from demandprep.plans.report import write_exploration_report
 from demandprep.session import build_session
@@ -43,7 +44,7 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
-    outputs = OutputFolder(spark, options.output)
+    outputs = ExternalRun(spark, *options.files) if options.files else OutputFolder(spark, options.output)
     checks = acceptance_checks(_inputs(spark, options), outputs, _settings(spark, options))
     return _show(checks, verdict="passed")
 
@@ -69,7 +70,7 @@ def _show(summary: DataFrame, verdict: str | None = None) -> bool:
 
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> RawInputs | None:
     if options.csv:
-        return CsvFiles(spark, *options.csv)
+        return CsvFiles(spark, *options.csv, line_breaks=options.line_breaks)
     return Tables(spark, options.tables) if options.tables else None
 
 
@@ -79,7 +80,10 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> RunSettings:
         split = SplitSettings.from_json(Location(spark, options.split_settings).read_text())
     fit_before = split.test_start if options.fit_before_test else None
     clean = CleanSettings(keep_zeros=options.keep_zeros, fit_before=fit_before)
-    return RunSettings(clean, SampleSettings(seed=options.seed), split)
+    sample = SampleSettings()
+    if options.sample_settings:
+        sample = SampleSettings.from_json(Location(spark, options.sample_settings).read_text())
+    return RunSettings(clean, sample if options.seed is None else replace(sample, seed=options.seed), split)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,7 +92,11 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, command: Callable[..., bool], summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
-        added.add_argument("--output", required=True, help="the folder of the stored outputs")
+        outputs = added.add_mutually_exclusive_group(required=True)
+        outputs.add_argument("--output", help="the folder of the stored outputs")
+        if command is _check:
+            files = ("FEATURES", "PROFILE", "SELECTION", "FOLDS")
+            outputs.add_argument("--files", nargs=4, metavar=files, help="or the outputs of another tool")
         added.set_defaults(command=command)
         return added
 
@@ -111,10 +119,12 @@ def _add_inputs(parser: argparse.ArgumentParser, required: bool) -> None:
     inputs = parser.add_mutually_exclusive_group(required=required)
     inputs.add_argument("--tables", metavar="FOLDER", help="the raw inputs as Parquet tables")
     inputs.add_argument("--csv", nargs=3, metavar=("SALES", "CALENDAR", "PRICES"), help="or as CSV")
+    parser.add_argument("--line-breaks", action="store_true", help="labels in the CSV may hold line breaks")
 
 
 def _add_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--split-settings", metavar="JSON", help="the test period, horizon and step")
+    parser.add_argument("--sample-settings", metavar="JSON", help="the sample's size, seed and balance")
     parser.add_argument("--keep-zeros", action="store_true", help="never raise a zero to the lower fence")
     parser.add_argument("--fit-before-test", action="store_true", help="fit fences without test data")
-    parser.add_argument("--seed", type=int, default=SampleSettings.seed, help="the seed of the sample")
+    parser.add_argument("--seed", type=int, help="another seed for the sample")

@@ -38,6 +38,17 @@ def sum_present(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: F.coalesce(so_far + value, so_far))
 
 
+def mean_present(values: Column) -> Column:
+    """The mean of the non-null elements; null without any."""
+    return let(F.array_compact(values), lambda known: F.try_divide(sum_present(known), F.size(known)))
+
+
+def mean_before(values: Column, position: Column, days: int) -> Column:
+    """The `mean_present` of the last ``days`` elements before a position, or of as many as there are."""
+    length = F.least(position, F.lit(days))
+    return mean_present(F.slice(values, position - length + 1, length))
+
+
 def nulls(count: Column | int) -> Column:
     """An array of nulls that takes the type of whatever it is concatenated with."""
     return F.array_repeat(F.lit(None), count)

@@ -2,16 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.functions import arrays
-from demandprep.functions.calendar import inclusive_days
 from demandprep.functions.numeric import mae, rmse
+from demandprep.models import price_regression
 from demandprep.models.smoothing import smooth, smooth_intermittent
+from demandprep.operators.folds import FoldWindow, for_each_window, windows_with_data
 from demandprep.operators.histories import SALES, Histories
-from demandprep.operators.tables import record
+from demandprep.operators.prices import with_prices
+from demandprep.operators.tables import record, union_all
 from demandprep.schemas import SERIES_KEY
 from demandprep.settings import SplitSettings
 
@@ -35,8 +38,7 @@ def _latest(values: Column, days: Column) -> Column:
 
 
 def _moving_average(history: Column, days: Column) -> Column:
-    recent = _latest(F.array_compact(history), days)
-    return arrays.let(recent, lambda known: F.try_divide(arrays.sum_present(known), F.size(known)))
+    return arrays.mean_present(_latest(F.array_compact(history), days))
 
 
 def _smoothed_level(history: Column, alpha: Column) -> Column:
@@ -54,71 +56,117 @@ METHODS = {
     "intermittent_smoothing": Method(_intermittent_rate, (0.05, 0.1, 0.2)),
 }
 CANDIDATE_KEY = ["method", "parameter", "by_weekday"]
-# For a demand type on which no candidate could be scored.
+# The mean of the last four weeks: the bar to clear, and the choice where nothing could be scored.
 DEFAULT_CANDIDATE = {"method": "moving_average", "parameter": 28.0, "by_weekday": False}
+PRICE_CANDIDATE = {
+    "method": price_regression.METHOD,
+    "parameter": float(price_regression.TRAINING_WINDOWS),
+    "by_weekday": True,
+}
 
 
 def score_candidates(
-    sample: Histories, split: SplitSettings, methods: Mapping[str, Method] = METHODS
+    sample: Histories,
+    split: SplitSettings,
+    prices: DataFrame | None = None,
+    methods: Mapping[str, Method] = METHODS,
 ) -> DataFrame:
-    """The errors of every candidate per ``demand_type``, over the test days of all folds.
+    """The errors of every candidate per ``demand_type``; with ``prices``, those of `price_regression` too.
 
-    Each fold's forecast is fitted on the days before its test period alone.
+    Each fold's forecast is fitted on days before its test period alone. If several folds have data, the
+    last is held out: it makes up ``held_out_rmse`` and no other column, so that no choice depends on it.
     """
-    starts = [sample.days.position(split.test_start) + n * split.step for n in range(split.fold_count)]
-    origins = arrays.constant([start for start in starts if 0 < start < len(sample.days)], "int")
-    grid = [record(method=n, parameter=float(p)) for n, m in methods.items() for p in m.parameters]
-    origin = F.col("origin")
-    days_left = inclusive_days(sample.days.date_at(origin), F.lit(split.test_end))
-    trials = (
-        sample.frame.withColumn("origin", F.explode(origins))
-        .select(
-            "demand_type",
-            F.slice(SALES, 1, origin).alias("history"),
-            F.slice(SALES, origin + 1, F.least(days_left, F.lit(split.horizon))).alias("actual"),
-        )
-        .withColumn("weekday_factors", _weekday_factors(F.col("history")))
-        .select("*", F.inline(F.array(*grid)))
-        .withColumn("level", _level(F.col("history"), methods))
-        .withColumn("by_weekday", F.explode(F.lit([False, True])))
-        .select("*", F.posexplode("actual").alias("days_ahead", "sales"))
-    )
-    error = _forecast() - F.col("sales")
+    windows = [window for window in windows_with_data(sample.days, split) if window.origin > 0]
+    trials = [_level_trials(sample, windows, methods)]
+    if prices is not None and windows:
+        priced = with_prices(sample, prices, carry_forward=True).checkpointed()
+        models = price_regression.fit(priced, windows[0].origin, split.horizon)
+        labels = {name: F.lit(value) for name, value in PRICE_CANDIDATE.items()}
+        rows = price_regression.horizon_rows(priced, windows)
+        trials.append(rows.withColumns(labels | {"forecast": price_regression.forecast(models)}))
+
+    error = F.col("forecast") - F.col("sales")
+    is_held_out = F.col("window_no") == max(1, len(windows) - 1)
+    tuning_error = F.when(~is_held_out, error)
     return (
-        trials.dropna(subset=["sales"])
+        union_all(rows["demand_type", *CANDIDATE_KEY, "window_no", "forecast", "sales"] for rows in trials)
         .groupBy("demand_type", *CANDIDATE_KEY)
-        .agg(F.count("*").alias("scored_rows"), rmse(error).alias("rmse"), mae(error).alias("mae"))
+        .agg(
+            F.count(tuning_error).alias("scored_rows"),
+            rmse(tuning_error).alias("rmse"),
+            mae(tuning_error).alias("mae"),
+            rmse(F.when(is_held_out, error)).alias("held_out_rmse"),
+        )
+        .where(F.col("scored_rows") > 0)
     )
 
 
 def best_candidates(scores: DataFrame) -> DataFrame:
-    """Per demand type, the candidate with the least error; a tie goes to the first by name."""
-    best = F.min(F.struct(F.round("rmse", 9).alias("backtest_rmse"), *CANDIDATE_KEY))
-    return scores.groupBy("demand_type").agg(best.alias("best")).select("demand_type", "best.*")
+    """Per demand type, the candidate with the least ``tuning_rmse``; a tie goes to the first by name.
+
+    Beside it are its ``held_out_rmse`` and, as ``baseline_rmse``, that of the mean of the last four weeks.
+    """
+    best = F.min(F.struct(F.round("rmse", 9).alias("tuning_rmse"), *CANDIDATE_KEY, "held_out_rmse"))
+    baseline = F.max(F.when(F.struct(*CANDIDATE_KEY) == record(**DEFAULT_CANDIDATE), F.col("held_out_rmse")))
+    chosen = scores.groupBy("demand_type").agg(best.alias("best"), baseline.alias("baseline_rmse"))
+    return chosen.select("demand_type", "best.*", "baseline_rmse")
 
 
 def forecast_all(
-    series: Histories, best: DataFrame, horizon: int, methods: Mapping[str, Method] = METHODS
+    series: Histories,
+    best: DataFrame,
+    horizon: int,
+    prices: DataFrame | None = None,
+    methods: Mapping[str, Method] = METHODS,
 ) -> DataFrame:
-    """Fit each series' chosen candidate on its whole history, and forecast the days after it.
+    """Refit each demand type's chosen candidate on all its series up to now, and forecast the next days.
 
-    ``best`` has one row per demand type.
+    ``best`` has one row per demand type. ``prices`` are needed if they were there for the scores.
     """
-    fitted = (
-        series.frame.join(F.broadcast(best), "demand_type", "left")
-        .fillna(DEFAULT_CANDIDATE)
+    chosen = series.frame.join(F.broadcast(best), "demand_type", "left").fillna(DEFAULT_CANDIDATE)
+    uses_prices = F.col("method") == price_regression.METHOD
+    forecasts = [
+        chosen.where(~uses_prices)
         .withColumn("level", _level(F.col(SALES), methods))
         .withColumn("weekday_factors", _weekday_factors(F.col(SALES)))
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-    )
-    return fitted.select(
+        .withColumn("forecast", _forecast())
+    ]
+    if not best.where(uses_prices).isEmpty():
+        days = series.days
+        extended = series.transform(lambda _: chosen.where(uses_prices))
+        extended = extended.over(days.between(days.first, days.last + timedelta(horizon)))
+        priced = with_prices(extended, prices, carry_forward=True).checkpointed()
+        models = price_regression.fit(priced, len(days), horizon)
+        rows = price_regression.horizon_rows(priced, [FoldWindow(0, len(days), horizon)])
+        forecasts.append(rows.withColumn("forecast", price_regression.forecast(models)))
+    columns = [
         *SERIES_KEY,
         series.days.date_at(F.col("days_ahead") + len(series.days)).alias("date"),
         (F.col("days_ahead") + 1).alias("horizon_day"),
-        _forecast().alias("forecast"),
-        "demand_type",
-        *CANDIDATE_KEY,
-        "backtest_rmse",
+        *("forecast", "demand_type", *CANDIDATE_KEY, "tuning_rmse", "held_out_rmse", "baseline_rmse"),
+    ]
+    return union_all(rows.select(*columns) for rows in forecasts)
+
+
+def _level_trials(
+    sample: Histories, windows: Sequence[FoldWindow], methods: Mapping[str, Method]
+) -> DataFrame:
+    grid = [record(method=n, parameter=float(p)) for n, m in methods.items() for p in m.parameters]
+    return (
+        for_each_window(sample.frame, windows)
+        .select(
+            "demand_type",
+            "window_no",
+            F.slice(SALES, 1, "origin").alias("history"),
+            F.slice(SALES, F.col("origin") + 1, "test_days").alias("actual"),
+        )
+        .withColumn("weekday_factors", _weekday_factors(F.col("history")))
+        .select("*", F.inline(F.array(*grid)))
+        .withColumn("level", _level(F.col("history"), methods))
+        .withColumn("by_weekday", F.explode(F.lit([False, True])))
+        .select("*", F.posexplode("actual").alias("days_ahead", "sales"))
+        .withColumn("forecast", _forecast())
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
@@ -12,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.errors import InputError
+from demandprep.functions import arrays
 from demandprep.functions.text import nullify_sentinel
 from demandprep.schemas import EVENT_COLUMNS
 
-# About a century. This is the bound behind every broadcast of the calendar and every day array.
-MAX_CALENDAR_DAYS = 40_000
+# The setting that bounds every broadcast of the calendar and every day array; by default about a century.
+MAX_DAYS_SETTING = "spark.demandprep.maxCalendarDays"
+DEFAULT_MAX_DAYS = 40_000
 
 
 class Day(NamedTuple):
@@ -35,21 +38,36 @@ class Period(NamedTuple):
     days: int
 
 
+def count_skipped(skipped: Sequence[date], before: Column) -> Column:
+    """How many of the ascending ``skipped`` dates precede a date."""
+    if not skipped:
+        return F.lit(0)
+    span = (skipped[-1] - skipped[0]).days + 1
+    counts = [bisect_left(skipped, skipped[0] + timedelta(days)) for days in range(span + 1)]
+    days = F.least(F.greatest(F.datediff(before, F.lit(skipped[0])), F.lit(0)), F.lit(span))
+    return F.get(arrays.constant(counts, "int"), days)
+
+
 @dataclass(frozen=True)
 class DayAxis:
-    """Consecutive days of the calendar, from ``first`` to ``last``; ``day_no`` counts them from 0."""
+    """The calendar's days from ``first`` to ``last``, but for ``skipped``; ``day_no`` counts them from 0.
+
+    Whatever looks back along the axis counts its days, so it passes over the skipped ones.
+    """
 
     calendar: DataFrame
     known: Mapping[date, Day]
     first: date
     last: date
+    skipped: tuple[date, ...] = ()
 
     @classmethod
     def of(cls, calendar: DataFrame) -> DayAxis:
         """All days of a calendar, once its size is checked and no day is repeated or left out."""
-        rows = calendar.select("date", "d", "wm_yr_wk").limit(MAX_CALENDAR_DAYS + 1).collect()
-        if not 0 < len(rows) <= MAX_CALENDAR_DAYS:
-            raise InputError(f"the calendar must have from 1 to {MAX_CALENDAR_DAYS} rows")
+        most = int(calendar.sparkSession.conf.get(MAX_DAYS_SETTING, str(DEFAULT_MAX_DAYS)))
+        rows = calendar.select("date", "d", "wm_yr_wk").limit(most + 1).collect()
+        if not 0 < len(rows) <= most:
+            raise InputError(f"the calendar must have from 1 to {most} rows; see {MAX_DAYS_SETTING}")
         if any(value is None for row in rows for value in row):
             raise InputError("every calendar row needs a date, a day label and a week")
         known = {row.date: Day(*row) for row in rows}
@@ -59,22 +77,26 @@ class DayAxis:
         return axis
 
     def __len__(self) -> int:
-        return max(0, (self.last - self.first).days + 1)
+        return max(0, (self.last - self.first).days + 1) - len(self.skipped)
 
     def __iter__(self) -> Iterator[Day]:
-        return (self.known[self.first + timedelta(day_no)] for day_no in range(len(self)))
+        skipped = set(self.skipped)
+        dates = (self.first + timedelta(days) for days in range(len(self) + len(skipped)))
+        return (self.known[day] for day in dates if day not in skipped)
 
     @property
     def labels(self) -> list[str]:
         return [day.label for day in self]
 
     def between(self, first: date, last: date) -> DayAxis:
-        """The calendar's days from ``first`` to ``last``, which may lie outside this axis."""
-        return replace(self, first=max(first, min(self.known)), last=min(last, max(self.known)))
+        """This axis, cut or extended within the calendar to run from ``first`` to ``last``."""
+        first, last = max(first, min(self.known)), min(last, max(self.known))
+        skipped = tuple(day for day in self.skipped if first <= day <= last)
+        return replace(self, first=first, last=last, skipped=skipped)
 
     def whole_calendar(self) -> DayAxis:
         """Every day of the calendar."""
-        return self.between(date.min, date.max)
+        return replace(self, skipped=()).between(date.min, date.max)
 
     def before(self, cutoff: date) -> DayAxis:
         """The days of this axis that precede ``cutoff``."""
@@ -85,33 +107,34 @@ class DayAxis:
         return self.between(self.last + timedelta(1), date.max)
 
     def covering(self, labels: Sequence[str]) -> DayAxis:
-        """The days with these labels, which must be known and consecutive, in any order."""
+        """The days with these labels, which must be known. They may be in any order and skip days."""
         date_of = {day.label: day.date for day in self.known.values()}
         unknown = [label for label in labels if label not in date_of]
         if unknown:
             raise InputError(f"day columns without a calendar row: {', '.join(unknown)}")
-        dates = [date_of[label] for label in labels]
-        axis = self.between(min(dates), max(dates))
-        if len(axis) != len(labels):
-            absent = sorted(set(axis.labels) - set(labels), key=date_of.get)
-            raise InputError(f"day columns must be consecutive; absent: {', '.join(absent)}")
-        return axis
+        dates = {date_of[label] for label in labels}
+        return replace(self, skipped=tuple(sorted(self.known.keys() - dates))).between(min(dates), max(dates))
 
     def position(self, day: date) -> int:
-        """The ``day_no`` of a date; negative before the axis."""
-        return (day - self.first).days
+        """The ``day_no`` of a date, or of the day after a skipped one; negative before the axis."""
+        return (day - self.first).days - bisect_left(self.skipped, day)
 
     def day_no(self, day: Column) -> Column:
         """The position of a date column."""
-        return F.datediff(day, F.lit(self.first))
+        elapsed = F.datediff(day, F.lit(self.first))
+        return elapsed - count_skipped(self.skipped, day) if self.skipped else elapsed
 
     def date_at(self, day_no: Column) -> Column:
-        """The date at a position."""
-        return F.date_add(F.lit(self.first), day_no)
+        """The date at a position, which may lie beyond the end."""
+        if not self.skipped:
+            return F.date_add(F.lit(self.first), day_no)
+        elapsed = arrays.constant([(day.date - self.first).days for day in self], "int")
+        return F.date_add(F.lit(self.first), F.coalesce(F.get(elapsed, day_no), day_no + len(self.skipped)))
 
     def holds(self, day: Column) -> Column:
         """Whether a date lies on the axis."""
-        return day.between(self.first, self.last)
+        inside = day.between(self.first, self.last)
+        return inside & ~day.isin(*self.skipped) if self.skipped else inside
 
     def weeks(self) -> list[Period]:
         """The retail weeks, keyed by ``wm_yr_wk``; the first and last may be cut short."""

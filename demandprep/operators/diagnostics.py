@@ -119,7 +119,7 @@ def store_outages(cells: DataFrame, days: DayAxis, settings: CleanSettings = Cle
         .agg(F.count("*").alias("series_count"), F.count("sales").alias("observed"))
         .where(F.col("observed") == 0)
     )
-    outage = F.date_sub("date", F.row_number().over(Window.partitionBy("store_id").orderBy("date")))
+    outage = days.day_no(F.col("date")) - F.row_number().over(Window.partitionBy("store_id").orderBy("date"))
     start, length = F.min("date"), F.count("*").cast("int")
     filled = F.when(start > days.first, F.least(length, F.lit(settings.fill_limit))).otherwise(0)
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from demandprep import schemas
 from demandprep.functions import arrays, calendar
-from demandprep.operators.folds import TEST, assign_folds, walk_forward_folds
+from demandprep.operators.folds import for_each_window, windows_with_data
 from demandprep.operators.histories import BY_DAY, SALES, Histories
 from demandprep.operators.tables import conform, named
 from demandprep.schemas import DAY_KEY, SERIES_KEY
@@ -35,9 +35,9 @@ def calendar_flags() -> dict[str, Column]:
     }
 
 
-def history_features() -> dict[str, Column]:
+def history_features(sales: str = SALES) -> dict[str, Column]:
     """Trailing means and lags of a row of `Histories.daily`; none of them sees the day itself."""
-    return _trailing_means("day_no") | _lags()
+    return _trailing_means("day_no", sales) | _lags(sales)
 
 
 def calendar_features(clean: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def feature_table(flagged: DataFrame) -> DataFrame:
 
 
 def features_of(
-    cleaned: Histories, since: date | None = None, extra: Sequence[str] = ()
+    cleaned: Histories, since: date | Column | None = None, extra: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of `feature_table`, straight from cleaned histories and so without a shuffle.
 
@@ -83,23 +83,26 @@ def horizon_safe_features(
     cleaned: Histories, split: SplitSettings, extra: Sequence[str] = ()
 ) -> DataFrame:
     """Each fold's test rows, with only the sales that are known when the fold starts."""
-    folds = walk_forward_folds(cleaned.days.table("date"), split)
-    rows = assign_folds(cleaned.daily(since=split.test_start), folds, roles=[TEST])
-    horizon_day = calendar.inclusive_days(F.col("test_start"), F.col("date"))
+    windows = for_each_window(cleaned.frame, windows_with_data(cleaned.days, split))
+    horizon_day = F.col("horizon_day")
+    day_no = F.col("origin") + horizon_day - 1
+    rows = windows.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), "test_days"))).withColumns(
+        {"day_no": day_no, "date": cleaned.days.date_at(day_no), "sales": F.get(SALES, day_no)}
+    )
     known_lags = {name: F.when(horizon_day <= LAGS[name], lag) for name, lag in _lags().items()}
-    return rows.withColumn("fold_start", cleaned.days.day_no(F.col("test_start"))).select(
+    return rows.select(
         "fold",
         *DAY_KEY,
-        horizon_day.alias("horizon_day"),
+        horizon_day,
         F.col("sales").cast("double"),
-        *named(_trailing_means("fold_start") | known_lags),
+        *named(_trailing_means("origin") | known_lags),
         *extra,
     )
 
 
-def _trailing_means(position: str) -> dict[str, Column]:
-    return {name: arrays.trailing_mean(SALES, position, n) for name, n in ROLLING_WINDOWS.items()}
+def _trailing_means(position: str, sales: str = SALES) -> dict[str, Column]:
+    return {name: arrays.trailing_mean(sales, position, n) for name, n in ROLLING_WINDOWS.items()}
 
 
-def _lags() -> dict[str, Column]:
-    return {name: arrays.lagged(SALES, "day_no", n) for name, n in LAGS.items()}
+def _lags(sales: str = SALES) -> dict[str, Column]:
+    return {name: arrays.lagged(sales, "day_no", n) for name, n in LAGS.items()}

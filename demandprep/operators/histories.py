@@ -73,6 +73,10 @@ class Histories:
         trailing = len(days) - leading - len(shared)
 
         def moved(name: str) -> Column:
+            if shared.skipped != self.days.between(shared.first, shared.last).skipped:
+                places = {day: day_no for day_no, day in enumerate(self.days)}
+                sources = arrays.constant([places.get(day) for day in days], "int")
+                return F.transform(sources, lambda day_no: F.get(name, day_no))
             kept = F.slice(name, self.days.position(shared.first) + 1, len(shared))
             return F.concat(arrays.nulls(leading), kept, arrays.nulls(trailing))
 
@@ -100,14 +104,17 @@ class Histories:
         aligned = arrays.scatter(F.col(name + BY_DAY), len(self.days))
         return self.join(gathered).with_columns({name + BY_DAY: aligned})
 
-    def daily(self, *calendar_columns: str, since: date | None = None) -> DataFrame:
+    def daily(self, *calendar_columns: str, since: date | Column | None = None) -> DataFrame:
         """One row per series and day, with ``day_no``, ``date`` and each array's ``<name>``.
 
+        Rows start with the date ``since``, or with each series' own ``day_no`` if that is a column.
         The arrays stay available for looking back. Select from the result before anything that
         copies rows, such as a shuffle or a write.
         """
-        skipped = len(self.days.before(since)) if since else 0
-        shown = F.slice(SALES, skipped + 1, len(self.days)) if skipped else F.col(SALES)
+        skipped, shown = 0, F.col(SALES)
+        if since is not None:
+            skipped = since if isinstance(since, Column) else len(self.days.before(since))
+            shown = F.slice(SALES, skipped + 1, len(self.days))
         # The outer form keeps the optimizer from evaluating the array again for an emptiness test.
         rows = self.frame.where(F.lit(skipped < len(self.days))).select(
             "*", F.posexplode_outer(shown).alias("day_no", "sales")

@@ -14,12 +14,13 @@ from demandprep.schemas import SERIES_KEY
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark stored key columns for broadcast if a count shows them to be few, else for sort-merge.
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark stored key columns for broadcast if their ``count`` shows them to be few, else for sort-merge.
 
     Keys compress so well that their size on disk says nothing about their size in memory.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("merge")
+    count = keys.count() if count is None else count
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.hint("merge")
 
 
 def join_calendar(

@@ -58,12 +58,16 @@ class SalesMatrix:
         """Series times day columns: the number of rows of any daily table made from the matrix."""
         return self.series().count() * len(self.day_columns)
 
-    def melt(self, variable: str = "d", value: str = "sales") -> DataFrame:
+    def melt(self, variable: str = "d", value: str = "sales", only: Sequence[str] | None = None) -> DataFrame:
         """One row per series and day column, missing cells included, without a shuffle.
 
+        With ``only``, no other day columns are read.
         Unpacking an array is an order of magnitude faster than ``unpivot`` at this width.
         """
-        groups = self._in_groups(self.day_columns, lambda _, names: arrays.constant(names, "string"))
+        columns = self.day_columns if only is None else only
+        if not columns:
+            return self.melt(variable, value, self.day_columns[:1]).limit(0)
+        groups = self._in_groups(columns, lambda _, names: arrays.constant(names, "string"))
         cells = groups.select("*", F.posexplode_outer("cells").alias("position", value))
         return cells.select(*self.labels, F.get("tag", "position").alias(variable), value)
 

@@ -97,8 +97,8 @@ def price_trend_of_series(prices: DataFrame, series: DataFrame, days: DayAxis) -
     known = join_series(weekly_prices(prices, days), series.select(*SERIES_KEY), "left_semi")
     weeks = known.select(F.posexplode_outer("weekly_prices").alias("week_no", "sell_price"))
     weekly = price_trend(weeks, "week_no")
-    first = days.date_at(F.col("day_no"))
-    dates = F.explode(F.sequence(first, F.date_add(first, F.col("days") - 1)))
+    day_nos = F.sequence("day_no", F.col("day_no") + F.col("days") - 1)
+    dates = F.explode(F.transform(day_nos, days.date_at))
     return join_weeks(weekly, days, "week_no").select(dates.alias("date"), *weekly.columns[1:])
 
 

@@ -1,6 +1,6 @@
 """Describe each series' level, spread, sparsity and trend, and classify its demand."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandprep.functions import arrays
 from demandprep.functions.numeric import demand_type, percent, sample_std, variation
 from demandprep.operators.histories import Histories
-from demandprep.operators.tables import aggregate_rows, record
+from demandprep.operators.tables import aggregate_rows, evaluated_once, record, slice_by
 from demandprep.schemas import SERIES_KEY
 from demandprep.settings import FULL, PRE_TEST
 
@@ -26,10 +26,10 @@ def series_profile(
     return aggregate_rows(daily, [_profile(scope, F.lit(True), position)], SERIES_KEY)
 
 
-def scoped_profiles(daily: DataFrame, cutoff: date, labels: Sequence[str] = ()) -> DataFrame:
-    """Each series' pre-test and full profile from one pass; ``labels`` of the series are kept."""
-    profiles = [_profile(scope, rows) for scope, rows in _scopes(cutoff).items()]
-    return aggregate_rows(daily, profiles, [*SERIES_KEY, *labels]).where(F.col("total_days") > 0)
+def scoped_profiles(daily: DataFrame, cutoff: date, position: Column | None = None) -> DataFrame:
+    """Each series' pre-test and full profile from one pass; ``position`` is as in `series_profile`."""
+    profiles = [_profile(scope, rows, position) for scope, rows in _scopes(cutoff).items()]
+    return aggregate_rows(daily, profiles, SERIES_KEY).where(F.col("total_days") > 0)
 
 
 def with_demand_type(cleaned: Histories, cutoff: date) -> Histories:
@@ -40,6 +40,12 @@ def with_demand_type(cleaned: Histories, cutoff: date) -> Histories:
     return cleaned.with_columns({"demand_type": demand_type(zero_ratio)})
 
 
+def of_demand_type(cleaned: Histories, kind: str, cutoff: date) -> Histories:
+    """The series of one pre-test demand type. Their cleaning is not repeated for the filter."""
+    typed = with_demand_type(cleaned, cutoff)
+    return typed.transform(lambda series: slice_by(evaluated_once(series), demand_type=kind))
+
+
 def demand_type_counts(profiles: DataFrame) -> DataFrame:
     """Per scope and demand type: its series, those that can be sampled, and its share."""
     counts = profiles.groupBy("profile_scope", "demand_type").agg(

@@ -4,7 +4,7 @@ A report is usable if its series and its day are known. The current report of a
 its latest usable one, with ties going to the highest id; it replaces the day's sales, even by null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.operators.days import DayAxis
@@ -13,7 +13,7 @@ from demandprep.operators.histories import BY_DAY, SALES, Histories
 from demandprep.operators.joins import join_calendar, join_series
 from demandprep.operators.prices import join_weeks
 from demandprep.operators.tables import latest_per_key
-from demandprep.schemas import DAY_KEY, SERIES_KEY
+from demandprep.schemas import CURRENT_REPORTS, DAY_KEY, SERIES_KEY
 
 OK = "ok"
 REPORT_ORDER = ["reported_at", "report_id"]
@@ -57,24 +57,31 @@ def enrich_reports(feed: DataFrame, priced_series: DataFrame, days: DayAxis) ->
     )
 
 
+def latest_reports(feed: DataFrame, days: DayAxis) -> DataFrame:
+    """The latest report of every named series, known or not, and calendar day that has one."""
+    dated = join_calendar(feed, days.whole_calendar(), "date", how="inner")
+    return latest_per_key(dated.select(*CURRENT_REPORTS.names), DAY_KEY, REPORT_ORDER)
+
+
 def current_reports(feed: DataFrame, series: DataFrame, days: DayAxis) -> DataFrame:
     """The current report of every series and calendar day that has one.
 
     Reports are reduced to one per day before they meet the series, so no series is hot in the join.
     """
-    dated = join_calendar(feed, days.whole_calendar(), "date", how="inner")
-    latest = latest_per_key(dated.select(*DAY_KEY, "sales", *REPORT_ORDER), DAY_KEY, REPORT_ORDER)
-    return join_series(latest, series.select(*SERIES_KEY), "left_semi")
+    return join_series(latest_reports(feed, days), series.select(*SERIES_KEY), "left_semi")
+
+
+def corrected_sales(reports: Column) -> Column:
+    """A history's sales with those of an array of reports in their place, where that isn't null."""
+    return F.zip_with(
+        SALES, reports, lambda sales, report: F.when(report.isNull(), sales).otherwise(report["sales"])
+    )
 
 
 def with_reports(raw: Histories, current: DataFrame) -> Histories:
     """Replace the sales of reported days, and add ``report_by_day``, which is null on all others."""
-    corrected = F.zip_with(
-        SALES,
-        "report" + BY_DAY,
-        lambda sales, report: F.when(report.isNull(), sales).otherwise(report["sales"]),
-    )
-    return raw.with_rows("report", current, ["sales"]).with_columns({SALES: corrected})
+    reported = raw.with_rows("report", current, ["sales"])
+    return reported.with_columns({SALES: corrected_sales(F.col("report" + BY_DAY))})
 
 
 def apply_reports(raw: Histories, current: DataFrame) -> Histories:

@@ -22,6 +22,7 @@ TERTILES = (Fraction(1, 3), Fraction(2, 3))
 TERTILE_LABELS = ("low", "mid", "high")
 TERTILE_COLUMNS = {"cv": "cv_tertile", "mean_sales": "mean_tertile"}
 STRATUM_KEY = ["demand_type", "stratum"]
+STRATUM_PARTS = 256
 COMPARED_MEASURES = ("mean_sales", "cv", "zero_ratio", "missing_ratio", "trend_slope")
 
 
@@ -76,13 +77,21 @@ def draw_quotas(strata: DataFrame, settings: SampleSettings = SampleSettings())
     """Draw each stratum's quota, numbered by ``draw_no``; a shortfall is not made up elsewhere.
 
     The constant bound on ``draw_no`` lets every task pass on only its own best candidates, so a
-    large stratum is never sorted in one place.
+    large stratum is never sorted in one place. Spark does that for small bounds only, so for a large one
+    the candidates are first picked within salted parts of each stratum.
     """
     quotas = allocate_quotas(strata, settings).select(*STRATUM_KEY, "quota")
-    in_draw_order = Window.partitionBy(*STRATUM_KEY).orderBy(*_draw_order(settings.seed))
+    bound = max(settings.intermittent, settings.regular)
+
+    def first_drawn(series: DataFrame, *salt: Column) -> DataFrame:
+        in_draw_order = Window.partitionBy(*STRATUM_KEY, *salt).orderBy(*_draw_order(settings.seed))
+        numbered = series.withColumn("draw_no", F.row_number().over(in_draw_order))
+        return numbered.where(F.col("draw_no") <= bound)
+
+    if bound > int(strata.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        strata = first_drawn(strata, F.pmod(F.hash(*SERIES_KEY), F.lit(STRATUM_PARTS)))
     return (
-        strata.withColumn("draw_no", F.row_number().over(in_draw_order))
-        .where(F.col("draw_no") <= max(settings.intermittent, settings.regular))
+        first_drawn(strata)
         .join(F.broadcast(quotas), STRATUM_KEY)
         .where(F.col("draw_no") <= F.col("quota"))
         .select(*STRATUM_KEY, "draw_no", *SERIES_KEY)

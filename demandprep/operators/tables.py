@@ -42,6 +42,12 @@ def conform(frame: DataFrame, schema: StructType, *extra: str) -> DataFrame:
     return frame.selectExpr(*casts, *extra)
 
 
+def try_conform(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Like `conform`, but a column that is absent or a value that is unreadable gives null."""
+    found = {name: F.col(name) if name in frame.columns else F.lit(None) for name in schema.names}
+    return frame.select(*(found[f.name].try_cast(f.dataType).alias(f.name) for f in schema))
+
+
 def require_schema(frame: DataFrame, schema: StructType, what: str) -> None:
     """Raise unless the frame has exactly the schema's columns, order and types."""
     expected = [(field.name, field.dataType.simpleString()) for field in schema]

@@ -1,24 +1,68 @@
-"""Load received CSV files into a typed table and a quarantine."""
+"""Load received CSV files into typed tables, with a quarantine for whatever cannot be used."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Sequence
+from functools import partial
 
-from demandprep.operators.tables import conform
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from demandprep.operators.days import DayAxis
+from demandprep.operators.joins import join_calendar
+from demandprep.operators.tables import conform, union_labelled
+from demandprep.schemas import DAY_KEY, SERIES_KEY
 from demandprep.session import concurrently
 from demandprep.sources.formats import stored
-from demandprep.sources.received import FileKind
+from demandprep.sources.received import LINE_ORDER, FileKind
 from demandprep.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 
 def load_files(kind: FileKind, files: DataFrame, folder: Location) -> DataFrame:
     """Store the accepted rows and the rejected lines of received files; return the accepted rows."""
-    accepted, _ = concurrently(
+    accepted, rejected = kind.accepted_and_rejected(files)
+    table, _ = concurrently(
         folder.spark,
-        lambda: stored(conform(kind.accepted(files), kind.schema), (folder / kind.name).path),
-        lambda: quarantine_lines(kind, files, folder),
+        lambda: stored(conform(accepted, kind.schema), (folder / kind.name).path),
+        lambda: quarantine_lines(kind, rejected, folder),
     )
-    return accepted
+    return table
 
 
-def quarantine_lines(kind: FileKind, files: DataFrame, folder: Location) -> DataFrame:
+def quarantine_lines(kind: FileKind, rejected: DataFrame, folder: Location) -> DataFrame:
     """Store and return the lines that a load refuses, with their reason and original text."""
-    return stored(kind.rejected(files), (folder / "rejected_lines" / kind.name).path)
+    return stored(rejected, (folder / "rejected_lines" / kind.name).path)
+
+
+def latest_received_sales(
+    deliveries: Sequence[tuple[FileKind, DataFrame]], days: DayAxis, folder: Location
+) -> DataFrame:
+    """One row per series and delivered ``date``, from tables of sales files that may overlap.
+
+    The latest line for a day counts, even if its value is missing. Of files that arrive together, one in a
+    later table wins, then the higher id. A series' ``state_id`` is that of its latest line that names one.
+    Nothing vanishes: bad lines go to ``rejected_lines``, and cells on days that the calendar doesn't know
+    to ``undated_cells``.
+    """
+
+    def accepted_cells(kind: FileKind, files: DataFrame) -> DataFrame:
+        accepted, rejected = kind.accepted_and_rejected(files)
+        quarantine_lines(kind, rejected, folder)
+        return accepted.withColumn("source_table", F.lit(kind.name))
+
+    tables = concurrently(folder.spark, *(partial(accepted_cells, *delivery) for delivery in deliveries))
+    cells = join_calendar(union_labelled("table_no", dict(enumerate(tables))), days, "date")
+    undated = stored(cells.where(F.isnull("date")).drop("table_no", "date"), (folder / "undated_cells").path)
+    if count := undated.count():
+        log.warning("%d cells are on days that the calendar lacks; see %s/undated_cells", count, folder.path)
+
+    order = [LINE_ORDER[0], "table_no", *LINE_ORDER[1:]]
+    named_state = F.when(F.isnotnull("state_id"), F.struct(*order, "state_id"))
+    return (
+        cells.dropna(subset=["date"])
+        .groupBy(*DAY_KEY)
+        .agg(F.max(F.struct(*order, "sales"))["sales"].alias("sales"), F.max(named_state).alias("named"))
+        .withColumn("state_id", F.max("named").over(Window.partitionBy(*SERIES_KEY))["state_id"])
+        .drop("named")
+    )

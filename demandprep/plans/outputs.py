@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from demandprep import schemas
 from demandprep.errors import MissingOutputError
-from demandprep.operators.tables import named, require_schema
+from demandprep.operators.tables import named, require_schema, try_conform
 from demandprep.sources import formats
+from demandprep.sources.inputs import RawInputs
 from demandprep.sources.storage import Location
 
 RECEIPT = "_RECEIPT.json"
@@ -44,8 +45,8 @@ class OutputFolder:
     """A folder with one subfolder per output.
 
     An output is finished once it has a receipt, which is written after its data and vanishes with
-    it. The receipt names the settings and the version of the output that it was made from, and holds
-    the facts that its step reported.
+    it. The receipt names the settings and the version of the raw inputs or output that it was made from,
+    and holds the facts that its step reported.
     """
 
     spark: SparkSession
@@ -59,7 +60,7 @@ class OutputFolder:
         output: Output,
         frame: DataFrame,
         *,
-        source: Output | None = None,
+        source: Output | RawInputs | None = None,
         settings: object = None,
         measures: Mapping[str, Column] | None = None,
         facts: Mapping[str, object] | None = None,
@@ -99,13 +100,17 @@ class OutputFolder:
         self.require(output)
         return self._receipt(output)["facts"]
 
-    def is_current(self, output: Output, source: Output | None, settings: object) -> bool:
-        """Whether the output is finished, with these settings, from the source as it is now."""
-        return self._receipt(output).get("origin") == self._origin(source, settings)
+    def is_current(self, output: Output, source: Output | RawInputs | None, settings: object) -> bool:
+        """Whether the output is finished, with these settings, and from any given source as it is now."""
+        return self._origin(source, settings).items() <= self._receipt(output).get("origin", {}).items()
 
-    def _origin(self, source: Output | None, settings: object) -> dict:
-        source_version = self._receipt(source).get("version") if source else None
-        return {"source_version": source_version, "settings": repr(settings)}
+    def _origin(self, source: Output | RawInputs | None, settings: object) -> dict:
+        origin = {"settings": repr(settings)}
+        if isinstance(source, RawInputs):
+            origin["source_version"] = source.version()
+        elif source:
+            origin["source_version"] = self._receipt(source).get("version")
+        return origin
 
     def _receipt(self, output: Output) -> dict:
         """The output's receipt; empty if there is none or its write was cut short."""
@@ -114,3 +119,33 @@ class OutputFolder:
             return json.loads(receipt.read_text()) if receipt.exists() else {}
         except json.JSONDecodeError:
             return {}
+
+
+@dataclass(frozen=True)
+class ExternalRun:
+    """The outputs that another tool wrote: bare files or folders, without receipts. They are only read.
+
+    The features are Parquet, the pre-test profile and the selection headed CSV, and the folds JSON.
+    """
+
+    spark: SparkSession
+    features: str
+    sampling_profile: str
+    selected_series: str
+    folds: str
+
+    def read_as_stored(self, output: Output) -> DataFrame:
+        """Read an output with the columns in its files; those of text formats are text."""
+        location = Location(self.spark, getattr(self, output.name))
+        if all(name.startswith(("_", ".")) for name in location.children()):
+            raise MissingOutputError(f"{location.path} is missing or empty")
+        if output is FEATURES:
+            return formats.raw_parquet_scan(self.spark, location.path, "date")
+        if output is FOLDS:
+            texts = schemas.schema_of(**dict.fromkeys(output.schema.names, schemas.STRING))
+            return formats.raw_json_scan(self.spark, location.path, texts)
+        return formats.csv_scan(self.spark, location.path, None)
+
+    def read(self, output: Output) -> DataFrame:
+        """Read an output with its declared columns; an absent or unreadable value is null."""
+        return try_conform(self.read_as_stored(output), output.schema)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandprep.models.baselines import score_baselines
+from demandprep.models.hierarchy import hierarchy_errors
 from demandprep.operators import cleaning, features, folds, sampling
 from demandprep.operators.exploration import correlations
 from demandprep.operators.prices import with_prices
@@ -69,3 +70,8 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = with_demand_type(clean_sales(spark, data_dir), split.test_start)
     rows = features.horizon_safe_features(typed, split, extra=["demand_type"])
     return score_baselines(rows, ["fold", "demand_type"])
+
+
+def hierarchy_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled, revenue-weighted errors of simple forecasts on every fold, at all twelve levels."""
+    return hierarchy_errors(clean_histories(spark, data_dir), SplitSettings.default())

@@ -8,7 +8,7 @@ from demandprep.queries.common_sql import (
     full_mean,
     lag,
 )
-from demandprep.queries.preparation_sql import MODEL_FEATURE_TABLE, WALK_FORWARD_FOLDS
+from demandprep.queries.preparation_sql import CLEAN_SALES_TABLE, MODEL_FEATURE_TABLE, WALK_FORWARD_FOLDS
 
 FOLD_ROW_COUNTS = f"""
 SELECT folds.*, count(*) FILTER (date <= train_end) AS train_rows,
@@ -63,3 +63,36 @@ FROM ({HORIZON_SAFE_FEATURES}) UNPIVOT (forecast FOR method IN (rolling_7, rolli
 JOIN ({PRE_TEST_PROFILE}) USING (item_id, store_id)
 WHERE sales IS NOT NULL GROUP BY ALL
 """
+
+_LEVELS = "all state store cat dept item state_cat state_dept state_item store_cat store_dept store_item"
+_MEMBERSHIPS = " UNION ALL ".join(
+    f"SELECT item_id, store_id, '{level}' AS level, [{level.replace('_', '_id, ')}_id] AS ids "
+    "FROM (SELECT *, '' AS all_id FROM sales_wide)"
+    for level in _LEVELS.split()
+)
+
+HIERARCHY_FORECAST_ERROR = f"""
+WITH days AS (
+  SELECT level, ids, date, coalesce(sum(sales::DOUBLE), 0) AS units,
+         coalesce(sum(sales::DOUBLE * sell_price::DOUBLE) FILTER (sales > 0 AND sell_price > 0), 0) AS earned
+  FROM ({CLEAN_SALES_TABLE}) JOIN ({_MEMBERSHIPS}) USING (item_id, store_id) GROUP BY ALL
+), steps AS (
+  SELECT *, lag(units, 14) OVER own AS lag_14,
+         IF(date > min(IF(units > 0, date, NULL)) OVER own, units - lag(units) OVER own, NULL) AS step
+  FROM days WINDOW own AS (PARTITION BY level, ids ORDER BY date)
+), trained AS (
+  SELECT fold, test_start, test_end, level, ids, avg(step * step) AS scale,
+         avg(units) FILTER (date > train_end - 28) AS rolling_28,
+         sum(earned) FILTER (date > train_end - 28) AS weight
+  FROM steps JOIN ({WALK_FORWARD_FOLDS}) ON date <= train_end GROUP BY ALL
+), scored AS (
+  SELECT fold, level, ids, method, scale, weight,
+         avg((units - IF(method = 'lag_14', lag_14, rolling_28)) ** 2) AS squared_error
+  FROM trained JOIN steps USING (level, ids), unnest(['lag_14', 'rolling_28']) AS methods(method)
+  WHERE date BETWEEN test_start AND test_end GROUP BY ALL
+)
+SELECT fold, level, method, count(*) FILTER (scale > 0) AS group_count,
+       coalesce(sum(weight) FILTER (scale > 0), 0) AS revenue,
+       sum(weight * sqrt(squared_error / nullif(scale, 0))) / nullif(revenue, 0) AS scaled_error
+FROM scored GROUP BY fold, level, method
+"""

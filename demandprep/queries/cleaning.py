@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from demandprep.operators import cleaning, diagnostics, prices
 from demandprep.operators.histories import BY_DAY, SALES
-from demandprep.operators.profiling import with_demand_type
+from demandprep.operators.joins import broadcast_if_few
+from demandprep.operators.profiling import of_demand_type
 from demandprep.operators.tables import slice_by
-from demandprep.queries.common import clean_histories, raw_histories, raw_sales
+from demandprep.queries.common import raw_histories, raw_sales
 from demandprep.schemas import SERIES_KEY, SERIES_LABELS
 from demandprep.settings import INTERMITTENT, TEST_START, CleanSettings
 from demandprep.sources.inputs import Tables
@@ -35,9 +36,13 @@ def state_demand_slice(
     spark: SparkSession, data_dir: str, state: str = "CA", demand_type: str = INTERMITTENT
 ) -> DataFrame:
     """The cleaned history of one state's series of one demand type."""
-    typed = with_demand_type(clean_histories(spark, data_dir), TEST_START)
-    chosen = typed.transform(lambda rows: slice_by(rows, state_id=state, demand_type=demand_type))
-    return cleaning.clean_table(chosen).select("date", *SERIES_KEY, "sales", "sell_price")
+    tables = Tables(spark, data_dir)
+    in_state = tables.histories().transform(lambda series: slice_by(series, state_id=state))
+    stores = slice_by(tables.sales.series(), state_id=state).select("store_id").distinct()
+    own_prices = tables.prices.join(broadcast_if_few(stores), "store_id", "left_semi")
+    chosen = of_demand_type(cleaning.clean_sales(in_state), demand_type, TEST_START)
+    priced = prices.with_prices(chosen, own_prices, carry_forward=True)
+    return cleaning.clean_table(priced).select("date", *SERIES_KEY, "sales", "sell_price")
 
 
 def missing_after_fill(spark: SparkSession, data_dir: str) -> DataFrame:

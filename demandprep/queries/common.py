@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandprep.operators import cleaning, features, folds, profiling
 from demandprep.operators.days import DayAxis
@@ -10,7 +11,8 @@ from demandprep.operators.histories import Histories
 from demandprep.operators.prices import with_prices
 from demandprep.operators.sampling import in_sample
 from demandprep.plans.outputs import OutputFolder
-from demandprep.session import work_folder
+from demandprep.schemas import SERIES_KEY
+from demandprep.session import checkpointed, work_folder
 from demandprep.settings import PRE_TEST, TEST_START, SplitSettings
 from demandprep.sources.inputs import Tables
 from demandprep.sources.storage import Location
@@ -38,16 +40,26 @@ def clean_histories(spark: SparkSession, data_dir: str) -> Histories:
     return cleaning.clean_histories(tables.histories(), tables.prices)
 
 
+def first_series(tables: Tables, count: int) -> DataFrame:
+    """The first series in the order of item and store."""
+    return checkpointed(tables.sales.series().select(*SERIES_KEY).orderBy(*SERIES_KEY).limit(count))
+
+
+def raw_sales_of_sample(tables: Tables, sample: DataFrame) -> Histories:
+    """The sales of some series as they were delivered, with the sample's columns."""
+    return tables.histories().transform(lambda series: in_sample(series, sample))
+
+
 def features_of_sample(tables: Tables, sample: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The feature rows of some series; no other series is cleaned or priced."""
-    raw = tables.histories().transform(lambda series: in_sample(series, sample))
+    raw = raw_sales_of_sample(tables, sample)
     cleaned = cleaning.clean_histories(raw, in_sample(tables.prices, sample, "left_semi"))
     return features.features_of(cleaned, extra=extra)
 
 
 def pre_test_profile(cleaned: Histories) -> DataFrame:
     """The profile of the days before the test period."""
-    return profiling.series_profile(cleaned.daily(), PRE_TEST, before=TEST_START)
+    return profiling.series_profile(cleaned.daily(), PRE_TEST, TEST_START, position=F.col("day_no"))
 
 
 def default_folds(days: DayAxis) -> DataFrame:

@@ -34,11 +34,11 @@ SERIES_BY_DATE = "PARTITION BY item_id, store_id ORDER BY date"
 OWN_SNAP_FLAG = "CASE state_id WHEN 'CA' THEN snap_ca WHEN 'TX' THEN snap_tx WHEN 'WI' THEN snap_wi END"
 
 
-def priced(rows: str) -> str:
+def priced(rows: str, prices: str = DISTINCT_PRICES) -> str:
     """The rows with their week's raw price."""
     return f"""
 SELECT days.*, sell_price
-FROM ({rows}) AS days LEFT JOIN ({DISTINCT_PRICES}) USING (store_id, item_id, wm_yr_wk)
+FROM ({rows}) AS days LEFT JOIN ({prices}) USING (store_id, item_id, wm_yr_wk)
 """
 
 
@@ -64,14 +64,14 @@ def clean_sales(cells: str) -> str:
     return f"SELECT date, item_id, store_id, capped::FLOAT::DOUBLE AS sales FROM ({capped(cells)})"
 
 
-def clean(cells: str) -> str:
+def clean(cells: str, prices: str = DISTINCT_PRICES) -> str:
     """The clean table of the cells."""
     return f"""
 SELECT date, item_id, store_id, state_id, capped::FLOAT AS sales,
        (last_value(sell_price IGNORE NULLS) OVER ({SERIES_BY_DATE}))::FLOAT AS sell_price,
        wm_yr_wk, weekday, month::TINYINT AS month, event_name_1,
        snap_ca::TINYINT AS snap_ca, snap_tx::TINYINT AS snap_tx, snap_wi::TINYINT AS snap_wi
-FROM ({priced(capped(cells))})
+FROM ({priced(capped(cells), prices)})
 """
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandprep.operators import distributions, exploration, prices
 from demandprep.plans.report import write_exploration_report
@@ -55,9 +54,10 @@ def month_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_months(
     spark: SparkSession, data_dir: str, months: Sequence[int] = (8, 10, 11, 12)
 ) -> DataFrame:
-    """Mean daily sales of each category in chosen months."""
-    totals = _day_totals(spark, data_dir, "cat_id").where(F.col("month").isin(*months))
-    return exploration.mean_by(totals, "month", "cat_id")
+    """Mean daily sales of each category in chosen months; the other days' columns are not read."""
+    tables = Tables(spark, data_dir)
+    cells = tables.sales.melt(only=[day.label for day in tables.days if day.date.month in months])
+    return exploration.mean_by(exploration.day_totals(cells, tables.days, ["cat_id"]), "month", "cat_id")
 
 
 def wday_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

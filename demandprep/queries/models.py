@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandprep.models import elasticity, linear, occurrence, seasonal, segments, selection, smoothing
-from demandprep.operators import sampling
+from demandprep.operators import cleaning, sampling
 from demandprep.operators.features import features_of
-from demandprep.operators.profiling import with_demand_type
-from demandprep.operators.tables import slice_by
+from demandprep.operators.profiling import of_demand_type, with_demand_type
 from demandprep.queries.common import (
     clean_histories,
     clean_sales,
@@ -28,9 +27,8 @@ def smoothed_demand_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intermittent_demand_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intermittent series' daily demand, from its smoothed sale sizes and waits."""
-    typed = with_demand_type(clean_sales(spark, data_dir).before(TEST_START), TEST_START)
-    intermittent = typed.transform(lambda series: slice_by(series, demand_type=INTERMITTENT))
-    return smoothing.intermittent_rates(intermittent)
+    cleaned = clean_sales(spark, data_dir).before(TEST_START)
+    return smoothing.intermittent_rates(of_demand_type(cleaned, INTERMITTENT, TEST_START))
 
 
 def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +88,19 @@ def forecast_model_selection(
 ) -> DataFrame:
     """Choose the best forecasting method per demand type on the sample, and forecast all series.
 
-    Every candidate's backtest score and the choices are stored; the next 14 days are returned.
+    Smoothing methods compete with a regression on planned prices and the calendar. The choice is made on
+    all folds but the last, and its error is reported on that one. Every candidate's score and the choices
+    are stored; the next 14 days are returned.
     """
-    split, folder = SplitSettings.default(), output_location(spark, output_dir)
-    series = with_demand_type(clean_sales(spark, data_dir), split.test_start).checkpointed()
+    tables, split = Tables(spark, data_dir), SplitSettings.default()
+    folder = output_location(spark, output_dir)
+    series = with_demand_type(cleaning.clean_sales(tables.histories()), split.test_start).checkpointed()
     drawn = sampling.stratified_sample(checkpointed(pre_test_profile(series)))
-    sample = series.transform(lambda rows: sampling.in_sample(rows, drawn, "left_semi"))
-    scores = stored(selection.score_candidates(sample, split), (folder / "candidate_scores").path)
+
+    def sampled(rows: DataFrame) -> DataFrame:
+        return sampling.in_sample(rows, drawn, "left_semi")
+
+    scores = selection.score_candidates(series.transform(sampled), split, sampled(tables.prices))
+    scores = stored(scores, (folder / "candidate_scores").path)
     best = stored(selection.best_candidates(scores), (folder / "chosen_models").path)
-    return selection.forecast_all(series, best, split.horizon)
+    return selection.forecast_all(series, best, split.horizon, tables.prices)

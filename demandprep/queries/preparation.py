@@ -19,12 +19,12 @@ from demandprep.queries.common import (
     clean_histories,
     clean_sales,
     features_of_sample,
+    first_series,
     output_folder,
     pre_test_profile,
 )
-from demandprep.schemas import DAY_KEY, SERIES_KEY
-from demandprep.session import checkpointed
-from demandprep.settings import SplitSettings
+from demandprep.schemas import DAY_KEY
+from demandprep.settings import RunSettings, SplitSettings
 from demandprep.sources.inputs import Tables
 
 
@@ -81,11 +81,17 @@ def prepare_all(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return preparation.report()
 
 
-def acceptance_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check all rows of a run's features, profile, selection and folds; finish the run if needed."""
-    preparation = Preparation(Tables(spark, data_dir), output_folder(spark, output_dir))
-    preparation.run(resume=True)
-    return acceptance.acceptance_checks(preparation.inputs, preparation.outputs, preparation.settings)
+def acceptance_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Check all rows of the features, profile, selection and folds of the run in ``output_dir``.
+
+    That run is only read, and a missing output is an error. Without a folder, a new run is made and checked.
+    """
+    tables, outputs = Tables(spark, data_dir), output_folder(spark, output_dir)
+    if output_dir is None:
+        Preparation(tables, outputs, settings).run()
+    return acceptance.acceptance_checks(tables, outputs, settings)
 
 
 def output_inspection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,8 +108,7 @@ def feature_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataF
     Every series has rows, so these can only come from as many first series.
     """
     tables = Tables(spark, data_dir)
-    first_series = checkpointed(tables.sales.series().select(*SERIES_KEY).orderBy(*SERIES_KEY).limit(rows))
-    return first_rows(features_of_sample(tables, first_series), DAY_KEY, rows, "row_no")
+    return first_rows(features_of_sample(tables, first_series(tables, rows)), DAY_KEY, rows, "row_no")
 
 
 def _with_clean_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> OutputFolder:

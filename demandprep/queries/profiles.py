@@ -1,14 +1,18 @@
 """Views of the series profiles and of the sample that is drawn from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandprep.operators import cleaning, distributions, profiling, sampling
+from demandprep.operators.histories import Histories
 from demandprep.queries.common import (
     clean_histories,
     clean_sales,
     features_of_sample,
+    first_series,
     pre_test_profile,
     raw_sales,
+    raw_sales_of_sample,
 )
 from demandprep.schemas import SERIES_KEY
 from demandprep.session import checkpointed
@@ -18,12 +22,14 @@ from demandprep.sources.inputs import Tables
 
 def demand_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many series of each profile are regular or intermittent, and how many can be sampled."""
-    return profiling.demand_type_counts(_both_profiles(spark, data_dir))
+    return profiling.demand_type_counts(_both_profiles(clean_sales(spark, data_dir)))
 
 
 def profile_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """The first rows of each profile in key order."""
-    return profiling.preview(_both_profiles(spark, data_dir), rows)
+    """The first rows of each profile in key order; no other series is profiled."""
+    tables = Tables(spark, data_dir)
+    cleaned = cleaning.clean_sales(raw_sales_of_sample(tables, first_series(tables, rows)))
+    return profiling.preview(_both_profiles(cleaned), rows)
 
 
 def demand_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def profile_since_launch(spark: SparkSession, data_dir: str) -> DataFrame:
     The zeros before an item reaches the shelf can make a steady seller look intermittent.
     """
     on_the_shelf = clean_histories(spark, data_dir).daily().dropna(subset=["sell_price"])
-    return profiling.series_profile(on_the_shelf, "since_launch", before=TEST_START)
+    return profiling.series_profile(on_the_shelf, "since_launch", TEST_START, position=F.col("day_no"))
 
 
 def series_strata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +79,5 @@ def random_series_histories(spark: SparkSession, data_dir: str, count: int = 10)
     return rows.select("draw_no", "date", *SERIES_KEY, "sales", "sell_price", *ROLLING_WINDOWS, *LAGS)
 
 
-def _both_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.scoped_profiles(clean_sales(spark, data_dir).daily(), TEST_START)
+def _both_profiles(cleaned: Histories) -> DataFrame:
+    return profiling.scoped_profiles(cleaned.daily(), TEST_START, position=F.col("day_no"))

@@ -46,17 +46,23 @@ CASE WHEN {thirds_below} <= count(*) OVER () - 1 THEN 'low'
 """
 
 
-SERIES_STRATA = f"""
+def strata(profiles: str) -> str:
+    """The tertiles and stratum of each sampleable series."""
+    return f"""
 SELECT item_id, store_id, demand_type, cv, mean_sales,
        {_tertile("cv")} AS cv_tertile, {_tertile("mean_sales")} AS mean_tertile,
        cv_tertile || IF(demand_type = 'regular', '_' || mean_tertile, '') AS stratum
-FROM ({PRE_TEST_PROFILE}) WHERE cv IS NOT NULL
+FROM ({profiles}) WHERE cv IS NOT NULL
 """
 
-STRATUM_QUOTAS = f"""
+
+def quotas(labelled: str, regular: int, intermittent: int) -> str:
+    """The quota of each stratum, for these targets."""
+    return f"""
 WITH sizes AS (
-  SELECT demand_type, stratum, count(*) AS stratum_size, IF(demand_type = 'regular', 75, 25) AS target
-  FROM ({SERIES_STRATA}) GROUP BY demand_type, stratum
+  SELECT demand_type, stratum, count(*) AS stratum_size,
+         IF(demand_type = 'regular', {regular}, {intermittent}) AS target
+  FROM ({labelled}) GROUP BY demand_type, stratum
 ), rounded AS (
   SELECT *, round_even(stratum_size / sum(stratum_size) OVER kind * target, 0)::BIGINT AS rounded_quota,
          row_number() OVER (kind ORDER BY stratum_size DESC, stratum) = 1 AS is_largest
@@ -68,6 +74,10 @@ SELECT demand_type, stratum, stratum_size, rounded_quota, is_largest,
 FROM rounded WINDOW kind AS (PARTITION BY demand_type)
 """
 
+
+SERIES_STRATA = strata(PRE_TEST_PROFILE)
+STRATUM_QUOTAS = quotas(SERIES_STRATA, regular=75, intermittent=25)
+
 SAMPLE_SIZES = f"""
 SELECT coalesce(sum(drawn), 0)::BIGINT AS selected,
        coalesce(sum(drawn) FILTER (demand_type = 'intermittent'), 0)::BIGINT AS intermittent

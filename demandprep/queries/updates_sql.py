@@ -5,7 +5,6 @@ from demandprep.queries.common_sql import (
     CURRENT_REPORTS,
     DATED_CELLS,
     DISTINCT_PRICES,
-    SERIES_BY_DATE,
     clean,
     clean_sales,
     features,
@@ -49,14 +48,30 @@ FROM parsed
 """
 
 
-SALES_LINES = _judged_lines(
-    "sales_files",
-    required=["item_id", "store_id", "state_id"],
-    keys=["item_id", "store_id"],
-    bad_number=f"""list_bool_or([
-      starts_with(cell[1], 'd_') AND NOT regexp_full_match(cell[2], {_DECIMAL})
-      FOR cell IN list_zip(header, fields)])""",
+def _sales_lines(table: str) -> str:
+    return _judged_lines(
+        table,
+        required=["item_id", "store_id", "state_id"],
+        keys=["item_id", "store_id"],
+        bad_number=f"""list_bool_or([
+          starts_with(cell[1], 'd_') AND NOT regexp_full_match(cell[2], {_DECIMAL})
+          FOR cell IN list_zip(header, fields)])""",
+    )
+
+
+def _sales_cells(table: str) -> str:
+    return f"""
+SELECT file_id, line_no, item_id, store_id, state_id, d, cell::DOUBLE AS sales
+FROM (
+  SELECT file_id, line_no, {_value("item_id")} AS item_id, {_value("store_id")} AS store_id,
+         {_value("state_id")} AS state_id, unnest(header) AS d, unnest(fields) AS cell
+  FROM ({_sales_lines(table)}) WHERE reason IS NULL
 )
+WHERE starts_with(d, 'd_')
+"""
+
+
+SALES_LINES = _sales_lines("sales_files")
 
 PRICE_LINES = _judged_lines(
     "price_files",
@@ -66,15 +81,7 @@ PRICE_LINES = _judged_lines(
       OR NOT regexp_full_match({_value("sell_price")}, {_DECIMAL})""",
 )
 
-SALES_FILES_INGEST = f"""
-SELECT file_id, line_no, item_id, store_id, state_id, d, cell::DOUBLE AS sales
-FROM (
-  SELECT file_id, line_no, {_value("item_id")} AS item_id, {_value("store_id")} AS store_id,
-         {_value("state_id")} AS state_id, unnest(header) AS d, unnest(fields) AS cell
-  FROM ({SALES_LINES}) WHERE reason IS NULL
-)
-WHERE starts_with(d, 'd_')
-"""
+SALES_FILES_INGEST = _sales_cells("sales_files")
 
 PRICE_FILES_INGEST = f"""
 SELECT file_id, line_no, {_value("store_id")} AS store_id, {_value("item_id")} AS item_id,
@@ -88,22 +95,26 @@ SELECT source_table, file_id, file_name, line_no, reason, line_text
 FROM (({SALES_LINES}) UNION ALL ({PRICE_LINES})) WHERE reason IS NOT NULL
 """
 
+DELIVERED_CELLS = " UNION ALL ".join(
+    f"SELECT cells.*, received_at, {number} AS table_no "
+    f"FROM ({_sales_cells(table)}) AS cells JOIN {table} USING (file_id)"
+    for number, table in enumerate(["sales_files", "sales_followups"])
+)
+
+_LATEST_FIRST = "ORDER BY received_at DESC, table_no DESC, file_id DESC, line_no DESC"
 _RECEIVED_CELLS = f"""
-WITH latest AS (
-  SELECT item_id, store_id, [state_id] AS state, date, sales
-  FROM ({SALES_FILES_INGEST}) JOIN sales_files USING (file_id) JOIN retail_calendar USING (d)
-  QUALIFY 1 = row_number() OVER (
-    PARTITION BY item_id, store_id, date ORDER BY received_at DESC, file_id DESC, line_no DESC)
+WITH dated AS (SELECT * FROM ({DELIVERED_CELLS}) JOIN retail_calendar USING (d)), latest AS (
+  SELECT item_id, store_id, date, first(sales {_LATEST_FIRST}) AS sales FROM dated GROUP BY ALL
 ), spans AS (
-  SELECT item_id, store_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
-  FROM latest GROUP BY item_id, store_id
+  SELECT item_id, store_id, first(state_id {_LATEST_FIRST}) FILTER (state_id NOTNULL) AS state_id,
+         unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+  FROM dated GROUP BY item_id, store_id
 )
-SELECT item_id, store_id, sales, (last_value(state IGNORE NULLS) OVER ({SERIES_BY_DATE}))[1] AS state_id,
-       calendar.* REPLACE (nullif(event_name_1, 'None') AS event_name_1)
+SELECT item_id, store_id, state_id, sales, calendar.* REPLACE (nullif(event_name_1, 'None') AS event_name_1)
 FROM spans JOIN retail_calendar AS calendar USING (date) LEFT JOIN latest USING (item_id, store_id, date)
 """
 
-CLEAN_RECEIVED_SALES = clean(_RECEIVED_CELLS)
+CLEAN_RECEIVED_SALES = clean(_RECEIVED_CELLS, "SELECT DISTINCT * FROM file_series_prices")
 
 LATEST_RECEIVED_PRICES = f"""
 SELECT store_id, item_id, wm_yr_wk, sell_price, file_id, received_at, count(*) OVER week AS line_count

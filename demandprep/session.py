@@ -39,7 +39,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (config or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_if_unset(spark, SQL_DEFAULTS)
-    if _is_local(spark):
+    if is_local(spark):
         set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
@@ -60,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="demandprep-")
     if context.getCheckpointDir() is None:
@@ -85,13 +85,17 @@ def readers_per_file(frame: DataFrame) -> int:
     A few splits don't prove that it does, because all rows of a small file may be in one of them.
     They do show its size, and a tiny file is not worth many readers.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    splits = frame.select().rdd.getNumPartitions()
+    cores, splits = frame.sparkSession.sparkContext.defaultParallelism, _splits(frame)
     if not 0 < splits <= 2 * cores:
         return 1
     return min(2 * splits, math.ceil(cores / (len(frame.inputFiles()) or cores)))
 
 
+def tasks_for(frame: DataFrame) -> int:
+    """Over how many tasks to spread an input: one for each of its splits, and at least one per core."""
+    return max(frame.sparkSession.sparkContext.defaultParallelism, _splits(frame))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows from memory, whose exact size the optimizer knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -106,5 +110,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [future.result() for future in futures]
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _splits(frame: DataFrame) -> int:
+    return frame.select().rdd.getNumPartitions()

@@ -24,9 +24,6 @@ ROLLING_WINDOWS = {"rolling_7": 7, "rolling_28": 28}
 LAGS = {"lag_7": 7, "lag_14": 14, "lag_28": 28}
 LOOKBACK_DAYS = max(*ROLLING_WINDOWS.values(), *LAGS.values())
 
-# A year of daily folds. This is the bound behind every broadcast of folds.
-MAX_FOLDS = 366
-
 # The states that have food-benefit (SNAP) days, with the calendar column that flags them.
 SNAP_FLAGS = {"CA": "snap_ca", "TX": "snap_tx", "WI": "snap_wi"}
 
@@ -62,11 +59,28 @@ class SampleSettings:
     def __post_init__(self) -> None:
         if min(self.intermittent, self.regular) < 0:
             raise ValueError("sample targets must not be negative")
+        if self.intermittent_band[0] > self.intermittent_band[1]:
+            raise ValueError("the band of intermittent series must not end before it starts")
 
     @property
     def size(self) -> int:
         return self.intermittent + self.regular
 
+    @classmethod
+    def from_json(cls, text: str) -> SampleSettings:
+        """Parse an object with ``n_series``, ``random_state``, ``min_intermittent`` and ``max_intermittent``.
+
+        The intermittent target is the middle of that band, rounded down; the other series are regular.
+        """
+        values = json.loads(text)
+        try:
+            fewest, most = values["min_intermittent"], values["max_intermittent"]
+            intermittent = (fewest + most) // 2
+            regular = values["n_series"] - intermittent
+            return cls(intermittent, regular, values["random_state"], (fewest, most))
+        except KeyError as missing:
+            raise ValueError(f"the sample settings lack {missing}") from None
+
 
 @dataclass(frozen=True)
 class SplitSettings:
@@ -82,8 +96,6 @@ class SplitSettings:
         for name, days in (("horizon", self.horizon), ("step", self.step)):
             if not isinstance(days, int) or days < 1:
                 raise ValueError(f"{name} must be a whole number of days, at least 1, not {days!r}")
-        if self.fold_count > MAX_FOLDS:
-            raise ValueError(f"a step of {self.step} gives more than {MAX_FOLDS} folds")
 
     @property
     def fold_count(self) -> int:

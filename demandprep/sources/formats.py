@@ -1,7 +1,8 @@
 """Parquet, CSV and JSON with declared schemas, written so that they read back unchanged."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ CSV_DIALECT = {
 }
 # What Spark puts in a table's folder: data files, partitions, and markers of finished or running writes.
 TABLE_ENTRY = re.compile(r"part-|\w+=|_SUCCESS|_temporary|\.spark-staging")
+NANOSECONDS_PER_DAY = 86_400 * 10**9
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -29,6 +31,25 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def raw_parquet_scan(spark: SparkSession, path: str, date_column: str) -> DataFrame:
+    """Read Parquet from outside with its own types, except that a zoneless timestamp may stand for a date.
+
+    Spark refuses to infer nanosecond timestamps, but reads them as the numbers that they are stored as.
+    """
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    table = parquet_scan(spark, path, lenient.read.parquet(path).schema)
+    stored_as, value = dict(table.dtypes).get(date_column), F.col(date_column)
+    if stored_as == "timestamp_ntz":
+        return table.withColumn(date_column, value.cast("date"))
+    first_file = Location(spark, unquote(table.inputFiles()[0]))
+    if f" {date_column} (TIMESTAMP(NANOS,false))" in first_file.parquet_schema():
+        day = F.lit(NANOSECONDS_PER_DAY)
+        days = F.call_function("div", value - F.pmod(value, day), day)
+        return table.withColumn(date_column, F.date_from_unix_date(days.cast("int")))
+    return table
+
+
 def parquet_sink(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet, replacing an earlier table."""
     _replacing(frame, path).partitionBy(*partition_by).parquet(path)
@@ -63,6 +84,12 @@ def json_scan(
     return spark.read.json(path, schema, mode="FAILFAST", multiLine=one_array)
 
 
+def raw_json_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read JSON from outside, which may be JSON Lines or arrays of records over many lines."""
+    start = spark.read.text(path).where(F.col("value").rlike(r"\S")).first()
+    return json_scan(spark, path, schema, one_array=bool(start) and start.value.lstrip().startswith("["))
+
+
 def json_sink(frame: DataFrame, path: str) -> None:
     """Write JSON Lines with ISO dates, replacing an earlier table."""
     _replacing(frame, path).json(path, ignoreNullFields=False)
@@ -74,19 +101,21 @@ def raw_csv_scan(
     schema: StructType,
     text_prefix: str | None = None,
     line_breaks: bool = False,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read headed CSV from outside, binding the schema's columns by name, in any order or case.
 
-    The usual spellings of a missing value are null. A missing column or an unreadable value is an
-    error. Columns that start with ``text_prefix`` are passed on as text. Allowing ``line_breaks``
-    inside fields keeps a file from being split among tasks.
+    The usual spellings of a missing value are null. An unreadable value is an error, and so is a missing
+    column unless it is ``optional``. Columns that start with ``text_prefix`` are passed on as text.
+    Allowing ``line_breaks`` inside fields keeps a file from being split among tasks.
     """
     text = spark.read.options(**CSV_DIALECT, multiLine=line_breaks).csv(path)
     header = {name.lower(): name for name in text.columns}
-    absent = [name for name in schema.names if name not in header]
+    absent = [name for name in schema.names if name not in header and name not in optional]
     if absent:
         raise InputError(f"{path} lacks the columns {', '.join(absent)}")
-    typed = (parse_as(F.col(header[f.name]), f.dataType, f.name).alias(f.name) for f in schema)
+    present = (field for field in schema if field.name in header)
+    typed = (parse_as(F.col(header[f.name]), f.dataType, f.name).alias(f.name) for f in present)
     passed_on = [text.colRegex(f"`{re.escape(text_prefix)}.*`")] if text_prefix else []
     return text.select(*typed, *passed_on)
 

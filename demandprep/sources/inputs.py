@@ -1,5 +1,6 @@
 """The raw inputs, as Parquet tables or as the three CSV files in which they are delivered."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -12,6 +13,10 @@ from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import Histories
 from demandprep.operators.matrix import SalesMatrix
 from demandprep.sources.formats import parquet_scan, raw_csv_scan
+from demandprep.sources.storage import Location
+
+# Only the exploration and the models use these, so a CSV extract for the preparation may lack them.
+OPTIONAL_COLUMNS = ("id", "dept_id", "cat_id", "wday", "year", "event_type_1", "event_name_2", "event_type_2")
 
 
 class RawInputs(ABC):
@@ -32,6 +37,15 @@ class RawInputs(ABC):
     def prices(self) -> DataFrame:
         """Rows per store, item and week."""
 
+    @abstractmethod
+    def locations(self) -> list[Location]:
+        """Where the sales, the calendar and the prices are."""
+
+    def version(self) -> str:
+        """A digest that changes when a file of the three inputs is added, removed or rewritten."""
+        files = [sorted(location.file_versions()) for location in self.locations()]
+        return hashlib.sha256(repr(files).encode()).hexdigest()
+
     @cached_property
     def days(self) -> DayAxis:
         """The days of the sales matrix; a day column without a calendar row is an error."""
@@ -52,6 +66,10 @@ class Tables(RawInputs):
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
+    def locations(self) -> list[Location]:
+        tables = ("sales_wide", "retail_calendar", "sell_prices")
+        return [Location(self.spark, self.path(table)) for table in tables]
+
     @cached_property
     def sales(self) -> SalesMatrix:
         return SalesMatrix(self._scan("sales_wide"), partial(self._scan, "sales_wide"))
@@ -74,6 +92,16 @@ class Tables(RawInputs):
         """Received wide sales files, one row per file."""
         return self._scan("sales_files", schemas.RECEIVED_FILES)
 
+    @cached_property
+    def sales_followups(self) -> DataFrame:
+        """Further sales files, which correct or extend the series of the received ones."""
+        return self._scan("sales_followups", schemas.RECEIVED_FILES)
+
+    @cached_property
+    def file_series_prices(self) -> DataFrame:
+        """The weekly prices of the series in the received sales files."""
+        return self._scan("file_series_prices", schemas.PRICES)
+
     @cached_property
     def price_files(self) -> DataFrame:
         """Received price files, one row per file."""
@@ -85,22 +113,33 @@ class Tables(RawInputs):
 
 @dataclass(frozen=True)
 class CsvFiles(RawInputs):
-    """Three headed CSV inputs, each a file or a folder of files with the same header."""
+    """Three headed CSV inputs, each a file or a folder of files with the same header.
+
+    Set ``line_breaks`` if labels may hold them; a sales or price file is then read by a single task.
+    """
 
     spark: SparkSession
     sales_path: str
     calendar_path: str
     prices_path: str
+    line_breaks: bool = False
+
+    def locations(self) -> list[Location]:
+        paths = (self.sales_path, self.calendar_path, self.prices_path)
+        return [Location(self.spark, path) for path in paths]
 
     @cached_property
     def sales(self) -> SalesMatrix:
         labels = schemas.schema_of(**dict.fromkeys(schemas.SERIES_LABELS, schemas.STRING))
-        return SalesMatrix(raw_csv_scan(self.spark, self.sales_path, labels, schemas.DAY_PREFIX))
+        return SalesMatrix(self._scan(self.sales_path, labels, self.line_breaks, schemas.DAY_PREFIX))
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return raw_csv_scan(self.spark, self.calendar_path, schemas.CALENDAR, line_breaks=True)
+        return self._scan(self.calendar_path, schemas.CALENDAR, line_breaks=True)
 
     @cached_property
     def prices(self) -> DataFrame:
-        return raw_csv_scan(self.spark, self.prices_path, schemas.PRICES)
+        return self._scan(self.prices_path, schemas.PRICES, self.line_breaks)
+
+    def _scan(self, path: str, schema: StructType, line_breaks: bool, prefix: str | None = None) -> DataFrame:
+        return raw_csv_scan(self.spark, path, schema, prefix, line_breaks, OPTIONAL_COLUMNS)

@@ -41,6 +41,22 @@ class Location:
         if self.exists():
             yield from (item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path))
 
+    def file_versions(self) -> Iterator[tuple[str, int, int]]:
+        """The address, size and time of last change of each file at or below this path or pattern."""
+        pending = list(self._file_system.globStatus(self._hadoop_path) or [])
+        while pending:
+            item = pending.pop()
+            if item.isDirectory():
+                pending += self._file_system.listStatus(item.getPath())
+            else:
+                yield item.getPath().toString(), item.getLen(), item.getModificationTime()
+
+    def parquet_schema(self) -> str:
+        """A Parquet file's schema in Parquet's own notation, which also names types that Spark lacks."""
+        readers = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        footer = readers.readFooter(self.spark._jsc.hadoopConfiguration(), self._hadoop_path)
+        return footer.getFileMetaData().getSchema().toString()
+
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether one of the files, named as by ``DataFrame.inputFiles``, is or lies in this one."""
         own = urlsplit(self._file_system.makeQualified(self._hadoop_path).toUri().toString())

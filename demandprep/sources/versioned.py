@@ -4,39 +4,63 @@ Each commit is a new folder, ``v<number>``, and counts once a marker follows its
 that stops therefore leaves the earlier table readable, and a numbered commit happens exactly once
 however often it is replayed. ``v0`` is the optional initial load; later versions hold changed rows.
 Every 8th version also absorbs the 7 before it, every 64th the 63 before it and so on, so a reader
-opens few folders. A table has one writer at a time.
+opens few folders. With keys, every 512th holds the whole table. A table has one writer at a time.
+
+Within a version, rows lie in a folder per period, and each file is sorted by a hash bucket of the series.
+A look-up opens only the periods that it touches, and Parquet's statistics let it skip other buckets.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandprep.errors import MissingOutputError
 from demandprep.operators.joins import broadcast_if_few
 from demandprep.operators.tables import conform, latest_per_key, union_all, union_labelled
+from demandprep.schemas import INT, SERIES_KEY, schema_of
 from demandprep.session import checkpointed, small_table
 from demandprep.sources.formats import parquet_scan, parquet_sink
 from demandprep.sources.storage import Location
 
 INITIAL_LOAD = 0
 FOLD_EVERY = 8
+WHOLE_TABLE_EVERY = 512
 MARKER = "_COMMITTED"
 
+# Periods repeat after this many, so that stray days or weeks can't scatter a table over countless folders.
+PERIODS = 32
+BUCKETS = 1024
+# For each kind of time key, its period of about three months.
+QUARTERS = {
+    "date": "unix_date(date) DIV 91",
+    "wm_yr_wk": "wm_yr_wk DIV 100 * 4 + wm_yr_wk % 100 DIV 14",
+    "d": "try_cast(regexp_substr(d, '[0-9]+') AS INT) DIV 91",
+}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one row per value of ``keys``; without keys, a table that is appended to."""
+    """A table with one row per value of ``keys``; without keys, a table that is appended to.
+
+    ``period_key`` names the column, one of `QUARTERS`, by which a table that is looked up by time is divided.
+    """
 
     location: Location
     schema: StructType
     keys: Sequence[str] = ()
+    period_key: str | None = None
 
     def version(self) -> int | None:
         """The number of the last finished commit, if there is one."""
         return next(filter(self.has, sorted(self._started(), reverse=True)), None)
 
+    def next_version(self) -> int:
+        """The number of the commit that is due."""
+        return (self.version() or 0) + 1
+
     def has(self, version: int) -> bool:
         """Whether this commit has finished."""
         return (self._folder(version) / MARKER).exists()
@@ -51,14 +75,14 @@ class VersionedTable:
 
         If the given ``version`` is committed already, nothing happens.
         """
-        following = (self.version() or 0) + 1
+        following = self.next_version()
         version = version or following
         if version > following:
             raise MissingOutputError(f"{self.location.path} lacks the versions before {version}")
         if version == following:
-            absorbed = [older for older in _layers(version - 1) if older > version - _span(version)]
+            absorbed = set(self._layers(version - 1)) - set(self._layers(version))
             layers = {older: self._scan(older) for older in absorbed}
-            self._write(self._newest_rows(layers | {version: conform(rows, self.schema)}), version)
+            self._write(self._merged(layers | {version: conform(rows, self.schema)}), version)
 
     def accumulate(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -75,35 +99,66 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last finished commit."""
-        layers = self._current_layers()
-        if not self.keys or INITIAL_LOAD not in layers or len(layers) == 1:
-            return self._newest_rows(layers)
-        initial = layers.pop(INITIAL_LOAD)
-        replaced = broadcast_if_few(union_all(layers.values()).select(*self.keys))
-        kept = initial.join(replaced, list(self.keys), "left_anti")
-        return self._newest_rows(layers).unionByName(kept)
+        return self._merged({layer: self._scan(layer) for layer in self._layers(self.version() or 0)})
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``wanted``: distinct values of some or all keys."""
-        layers = self._current_layers()
-        if layers:
-            keys = broadcast_if_few(wanted)
-            layers = {n: rows.join(keys, wanted.columns, "left_semi") for n, rows in layers.items()}
-        return self._newest_rows(layers)
+        if self.version() is None:
+            return self._newest_rows({})
+        places = self._places(wanted.columns)
+        count, *touched = wanted.agg(F.count("*"), *map(F.collect_set, places.values())).first()
+        only = dict(zip(places, touched, strict=True))
+        keys = broadcast_if_few(wanted, count)
+        layers = {layer: self._scan(layer, **only) for layer in self._layers(self.version())}
+        found = {layer: rows.join(keys, keys.columns, "left_semi") for layer, rows in layers.items()}
+        return self._newest_rows(found)
 
     def superseded_folders(self) -> list[str]:
         """The versions that only earlier readers still use; housekeeping may remove them."""
         latest = self.version() or 0
-        needed = {INITIAL_LOAD, *_layers(latest)}
+        needed = self._layers(latest)
         return [self._folder(n).path for n in sorted(self._started()) if n < latest and n not in needed]
 
+    def _places(self, columns: Sequence[str]) -> dict[str, Column]:
+        """A row's ``period`` and ``bucket``, as far as they follow from these of its columns."""
+        places = {}
+        if self.period_key in columns:
+            quarter = F.coalesce(F.expr(QUARTERS[self.period_key]), F.lit(0))
+            places["period"] = F.pmod(quarter, F.lit(PERIODS)).cast("int")
+        if set(SERIES_KEY) <= set(columns):
+            places["bucket"] = F.pmod(F.xxhash64(*SERIES_KEY), F.lit(BUCKETS)).cast("int")
+        return places
+
     def _write(self, rows: DataFrame, version: int) -> None:
-        parquet_sink(rows, self._folder(version).path)
+        if places := self._places(self.schema.names):
+            rows = rows.withColumns(places).sortWithinPartitions(*places)
+        parquet_sink(rows, self._folder(version).path, ["period"] if self.period_key else [])
         (self._folder(version) / MARKER).write_text("")
 
-    def _current_layers(self) -> dict[int, DataFrame]:
-        initial = [INITIAL_LOAD] if self.has(INITIAL_LOAD) else []
-        return {version: self._scan(version) for version in initial + _layers(self.version() or 0)}
+    def _scan(self, version: int, **only: list[int]) -> DataFrame:
+        places = schema_of(**dict.fromkeys(self._places(self.schema.names), INT))
+        schema = StructType([*self.schema, *places])
+        rows = parquet_scan(self.location.spark, self._folder(version).path, schema)
+        for place, values in only.items():
+            rows = rows.where(f"{place} IN ({', '.join(map(str, sorted(values))) or 'NULL'})")
+        return rows.select(*self.schema.names)
+
+    def _layers(self, version: int) -> list[int]:
+        """The versions that together hold the table as of ``version``."""
+        if version == INITIAL_LOAD:
+            return [version] if self.has(version) else []
+        return [version] if self._is_whole(version) else [*self._layers(version - _span(version)), version]
+
+    def _is_whole(self, version: int) -> bool:
+        return bool(self.keys) and version % WHOLE_TABLE_EVERY == 0
+
+    def _merged(self, layers: dict[int, DataFrame]) -> DataFrame:
+        """The `_newest_rows`, without shuffling a layer of the whole table while the changes are few."""
+        if len(layers) < 2 or not self._is_whole(min(layers)):
+            return self._newest_rows(layers)
+        whole = layers.pop(min(layers))
+        replaced = broadcast_if_few(union_all(layers.values()).select(*self.keys))
+        return self._newest_rows(layers).unionByName(whole.join(replaced, list(self.keys), "left_anti"))
 
     def _newest_rows(self, layers: dict[int, DataFrame]) -> DataFrame:
         if not layers:
@@ -120,15 +175,7 @@ class VersionedTable:
     def _folder(self, version: int) -> Location:
         return self.location / f"v{version}"
 
-    def _scan(self, version: int) -> DataFrame:
-        return parquet_scan(self.location.spark, self._folder(version).path, self.schema)
-
 
 def _span(version: int) -> int:
     """How many commits a version holds, its own included."""
     return FOLD_EVERY * _span(version // FOLD_EVERY) if version % FOLD_EVERY == 0 else 1
-
-
-def _layers(version: int) -> list[int]:
-    """The versions that together hold every commit from 1 to ``version``."""
-    return [*_layers(version - _span(version)), version] if version else []

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from demandprep.errors import MissingOutputError
-from demandprep.session import set_if_unset
+from demandprep.session import is_local, set_if_unset
 from demandprep.sources.formats import parquet_scan, parquet_sink
 from demandprep.sources.storage import Location
 from demandprep.sources.versioned import VersionedTable
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
+COPY_GROUPS = 64
+MIN_STATE_PARTITIONS = 200
 STATE_STORE = "spark.sql.streaming.stateStore"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,16 +41,14 @@ def arrivals(source: Location, schema: StructType, files_per_batch: int | None =
     return reader.parquet(source.path)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives, however late a copy comes.
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's row once, in the batch in which it first arrives, however late a copy comes.
 
-    ``dropDuplicates`` would send every copy of a row to one task; an aggregation reduces them where
-    they are read. In a stream the current timestamp identifies the batch, also when that is replayed,
-    so a row is new as long as it has been seen at one time only.
+    The state holds nothing but ids. Copies are first dropped within salted groups, so that a row that is
+    repeated all over the input reaches its own task only a few times.
     """
-    stamped = stream.withColumn("seen_at", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("seen_at") == F.max("seen_at")).alias("new"))
-    return seen.where("new").drop("new")
+    salted = stream.withColumn("salt", F.spark_partition_id() % COPY_GROUPS)
+    return salted.dropDuplicates([id_column, "salt"]).drop("salt").dropDuplicates([id_column])
 
 
 @dataclass(frozen=True)
@@ -96,14 +96,16 @@ class StreamJob:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state on disk, in one partition per core.
+    """Unless the session says otherwise, keep state on disk, in partitions that leave room to grow.
 
-    Late rows always count, so there is no watermark and the state outgrows any heap.
+    Late rows always count, so there is no watermark and the state outgrows any heap. Its number of
+    partitions is fixed at the first start, when a cluster may have few of its later executors.
     """
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else MIN_STATE_PARTITIONS)
     defaults = {
         f"{STATE_STORE}.providerClass": ROCKSDB,
         f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(partitions),
     }
     unset = set_if_unset(spark, defaults)
     try:

@@ -23,14 +23,15 @@ def quarantined_lines(folder: Location) -> VersionedTable:
 
 def latest_prices(files: DataFrame, folder: Location) -> StreamJob:
     """Keep the newest positive price of every store, item and week; no file is loaded twice."""
-    table = VersionedTable(folder / "latest_prices", LATEST_PRICES, PRICE_KEY)
+    table = VersionedTable(folder / "latest_prices", LATEST_PRICES, PRICE_KEY, period_key="wm_yr_wk")
 
     def reduce(lines: DataFrame) -> DataFrame:
         return latest_per_key(lines, PRICE_KEY, LINE_ORDER, summed=["line_count"])
 
     def apply(batch: DataFrame, version: int) -> None:
-        quarantined_lines(folder).commit(PRICE_FILES.rejected(batch), version)
-        lines = positive_only(PRICE_FILES.accepted(batch), "sell_price")
+        accepted, rejected = PRICE_FILES.accepted_and_rejected(batch)
+        quarantined_lines(folder).commit(rejected, version)
+        lines = positive_only(accepted, "sell_price")
         table.accumulate(lines.withColumn("line_count", F.lit(1)), reduce, version)
 
     return StreamJob(folder, files.dropDuplicates(["file_id"]), apply, table)

@@ -99,7 +99,7 @@ def enrich_feed(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJ
         accepted.commit(enriched.where(usable), version)
         quarantined_reports(folder).commit(enriched.where(~usable), version)
 
-    stream = first_deliveries(feed.select("report_id", *REPORTED_DAY, "sales"))
+    stream = first_deliveries(feed.select("report_id", *REPORTED_DAY, "sales"), "report_id")
     return StreamJob(folder, stream, apply, accepted)
 
 
@@ -117,12 +117,12 @@ def outlier_alerts(feed: DataFrame, inputs: RawInputs, folder: Location) -> Stre
 
     # Every fence is positive, so other reports need not be remembered.
     candidates = feed.where(F.col("sales") > 0).select(*REPORT_ORDER, *REPORTED_DAY, "sales")
-    return StreamJob(folder, first_deliveries(candidates), apply, alerts)
+    return StreamJob(folder, first_deliveries(candidates, "report_id"), apply, alerts)
 
 
 def latest_sales(feed: DataFrame, folder: Location) -> StreamJob:
     """Keep the latest report of every series and day label, and how many reports it has had."""
-    table = VersionedTable(folder / "latest_sales", LATEST_SALES, REPORTED_DAY)
+    table = VersionedTable(folder / "latest_sales", LATEST_SALES, REPORTED_DAY, period_key="d")
 
     def reduce(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, REPORTED_DAY, REPORT_ORDER, summed=["report_count"])
@@ -131,7 +131,7 @@ def latest_sales(feed: DataFrame, folder: Location) -> StreamJob:
         table.accumulate(batch.withColumn("report_count", F.lit(1)), reduce, version)
 
     keyed = feed.dropna(subset=REPORTED_DAY).select(*REPORT_ORDER, *REPORTED_DAY, "sales", "note")
-    return StreamJob(folder, first_deliveries(keyed), apply, table)
+    return StreamJob(folder, first_deliveries(keyed, "report_id"), apply, table)
 
 
 def report_lateness(feed: DataFrame, calendar: DataFrame, folder: Location) -> StreamJob:
@@ -160,4 +160,4 @@ def report_lateness(feed: DataFrame, calendar: DataFrame, folder: Location) -> S
         table.accumulate(counts, reduce, version)
 
     located = feed.dropna(subset=["store_id", "d"]).select(*REPORT_ORDER, "store_id", "d")
-    return StreamJob(folder, first_deliveries(located), apply, table)
+    return StreamJob(folder, first_deliveries(located, "report_id"), apply, table)

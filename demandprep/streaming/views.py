@@ -3,9 +3,13 @@
 A correction must undo what the report before it contributed. So each job stores the current report
 of every series and day, and works out again the groups that a batch touches. Keeping the latest
 report is the same whether a report comes once or twice, so these jobs need no state of their own.
+
+At its first start a job also stores what it needs of the sales history, and from then on looks up only the
+series that a batch names.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,11 +19,12 @@ from pyspark.sql.types import StructType
 from demandprep.functions.numeric import total
 from demandprep.operators import features, profiling, reports
 from demandprep.operators.days import DayAxis
-from demandprep.operators.histories import Histories
-from demandprep.operators.joins import named_in
-from demandprep.operators.tables import latest_per_key
+from demandprep.operators.histories import SALES, Histories
+from demandprep.operators.joins import distinct_series, join_series
+from demandprep.operators.tables import latest_per_key, union_labelled
 from demandprep.schemas import (
     BIGINT,
+    CURRENT_REPORTS,
     DATE,
     DAY_KEY,
     DOUBLE,
@@ -27,7 +32,6 @@ from demandprep.schemas import (
     PROFILE,
     SERIES_KEY,
     STRING,
-    TIMESTAMP,
     schema_of,
 )
 from demandprep.session import checkpointed
@@ -37,9 +41,6 @@ from demandprep.sources.storage import Location
 from demandprep.sources.versioned import VersionedTable
 from demandprep.streaming.jobs import StreamJob
 
-CURRENT_REPORTS = schema_of(
-    item_id=STRING, store_id=STRING, date=DATE, sales=DOUBLE, reported_at=TIMESTAMP, report_id=BIGINT
-)
 STORE_TOTALS = schema_of(
     store_id=STRING,
     date=DATE,
@@ -56,8 +57,9 @@ LAG_FEATURES = StructType([FEATURES[name] for name in (*DAY_KEY, "sales", *ROLLI
 
 def store_daily_totals(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJob:
     """Keep each store's units, zeros and reporting completeness per date."""
-    series, days = inputs.sales.series(), DayAxis.of(inputs.calendar)
-    stores = series.groupBy("store_id").agg(F.count("*").alias("series"))
+    series = _stored_once(inputs.sales.series().select(*SERIES_KEY), folder / "series")
+    sizes = series.read().groupBy("store_id").agg(F.count("*").alias("series"))
+    stores, days = _stored_once(sizes, folder / "stores").read(), DayAxis.of(inputs.calendar)
 
     def totals(current: DataFrame) -> DataFrame:
         reported = current.groupBy("store_id", "date").agg(
@@ -75,38 +77,48 @@ def store_daily_totals(feed: DataFrame, inputs: RawInputs, folder: Location) ->
 
 def series_stats(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJob:
     """Keep every series' level, spread and demand type, over its history and its reported days."""
-    history = inputs.histories().checkpointed()
+    history = inputs.histories()
+    series = _stored_once(history.frame.select(*SERIES_KEY, SALES), folder / "series")
     view = VersionedTable(folder / "series_stats", SERIES_STATS, SERIES_KEY)
-    view.load(profiling.series_profile(history.daily(), FULL))
+    view.load(profiling.series_profile(replace(history, frame=series.read()).daily(), FULL))
 
     def statistics(current: DataFrame) -> DataFrame:
-        days = _corrected(history.over(history.days.whole_calendar()), current).daily()
+        days = _corrected(history, series, history.days.whole_calendar(), current).daily()
         counted = history.days.holds(F.col("date")) | F.isnotnull("report")
         return profiling.series_profile(days.where(counted), FULL)
 
-    return _maintain(view, SERIES_KEY, statistics, feed, history.frame, history.days, folder)
+    return _maintain(view, SERIES_KEY, statistics, feed, series, history.days, folder)
 
 
 def lag_features(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJob:
     """Keep the lags and trailing means of every reported day that the history doesn't cover."""
     known, calendar = inputs.days, inputs.days.whole_calendar()
-    first_new = calendar.first if calendar.first < known.first else known.last + timedelta(1)
+    first_gap = min(known.skipped, default=known.last + timedelta(1))
+    first_new = calendar.first if calendar.first < known.first else first_gap
     in_reach = calendar.between(first_new - timedelta(LOOKBACK_DAYS), calendar.last)
     recent = known.between(max(known.first, in_reach.first), known.last)
-    history = Histories.of(inputs.sales, recent).over(in_reach).checkpointed()
+    history = Histories.of(inputs.sales, recent)
+    series = _stored_once(history.frame.select(*SERIES_KEY, SALES), folder / "series")
 
     def lagged(current: DataFrame) -> DataFrame:
-        days = _corrected(history, current).daily(since=first_new)
+        days = _corrected(history, series, in_reach, current).daily(since=first_new)
         is_new = ~known.holds(F.col("date")) & F.isnotnull("report")
         return days.where(is_new).withColumns(features.history_features())
 
     view = VersionedTable(folder / "lag_features", LAG_FEATURES, DAY_KEY)
-    return _maintain(view, SERIES_KEY, lagged, feed, history.frame, known, folder)
+    return _maintain(view, SERIES_KEY, lagged, feed, series, known, folder)
+
 
+def _stored_once(rows: DataFrame, location: Location) -> VersionedTable:
+    table = VersionedTable(location, rows.schema)
+    table.load(rows)
+    return table
 
-def _corrected(history: Histories, current: DataFrame) -> Histories:
-    """The histories of the reported series, with their reports in place."""
-    return reports.with_reports(history.transform(lambda series: named_in(series, current)), current)
+
+def _corrected(history: Histories, series: VersionedTable, days: DayAxis, current: DataFrame) -> Histories:
+    """The stored histories of the reported series over ``days``, with their reports in place."""
+    reported = replace(history, frame=series.lookup(distinct_series(current)))
+    return reports.with_reports(reported.over(days), current)
 
 
 def _maintain(
@@ -114,20 +126,21 @@ def _maintain(
     group: Sequence[str],
     derive: Callable[[DataFrame], DataFrame],
     feed: DataFrame,
-    series: DataFrame,
+    series: VersionedTable,
     days: DayAxis,
     folder: Location,
 ) -> StreamJob:
     """A job that upserts what ``derive`` makes of all current reports of the touched groups."""
-    current = VersionedTable(folder / "current_reports", CURRENT_REPORTS, DAY_KEY)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, DAY_KEY, reports.REPORT_ORDER)
+    period_key = "date" if "date" in group else None
+    current = VersionedTable(folder / "current_reports", CURRENT_REPORTS, DAY_KEY, period_key)
 
     def apply(batch: DataFrame, version: int) -> None:
-        arrived = checkpointed(reports.current_reports(batch, series, days))
-        current.accumulate(arrived, latest, version)
-        touched = checkpointed(current.lookup(arrived.select(*group).distinct()))
+        latest = checkpointed(reports.latest_reports(batch, days))
+        arrived = join_series(latest, series.lookup(distinct_series(latest)), "left_semi")
+        stored = current.lookup(latest.select(*group).distinct())
+        both = union_labelled("is_stored", {False: arrived, True: stored})
+        touched = checkpointed(latest_per_key(both, DAY_KEY, [*reports.REPORT_ORDER, "is_stored"]))
+        current.commit(touched.where(~F.col("is_stored")), version)
         view.commit(derive(touched), version)
 
     stream = feed.select(*reports.REPORT_ORDER, *reports.REPORTED_DAY, "sales")

@@ -35,6 +35,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def many_files_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The same tables with a file for every core, which gives them the plans of large tables."""
+    folder = tmp_path_factory.mktemp("many_files")
+    odd_retailer.write_tables(folder, files=max(2, spark.sparkContext.defaultParallelism))
+    assert Tables(spark, str(folder)).sales.spread_over is None
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def odd_tables(spark: SparkSession, odd_dir: str) -> Tables:
     return Tables(spark, odd_dir)

@@ -20,8 +20,8 @@ STORES = [("CA_1", "CA", 60), ("TX_1", "TX", 40), ("WI 1/é", "WI", 40), ("007",
 START = datetime(2016, 5, 24, 23, 30)
 
 
-def write_tables(folder: Path) -> None:
-    """Write all six input tables."""
+def write_tables(folder: Path, files: int = 1) -> None:
+    """Write all input tables, each as one file or as a folder of several."""
     random = np.random.default_rng(7)
     series = [
         {
@@ -47,9 +47,17 @@ def write_tables(folder: Path) -> None:
         "sales_feed": arrow_table(_feed(series, random), schemas.FEED),
         "sales_files": _files(SALES_BODIES),
         "price_files": _files(PRICE_BODIES),
+        "sales_followups": _files(FOLLOWUP_BODIES),
+        "file_series_prices": arrow_table(_prices(series[:3], random), schemas.PRICES),
     }
     for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        if files == 1:
+            pq.write_table(table, path)
+            continue
+        path.mkdir()
+        for number, rows in enumerate(np.array_split(np.arange(table.num_rows), files)):
+            pq.write_table(table.take(rows), path / f"{number}.parquet")
 
 
 def _sales(series: list[dict], random: np.random.Generator) -> pa.Table:
@@ -130,6 +138,11 @@ SALES_BODIES = [
     "item_id,store_id,state_id\nI5,CA_1,CA\n",
     "item_id,store_id,state_id,d_1930\n" + "".join(f"N{n},TX_1,TX,{n}\n" for n in range(600)),
 ]
+FOLLOWUP_BODIES = [
+    "item_id,store_id,state_id,d_1900,d_0,d_1970\nI1,CA_1,,7,8,9\nI2,CA_1,TX,,1,1\n",
+    "d_1850,d_1940,item_id,store_id,state_id\n5,6,I1,CA_1,WI\n2,2,I1,CA_1,\n1,x,I2,CA_1,CA\n",
+    "item_id,store_id,state_id,d_0\nONLY_UNDATED,CA_1,CA,1\n",
+]
 PRICE_BODIES = [
     "store_id,item_id,wm_yr_wk,sell_price\nCA_1,I20,201610,2.5\nCA_1,I20,201610,2.75\nCA_1,I20,201610,0\n",
     'remark,sell_price,wm_yr_wk,item_id,store_id\r\n"a, ""b""",3,201610,I20,CA_1\r\n,-1,201611,I20,CA_1\r\n'

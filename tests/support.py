@@ -18,7 +18,10 @@ from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import SALES, Histories
 from demandprep.session import small_table
 
-TABLES = ("sales_wide", "retail_calendar", "sell_prices", "sales_feed", "sales_files", "price_files")
+TABLES = (
+    *("sales_wide", "retail_calendar", "sell_prices", "sales_feed"),
+    *("sales_files", "price_files", "sales_followups", "file_series_prices"),
+)
 # A Saturday, and the day with the label d_1.
 FIRST_DATE = date(2011, 1, 29)
 
@@ -88,6 +91,8 @@ def file_versions(folder: str | Path) -> dict[str, int]:
 
 def scale_dir(scale: str) -> str:
     """The folder of the shared test tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,17 +1,21 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandprep import session
 from demandprep.operators import cleaning, features, reports, sampling, windows
-from demandprep.operators.histories import Histories
 from demandprep.plans.outputs import CLEAN, SAMPLING_PROFILE
-from demandprep.queries import backtests, exploration
+from demandprep.queries import backtests, exploration, models, updates
 from demandprep.queries import cleaning as cleaning_queries
+from demandprep.settings import SampleSettings
 from demandprep.sources.inputs import Tables
+from demandprep.sources.received import PRICE_FILES
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -24,12 +28,17 @@ def plan_of(capsys):
 
 
 @pytest.fixture(scope="module")
-def large_histories(spark, odd_tables, tmp_path_factory):
-    """Histories of a matrix that, like a large one, has a file for every core."""
-    folder = tmp_path_factory.mktemp("many_files")
-    files = 2 * spark.sparkContext.defaultParallelism
-    odd_tables.sales.frame.repartition(files).write.parquet(str(folder / "sales_wide.parquet"))
-    return Histories.of(Tables(spark, str(folder)).sales, odd_tables.days)
+def large_histories(spark, many_files_dir):
+    return Tables(spark, many_files_dir).histories()
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch, plan_of):
+    """The plans of everything that is checkpointed during the test."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda f: plans.append(plan_of(f)) or checkpoint(f))
+    return plans
 
 
 def shuffles(plan):
@@ -80,6 +89,62 @@ def test_a_state_filter_reaches_the_scan(spark, odd_dir, plan_of):
     assert "EqualTo(state_id,CA)" in plan_of(cleaning_queries.state_demand_slice(spark, odd_dir))
 
 
+@pytest.mark.parametrize("query", [cleaning_queries.state_demand_slice, models.intermittent_demand_rate])
+def test_a_filter_on_the_demand_type_does_not_repeat_the_cleaning(spark, many_files_dir, plan_of, query):
+    plan = plan_of(query(spark, many_files_dir))
+    assert not re.search(r"Filter .*sort_array", plan)
+    assert plan.count("sort_array(filter(") == 1
+
+
+def test_a_state_slice_aggregates_only_the_prices_of_its_stores(spark, many_files_dir, plan_of):
+    plan = plan_of(cleaning_queries.state_demand_slice(spark, many_files_dir))
+    assert re.search(r"Join \[store_id.*LeftSemi", plan.partition("partial_max")[2])
+
+
+def test_comparing_months_reads_only_their_days(spark, many_files_dir, odd_tables, capsys):
+    exploration.compare_months(spark, many_files_dir, months=[8]).explain("formatted")
+    read = set(re.findall(r"(d_\d+):double", capsys.readouterr().out))
+    assert read and read <= {day.label for day in odd_tables.days if day.date.month == 8}
+    assert exploration.compare_months(spark, many_files_dir, months=[]).isEmpty()
+
+
+def test_rebuilding_a_store_scans_only_that_store(spark, many_files_dir, tmp_path, checkpointed_plans):
+    for _ in range(2):
+        checkpointed_plans.clear()
+        updates.store_rebuild(spark, many_files_dir, str(tmp_path), store="TX_1")
+    scans = re.findall(r"FileScan parquet \[.*\bd_\d.*", "".join(checkpointed_plans))
+    assert scans and all("EqualTo(store_id,TX_1)" in scan for scan in scans)
+
+
+def test_a_load_parses_its_files_once(odd_tables, plan_of, checkpointed_plans):
+    outputs = PRICE_FILES.accepted_and_rejected(odd_tables.price_files)
+    assert "".join([*checkpointed_plans, *map(plan_of, outputs)]).count("FileScan") == 1
+
+
+def test_one_large_file_among_many_is_parsed_by_many_tasks(spark, tmp_path):
+    header, line = "store_id,item_id,wm_yr_wk,sell_price", "S,I,1,2.5"
+    body = f"'{header}' || repeat('\\n{line}', IF(id = 0, 50000, 1)) AS body"
+    count = 4 * spark.sparkContext.defaultParallelism + 8
+    files = spark.range(count, numPartitions=count)
+    files = files.selectExpr("id AS file_id", "'f' AS file_name", "now() AS received_at", body)
+    files.write.parquet(str(tmp_path / "price_files.parquet"))
+    lines = PRICE_FILES.accepted(Tables(spark, str(tmp_path)).price_files)
+    by_task = [lines for _, lines in lines.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert max(by_task) < 2 * sum(by_task) / spark.sparkContext.defaultParallelism
+
+
+def test_a_large_draw_is_salted_and_picks_the_same_series(spark, finished_run, plan_of):
+    def drawn(threshold):
+        session = spark.newSession()
+        session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
+        profile = replace(finished_run.outputs, spark=session).read(SAMPLING_PROFILE)
+        return sampling.draw_quotas(sampling.assign_strata(profile), SampleSettings(regular=20))
+
+    salted = drawn(threshold=10)
+    assert "pmod(hash(" in plan_of(salted)
+    assert rows_of(salted) == rows_of(drawn(threshold=1000))
+
+
 @pytest.mark.parametrize("query", [exploration.price_trend, backtests.fold_row_counts])
 def test_day_columns_are_not_read_unless_needed(spark, odd_dir, plan_of, query):
     assert not re.search(r"\bd_\d|NestedLoop|Cartesian", plan_of(query(spark, odd_dir)))

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -10,11 +12,12 @@ from demandprep import schemas
 from demandprep.errors import InputError
 from demandprep.operators import cleaning
 from demandprep.plans.outputs import CLEAN
-from demandprep.queries.updates import price_files_ingest
+from demandprep.queries.updates import clean_received_sales, price_files_ingest
+from demandprep.queries.updates_sql import DELIVERED_CELLS
 from demandprep.sources import formats
 from demandprep.sources.inputs import CsvFiles
 from demandprep.sources.received import PRICE_FILES, SALES_FILES
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, frame_of, rows_of, run_sql
 
 SAMPLE = schemas.schema_of(day=schemas.DATE, name=schemas.STRING, value=schemas.DOUBLE)
 TEXTS = ["", " padded ", "NA", 'a "quote", a comma', "back\\slash", "two\nlines", "#hash", "灯祭", None]
@@ -90,6 +93,44 @@ def test_csv_inputs_give_the_same_clean_table(spark, odd_tables, finished_run, t
     assert_same_rows(clean, finished_run.outputs.read(CLEAN))
 
 
+def test_csv_inputs_may_have_only_the_needed_columns_and_line_breaks_in_labels(spark, tmp_path):
+    texts = {
+        "sales": 'item_id,store_id,state_id,d_1\n"two\nlines",S,CA,3\n',
+        "calendar": "d,date,wm_yr_wk,weekday,month,event_name_1,snap_CA,snap_TX,snap_WI\n"
+        "d_1,2011-01-29,1,Saturday,1,,1,0,0\n",
+        "prices": 'store_id,item_id,wm_yr_wk,sell_price\nS,"two\nlines",1,2.5\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    files = CsvFiles(spark, *(str(tmp_path / name) for name in texts), line_breaks=True)
+    clean = cleaning.clean_table(cleaning.clean_histories(files.histories(), files.prices))
+    assert rows_of(clean, "item_id", "sales", "sell_price", "snap_ca") == [("two\nlines", 3, 2.5, 1)]
+
+
+@pytest.mark.parametrize(
+    ("stored_type", "read_type"),
+    [(pa.timestamp("ns"), "date"), (pa.timestamp("us"), "date"), (pa.int64(), "bigint")],
+)
+def test_only_a_zoneless_timestamp_may_stand_for_a_date(spark, tmp_path, stored_type, read_type):
+    dates = [date(1969, 12, 31), date(2016, 3, 1)]
+    values = pa.array(dates).cast(pa.timestamp("ns")).cast(stored_type)
+    pq.write_table(pa.table({"date": values}), tmp_path / "one file.parquet")
+    found = formats.raw_parquet_scan(spark, str(tmp_path / "one file.parquet"), "date")
+    assert found.dtypes == [("date", read_type)]
+    assert [row.date for row in found.collect()] == (dates if read_type == "date" else values.to_pylist())
+
+
+def test_cleaning_received_sales_accounts_for_every_accepted_cell(spark, odd_dir, tmp_path):
+    clean = clean_received_sales(spark, odd_dir, str(tmp_path))
+    cells = f"FROM ({DELIVERED_CELLS}) LEFT JOIN retail_calendar USING (d)"
+    undated = run_sql(odd_dir, f"SELECT file_id, line_no, d, sales {cells} WHERE date IS NULL")
+    quarantine = spark.read.parquet(str(tmp_path / "undated_cells"))
+    assert_same_rows(quarantine[undated.column_names], undated)
+    dated = run_sql(odd_dir, f"SELECT item_id, store_id, date {cells} WHERE date NOTNULL").to_pylist()
+    assert undated.num_rows > 0
+    assert {tuple(row.values()) for row in dated} <= set(rows_of(clean, *schemas.DAY_KEY))
+
+
 def test_each_bad_line_gets_the_first_reason_that_applies(odd_tables):
     rejected = SALES_FILES.rejected(odd_tables.sales_files)
     assert [row[2:] for row in rows_of(rejected, "file_id", "line_no", "reason", "line_text")] == [

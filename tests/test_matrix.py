@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandprep.errors import InputError
-from demandprep.operators.days import DayAxis
+from demandprep.operators.days import MAX_DAYS_SETTING, DayAxis
 from demandprep.operators.histories import Histories
 from demandprep.operators.matrix import SalesMatrix
 from demandprep.sources.inputs import Tables
@@ -58,13 +58,31 @@ def test_a_matrix_gives_the_same_rows_from_one_file_and_from_many(spark, tmp_pat
     assert_same_rows(*(one.daily().select("id", "date", "sales") for one in (many, tables.histories())))
 
 
-@pytest.mark.parametrize(
-    ("labels", "complaint"),
-    [(["d_1", "d_99"], "without a calendar row: d_99"), (["d_1", "d_3"], "absent: d_2")],
-)
-def test_day_columns_must_be_known_and_consecutive(spark, labels, complaint):
-    with pytest.raises(InputError, match=complaint):
-        DayAxis.of(calendar_of(spark, 5)).covering(labels)
+def test_day_columns_must_be_known(spark):
+    with pytest.raises(InputError, match="without a calendar row: d_99"):
+        DayAxis.of(calendar_of(spark, 5)).covering(["d_1", "d_99"])
+
+
+def test_skipped_days_get_no_rows_and_no_positions(spark):
+    columns = "item_id string, store_id string, d_7 double, d_2 double, d_5 double"
+    matrix = SalesMatrix(frame_of(spark, columns, [("0", "S", 7.0, 2.0, 5.0)]))
+    days = DayAxis.of(calendar_of(spark, 8)).covering(matrix.day_columns)
+    histories = Histories.of(matrix, days)
+    assert rows_of(histories.daily("d"), "day_no", "date", "d", "sales") == [
+        (0, day(1), "d_2", 2),
+        (1, day(4), "d_5", 5),
+        (2, day(6), "d_7", 7),
+    ]
+    assert by_series(histories.before(day(6)).daily(), "sales") == [[2, 5]]
+    assert by_series(histories.over(days.whole_calendar()).daily(), "sales") == [[_, 2, _, _, 5, _, 7, _]]
+    assert by_series(histories.over(days.between(day(0), day(7))).daily(), "sales") == [[_, 2, 5, 7, _]]
+
+
+def test_the_size_of_the_calendar_is_bounded_by_a_setting(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_DAYS_SETTING, "4")
+    with pytest.raises(InputError, match="from 1 to 4 rows"):
+        DayAxis.of(calendar_of(session, 5))
 
 
 @pytest.mark.parametrize(

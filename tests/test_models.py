@@ -14,8 +14,9 @@ from demandprep.operators.histories import PRICES, SALES
 from demandprep.plans.outputs import FEATURES, FOLDS
 from demandprep.queries import common_sql, models, preparation_sql
 from demandprep.schemas import DAY_KEY, PREDICTORS, SERIES_KEY
+from demandprep.session import checkpointed
 from demandprep.settings import TEST_START, SplitSettings
-from tests.support import FIRST_DATE, frame_of, histories_of, rows_of, scale_dir, sql_frame
+from tests.support import FIRST_DATE, calendar_rows, frame_of, histories_of, rows_of, scale_dir, sql_frame
 
 _ = None
 
@@ -216,3 +217,30 @@ def test_every_series_is_forecast_by_the_best_candidate_of_its_type(spark, odd_d
     used = forecasts[["demand_type", *selection.CANDIDATE_KEY]].drop_duplicates().merge(scores)
     least = scores.groupby("demand_type").rmse.min()
     assert used.set_index("demand_type").rmse.to_dict() == pytest.approx(least.to_dict())
+    chosen = pd.read_parquet(tmp_path / "chosen_models")
+    assert len(chosen) == 2 and (chosen.held_out_rmse < 1.02 * chosen.baseline_rmse).all()
+
+
+def test_the_price_model_wins_where_promotions_drive_demand_and_no_choice_sees_the_last_fold(spark):
+    weeks = [row["wm_yr_wk"] for row in calendar_rows(FIRST_DATE, FIRST_DATE + timedelta(293))[::7]]
+    on_offer = [*(np.random.default_rng(5).random(38) < 0.3), True, False, False, True]
+    prices = [("S", "0", week, 1.0 if offer else 2.0) for week, offer in zip(weeks, on_offer, strict=True)]
+    prices = frame_of(spark, "store_id string, item_id string, wm_yr_wk long, sell_price double", prices)
+    sales = np.repeat(np.where(on_offer, 30.0, 10.0), 7)
+    split = SplitSettings(FIRST_DATE + timedelta(224), FIRST_DATE + timedelta(293), horizon=14, step=14)
+
+    def choose(values):
+        series = histories_of(spark, values).before(FIRST_DATE + timedelta(280))
+        series = series.with_columns({"demand_type": F.lit("regular")})
+        scores = selection.score_candidates(series, split, prices)
+        return series, checkpointed(selection.best_candidates(scores))
+
+    series, best = choose(sales)
+    assert best.first().method == "price_regression"
+    assert best.first().baseline_rmse == pytest.approx(rmse(sales[266:280] - sales[238:266].mean()))
+    assert best.first().held_out_rmse < best.first().baseline_rmse / 2
+    forecasts = rows_of(selection.forecast_all(series, best, 14, prices), "date", "forecast")
+    assert [forecast for _, forecast in forecasts] == pytest.approx(sales[280:], abs=4)
+
+    _, blind = choose(np.where(np.arange(len(sales)) < 266, sales, 500))
+    assert blind.first()[:5] == best.first()[:5] and blind.first().held_out_rmse > 400

@@ -5,6 +5,7 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,13 +19,20 @@ from demandprep.plans.outputs import (
     RECEIPT,
     SAMPLING_PROFILE,
     SELECTED_SERIES,
+    ExternalRun,
     OutputFolder,
 )
 from demandprep.plans.report import HEADLINES
-from demandprep.settings import RunSettings, SampleSettings
-from tests.support import assert_same_rows, file_versions, rows_of
+from demandprep.queries import preparation as jobs
+from demandprep.queries.audits import audit_feature_schema
+from demandprep.queries.common_sql import PRE_TEST_PROFILE
+from demandprep.queries.preparation_sql import MODEL_FEATURE_TABLE
+from demandprep.settings import CleanSettings, RunSettings, SampleSettings
+from demandprep.sources.inputs import Tables
+from tests.support import assert_same_rows, file_versions, rows_of, run_sql
 
 AFTER_CLEAN = ["features", "sampling_profile", "analysis_profile", "selected_series", "folds"]
+CHECKED = [FEATURES, SAMPLING_PROFILE, SELECTED_SERIES, FOLDS]
 
 
 @pytest.fixture
@@ -159,10 +167,66 @@ def test_acceptance_runs_all_checks_on_a_table_with_the_wrong_columns(run, finis
     assert failed["schema"] == 2
 
 
-def test_acceptance_needs_all_outputs(run):
-    shutil.rmtree(folder_of(run, FOLDS))
-    with pytest.raises(MissingOutputError, match="folds"):
-        failed_checks(run)
+@pytest.mark.parametrize("output", CHECKED, ids=lambda output: output.name)
+def test_acceptance_needs_all_outputs(spark, run, odd_dir, output):
+    shutil.rmtree(folder_of(run, output))
+    with pytest.raises(MissingOutputError, match=output.name):
+        jobs.acceptance_checks(spark, odd_dir, run.outputs.root)
+    files = ExternalRun(spark, *(str(folder_of(run, checked)) for checked in CHECKED))
+    with pytest.raises(MissingOutputError, match=output.name):
+        acceptance_checks(run.inputs, files, run.settings)
+
+
+def test_acceptance_leaves_a_run_with_other_settings_untouched(spark, run, odd_dir):
+    replace(run, settings=RunSettings(CleanSettings(keep_zeros=True))).run()
+    before = file_versions(run.outputs.root)
+    assert len(jobs.acceptance_checks(spark, odd_dir, run.outputs.root).collect()) == 15
+    assert file_versions(run.outputs.root) == before
+
+
+def test_the_single_files_of_another_tool_are_checked_as_they_are(spark, finished_run, tmp_path):
+    features, profile, selection, folds = (finished_run.outputs.read(output).toPandas() for output in CHECKED)
+    paths = [tmp_path / name for name in ("features.parquet", "profile.csv", "selection.csv", "folds.json")]
+    # The wide month and the unreadable date are faults that are made up for the test.
+    features.astype({"date": "datetime64[ns]", "month": "int64"}).to_parquet(paths[0])
+    profile[profile.columns[::-1]].to_csv(paths[1], index=False)
+    selection.to_csv(paths[2], index=False)
+    one_array = json.dumps(folds.to_dict("records"), indent=2, default=str)
+    paths[3].write_text(one_array.replace("2016-06-19", "?"))
+    before = file_versions(tmp_path)
+    external = replace(finished_run, outputs=ExternalRun(spark, *map(str, paths)))
+    assert failed_checks(external) == {"schema": 1, "fold_bounds": 1}
+    assert file_versions(tmp_path) == before
+
+
+def test_the_schema_audit_reads_the_stored_types(spark, run, finished_run, odd_dir):
+    wrong = finished_run.outputs.read(FEATURES).withColumn("snap", F.col("snap").cast("int"))
+    run.outputs.write(replace(FEATURES, schema=wrong.schema), wrong)
+    audit = audit_feature_schema(spark, odd_dir, run.outputs.root)
+    faults = audit.where("stage = 'features' AND status <> 'ok'")
+    assert rows_of(faults, "column_name", "status") == [("snap", "wrong_type")]
+
+
+def test_a_restart_on_changed_raw_inputs_rebuilds_everything(spark, run, odd_dir, tmp_path):
+    raw = Path(shutil.copytree(odd_dir, tmp_path / "raw"))
+    assert replace(run, inputs=Tables(spark, str(raw))).run(resume=True).reused == []
+    assert replace(run, inputs=Tables(spark, str(raw))).run(resume=True).written == []
+    pq.write_table(pq.read_table(raw / "sell_prices.parquet").slice(1), raw / "sell_prices.parquet")
+    assert replace(run, inputs=Tables(spark, str(raw))).run(resume=True).written == ["clean", *AFTER_CLEAN]
+
+
+def test_a_run_that_skips_days_counts_rows_and_takes_its_sample_from_a_file(spark, odd_dir, tmp_path):
+    raw = Path(shutil.copytree(odd_dir, tmp_path / "raw"))
+    skipped = [f"d_{number}" for number in (1500, *range(1700, 1720), 1858, 1859)]
+    pq.write_table(pq.read_table(raw / "sales_wide.parquet").drop(skipped), raw / "sales_wide.parquet")
+    settings = tmp_path / "sample.json"
+    settings.write_text('{"n_series": 30, "random_state": 1, "min_intermittent": 4, "max_intermittent": 8}')
+    outputs = OutputFolder(spark, str(tmp_path / "run"))
+    command = ["prepare", "--tables", str(raw), "--output", outputs.root, "--sample-settings", str(settings)]
+    assert cli.main(command) == 0
+    assert_same_rows(outputs.read(FEATURES), run_sql(str(raw), MODEL_FEATURE_TABLE))
+    assert_same_rows(outputs.read(SAMPLING_PROFILE), run_sql(str(raw), PRE_TEST_PROFILE))
+    assert outputs.facts(SELECTED_SERIES).items() >= {"regular": 24, "intermittent": 6}.items()
 
 
 def test_the_command_line_reports_a_resumed_run(run, odd_dir, capsys):

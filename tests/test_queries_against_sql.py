@@ -28,12 +28,12 @@ QUERIES = queries_with_sql()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir):
+def comparisons(request, spark, odd_dir, many_files_dir):
     """Start the selected comparisons, several at a time, because small Spark jobs mostly wait."""
 
     def compare(name, tables):
         query, sql = QUERIES[name]
-        data_dir = odd_dir if tables == "odd_retailer" else scale_dir(tables)
+        data_dir = {"odd_retailer": odd_dir, "many_files": many_files_dir}.get(tables) or scale_dir(tables)
         assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -43,6 +43,6 @@ def comparisons(request, spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["odd_retailer", "sf0.001"])
+@pytest.mark.parametrize("tables", ["odd_retailer", "many_files", "sf0.001"])
 def test_a_query_returns_what_its_sql_does(comparisons, name, tables):
     comparisons[name, tables].result()

@@ -1,14 +1,17 @@
 """Updates of stored tables: repeating them, their order, and what they leave alone."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandprep.operators import cleaning, features, reports
 from demandprep.plans import updates
+from demandprep.plans.refresh import LiveFeatures
 from demandprep.queries import updates as jobs
 from demandprep.queries import updates_sql
 from demandprep.schemas import DAY_KEY
 from demandprep.sources.formats import csv_sink
 from demandprep.sources.inputs import CsvFiles
+from demandprep.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, file_versions, rows_of, run_sql
 
 
@@ -21,6 +24,7 @@ def test_merging_the_same_prices_again_changes_none(spark, odd_dir, folder):
     second = jobs.price_upsert(spark, odd_dir, folder.path)
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
     assert rows_of(second.select("outcome").distinct()) == [("unchanged",)]
+    assert spark.read.schema(updates.STORED_PRICES).parquet((folder / "prices" / "v2").path).isEmpty()
 
 
 def test_merging_the_same_reports_again_changes_no_sales(spark, odd_dir, folder):
@@ -41,17 +45,53 @@ def test_an_older_report_that_is_merged_later_does_not_win(odd_dir, odd_tables,
     assert_same_rows(table.read()[columns], run_sql(odd_dir, updates_sql.SALES_UPSERT).select(columns))
 
 
+def rebuilt_features(tables):
+    current = current_reports(tables, tables.feed)
+    days = tables.days.between(tables.days.first, current.agg(F.max("date")).first()[0])
+    corrected = reports.apply_reports(tables.histories().over(days), current)
+    return features.features_of(cleaning.clean_histories(corrected, tables.prices))
+
+
+def live_features(tables, folder):
+    return LiveFeatures(folder, tables.histories(), tables.prices)
+
+
 def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, odd_dir, odd_tables, folder):
-    last_day = jobs.feature_refresh(spark, odd_dir, folder.path).agg(F.max("date")).first()[0]
-    extended = odd_tables.histories().over(odd_tables.days.between(odd_tables.days.first, last_day))
-    corrected = reports.apply_reports(extended, current_reports(odd_tables, odd_tables.feed))
-    rebuilt = features.features_of(cleaning.clean_histories(corrected, odd_tables.prices))
-    assert_same_rows(updates.feature_table(folder / "live_features").read(), rebuilt)
+    jobs.feature_refresh(spark, odd_dir, folder.path)
+    assert_same_rows(live_features(odd_tables, folder).table.read(), rebuilt_features(odd_tables))
     files = file_versions(folder.path)
     assert jobs.feature_refresh(spark, odd_dir, folder.path).isEmpty()
     assert file_versions(folder.path) == files
 
 
+def test_a_feed_in_parts_gives_the_same_features_without_reading_them(odd_tables, folder, monkeypatch):
+    live, feed = live_features(odd_tables, folder), odd_tables.feed
+    live.load()
+    scan, commit = VersionedTable._scan, VersionedTable.commit
+
+    def only_the_log(table, *arguments, **places):
+        assert table == live.log
+        return scan(table, *arguments, **places)
+
+    def stop_after_the_log(table, *arguments):
+        commit(table, *arguments)
+        raise OSError("stopped")
+
+    history = F.col("d") <= "d_1950"
+    corrections = (F.col("item_id") == "I20") & (F.col("report_id") % 2 == 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "_scan", only_the_log)
+        live.refresh(current_reports(odd_tables, feed.where(history & ~corrections)))
+        with monkeypatch.context() as stop, pytest.raises(OSError, match="stopped"):
+            stop.setattr(VersionedTable, "commit", stop_after_the_log)
+            live.refresh(current_reports(odd_tables, feed.where(~history & ~corrections)))
+        assert not live.refresh(current_reports(odd_tables, feed.limit(0))).isEmpty()
+        last = live.refresh(current_reports(odd_tables, feed.where(corrections)))
+        assert rows_of(last.select("item_id", "outcome").distinct()) == [("I20", "updated")]
+        assert live.refresh(current_reports(odd_tables, feed.limit(0))).isEmpty()
+    assert_same_rows(live.table.read(), rebuilt_features(odd_tables))
+
+
 def test_rebuilding_a_store_touches_only_its_own_folder(odd_tables, folder):
     table = updates.CleanByStore(folder / "clean")
     raw, current = odd_tables.histories().checkpointed(), current_reports(odd_tables, odd_tables.feed)

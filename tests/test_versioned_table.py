@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from demandprep.schemas import INT, schema_of
 from demandprep.session import small_table
 from demandprep.sources import versioned
 from demandprep.sources.versioned import VersionedTable
-from tests.support import rows_of
+from tests.support import FIRST_DATE, calendar_of, rows_of
 
 SCHEMA = schema_of(key=INT, value=INT)
 
@@ -73,3 +74,30 @@ def test_folding_keeps_the_rows_and_frees_old_folders(folder, rows, monkeypatch,
             shutil.rmtree(path)
         assert rows_of(table.read()) == sorted(dict(written).items() if keys else written)
     assert sorted(folder.children()) == ["v0", "v4", "v6", "v7"]
+
+
+def test_the_initial_load_is_folded_in_from_time_to_time(table, rows, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
+    monkeypatch.setattr(versioned, "WHOLE_TABLE_EVERY", 4)
+    table.load(rows((0, 0), (9, 0)))
+    for number in range(1, 6):
+        table.commit(rows((number % 3, number)))
+    for path in table.superseded_folders():
+        shutil.rmtree(path)
+    assert sorted(folder.children()) == ["v4", "v5"]
+    assert rows_of(table.read()) == [(0, 3), (1, 4), (2, 5), (9, 0)]
+
+
+def test_a_look_up_of_one_day_opens_only_its_own_period(spark, folder, tmp_path, capsys):
+    days = calendar_of(spark, 400).selectExpr("'I' AS item_id", "'S' AS store_id", "date").coalesce(1)
+    table = VersionedTable(folder, days.schema, days.columns, period_key="date")
+    table.load(days)
+    files = tmp_path.rglob("*.parquet")
+    others = [file for file in files if FIRST_DATE not in pq.read_table(file)["date"].to_pylist()]
+    assert len(others) >= 4
+    for file in others:
+        file.write_text("deliberately corrupted for the test")
+    found = table.lookup(days.where(F.col("date") == FIRST_DATE))
+    assert rows_of(found) == [("I", "S", FIRST_DATE)]
+    found.explain("formatted")
+    assert "EqualTo(bucket," in capsys.readouterr().out
