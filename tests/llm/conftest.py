@@ -13,9 +13,10 @@ from tests.llm import odd_corpus
 
 
 def write_documents(rows: list[dict], folder: Path, files: int) -> str:
-    (folder / "documents.parquet").mkdir()
+    table = folder / "documents.parquet"
+    table.mkdir()
     for file in range(files):
-        pq.write_table(odd_corpus.table_of(rows[file::files]), folder / "documents.parquet" / f"{file}.parquet")
+        pq.write_table(odd_corpus.table_of(rows[file::files]), table / f"{file}.parquet")
     return str(folder)
 
 

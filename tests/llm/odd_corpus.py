@@ -53,11 +53,12 @@ def documents() -> list[dict]:
     ]
     rows += [(300 + n, text, "b") for n, text in enumerate(odd_texts)]
     rows += [(320, prose(55, 320), ""), (321, None, "mute"), (-5, prose(70, 321), "b")]
-    rows += [(None, prose(65, 322), "b"), (None, prose(66, 323), "b"), (3, prose(67, 324), "b"), *rows[7:8] * 2]
+    rows += [(None, prose(65, 322), "b"), (None, prose(66, 323), "b")]
+    rows += [(3, prose(67, 324), "b"), rows[7], rows[7]]
     random.Random(0).shuffle(rows)
     extra = dict.fromkeys(CLASHING, "mine") | {"tags": [("kind", "test")], "lang": None}
     return [
-        {"doc_id": doc_id, "text": text, "source": source, "n_chars": None if text is None else len(text), **extra}
+        dict(extra, doc_id=doc_id, text=text, source=source, n_chars=None if text is None else len(text))
         for doc_id, text, source in rows
     ]
 

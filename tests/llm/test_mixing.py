@@ -70,7 +70,9 @@ def test_the_mix_is_reproducible_and_every_shard_is_a_shuffled_share(corpus, doc
         assert len({row["source"] for row in own}) > 1
 
 
-@pytest.mark.parametrize(("quotas", "shards"), [([7], 1), ([2, 0, 1], 5), ([60_000, 0, 30_000, 9_990, 10], 100)])
+@pytest.mark.parametrize(
+    ("quotas", "shards"), [([7], 1), ([2, 0, 1], 5), ([60_000, 0, 30_000, 9_990, 10], 100)]
+)
 def test_the_tree_deals_every_block_once_to_even_shards(spark, quotas, shards):
     table = frame_of(spark, "source_index int, quota long", list(enumerate(quotas)))
     shares = split_quotas(table, shards, seed=1).toPandas().sort_values("shard")

@@ -53,7 +53,7 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(spark, corpus, corp
     assert len(sequences) <= fewest_conceivable + 1
 
 
-def test_many_pools_give_reproducible_sequences_of_the_right_ids(corpus, documents, reordered, word_tokenizer):
+def test_many_pools_give_right_and_reproducible_sequences(corpus, documents, reordered, word_tokenizer):
     packing, again = (
         pack_documents(rows, tokenizer_path(queries.WORD_TOKENIZER), end_id=1, capacity=512, pool_pieces=50)
         for rows in (documents, reordered)
@@ -63,5 +63,6 @@ def test_many_pools_give_reproducible_sequences_of_the_right_ids(corpus, documen
     for sequence in packing.sequences().collect():
         ids = np.frombuffer(sequence.ids, "<u4")
         assert len(ids) == sequence.n_tokens <= 512
-        found.update((p.doc_id, p.piece, checksum(ids[p.offset : p.offset + p.length])) for p in sequence.pieces)
+        for offset, length, doc_id, piece in sequence.pieces:
+            found[doc_id, piece, checksum(ids[offset : offset + length])] += 1
     assert found == Counter((*piece[:2], piece[4]) for piece in expected_pieces(corpus, word_tokenizer, 512))

@@ -22,7 +22,7 @@ DOCUMENT_JOBS = [
 ]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, documents, word_tokenizer, monkeypatch):
+def test_each_stage_acts_on_what_the_last_kept(spark, corpus_dir, documents, word_tokenizer, monkeypatch):
     results = []
 
     def recorded(frame):
@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, document
     filtered, distinct, masked, mixed = (result.collect() for result in results[:-1])
 
     ordinary = [-5, *range(48), 3, None, None, 307, 308, 309, 310, 320]
-    assert Counter(row.doc_id for row in filtered) == Counter([*ordinary, 7, 7, *range(100, 140), *range(200, 204)])
+    copies = [7, 7, *range(100, 140), *range(200, 204)]
+    assert Counter(row.doc_id for row in filtered) == Counter([*ordinary, *copies])
     assert not any("All rights" in row.text for row in filtered)
     assert Counter(row.doc_id for row in distinct) == Counter([*ordinary, 100, 200])
 

@@ -65,7 +65,8 @@ def fingerprints():
 
 def test_groups_are_those_of_all_pairs(spark, corpus_dir, expected_groups):
     expected = Counter((doc_id, f"{value:016x}", smallest) for doc_id, value, _, smallest in expected_groups)
-    assert bag(queries.near_duplicates(spark, corpus_dir), "doc_id", "fingerprint", "component_id") == expected
+    groups = queries.near_duplicates(spark, corpus_dir)
+    assert bag(groups, "doc_id", "fingerprint", "component_id") == expected
     component_of = {doc_id: smallest for doc_id, _, smallest in expected}
     assert [component_of[doc_id] for doc_id in (139, 203, 302, 20)] == [100, 200, 300, 20]
 
@@ -78,7 +79,8 @@ def test_one_row_of_each_group_stays(documents, expected_groups):
 
 
 @pytest.mark.parametrize(
-    ("distance", "partitions", "tile_rows"), [(3, 2, 2048), (3, 3, 16), (3, 4, 16), (5, None, 2048), (0, None, 16)]
+    ("distance", "partitions", "tile_rows"),
+    [(3, 2, 2048), (3, 3, 16), (3, 4, 16), (5, None, 2048), (0, None, 16)],
 )
 def test_every_plan_connects_what_all_pairs_do(spark, fingerprints, distance, partitions, tile_rows):
     table = frame_of(spark, "fingerprint long", [(value,) for value in fingerprints]).coalesce(2)
@@ -102,7 +104,8 @@ def test_bits_that_move_together_share_a_partition():
 
 
 def test_larger_tables_get_wider_partitions():
-    assert [pigeonhole.cheapest_partition_count(total, 3) for total in (10**5, 5 * 10**7, 10**10)] == [4, 3, 2]
+    totals = (10**5, 5 * 10**7, 10**10)
+    assert [pigeonhole.cheapest_partition_count(total, 3) for total in totals] == [4, 3, 2]
 
 
 def test_a_task_passes_on_one_link_per_node_of_a_clique():
@@ -115,6 +118,7 @@ def test_a_task_passes_on_one_link_per_node_of_a_clique():
 def test_components_of_a_path_and_a_star(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", broadcast_bytes)
     path = np.random.default_rng(4).permutation(12).tolist()
-    links = [(max(pair), min(pair)) for pair in itertools.pairwise(path)] * 2 + [(99, n) for n in range(50, 60)]
+    links = [(max(pair), min(pair)) for pair in itertools.pairwise(path)] * 2
+    links += [(99, leaf) for leaf in range(50, 60)]
     roots = dict(connected_components(frame_of(spark, "high long, low long", links)).collect())
     assert roots == dict.fromkeys(range(1, 12), 0) | dict.fromkeys([*range(51, 60), 99], 50)

@@ -20,7 +20,8 @@ runs = st.lists(st.tuples(any_width, st.sampled_from([1, 2, 7, 250])), max_size=
 
 
 def plain_words(block, escape_from):
-    values = [n + 1 if n < escape_from else 0 for n in block] + [n - escape_from for n in block if n >= escape_from]
+    values = [n + 1 if n < escape_from else 0 for n in block]
+    values += [n - escape_from for n in block if n >= escape_from]
     layouts = list(enumerate(zip(simple8b.COUNTS.tolist(), simple8b.WIDTHS.tolist(), strict=True)))
     while values:
         for selector, (count, width) in layouts:
@@ -58,8 +59,10 @@ def test_many_files_form_one_stream_that_can_be_read_anywhere(spark, corpus_dir,
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     documents = queries.read_table(session, corpus_dir, "documents").where("doc_id BETWEEN 10 AND 150")
-    stream = [n for row in documents.orderBy("doc_id").collect() for n in [*ids_of(byte_tokenizer, row.text), 9]]
-    manifest = write_token_files(documents, str(tmp_path), tokenizer_path(queries.BYTE_TOKENIZER), 9, Coding(64))
+    texts = [row.text for row in documents.orderBy("doc_id").collect()]
+    stream = [token for text in texts for token in [*ids_of(byte_tokenizer, text), 9]]
+    vocabulary = tokenizer_path(queries.BYTE_TOKENIZER)
+    manifest = write_token_files(documents, str(tmp_path), vocabulary, end_id=9, coding=Coding(block_ids=64))
 
     rows = read_token_files(session, str(tmp_path)).collect()
     assert all(np.frombuffer(r.ids, "<u4").tolist() == stream[r.start : r.start + r.n_tokens] for r in rows)
