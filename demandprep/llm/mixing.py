@@ -18,6 +18,7 @@ from demandprep.llm.expressions import quotient
 from demandprep.llm.sharding import permuted
 from demandprep.llm.splitting_tree import split_quotas
 from demandprep.llm.tables import join_side, keyed, numbered, saved, unwrapped, with_rows
+from demandprep.operators.tables import named
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -98,7 +99,8 @@ def mix_sources(documents: DataFrame, settings: MixSettings) -> Mixture:
     an empty mix.
     """
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = keyed(documents).select("key", "row.doc_id", "row.source", size.alias("size"))
+    labels = {"doc_id": F.col("row.doc_id").cast("long"), "source": F.col("row.source").cast("string")}
+    sizes = keyed(documents).select("key", *named(labels), size.alias("size"))
     shuffled = F.xxhash64(F.lit(settings.seed), "doc_id", "size")
     sizes = saved(numbered(sizes, [F.col("source"), shuffled, F.col("key")], "size"))
 

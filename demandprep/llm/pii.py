@@ -55,7 +55,7 @@ def passes_luhn(match: Column) -> Column:
 
 
 def passes_mod97(match: Column) -> Column:
-    """Whether an account number leaves 1 modulo 97, read from its fifth place round, with A as 10."""
+    """Whether an account number leaves 1 modulo 97, with its first four places last and A as 10."""
 
     def step(remainder: Column, character: Column) -> Column:
         value = F.conv(character, 36, 10).cast("int")

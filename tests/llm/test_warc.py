@@ -46,7 +46,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
 
     pages_of(spark, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     folder = tmp_path / "web archives"
-    assert bag(queries.archived_pages(spark, str(tmp_path), str(folder))) == Counter(expected(*p) for p in PAGES)
+    listed = queries.archived_pages(spark, str(tmp_path), str(folder))
+    assert bag(listed) == Counter(expected(*page) for page in PAGES)
 
     records = warc.read_archives(spark, str(folder)).collect()
     payloads = {record.record_id: record.payload for record in records}
