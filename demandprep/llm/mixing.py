@@ -153,13 +153,12 @@ def _streams(sizes: DataFrame, settings: MixSettings) -> DataFrame:
 
     The last epoch takes documents while they fit, and then the one that closes the remaining gap best.
     """
-    size, source_size = F.col("size"), F.col("source_size")
-    offset = F.col("number") - F.col("source_start")
+    size, source_size, offset = F.col("size"), F.col("source_size"), F.col("offset")
     whole_epochs = quotient(F.floor("target"), F.greatest(source_size, F.lit(1)))
     rest = F.col("target") - whole_epochs * source_size
     fits = offset + size <= rest
 
-    documents = sizes.where(size > 0)
+    documents = _with_offsets(sizes.where(size > 0), rest)
     left_over = documents.where(~fits)
     filled = saved(left_over.groupBy("source_index").agg(F.min(offset).alias("filled")))
     gap = rest - F.col("filled")
@@ -179,6 +178,24 @@ def _streams(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     return drawn.select("key", "number", "size", "source_index", "epoch", block.alias("block"))
 
 
+def _with_offsets(documents: DataFrame, rest: Column) -> DataFrame:
+    """Add each document's ``offset`` in an epoch, of which the last one has room for ``rest`` words.
+
+    The document that straddles that end would hide all shorter ones behind it. It goes to the back, unless
+    the source can come near its target only with it.
+    """
+    size, source_size = F.col("size"), F.col("source_size")
+    offset = F.col("number") - F.col("source_start")
+    straddles = (offset <= rest) & (rest < offset + size)
+    is_dispensable = (source_size - size >= rest) | (size > 2 * (rest - offset))
+    moved = documents.where(straddles & is_dispensable).select(
+        "source_index", offset.alias("moved_from"), size.alias("moved_size")
+    )
+    shifted = F.when(offset > F.col("moved_from"), offset - F.col("moved_size"))
+    shifted = shifted.when(offset == F.col("moved_from"), source_size - size).otherwise(offset)
+    return documents.join(F.broadcast(saved(moved)), "source_index", "left").withColumn("offset", shifted)
+
+
 def _dealt_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """The ``shard`` of every ``block`` of every ``source_index``."""
     (words,) = sources.agg(F.coalesce(F.sum(F.ceil("target")), F.lit(0))).first()

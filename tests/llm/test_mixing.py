@@ -52,6 +52,13 @@ def test_sources_come_near_their_targets(spark, corpus, corpus_dir):
         assert all(row.taken in (math.floor(epochs) * row.size, math.ceil(epochs) * row.size) for row in own)
 
 
+def test_a_document_that_is_too_long_does_not_keep_out_those_behind_it(spark):
+    rows = [(n, str(n % 6), "word " * (5000 if n < 6 else 10)) for n in range(6 * 101)]
+    documents = frame_of(spark, "doc_id long, source string, text string", rows).coalesce(1)
+    usage = mix_sources(documents, MixSettings(weights=[1], share=0.15)).usage()
+    assert bag(usage.groupBy("source").sum("taken").drop("source")) == {(900,): 6}
+
+
 def test_the_mix_is_reproducible_and_every_shard_is_a_shuffled_share(corpus, documents, reordered):
     weights = {"hot": 3, "é": 1, None: 1, "absent": 9}
     settings = MixSettings(weights, share=0.5, block_words=64, min_shards=5)
