@@ -34,7 +34,7 @@ def supply_executors(spark: SparkSession) -> None:
     # A package that was imported from an archive came with --py-files, and is there already.
     with _ONE_SUPPLY_AT_A_TIME:
         if PACKAGE.is_dir() and spark.sparkContext not in _supplied:
-            target = Location(spark, work_folder(spark)) / f"{PACKAGE.name}-source.zip"
+            target = Location(spark, f"{work_folder(spark)}.zip")
             target.write_bytes(library_archive())
             spark.sparkContext.addPyFile(target.address)
             _supplied.add(spark.sparkContext)
