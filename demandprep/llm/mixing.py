@@ -96,7 +96,7 @@ def mix_sources(documents: DataFrame, settings: MixSettings) -> Mixture:
 
     Null is a source of its own. A null, empty or blank text has size 0 and is never drawn, and a long one
     is never cut. A repeated row, or one with a null id, is a document like any other. An empty table gives
-    an empty mix.
+    an empty mix. Other columns, whatever their names, are just carried along.
     """
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long")
     labels = {"doc_id": F.col("row.doc_id").cast("long"), "source": F.col("row.source").cast("string")}

@@ -150,7 +150,7 @@ def find_personal_data(documents: DataFrame, rules: PiiRules = PiiRules()) -> Da
     """``doc_id`` and the `personal_spans` of its text as ``spans``.
 
     Each row gives one row, also if it is repeated or its id is null. A null or empty text has no spans,
-    texts of any length are searched whole, and other columns are ignored.
+    texts of any length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     return documents.select("doc_id", personal_spans(F.col("text"), rules).alias("spans"))
 

@@ -59,6 +59,7 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
 
     Each row gives one row, also if it is repeated or its id is null. A null or empty text has no words
     and fails, texts of any length are read whole, null is a host of its own, and other columns are ignored.
+    An empty table gives no rows.
     """
     return _verdicts(_measured(documents, rules), rules).drop("key")
 

@@ -50,7 +50,8 @@ class PivotIndex:
     def build(cls, vectors: DataFrame, pivots: int = 32, sample_rows: int = 2048) -> PivotIndex:
         """Index all `quantized` vectors. Only the pivots come from a sample, of at most ``sample_rows``.
 
-        Vectors that are shorter than the longest, or empty, are padded with zeros.
+        Vectors that are shorter than the longest, or empty, are padded with zeros. No vectors give an index
+        that finds nothing. A vector so large that a score could overflow 64 bits is an error.
         """
         vectors = saved(vectors.select("vec_id", "vector"))
         (dimension,) = vectors.agg(F.max(F.size("vector"))).first()

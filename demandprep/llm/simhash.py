@@ -41,7 +41,7 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
 
     Each row gives one row, also if it is repeated. Null and empty texts have the fingerprint 0, which links
     like any other, and long texts are read whole. Rows with a null id take part, but name no component: one
-    that has only such rows has a null id. Other columns are ignored.
+    that has only such rows has a null id. Other columns are ignored, and an empty table gives no rows.
     """
     members = _with_roots(_fingerprinted(documents, settings), settings)
     groups = members.groupBy("root").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))

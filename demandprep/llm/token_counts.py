@@ -43,7 +43,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 512) ->
     how it changes the count; store it to ask `tokens_in_prefix` and `longest_prefix_within` later.
 
     There is no shuffle. Each row gives one row, also if it is repeated or its id is null. A null text is
-    empty and has no tokens, texts of any length are counted whole, and other columns are ignored.
+    empty and has no tokens, texts of any length are counted whole, and other columns are ignored. An empty
+    table gives no rows.
     """
     if limit < 0:
         raise ValueError("the limit must not be negative")
