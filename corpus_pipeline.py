@@ -2,8 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables.
 Its result is written to the shared folder and read again, so a lost executor never repeats an earlier stage.
-All stages but the last return the columns that they were given, whatever their names. An empty table passes
-through all of them.
+All stages but the last return the columns that they were given, whatever their names. In every stage, an
+empty table gives an empty one, a long text is read whole, a null text counts as empty, and a null id or
+source is a value like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,10 @@ from demandprep.llm.tables import saved
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip boilerplate lines, and drop texts that are null, short, repetitive or mostly boilerplate."""
+    """Strip boilerplate lines, and drop texts that are empty, short, repetitive or mostly boilerplate.
+
+    Repeated rows and equal texts share their fate.
+    """
     return quality.filter_documents(docs)
 
 
@@ -28,7 +32,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target. A document has a row, under its own id, for each time it is drawn."""
+    """Bring each source to its target. A document has a row, under its own id, for each time it is drawn.
+
+    Texts without words are never drawn, and each of several equal rows can be.
+    """
     return mixing.mix_sources(docs, queries.MIX).rows(with_places=False)
 
 
