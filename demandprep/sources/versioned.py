@@ -65,10 +65,14 @@ class VersionedTable:
         """Whether this commit has finished."""
         return (self._folder(version) / MARKER).exists()
 
-    def load(self, rows: DataFrame) -> None:
-        """Store the table's initial rows, unless it exists already."""
+    def load(self, rows: DataFrame, gather: bool = True) -> None:
+        """Store the table's initial rows, unless it exists already.
+
+        Like a commit, it shuffles them to ``gather`` each period into few files. That is not needed where a
+        task has enough rows for a file in every period, as when it unpacks series.
+        """
         if self.version() is None:
-            self._write(conform(rows, self.schema), INITIAL_LOAD)
+            self._write(conform(rows, self.schema), INITIAL_LOAD, gather)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique in the keys, replacing stored rows with their key.
@@ -129,9 +133,12 @@ class VersionedTable:
             places["bucket"] = F.pmod(F.xxhash64(*SERIES_KEY), F.lit(BUCKETS)).cast("int")
         return places
 
-    def _write(self, rows: DataFrame, version: int) -> None:
+    def _write(self, rows: DataFrame, version: int, gather: bool = True) -> None:
         if places := self._places(self.schema.names):
-            rows = rows.withColumns(places).sortWithinPartitions(*places)
+            rows = rows.withColumns(places)
+            if gather and self.period_key:
+                rows = rows.hint("rebalance", "period")
+            rows = rows.sortWithinPartitions(*places)
         parquet_sink(rows, self._folder(version).path, ["period"] if self.period_key else [])
         (self._folder(version) / MARKER).write_text("")
 
