@@ -183,13 +183,17 @@ def test_candidate_scores_equal_those_of_a_plain_loop(spark):
     sample = histories_of(spark, *series).with_columns({"demand_type": F.lit("any")})
     scores = selection.score_candidates(sample, split).collect()
     assert len(scores) == 2 * sum(len(method.parameters) for method in selection.METHODS.values())
-    for score in scores:
-        errors = pd.concat(
+
+    def errors_of(score, *windows):
+        return pd.concat(
             forecast_by_loop(sales[:start], *score[1:4], end - start) - sales[start:end]
             for sales in (pd.Series(values, dtype=float) for values in series)
-            for start, end in ((200, 214), (212, 225), (224, 225))
+            for start, end in windows
         ).dropna()
-        assert score[4:] == pytest.approx((len(errors), rmse(errors), errors.abs().mean()))
+
+    for score in scores:
+        tuning, held_out = errors_of(score, (200, 214), (212, 225)), errors_of(score, (224, 225))
+        assert score[4:] == pytest.approx((len(tuning), rmse(tuning), tuning.abs().mean(), rmse(held_out)))
 
 
 def test_selection_finds_the_weekday_pattern_and_the_recent_level(spark):
