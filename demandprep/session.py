@@ -30,6 +30,10 @@ SQL_DEFAULTS = {
     # Sales compress to about a byte per cell, so this is already tens of millions of cells per task.
     "spark.sql.files.maxPartitionBytes": "32m",
 }
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+BYTES_PER_PARTITION, DEFAULT_BYTES_PER_PARTITION = "spark.demandprep.inputBytesPerPartition", 32 << 20
+# Beyond this, tracking a shuffle's blocks costs more than larger partitions do.
+MAX_INITIAL_PARTITIONS = 100_000
 
 
 def build_session(
@@ -52,6 +56,20 @@ def set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let the session's shuffles start with enough partitions for an input of this size.
+
+    Adaptive execution merges small partitions but can't divide evenly large ones, so their number must grow
+    with the data. It is only ever raised. Unlike a count given to ``repartition``, it leaves Spark free to
+    merge the partitions of narrow tables and to split those of hot keys.
+    """
+    per_partition = int(spark.conf.get(BYTES_PER_PARTITION, str(DEFAULT_BYTES_PER_PARTITION)))
+    needed = min(math.ceil(input_bytes / per_partition), MAX_INITIAL_PARTITIONS)
+    current = spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(current):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

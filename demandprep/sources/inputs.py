@@ -12,6 +12,7 @@ from demandprep import schemas
 from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import Histories
 from demandprep.operators.matrix import SalesMatrix
+from demandprep.session import widen_shuffles
 from demandprep.sources.formats import parquet_scan, raw_csv_scan
 from demandprep.sources.storage import Location
 
@@ -108,6 +109,7 @@ class Tables(RawInputs):
         return self._scan("price_files", schemas.RECEIVED_FILES)
 
     def _scan(self, table: str, schema: StructType | None = None) -> DataFrame:
+        widen_shuffles(self.spark, Location(self.spark, self.path(table)).size())
         return parquet_scan(self.spark, self.path(table), schema)
 
 
@@ -142,4 +144,5 @@ class CsvFiles(RawInputs):
         return self._scan(self.prices_path, schemas.PRICES, self.line_breaks)
 
     def _scan(self, path: str, schema: StructType, line_breaks: bool, prefix: str | None = None) -> DataFrame:
+        widen_shuffles(self.spark, Location(self.spark, path).size())
         return raw_csv_scan(self.spark, path, schema, prefix, line_breaks, OPTIONAL_COLUMNS)

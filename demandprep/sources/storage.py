@@ -51,6 +51,11 @@ class Location:
             else:
                 yield item.getPath().toString(), item.getLen(), item.getModificationTime()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path or pattern."""
+        matches = self._file_system.globStatus(self._hadoop_path) or []
+        return sum(self._file_system.getContentSummary(item.getPath()).getLength() for item in matches)
+
     def parquet_schema(self) -> str:
         """A Parquet file's schema in Parquet's own notation, which also names types that Spark lacks."""
         readers = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import math
 import re
 from dataclasses import replace
 from types import SimpleNamespace
@@ -15,6 +16,7 @@ from demandprep.queries import cleaning as cleaning_queries
 from demandprep.settings import SampleSettings
 from demandprep.sources.inputs import Tables
 from demandprep.sources.received import PRICE_FILES
+from demandprep.sources.storage import Location
 from tests.support import rows_of
 
 
@@ -150,6 +152,21 @@ def test_day_columns_are_not_read_unless_needed(spark, odd_dir, plan_of, query):
     assert not re.search(r"\bd_\d|NestedLoop|Cartesian", plan_of(query(spark, odd_dir)))
 
 
+def test_shuffles_widen_with_the_input_and_never_narrow(spark, odd_dir, plan_of):
+    def partitions():
+        shuffled = Tables(own, odd_dir).prices.repartition("item_id")
+        return int(re.search(r"hashpartitioning\(\S+, (\d+)\)", plan_of(shuffled))[1])
+
+    own = spark.newSession()
+    assert partitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = sum(size for _, size, _ in Location(spark, f"{odd_dir}/sell_prices.parquet").file_versions())
+    for bytes_per_partition in (100, 200):
+        own.conf.set(session.BYTES_PER_PARTITION, bytes_per_partition)
+        assert partitions() == math.ceil(size / 100)
+    session.widen_shuffles(own, 100 * 10**12)
+    assert partitions() == session.MAX_INITIAL_PARTITIONS
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
