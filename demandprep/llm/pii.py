@@ -107,8 +107,14 @@ LOCAL_PHONE = (
     r"(?=[(2-9])(?<![0-9+(])(?<![0-9][ .-])"
     r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 )
-# An expiry date right after a card number makes CARD take in its month, and so fail the checksum.
-CARD_BEFORE_EXPIRY = r"[2-6](?<![0-9]{2})[0-9]{3}(?:[ -]?[0-9]{4}){3}(?= [01][0-9]/[0-9]{2})"
+# CARD and PHONE take in any number that adjoins theirs, and then fail their check. These patterns stop short:
+# at an unbroken card number after or before another number, at any before an expiry date, and at a phone
+# number in a usual layout before another number.
+ADJOINING_CARD = (
+    r"[0-9](?<![0-9]{2})(?:(?<=[0-9][ -][0-9])[0-9]{12,18}+(?![0-9])|[0-9]{12,18}+(?=[ -][0-9])"
+    r"|(?<=[2-6])[0-9]{3}(?:[ -]?[0-9]{4}){3}(?= [01][0-9]/[0-9]{2}))"
+)
+ADJOINING_PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?=[ ().-]++[0-9])"
 
 RECOGNIZERS = (
     Recognizer("email", EMAIL, F.isnotnull, 0.9, ("contact", "correo", "courriel", "email", "mail"), True),
@@ -118,7 +124,8 @@ RECOGNIZERS = (
     Recognizer("iban", _iban_pattern(), passes_mod97, 0.9, ("account", "bank", "cuenta", "iban", "konto")),
     Recognizer("ssn", SSN, is_issuable_ssn, 0.4, ("social security", "ssn", "taxpayer")),
     Recognizer("local_phone", LOCAL_PHONE, has_phone_length, 0.4, PHONE_WORDS),
-    Recognizer("dated_card", CARD_BEFORE_EXPIRY, passes_luhn, 0.7, CARD_WORDS),
+    Recognizer("adjoining_card", ADJOINING_CARD, passes_luhn, 0.7, CARD_WORDS),
+    Recognizer("adjoining_phone", ADJOINING_PHONE, has_phone_length, 0.7, PHONE_WORDS),
 )
 
 
@@ -158,7 +165,8 @@ def find_personal_data(documents: DataFrame, rules: PiiRules = PiiRules()) -> Da
 def redact_documents(documents: DataFrame, rules: PiiRules = PiiRules()) -> DataFrame:
     """Every row with all its columns, and with each span replaced by its kind, such as ``[EMAIL]``.
 
-    Spans that overlap are masked as one, under the kind of the first. Null texts stay null.
+    The mask is the last word of the kind, so a ``local_phone`` is a ``[PHONE]`` too. Spans that overlap are
+    masked as one, under the kind of the first. Null texts stay null.
     """
     text = F.col("text")
     masked = let(
@@ -215,7 +223,7 @@ def _masked(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, index: Column) -> Column:
             done = F.coalesce(F.get(covered, index - 1), F.lit(0))
-            mask = F.format_string("[%s]", F.upper(span["kind"]))
+            mask = F.format_string("[%s]", F.upper(F.substring_index(span["kind"], "_", -1)))
             return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mask))
 
         rest = between(F.element_at(covered, -1), F.length(text))

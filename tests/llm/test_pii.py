@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import chain
 
 import pyarrow.parquet as pq
 
@@ -41,6 +42,16 @@ KINDS = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(digits(found))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
 }
+ADJOINING_KINDS = {
+    "adjoining_card": (
+        r"(?<=[0-9][ -])[0-9]{13,19}(?![0-9])|(?<![0-9])[0-9]{13,19}(?=[ -][0-9])",
+        KINDS["card"][1],
+    ),
+    "adjoining_phone": (
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?=[ ().-]+[0-9])",
+        KINDS["phone"][1],
+    ),
+}
 
 
 def texts_of(spark, texts):
@@ -48,13 +59,16 @@ def texts_of(spark, texts):
 
 
 def test_certain_kinds_are_found_as_plain_patterns_find_them(spark, corpus, tmp_path):
-    def expected(row):
-        by_kind = [
-            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, row["text"] or "") if valid(m[0])]
-            for kind, (pattern, valid) in KINDS.items()
+    def by_kind(text, kinds):
+        return [
+            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
+            for kind, (pattern, valid) in kinds.items()
         ]
-        listed = ",".join(span for spans in by_kind for span in spans)
-        return row["doc_id"], *map(len, by_kind), hashlib.sha256(listed.encode()).hexdigest(), listed
+
+    def expected(row):
+        certain, adjoining = by_kind(row["text"], KINDS), by_kind(row["text"], ADJOINING_KINDS)
+        digest = hashlib.sha256(",".join(chain(*certain)).encode()).hexdigest()
+        return row["doc_id"], *map(len, certain), digest, ",".join(chain(*certain, *adjoining))
 
     rng = random.Random(5)
     texts = HARD_TEXTS + ["".join(rng.choices(FRAGMENTS, k=25)) for _ in range(1500)]
@@ -76,7 +90,9 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
         "Teléfono (212) 555-0100": [("local_phone", 9, 23, 0.8)],
         "hotel 212-555-0100": [],
         "call +1 (212) 555-0100": [("phone", 5, 22, 1.0)],
-        "4111 1111 1111 1111 09/27": [("dated_card", 0, 19, 0.7)],
+        "4111 1111 1111 1111 09/27": [("adjoining_card", 0, 19, 0.7)],
+        "4111111111111112 5555555555554444": [("adjoining_card", 17, 33, 0.7)],
+        "order 4111111111111111 5555555555554445": [],
         "version 1.2.3.4": [("ip", 8, 15, 0.3)],
         "1.2.3.4 is the client": [("ip", 0, 7, 1.0)],
         "a" * 500_000 + " " + "1" * 500_000: [],
@@ -93,6 +109,8 @@ def test_spans_are_masked_and_overlaps_count_once(spark):
         "a@b.c": "[EMAIL]",
         "﻿😀 +1 555 555 0100﻿ é a@b.c!": "﻿😀 [PHONE]﻿ é [EMAIL]!",
         "root@10.0.0.1.example and 10.0.0.2": "[EMAIL] and [IP]",
+        "4111111111111111 5555555555554444": "[CARD] [CARD]",
+        "+1 (212) 555-0100 192.0.2.100 4111111111111111": "[PHONE] [IP] [CARD]",
         "😀 a@b.c " * 5_000: "😀 [EMAIL] " * 5_000,
     }
     assert [row.text for row in redact_documents(texts_of(spark, cases)).collect()] == list(cases.values())
