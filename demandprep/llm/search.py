@@ -2,14 +2,17 @@
 
 By the triangle inequality, ``|d(q, p) - d(x, p)| <= d(q, x)`` for every pivot ``p``. The largest of these
 lower bounds caps the score, because ``2 q·x = |q|² + |x|² - d(q, x)²``. Candidates are scored in the order
-of their caps until no cap reaches the k-th score. That skips most of clustered or low-dimensional data,
+of their caps until no cap reaches the k-th score. Rows with the same nearest pivot form a *cell*, and the
+same bound on a whole cell saves sending a query there. That skips most of clustered or low-dimensional data,
 and little of data that fills many dimensions evenly; the result is exact either way.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,14 @@ from pyspark.sql import functions as F
 
 from demandprep.errors import InputError
 from demandprep.llm.tables import saved
-from demandprep.llm.tasks import columns_of, map_batches, supply_executors
+from demandprep.llm.tasks import Batches, Columns, columns_of, map_batches
 
 # Caps are floating-point numbers. Raising them by this share of their terms outweighs any rounding.
 CAP_TOLERANCE = 1e-9
 MAX_SQUARED_NORM = 2.0**62
+NO_FLOOR = -(1 << 63)
+VECTOR = "vec_id long, vector array<long>"
+TILE = ("cell", "row_block", "query_block")
 
 
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -41,9 +47,13 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, and a saved table of every ``vec_id`` and ``vector`` with its ``distances`` to them."""
+    """The pivots, and a saved table of every ``vec_id`` and ``vector`` with its ``distances`` and ``cell``.
+
+    ``extents[cell]`` holds the least and the greatest distance of that cell's rows to each pivot.
+    """
 
     pivots: np.ndarray
+    extents: np.ndarray
     table: DataFrame
 
     @classmethod
@@ -57,40 +67,60 @@ class PivotIndex:
         (dimension,) = vectors.agg(F.max(F.size("vector"))).first()
         sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
         chosen = farthest_first(_matrix(sample["vector"], dimension or 0), pivots)
-
-        def with_distances(batch: pa.RecordBatch) -> dict:
-            distances = distances_to(chosen, _matrix(batch["vector"], chosen.shape[1]))
-            return columns_of(batch) | {"distances": list(distances)}
-
-        columns = "vec_id long, vector array<long>, distances array<double>"
-        return cls(chosen, saved(map_batches(vectors, lambda batches: map(with_distances, batches), columns)))
+        columns = f"{VECTOR}, distances array<double>, cell int"
+        table = saved(map_batches(vectors, partial(_locate_rows, chosen), columns))
+        return cls(chosen, _extents(table, len(chosen)), table)
 
     def top_k(self, queries: DataFrame, k: int = 10, block_rows: int = 8192) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
-        Queries have ``vec_id`` and ``vector``, and never find the row with their own id. Ties go to the
-        smaller id. With fewer than ``k`` other rows a query gets them all, and with none it has no result.
+        Queries are `quantized` too, and never find the row with their own id. Ties go to the smaller id.
+        With fewer than ``k`` other rows a query gets them all, and with none it has no result.
 
-        Each task searches one block of the table for one block of queries, both of about ``block_rows``, so
-        neither side is broadcast, and many equal vectors are spread like any others.
+        A query searches its own cell first. The k-th score from there is a floor: the query then goes only
+        to the cells whose cap reaches it, and scores only the rows whose cap does.
         """
         if k < 1 or block_rows < 1:
             raise ValueError("k and the size of a block must be at least 1")
-        supply_executors(queries.sparkSession)
-        queries = saved(queries.select("vec_id", "vector"))
-        row_blocks, query_blocks = (max(1, math.ceil(t.count() / block_rows)) for t in (self.table, queries))
-        tile = ("row_block", "query_block")
-        rows = self.table.withColumn(tile[0], _own_block(row_blocks)).withColumn(tile[1], _each(query_blocks))
-        asked = queries.withColumn(tile[0], _each(row_blocks)).withColumn(tile[1], _own_block(query_blocks))
+        locate = partial(_locate_queries, self.pivots, self.extents)
+        columns = f"{VECTOR}, home int, caps array<double>"
+        queries = saved(map_batches(queries.select("vec_id", "vector"), locate, columns))
+
+        at_home = queries.withColumns({"cell": F.col("home"), "floor": F.lit(NO_FLOOR)})
+        nearby = saved(_ranked(self._search(at_home, k, block_rows), k))
+        floors = nearby.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+        elsewhere = (
+            queries.join(floors.hint("merge"), "vec_id", "left")
+            .withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
+            .select("*", F.posexplode("caps").alias("cell", "cap"))
+            .where((F.col("cell") != F.col("home")) & (F.col("cap") >= F.col("floor")))
+        )
+        return _ranked(nearby.drop("rank").unionByName(self._search(elsewhere, k, block_rows)), k)
+
+    def _search(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
+        """For each visit of a query to a ``cell``, the best rows of every block that reach its ``floor``.
+
+        A task searches one block of a cell for one block of its visitors, both of about ``block_rows``, so a
+        crowded cell is spread like any other. Only the counts of blocks, a row per pivot, are broadcast.
+        """
+        row_blocks, query_blocks = (
+            side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
+            for side, name in ((self.table, "row_blocks"), (visits, "query_blocks"))
+        )
+        grid = F.broadcast(saved(row_blocks.join(query_blocks, "cell")))
+        rows = self.table.join(grid, "cell").select(
+            "cell", _own_block("row"), _each_block("query"), "vec_id", "vector", "distances"
+        )
+        asked = visits.join(grid, "cell").select(
+            "cell", _each_block("row"), _own_block("query"), "vec_id", "vector", "floor"
+        )
         pivots = self.pivots
 
         def search(tile_rows: pa.Table, tile_queries: pa.Table) -> pa.Table:
             return _search_tile(pivots, k, tile_rows, tile_queries)
 
-        tiles = rows.groupBy(*tile).cogroup(asked.groupBy(*tile))
-        found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        tiles = rows.groupBy(*TILE).cogroup(asked.groupBy(*TILE))
+        return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
 
 
 class PivotBlock:
@@ -103,18 +133,17 @@ class PivotBlock:
         self._squared_reach = distances.max(initial=0) ** 2
 
     def search(
-        self, query_id: int, query: np.ndarray, to_pivots: np.ndarray, k: int
+        self, query_id: int, query: np.ndarray, to_pivots: np.ndarray, k: int, floor: int = NO_FLOOR
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k`` rows, and how many rows had to be scored."""
+        """The ids and scores of the best ``k`` rows that reach ``floor``, and how many had to be scored."""
         gaps = self._by_pivot - to_pivots[:, None]
         least_distances = np.abs(gaps, out=gaps).max(axis=0)
-        norms = self._squared_norms + _squared_norms(query)
-        caps = (norms - least_distances**2) / 2 + CAP_TOLERANCE * (norms + self._squared_reach)
-        order = np.argsort(-caps)
-        order = order[self._ids[order] != query_id]
+        caps = _caps(self._squared_norms + _squared_norms(query), least_distances, self._squared_reach)
+        candidates = np.flatnonzero((caps >= floor) & (self._ids != query_id))
+        order = candidates[np.argsort(-caps[candidates])]
 
         ids = scores = np.zeros(0, np.int64)
-        scored, to_beat = 0, -math.inf
+        scored, to_beat = 0, floor
         while scored < len(order) and caps[order[scored]] >= to_beat:
             chosen = order[scored : 2 * scored + k]
             chosen = chosen[caps[chosen] >= to_beat]
@@ -142,15 +171,58 @@ def distances_to(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.column_stack([_squared_norms(vectors - pivot) for pivot in pivots]))
 
 
+def cell_caps(extents: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
+    """The highest score that any row of a cell can have, with a row per query and a column per cell."""
+
+    def of_cell(least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+        outside = np.maximum(least - to_pivots, to_pivots - greatest).max(axis=1, initial=0)
+        # The first pivot is the origin, so distances to it are norms.
+        return _caps(to_pivots[:, 0] ** 2 + greatest[0] ** 2, outside, greatest.max() ** 2)
+
+    return np.column_stack([of_cell(*extent) for extent in extents])
+
+
+def _caps(squared_norms: np.ndarray, least_distances: np.ndarray, squared_reach: float) -> np.ndarray:
+    """Upper bounds of ``q·x``, from those of ``|q|² + |x|²`` and lower bounds of the distance."""
+    return (squared_norms - least_distances**2) / 2 + CAP_TOLERANCE * (squared_norms + squared_reach)
+
+
+def _locate_rows(pivots: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        distances = distances_to(pivots, _matrix(batch["vector"], pivots.shape[1]))
+        yield columns_of(batch) | {"distances": list(distances), "cell": distances.argmin(axis=1)}
+
+
+def _locate_queries(pivots: np.ndarray, extents: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        distances = distances_to(pivots, _matrix(batch["vector"], pivots.shape[1]))
+        caps = cell_caps(extents, distances)
+        yield columns_of(batch) | {"home": distances.argmin(axis=1), "caps": list(caps)}
+
+
+def _extents(table: DataFrame, pivots: int) -> np.ndarray:
+    bounds = (F.array(*(bound(F.col("distances")[n]) for n in range(pivots))) for bound in (F.min, F.max))
+    extents = np.zeros((pivots, 2, pivots))
+    for cell, *extent in table.groupBy("cell").agg(*bounds).collect():
+        extents[cell] = extent
+    return extents
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _search_tile(pivots: np.ndarray, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
     count, dimension = pivots.shape
     distances = pc.list_flatten(rows["distances"]).to_numpy().reshape(-1, count)
     block = PivotBlock(rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimension), distances)
     vectors = _matrix(queries["vector"], dimension)
     found = [np.zeros((3, 0), np.int64)]
-    query_ids = queries["vec_id"].to_pylist()
-    for query_id, vector, to_pivots in zip(query_ids, vectors, distances_to(pivots, vectors), strict=True):
-        ids, scores, _ = block.search(query_id, vector, to_pivots, k)
+    query_ids, floors = queries["vec_id"].to_pylist(), queries["floor"].to_pylist()
+    asked = zip(query_ids, vectors, distances_to(pivots, vectors), floors, strict=True)
+    for query_id, vector, to_pivots, floor in asked:
+        ids, scores, _ = block.search(query_id, vector, to_pivots, k, floor)
         found.append([np.full(len(ids), query_id), ids, scores])
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
@@ -169,9 +241,9 @@ def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=float).sum(axis=-1)
 
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+def _own_block(side: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), f"{side}_blocks").alias(f"{side}_block")
 
 
-def _each(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _each_block(side: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)).alias(f"{side}_block")

@@ -52,6 +52,32 @@ def test_any_number_of_rows_and_blocks_gives_the_exact_result(spark, embeddings,
     assert rows_of(index.top_k(index.table, 5, block_rows)) == list(expected)
 
 
+def test_queries_in_clustered_data_skip_most_cells_and_lose_nothing(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(12, 24))
+    vectors = centres[rng.integers(0, 12, 1500)] + rng.normal(0, 0.05, (1500, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = list(enumerate(vectors.astype(np.float32).tolist()))
+    visits, search = [], PivotIndex._search
+
+    def counted(index, visitors, *settings):
+        visits.append(visitors.count())
+        return search(index, visitors, *settings)
+
+    monkeypatch.setattr(PivotIndex, "_search", counted)
+    index = PivotIndex.build(quantized(frame(spark, rows)))
+    found = index.top_k(index.table.where("vec_id % 20 = 0"), block_rows=50)
+    assert rows_of(found) == list(brute_force(rows, lambda vec_id: vec_id % 20 == 0, 10))
+    assert sum(visits) < 75 * len(index.pivots) / 5
+
+
+def test_queries_from_elsewhere_are_answered_even_if_their_own_cell_is_empty(spark):
+    rows, asked = [(1, [4.0, 0.0]), (2, [0.0, 4.0]), (3, [-4.0, 0.0])], [(9, [0.25, 0.125, 7.0])]
+    for indexed in (rows, []):
+        found = PivotIndex.build(quantized(frame(spark, indexed))).top_k(quantized(frame(spark, asked)), 2)
+        assert rows_of(found) == list(brute_force(indexed + asked, lambda vec_id: vec_id == 9, 2))
+
+
 def test_most_of_a_low_dimensional_block_is_never_scored():
     vectors = np.random.default_rng(8).integers(-1000, 1000, (5000, 4))
     distances = distances_to(farthest_first(vectors[:500], 32), vectors)
