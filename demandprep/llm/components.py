@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandprep.llm.tables import join_side, saved
+from demandprep.llm.tables import look_up, saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,23 +18,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = saved(links.select("high", "low", F.lit(True).alias("moved")))
     while not links.where("moved").isEmpty():
         parents = saved(links.groupBy("high").agg(F.min("low").alias("parent")))
-        of_high = join_side(parents)
-        of_low = of_high.toDF("low", "above")
-        lifted = F.coalesce("above", "low")
-
-        shortened = (
-            parents.withColumnRenamed("parent", "low")
-            .join(of_low, "low", "left")
-            .select("high", lifted.alias("low"), F.col("above").isNotNull().alias("moved"))
-        )
+        to_parents = parents.select("high", F.col("parent").alias("low"), F.lit(False).alias("moved"))
         others = (
-            links.join(of_high, "high")
+            look_up(links, parents, ["high"], "inner", spread_by="low")
             .where(F.col("low") != F.col("parent"))
-            .join(of_low, "low", "left")
-            .where(lifted != F.col("parent"))
-            .select(F.greatest("parent", lifted), F.least("parent", lifted), F.lit(True))
+            .select("parent", "low", F.lit(True))
+        )
+        lifted = F.coalesce("above", "low")
+        links = saved(
+            look_up(to_parents.union(others), parents.toDF("low", "above"), ["low"], "left", spread_by="high")
+            .where(lifted != F.col("high"))
+            .select(
+                F.greatest("high", lifted).alias("high"),
+                F.least("high", lifted).alias("low"),
+                (F.col("moved") | F.isnotnull("above")).alias("moved"),
+            )
         )
-        links = saved(shortened.union(others))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -17,7 +17,7 @@ from demandprep.errors import InputError
 from demandprep.llm.expressions import quotient
 from demandprep.llm.sharding import permuted
 from demandprep.llm.splitting_tree import split_quotas
-from demandprep.llm.tables import join_side, keyed, numbered, saved, unwrapped, with_rows
+from demandprep.llm.tables import content_key, keyed, look_up, numbered, saved, unwrapped, with_rows
 from demandprep.operators.tables import named
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -105,8 +105,9 @@ def mix_sources(documents: DataFrame, settings: MixSettings) -> Mixture:
     sizes = saved(numbered(sizes, [F.col("source"), shuffled, F.col("key")], "size"))
 
     sources = saved(_with_targets(_weighted_sources(sizes, settings), settings))
-    plans = join_side(sources).withColumnRenamed("source", "planned")
-    sizes = sizes.join(plans, F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
+    source_key = content_key(F.col("source"))
+    plans = sources.withColumn("source_key", source_key).drop("source")
+    sizes = look_up(sizes.withColumn("source_key", source_key), plans, ["source_key"], "inner", "number")
 
     blocks = _dealt_blocks(sources, settings)
     placed = _streams(sizes, settings).join(blocks.hint("merge"), ["source_index", "block"])

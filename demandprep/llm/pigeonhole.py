@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.llm.components import spanning_stars
-from demandprep.llm.tables import join_side, saved
+from demandprep.llm.tables import look_up, saved
 from demandprep.llm.tasks import Batches, Columns, map_batches, offsets_of, whole_groups
 
 BITS = 64
@@ -233,7 +233,7 @@ def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
     return (
-        entries.join(join_side(saved(crowded)), "bucket", "left")
+        look_up(entries, saved(crowded), ["bucket"], "left", spread_by="fingerprint")
         .withColumn("probe_slice", slices_of("probe_slices", is_probe))
         .withColumn("member_slice", slices_of("member_slices", ~is_probe))
         .select(F.xxhash64("bucket", "probe_slice", "member_slice").alias("tile"), "is_probe", "fingerprint")

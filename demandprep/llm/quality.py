@@ -12,9 +12,10 @@ from demandprep.functions.arrays import let
 from demandprep.llm.tables import (
     KEY_TYPE,
     content_key,
-    join_side,
     keyed,
+    look_up,
     recounted,
+    salted_join,
     saved,
     unwrapped,
     with_rows,
@@ -93,7 +94,7 @@ def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
 def _verdicts(measured: DataFrame, rules: QualityRules) -> DataFrame:
     lines = measured.select("host", "text_key", F.inline("lines"))
     removed = (
-        lines.join(_boilerplate(measured, lines, rules), ["host", "line_hash"], "left_semi")
+        look_up(lines, _boilerplate(measured, lines, rules), ["host", "line_hash"], "left_semi", "text_key")
         .select("text_key", "line", "words")
         .distinct()
         .groupBy("text_key")
@@ -101,7 +102,7 @@ def _verdicts(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
     words, lost_words = F.col("n_words"), F.coalesce("lost_words", F.lit(0))
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    return measured.join(saved(removed).hint("merge"), "text_key", "left").select(
+    return salted_join(measured, saved(removed), ["text_key"], "left", spread_by="doc_id").select(
         "key",
         "doc_id",
         *MEASURES,
@@ -115,11 +116,12 @@ def _verdicts(measured: DataFrame, rules: QualityRules) -> DataFrame:
 def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
     """The lines above their host's limits. Distinct counts shuffle by text too, which splits hot lines."""
     texts = F.count_distinct("text_key")
-    hosts = join_side(saved(measured.groupBy("host").agg(texts.alias("host_documents"))))
+    hosts = saved(measured.groupBy("host").agg(texts.alias("host_documents")))
     counts = lines.groupBy("host", "line_hash").agg(texts.alias("documents"))
-    repeated = counts.where(F.col("documents") > rules.max_line_documents).join(hosts, "host")
+    repeated = counts.where(F.col("documents") > rules.max_line_documents)
+    repeated = look_up(repeated, hosts, ["host"], "inner", spread_by="line_hash")
     frequent = repeated.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-    return join_side(saved(frequent.select("host", "line_hash")))
+    return saved(frequent.select("host", "line_hash"))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

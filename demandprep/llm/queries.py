@@ -17,7 +17,8 @@ from demandprep.llm import (
 )
 from demandprep.llm.tasks import utf8
 from demandprep.llm.tokenizer import tokenizer_path
-from demandprep.session import work_folder
+from demandprep.session import widen_shuffles, work_folder
+from demandprep.sources.storage import Location
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
@@ -30,7 +31,10 @@ MIX = mixing.MixSettings(weights=(5, 2, 1), share=1.0, max_epochs=3)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+    """Open a table, and fit the session's shuffles to its size."""
+    table = Location(spark, sf_dir) / f"{name}.parquet"
+    widen_shuffles(spark, table.size())
+    return spark.read.parquet(table.path)
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

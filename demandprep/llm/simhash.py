@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demandprep.llm.components import connected_components
 from demandprep.llm.pigeonhole import BITS, near_links
-from demandprep.llm.tables import KEY_TYPE, keyed, saved, unwrapped, with_rows
+from demandprep.llm.tables import KEY_TYPE, keyed, salted_join, saved, unwrapped, with_rows
 from demandprep.llm.tasks import Batches, Columns, columns_of, map_batches, slices, utf8
 
 SHINGLES_PER_STEP = 1 << 15
@@ -43,10 +43,12 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
     like any other, and long texts are read whole. Rows with a null id take part, but name no component: one
     that has only such rows has a null id. Other columns are ignored, and an empty table gives no rows.
     """
-    members = _with_roots(_fingerprinted(documents, settings), settings)
-    groups = members.groupBy("root").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
-    shared = saved(groups.where(F.col("size") > 1))
-    return members.join(shared.hint("merge"), "root", "left").select(
+    fingerprinted = _fingerprinted(documents, settings)
+    totals = F.min("doc_id").alias("id"), F.count("*").alias("rows")
+    members = saved(_with_roots(fingerprinted.groupBy("fingerprint").agg(*totals), settings))
+    groups = members.groupBy("root").agg(F.min("id").alias("smallest"), F.sum("rows").alias("size"))
+    shared = salted_join(members, groups.where(F.col("size") > 1), ["root"], "inner", spread_by="fingerprint")
+    return salted_join(fingerprinted, shared, ["fingerprint"], "left", spread_by="doc_id").select(
         "doc_id",
         F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.coalesce("smallest", "doc_id").alias("component_id"),
@@ -61,7 +63,8 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
     """
     fingerprinted = _fingerprinted(documents, settings)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
-    survivors = _with_roots(fingerprinted, settings).groupBy("root").agg(first["key"].alias("key"))
+    members = _with_roots(fingerprinted.groupBy("fingerprint").agg(first.alias("first")), settings)
+    survivors = members.groupBy("root").agg(F.min("first")["key"].alias("key"))
     return unwrapped(with_rows(survivors.select("key"), documents, fingerprinted))
 
 
@@ -93,10 +96,11 @@ def _fingerprint_texts(settings: SimHashSettings, batches: Batches) -> Iterator[
         yield columns_of(batch) | {"fingerprint": list(map(of_text, batch["text"].to_pylist()))}
 
 
-def _with_roots(fingerprinted: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Add ``root``, the smallest fingerprint of each row's component."""
-    distinct = saved(fingerprinted.select("fingerprint").distinct())
-    links = near_links(distinct, settings.max_distance, settings.partitions, settings.tile_rows)
+def _with_roots(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Add ``root``, the smallest fingerprint of its component, to a table with one row per fingerprint."""
+    distinct = saved(distinct)
+    fingerprints = distinct.select("fingerprint")
+    links = near_links(fingerprints, settings.max_distance, settings.partitions, settings.tile_rows)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = fingerprinted.join(roots.hint("merge"), "fingerprint", "left")
+    members = distinct.join(roots.hint("merge"), "fingerprint", "left")
     return members.withColumn("root", F.coalesce("root", "fingerprint"))

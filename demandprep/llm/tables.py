@@ -13,6 +13,8 @@ from demandprep.session import work_folder
 
 KEY_TYPE = "struct<high: long, low: long>"
 MAX_BROADCAST_BYTES = 32 << 20
+MIN_SLICE_ROWS = 128
+MAX_HOT_KEYS = 100_000
 # monotonically_increasing_id() holds the partition above this many bits, and the row's place below.
 PLACE_BITS = 33
 
@@ -25,13 +27,35 @@ def saved(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def join_side(table: DataFrame) -> DataFrame:
-    """Measure a saved table and mark it for a broadcast if it is small, or else for a merge join.
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
+    """Join a saved table to rows with hot keys: by broadcast if it measures small, else by `salted_join`."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, spread_by)
 
-    Both sides of that merge join are freshly shuffled, so adaptive execution can split its hot keys.
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
+    """An inner or left merge join in which the rows of a hot key are shared among many tasks.
+
+    They are dealt into slices by their partition and the column ``spread_by``, so a retried task deals them
+    alike, and each slice gets its own copy of the table's rows. Keys are judged by their rows, whereas
+    adaptive execution sees only compressed bytes. Slices grow with the data, so that fewer than
+    `MAX_HOT_KEYS` keys fill more than one; that bounds the broadcast.
     """
-    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return table.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge")
+    key_hash, count = F.xxhash64(*keys), F.col("count")
+    crowded = saved(rows.groupBy(key_hash.alias("key_hash")).count().where(count > MIN_SLICE_ROWS))
+    (crowd,) = crowded.agg(F.sum(count)).first()
+    slice_rows = max(MIN_SLICE_ROWS, (crowd or 0) / MAX_HOT_KEYS)
+    hot = F.broadcast(crowded.where(count > slice_rows))
+    slices = F.coalesce(F.ceil(count / slice_rows), F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("key_hash", key_hash).join(hot, "key_hash", "left")
+        return counted.select(*side.columns, salt.alias("salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), slices))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def content_key(*columns: Column) -> Column:
@@ -49,15 +73,16 @@ def keyed(rows: DataFrame) -> DataFrame:
 def with_rows(decisions: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Give each decision the ``row`` that its ``key`` names, once, however often that row is repeated.
 
-    ``keys`` is a narrow table with the key of every row, from which the repeated ones are found.
+    ``keys`` is a narrow table with the key of every row, from which the repeated ones are found. Only they
+    can have many decisions; without them, the texts stream past a hash table and are never sorted.
     """
     table = keyed(rows)
     repeated = saved(keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    if not repeated.isEmpty():
-        repeated = join_side(repeated)
-        one_of_each = table.join(repeated, "key", "left_semi").dropDuplicates(["key"])
-        table = table.join(repeated, "key", "left_anti").unionByName(one_of_each)
-    return table.join(decisions.hint("shuffle_hash"), "key")
+    if repeated.isEmpty():
+        return table.join(decisions.hint("shuffle_hash"), "key")
+    singles, copies = (look_up(table, repeated, ["key"], how, "key") for how in ("left_anti", "left_semi"))
+    distinct = singles.unionByName(copies.dropDuplicates(["key"]))
+    return salted_join(saved(decisions), distinct, ["key"], "inner", spread_by="key")
 
 
 def unwrapped(frame: DataFrame, *added: str) -> DataFrame:
@@ -99,3 +124,8 @@ def numbered(frame: DataFrame, order: Sequence[Column], size: str | None = None)
 def sum_before(column: str, window: WindowSpec) -> Column:
     """The sum of a column over the earlier rows of an ordered window."""
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+
+
+def _is_small(table: DataFrame) -> bool:
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandprep.llm import files
-from demandprep.llm.tables import join_side, saved
+from demandprep.llm.tables import look_up, saved
 from demandprep.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, slices, utf8
 
 BLANK_LINE = b"\r\n\r\n"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 GZIP_SIGNATURE = b"\x1f\x8b\x08"
+RECORD_SIGNATURE = b"WARC/"
 READ_BYTES = 64 << 10
+INFLATE_BYTES = 1 << 20
 RECORDS_PER_BATCH = 4096
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
@@ -77,7 +79,7 @@ def write_archives(
         .where(F.col("captures") > 1)
         .drop("captures")
     )
-    captures = captures.join(join_side(saved(originals)), "content", "left").drop("content")
+    captures = look_up(captures, saved(originals), ["content"], "left", spread_by="page_id").drop("content")
     write = partial(_write_partition, folder, date)
     return saved(map_batches(captures, write, "file string, n_records long, n_bytes long"))
 
@@ -184,19 +186,37 @@ def _members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
 
 
 def _inflate(stream: BinaryIO, compressed: bytes) -> tuple[bytes | None, bytes]:
-    """Decompress the member that starts with the given bytes; also return what was read beyond it."""
-    inflater, parts = zlib.decompressobj(GZIP_FORMAT), []
+    """Decompress the member that starts with the given bytes; also return what was read beyond it.
+
+    Once a member is longer than its head states, the rest is passed over. So an archive that was compressed
+    as a whole, or a file of another kind, takes the memory of one record, however large it unpacks.
+    """
+    inflater, content, stated = zlib.decompressobj(GZIP_FORMAT), bytearray(), None
     while compressed:
         try:
-            parts.append(inflater.decompress(compressed))
+            part = inflater.decompress(compressed, INFLATE_BYTES)
         except zlib.error:
             break
+        if stated is None or len(content) <= stated:
+            content += part
         if inflater.eof:
-            return b"".join(parts), inflater.unused_data
-        compressed = stream.read(READ_BYTES)
+            return bytes(content), inflater.unused_data
+        if stated is None:
+            stated = _stated_size(content)
+        compressed = inflater.unconsumed_tail or stream.read(READ_BYTES)
     return None, b""
 
 
+def _stated_size(start: bytearray) -> int | None:
+    """The size of the record that begins like this; None while its head is unfinished, 0 if it is none."""
+    if not RECORD_SIGNATURE.startswith(start[: len(RECORD_SIGNATURE)]):
+        return 0
+    if (head_size := start.find(BLANK_LINE)) < 0:
+        return None
+    length = _integer(_split_head(start[:head_size])[0].get("content-length"))
+    return 0 if length is None else head_size + length + 2 * len(BLANK_LINE)
+
+
 def _next_member(stream: BinaryIO, offset: int) -> bytes:
     """Read on from ``offset``, and return the bytes that were read from the next gzip signature on."""
     stream.seek(offset)
@@ -212,7 +232,7 @@ def _parse(offset: int, content: bytes) -> Record:
     fields, rest = _split_head(content)
     length = _integer(fields.get("content-length"))
     is_framed = length == len(rest) - len(BLANK_LINE) and rest.endswith(BLANK_LINE)
-    if not (content.startswith(b"WARC/") and is_framed):
+    if not (content.startswith(RECORD_SIGNATURE) and is_framed):
         return Record(offset, "bad_framing")
     block = rest[:length]
     is_http = fields.get("content-type", "").lower().startswith("application/http")

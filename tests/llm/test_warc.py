@@ -5,13 +5,14 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
 from demandprep.errors import InputError
-from demandprep.llm import queries, warc
+from demandprep.llm import queries, tables, warc
 from tests.llm.support import bag
 from tests.support import frame_of
 
@@ -37,7 +38,10 @@ def member(block, *fields, length=None):
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", mtime=0)
 
 
-def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, tables.MAX_BROADCAST_BYTES])
+def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", broadcast_bytes)
+
     def expected(page_id, _, html):
         payload = (html or "").encode()
         first = min(other for other, _, text in PAGES if (text or "") == (html or "") and other is not None)
@@ -75,9 +79,11 @@ def test_a_folder_in_use_is_refused(spark, tmp_path):
         warc.write_archives(pages_of(spark, PAGES), str(tmp_path))
 
 
+@pytest.mark.parametrize("inflate_bytes", [1, 5, 4096])
 @pytest.mark.parametrize("read_bytes", [1, 7, 4096])
-def test_reading_resumes_after_any_damage(monkeypatch, read_bytes):
+def test_reading_resumes_after_any_damage(monkeypatch, read_bytes, inflate_bytes):
     monkeypatch.setattr(warc, "READ_BYTES", read_bytes)
+    monkeypatch.setattr(warc, "INFLATE_BYTES", inflate_bytes)
     digest = hashlib.sha256(b"intact").hexdigest()
     good = member(b"intact", f"WARC-Block-Digest:\r\n sha256:{digest}")
     # Deliberately corrupted members, made up for the test.
@@ -98,6 +104,25 @@ def test_reading_resumes_after_any_damage(monkeypatch, read_bytes):
     assert [record.offset for record in records] == [sum(len(m[0]) for m in members[:n]) for n in range(10)]
 
 
+@pytest.mark.parametrize("start", [b"", gzip.decompress(member(b"first"))], ids=["no record", "a record"])
+def test_a_member_far_beyond_its_stated_length_is_never_held(start):
+    # A member that unpacks to 64 MB, made up for the test.
+    archive = io.BytesIO(gzip.compress(start + bytes(64 << 20), 1) + member(b"next"))
+    tracemalloc.start()
+    try:
+        records = list(warc.read_records(archive))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(record.status, record.payload) for record in records] == [("bad_framing", None), ("ok", b"next")]
+    assert peak < 8 << 20
+
+
+def test_a_record_as_long_as_it_states_is_read_whole():
+    block = b"long " * warc.INFLATE_BYTES
+    assert [record.payload for record in warc.read_records(io.BytesIO(member(block) * 2))] == [block] * 2
+
+
 def test_a_strict_reader_fails_on_damage(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(member(b"made up and cut short")[:-3])
     with pytest.raises(PySparkException, match="bad_gzip at byte 0"):
