@@ -73,7 +73,8 @@ class Tables(RawInputs):
 
     @cached_property
     def sales(self) -> SalesMatrix:
-        return SalesMatrix(self._scan("sales_wide"), partial(self._scan, "sales_wide"))
+        narrow_scan = partial(parquet_scan, self.spark, self.path("sales_wide"))
+        return SalesMatrix(self._scan("sales_wide"), narrow_scan)
 
     @cached_property
     def calendar(self) -> DataFrame:
