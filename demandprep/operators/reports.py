@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandprep.operators.days import DayAxis
 from demandprep.operators.features import FLAG_INPUTS, calendar_flags
 from demandprep.operators.histories import BY_DAY, SALES, Histories
-from demandprep.operators.joins import join_calendar, join_series
+from demandprep.operators.joins import join_calendar, join_series, salted_join
 from demandprep.operators.prices import join_weeks
 from demandprep.operators.tables import latest_per_key
 from demandprep.schemas import CURRENT_REPORTS, DAY_KEY, SERIES_KEY
@@ -20,13 +20,18 @@ REPORT_ORDER = ["reported_at", "report_id"]
 REPORTED_DAY = [*SERIES_KEY, "d"]
 
 
+def with_series(feed: DataFrame, series: DataFrame, how: str = "left") -> DataFrame:
+    """Join single reports with their series. Many tasks share a series that has much of the feed."""
+    return salted_join(feed, series, SERIES_KEY, how, spread_by="report_id")
+
+
 def with_status(feed: DataFrame, series: DataFrame, days: DayAxis, *calendar: str) -> DataFrame:
     """Add ``status``, which is ``ok`` or the reason why a report is not usable.
 
     The report's ``date``, further ``calendar`` columns and those of ``series`` are added as well.
-    Adaptive execution splits a hot series, provided that ``series`` is read from storage.
     """
-    dated = join_calendar(feed, days.whole_calendar(), "date", *calendar)
+    matched = with_series(feed, series.withColumn("known", F.lit(True)))
+    dated = join_calendar(matched, days.whole_calendar(), "date", *calendar)
     lacks_key = F.greatest(*(F.isnull(name) for name in REPORTED_DAY))
     status = (
         F.when(lacks_key, "null_key")
@@ -34,14 +39,13 @@ def with_status(feed: DataFrame, series: DataFrame, days: DayAxis, *calendar: st
         .when(F.isnull("known"), "unknown_series")
         .otherwise(OK)
     )
-    matched = join_series(dated, series.withColumn("known", F.lit(True)))
-    return matched.withColumn("status", status).drop("known")
+    return dated.withColumn("status", status).drop("known")
 
 
 def unusable_reports(feed: DataFrame, series: DataFrame, days: DayAxis) -> DataFrame:
     """Each report that cannot be used, once, with its ``status``."""
-    judged = with_status(feed.distinct(), series.select(*SERIES_KEY), days)
-    return judged.where(F.col("status") != OK).select(*feed.columns, "status")
+    judged = with_status(feed, series.select(*SERIES_KEY), days)
+    return judged.where(F.col("status") != OK).select(*feed.columns, "status").distinct()
 
 
 def enrich_reports(feed: DataFrame, priced_series: DataFrame, days: DayAxis) -> DataFrame:

@@ -97,6 +97,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, of which a reader opens only the columns it needs."""
+    spark = frame.sparkSession
+    path = work_folder(spark)
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def readers_per_file(frame: DataFrame) -> int:
     """How many tasks should share each file of an input; 1 if it occupies all cores as it is.
 

@@ -113,7 +113,7 @@ def outlier_alerts(feed: DataFrame, inputs: RawInputs, folder: Location) -> Stre
         dated = join_calendar(batch, inputs.days.whole_calendar(), "date", how="inner")
         sales, fence = F.col("sales"), F.col("upper_fence")
         reported = checkpointed(named_in(fences, batch))
-        above = join_series(dated, reported, "inner").where(sales > fence)
+        above = reports.with_series(dated, reported, "inner").where(sales > fence)
         alerts.commit(above.withColumn("excess", sales - fence), version)
 
     # Every fence is positive, so other reports need not be remembered.

@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from demandprep import schemas
@@ -83,6 +84,20 @@ def by_series(daily: DataFrame, column: str) -> list[list]:
     return [values[number] for number in sorted(values)]
 
 
+def with_fixed_partitions(spark: SparkSession) -> SparkSession:
+    """A session whose partitions stay as the operators make them: Spark neither merges nor splits any."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    return session
+
+
+def rows_per_task(result: DataFrame, column: str) -> list[int]:
+    """The column is read so that the join behind it is not optimized away."""
+    counts = result.select(F.spark_partition_id(), column).groupBy(1).agg(F.count("*"), F.max(column))
+    return [rows for _, rows, _ in counts.collect()]
+
+
 def file_versions(folder: str | Path) -> dict[str, int]:
     """When each file below a folder was last written."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
@@ -96,10 +111,10 @@ def scale_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             if table in sql:
