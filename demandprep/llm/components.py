@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandprep.llm.tables import look_up, saved
+from demandprep.llm.tables import look_up
+from demandprep.session import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from demandprep.errors import InputError
 from demandprep.llm.expressions import quotient
 from demandprep.llm.sharding import permuted
 from demandprep.llm.splitting_tree import split_quotas
-from demandprep.llm.tables import content_key, keyed, look_up, numbered, saved, unwrapped, with_rows
+from demandprep.llm.tables import content_key, keyed, look_up, numbered, unwrapped, with_rows
 from demandprep.operators.tables import named
+from demandprep.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 

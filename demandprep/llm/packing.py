@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.llm.expressions import quotient
-from demandprep.llm.tables import numbered, saved
+from demandprep.llm.tables import numbered
 from demandprep.llm.tasks import (
     Batches,
     Columns,
@@ -30,6 +30,7 @@ from demandprep.llm.tasks import (
     whole_groups,
 )
 from demandprep.llm.tokenizer import encode_documents, read_definition
+from demandprep.session import saved
 
 PIECE = "doc_id long, piece int, start long, length long"
 

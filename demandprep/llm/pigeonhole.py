@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.llm.components import spanning_stars
-from demandprep.llm.tables import look_up, saved
+from demandprep.llm.tables import look_up
 from demandprep.llm.tasks import Batches, Columns, map_batches, offsets_of, whole_groups
+from demandprep.session import saved
 
 BITS = 64
 HISTOGRAM_BITS = 16

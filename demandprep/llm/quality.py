@@ -9,18 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.functions.arrays import let
-from demandprep.llm.tables import (
-    KEY_TYPE,
-    content_key,
-    keyed,
-    look_up,
-    recounted,
-    salted_join,
-    saved,
-    unwrapped,
-    with_rows,
-)
+from demandprep.llm.tables import KEY_TYPE, content_key, keyed, look_up, recounted, unwrapped, with_rows
 from demandprep.llm.tasks import Batches, Columns, columns_of, map_batches, slices, utf8
+from demandprep.operators.joins import salted_join
+from demandprep.session import saved
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"

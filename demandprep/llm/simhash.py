@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from demandprep.llm.components import connected_components
 from demandprep.llm.pigeonhole import BITS, near_links
-from demandprep.llm.tables import KEY_TYPE, keyed, salted_join, saved, unwrapped, with_rows
+from demandprep.llm.tables import KEY_TYPE, keyed, unwrapped, with_rows
 from demandprep.llm.tasks import Batches, Columns, columns_of, map_batches, slices, utf8
+from demandprep.operators.joins import salted_join
+from demandprep.session import saved
 
 SHINGLES_PER_STEP = 1 << 15
 

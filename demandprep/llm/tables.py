@@ -1,4 +1,4 @@
-"""Tables of decisions about documents: saving them, numbering them, and joining them back to the texts.
+"""Tables of decisions about documents: numbering them, and joining them back to the texts.
 
 Operators decide on narrow rows that name a document by the ``key`` of `keyed`, so that the texts are
 shuffled once at most, and null or repeated ids need no special care.
@@ -9,24 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from demandprep.session import work_folder
+from demandprep.operators.joins import salted_join
+from demandprep.session import saved
 
 KEY_TYPE = "struct<high: long, low: long>"
 MAX_BROADCAST_BYTES = 32 << 20
-MIN_SLICE_ROWS = 128
-MAX_HOT_KEYS = 100_000
 # monotonically_increasing_id() holds the partition above this many bits, and the row's place below.
 PLACE_BITS = 33
 
 
-def saved(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a new table in the shared folder, where it outlives any executor."""
-    spark = frame.sparkSession
-    path = work_folder(spark)
-    frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
     """Join a saved table to rows with hot keys: by broadcast if it measures small, else by `salted_join`."""
     if _is_small(table):
@@ -34,30 +25,6 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread
     return salted_join(rows, table, keys, how, spread_by)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
-    """An inner or left merge join in which the rows of a hot key are shared among many tasks.
-
-    They are dealt into slices by their partition and the column ``spread_by``, so a retried task deals them
-    alike, and each slice gets its own copy of the table's rows. Keys are judged by their rows, whereas
-    adaptive execution sees only compressed bytes. Slices grow with the data, so that fewer than
-    `MAX_HOT_KEYS` keys fill more than one; that bounds the broadcast.
-    """
-    key_hash, count = F.xxhash64(*keys), F.col("count")
-    crowded = saved(rows.groupBy(key_hash.alias("key_hash")).count().where(count > MIN_SLICE_ROWS))
-    (crowd,) = crowded.agg(F.sum(count)).first()
-    slice_rows = max(MIN_SLICE_ROWS, (crowd or 0) / MAX_HOT_KEYS)
-    hot = F.broadcast(crowded.where(count > slice_rows))
-    slices = F.coalesce(F.ceil(count / slice_rows), F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.withColumn("key_hash", key_hash).join(hot, "key_hash", "left")
-        return counted.select(*side.columns, salt.alias("salt"))
-
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), slices))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
-
-
 def content_key(*columns: Column) -> Column:
     """A 128-bit hash of the values, which is never null and tells nulls from other values."""
     parts = [part for column in columns for part in (column.isNull(), column.cast("string"))]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from demandprep.errors import InputError
 from demandprep.llm import files, simple8b
-from demandprep.llm.tables import saved, sum_before
+from demandprep.llm.tables import sum_before
 from demandprep.llm.tasks import (
     Batches,
     Columns,
@@ -34,6 +34,7 @@ from demandprep.llm.tasks import (
     utf8,
 )
 from demandprep.llm.tokenizer import ID_TYPE, encode_documents, read_definition
+from demandprep.session import saved
 from demandprep.sources.storage import Location
 
 SIGNATURE = int.from_bytes(b"S8B-IDS1", "little")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandprep.llm import files
-from demandprep.llm.tables import look_up, saved
+from demandprep.llm.tables import look_up
 from demandprep.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, slices, utf8
+from demandprep.session import saved
 
 BLANK_LINE = b"\r\n\r\n"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS

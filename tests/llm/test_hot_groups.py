@@ -6,28 +6,18 @@ from pyspark.sql import functions as F
 from demandprep.llm import mixing, quality, queries, simhash, tables
 from demandprep.session import BYTES_PER_PARTITION, INITIAL_PARTITIONS, concurrently
 from tests.llm.support import bag
+from tests.support import rows_per_task, with_fixed_partitions
 
 ROWS = 6000
-# Partitions stay as the operators make them: Spark neither merges nor splits any.
-FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
 @pytest.fixture(scope="module")
 def crowded(spark):
-    session = spark.newSession()
-    for key, value in FIXED_PARTITIONS.items():
-        session.conf.set(key, value)
     text = F.when(F.col("id") % 3 == 0, "one and the same").otherwise(F.md5(F.col("id").cast("string")))
-    rows = session.range(ROWS, numPartitions=8)
+    rows = with_fixed_partitions(spark).range(ROWS, numPartitions=8)
     return rows.select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("web").alias("source"))
 
 
-def rows_per_task(result, column):
-    """The column is read so that the join behind it is not optimized away."""
-    counts = result.select(F.spark_partition_id(), column).groupBy(1).agg(F.count("*"), F.max(column))
-    return [rows for _, rows, _ in counts.collect()]
-
-
 def test_copies_get_their_component_in_many_tasks(crowded):
     by_task = rows_per_task(simhash.near_duplicate_groups(crowded), "component_id")
     assert sum(by_task) == ROWS and max(by_task) < ROWS / 6
@@ -39,15 +29,6 @@ def test_copies_lose_their_boilerplate_in_many_tasks(crowded):
     assert sum(by_task) == ROWS and max(by_task) < ROWS / 6
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_returns_what_a_plain_one_does(spark, monkeypatch, how):
-    monkeypatch.setattr(tables, "MAX_HOT_KEYS", 10)
-    rows = spark.range(ROWS).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 11 END AS group")
-    table = spark.range(0, 20, 2).selectExpr("nullif(id, 4) AS group", "-id AS value")
-    salted = tables.salted_join(rows, table, ["group"], how, spread_by="id")
-    assert bag(salted) == bag(rows.join(table, "group", how))
-
-
 def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, documents, monkeypatch):
     def results():
         return concurrently(
