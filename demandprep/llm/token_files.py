@@ -69,8 +69,10 @@ def write_token_files(
     spark = documents.sparkSession
     definition = read_definition(spark, tokenizer_path)
     folder = files.new_folder(spark, path)
-    order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    texts = documents.select("doc_id", utf8("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    # Equal rows are interchangeable, so ordering them by origin only lets many of them span several files.
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = [F.asc_nulls_last("doc_id"), *ties]
+    texts = documents.select("doc_id", utf8("text").alias("text")).withColumns(ties)
     written = map_batches(
         texts.repartitionByRange(*order).sortWithinPartitions(*order),
         partial(_write_partition, folder, definition, end_id, coding),

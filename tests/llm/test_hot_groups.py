@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from demandprep.llm import mixing, quality, queries, simhash, tables
+from demandprep.llm import mixing, quality, queries, simhash, tables, token_files
+from demandprep.llm.tokenizer import tokenizer_path
 from demandprep.session import BYTES_PER_PARTITION, INITIAL_PARTITIONS, concurrently
 from tests.llm.support import bag
 from tests.support import rows_per_task, with_fixed_partitions
@@ -29,6 +30,15 @@ def test_copies_lose_their_boilerplate_in_many_tasks(crowded):
     assert sum(by_task) == ROWS and max(by_task) < ROWS / 6
 
 
+def test_a_row_that_is_repeated_all_over_is_written_by_many_tasks(crowded, tmp_path):
+    repeated = crowded.withColumn("doc_id", F.expr("IF(doc_id % 3 = 0, 3000, doc_id)"))
+    vocabulary = tokenizer_path(queries.BYTE_TOKENIZER)
+    manifest = token_files.write_token_files(repeated, str(tmp_path), vocabulary, end_id=2)
+    assert max(entry.n_documents for entry in manifest.collect()) < ROWS / 6
+    stored = token_files.read_token_files(crowded.sparkSession, str(tmp_path)).select("start", "doc_id")
+    assert [doc_id for _, doc_id in sorted(stored.collect())] == sorted(r.doc_id for r in repeated.collect())
+
+
 def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, documents, monkeypatch):
     def results():
         return concurrently(
