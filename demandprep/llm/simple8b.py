@@ -14,6 +14,8 @@ from demandprep.llm.tasks import offsets_of
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 PAYLOAD_BITS = 60
+# By the number of values that are left in a block, the selector that takes the most of them.
+SELECTOR_FOR_REST = (COUNTS > np.arange(COUNTS[0] + 1)[:, None]).sum(axis=1)
 
 
 def encode(ids: np.ndarray, block_ids: int, escape_from: int) -> tuple[np.ndarray, np.ndarray]:
@@ -25,9 +27,8 @@ def encode(ids: np.ndarray, block_ids: int, escape_from: int) -> tuple[np.ndarra
     values = np.insert(codes, bounds[escaped // block_ids + 1], ids[escaped] - escape_from)
     bounds += np.searchsorted(escaped, bounds)
 
-    selectors = _fullest_selectors(values, bounds)
-    starts = _word_starts(selectors, bounds)
-    return _pack(values, starts, selectors[starts]), np.diff(np.searchsorted(starts, bounds))
+    starts, selectors = _word_layout(_fullest_selectors(values), bounds)
+    return _pack(values, starts, selectors), np.diff(np.searchsorted(starts, bounds))
 
 
 def decode(words: np.ndarray, block_words: np.ndarray, block_ids: np.ndarray, escape_from: int) -> np.ndarray:
@@ -43,32 +44,34 @@ def decode(words: np.ndarray, block_words: np.ndarray, block_ids: np.ndarray, es
     return ids
 
 
-def _fullest_selectors(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For a word that starts at each position, the selector that takes the most values of its block."""
-    widths = np.frexp(values)[1].astype(np.uint8)
-    # As a later value of a word, the first of a block or one past the end is too wide for any slot.
-    following = np.pad(widths, (0, COUNTS[0]), constant_values=255)
-    following[bounds] = 255
+def _fullest_selectors(values: np.ndarray) -> np.ndarray:
+    """For a word that starts at each position, the selector that takes the most values, blocks aside.
+
+    No count is above twice the next, so two overlapping windows of one selector cover that of the next.
+    """
+    widest = np.pad(np.frexp(values)[1].astype(np.uint8), (0, COUNTS[0]), constant_values=255)
     selectors = np.full(len(values), len(COUNTS) - 1, np.uint8)
     for selector in reversed(range(len(COUNTS) - 1)):
-        for step in range(COUNTS[selector + 1], COUNTS[selector]):
-            np.maximum(widths, following[step : step + len(values)], out=widths)
-        fits = widths <= int(WIDTHS[selector])
+        more = COUNTS[selector] - COUNTS[selector + 1]
+        widest = np.maximum(widest[:-more], widest[more:])
+        fits = widest[: len(values)] <= int(WIDTHS[selector])
         if not fits.any():
             break
-        selectors -= fits
+        selectors -= fits.view(np.uint8)
     return selectors
 
 
-def _word_starts(selectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Walk through all blocks in step, one word at a time."""
-    is_start = np.zeros(len(selectors), bool)
+def _word_layout(fullest: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first position and selector, by walking through all blocks in step, a word at a time."""
+    chosen = np.full(len(fullest), len(COUNTS), np.uint8)
     positions, ends = bounds[:-1], bounds[1:]
     while len(positions):
-        is_start[positions] = True
-        positions = positions + COUNTS[selectors[positions]]
+        selectors = np.maximum(fullest[positions], SELECTOR_FOR_REST.take(ends - positions, mode="clip"))
+        chosen[positions] = selectors
+        positions = positions + COUNTS[selectors]
         positions, ends = positions[positions < ends], ends[positions < ends]
-    return np.flatnonzero(is_start)
+    starts = np.flatnonzero(chosen < len(COUNTS))
+    return starts, chosen[starts]
 
 
 def _pack(values: np.ndarray, starts: np.ndarray, selectors: np.ndarray) -> np.ndarray:

@@ -4,11 +4,13 @@ Texts are cut into *chunks*, mostly a word with the space before it, at places t
 merges across. Only chunks that a worker hasn't seen lately reach the tokenizer.
 """
 
+import codecs
 import json
 import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -25,12 +27,15 @@ from demandprep.sources.storage import Location
 
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 48 << 20
-BYTES_PER_STEP = 4 << 10
+BYTES_PER_STEP = 16 << 10
+SLOT_BITS = 22
+# 2 ** 64 divided by the golden ratio, the usual factor of multiplicative hashing.
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # A byte stands for itself if that is visible in Latin-1; the others take the code points from 256 on.
 INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_ALPHABET = [256 + INVISIBLE_BYTES.index(b) if b in INVISIBLE_BYTES else b for b in range(256)]
+BYTE_ALPHABET = "".join(map(chr, range(256))).translate({b: 256 + n for n, b in enumerate(INVISIBLE_BYTES)})
 GREEDY_TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
 # The split pattern of word-level vocabularies: contractions, letters, single digits and other signs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -94,11 +99,15 @@ def chunk_starts(data: np.ndarray) -> np.ndarray:
 
 def byte_letters(text: str) -> str:
     """A text in the alphabet of byte-level vocabularies, which has a visible character for every byte."""
-    return text.encode().decode("latin-1").translate(BYTE_ALPHABET)
+    return codecs.charmap_decode(text.encode(), "strict", BYTE_ALPHABET)[0]
 
 
 class ChunkMapper:
-    """Maps texts to the joined numbers of their chunks, remembering the chunks that it used last."""
+    """Maps texts to the joined numbers of their chunks, remembering the chunks that it used last.
+
+    A chunk's slot names the entry that may hold it, and their bytes are then compared. So a look-up costs
+    the same however much is remembered, and chunks that share a slot are merely computed again.
+    """
 
     def __init__(
         self,
@@ -108,9 +117,10 @@ class ChunkMapper:
         cache_bytes: int = CACHE_BYTES,
     ) -> None:
         self._compute, self._cut, self._cache_bytes = compute, cut, cache_bytes
-        self._chunks = pa.array([], pa.large_binary())
-        self._numbers = pa.array([], pa.list_(number_type))
-        self._idle_calls = np.zeros(0, np.int32)
+        self._entry_in_slot = np.zeros(1 << SLOT_BITS, np.int32)
+        self._chunks = pa.array([b""], pa.large_binary())
+        self._numbers = pa.array([[]], pa.list_(number_type))
+        self._idle_calls = np.zeros(1, np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all UTF-8 ``texts`` end to end, and the offsets of each text's among them."""
@@ -121,37 +131,40 @@ class ChunkMapper:
         if self._cut:
             is_cut[chunk_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = split_bytes(data, cuts).dictionary_encode()
-        numbers = self._look_up(chunks.dictionary).take(chunks.indices)
+        numbers = self._look_up(split_bytes(data, cuts), _slots(data, cuts))
         offsets = numbers.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return numbers.values.to_numpy(), offsets.astype(np.int64)
 
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted_as >= 0)
-        slots = np.full(len(distinct), -1)
-        slots[wanted_as[hits]] = hits
-        misses = np.flatnonzero(slots < 0)
-        slots[misses] = len(self._chunks) + np.arange(len(misses))
+    def _look_up(self, chunks: pa.Array, slots: np.ndarray) -> pa.ListArray:
+        entries = self._entry_in_slot.take(slots)
+        misses = np.flatnonzero(pc.not_equal(self._chunks.take(entries), chunks))
+        unknown = chunks.take(misses).dictionary_encode()
+        entries[misses] = self._entry_in_slot[slots[misses]] = len(self._chunks) + unknown.indices.to_numpy()
+        self._learn(unknown.dictionary)
         self._idle_calls += 1
-        self._idle_calls[hits] = 0
-        self._learn(distinct.take(misses))
-        numbers = self._numbers.take(slots)
+        self._idle_calls[entries] = 0
+        numbers = self._numbers.take(entries)
         self._forget_oldest()
         return numbers
 
     def _learn(self, chunks: pa.Array) -> None:
         numbers = [self._numbers]
+        number_type = self._numbers.type.value_type.to_pandas_dtype()
         for start, end in runs_within(pc.binary_length(chunks).to_numpy(), BYTES_PER_STEP):
-            texts = (chunk.decode(errors="replace") for chunk in chunks[start:end].to_numpy(False))
-            numbers.append(pa.array(list(map(self._compute, texts)), self._numbers.type))
+            texts = [chunk.decode("utf-8", "replace") for chunk in chunks[start:end].to_numpy(False)]
+            lists = list(map(self._compute, texts))
+            values = np.fromiter(chain.from_iterable(lists), number_type)
+            numbers.append(pa.ListArray.from_arrays(offsets_of(list(map(len, lists))), values))
         self._numbers = pa.concat_arrays(numbers)
         self._chunks = pa.concat_arrays([self._chunks, chunks])
         self._idle_calls = np.pad(self._idle_calls, (0, len(chunks)))
 
     def _forget_oldest(self) -> None:
-        while len(self._chunks) and self._chunks.nbytes + self._numbers.nbytes > self._cache_bytes:
-            kept = np.argsort(self._idle_calls, kind="stable")[: len(self._chunks) * 3 // 4]
+        while len(self._chunks) > 1 and self._chunks.nbytes + self._numbers.nbytes > self._cache_bytes:
+            kept = np.sort(np.argsort(self._idle_calls, kind="stable")[: len(self._chunks) * 3 // 4])
+            renumbered = np.zeros(len(self._chunks), np.int32)
+            renumbered[kept] = np.arange(len(kept))
+            self._entry_in_slot = renumbered[self._entry_in_slot]
             self._chunks, self._numbers = self._chunks.take(kept), self._numbers.take(kept)
             self._idle_calls = self._idle_calls[kept]
 
@@ -190,5 +203,15 @@ def _encoder(definition: str) -> ChunkMapper:
     return ChunkMapper(encode, pa.uint32(), cut=by_chunks)
 
 
+def _slots(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A hash of the first and last eight bytes of each chunk, or of all that it has."""
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    starts, ends = cuts[:-1], cuts[1:]
+    widths = np.minimum(ends - starts, 8)
+    beyond = (64 - 8 * widths).view(np.uint64)
+    mixed = (eight_from[starts] << beyond) * HASH_FACTOR + (eight_from[ends - widths] << beyond >> beyond)
+    return ((mixed ^ mixed >> 32) * HASH_FACTOR >> 64 - SLOT_BITS).view(np.int64)
+
+
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return stage.get(members, [stage]) if stage else []

@@ -55,6 +55,14 @@ def test_a_full_cache_forgets_rare_chunks_and_keeps_common_ones():
     assert (computed.count("common"), computed.count(" rare0")) == (1, 2)
 
 
+def test_chunks_that_share_a_slot_keep_their_own_numbers():
+    mapper = ChunkMapper(lambda chunk: list(map(ord, chunk)), pa.int16())
+    for middles in ["a", "b", "ab", "", "ba"]:
+        text = "".join(f" samehead{middle}sametail" for middle in middles)
+        numbers, _ = mapper(pa.array([text.encode()]))
+        assert "".join(map(chr, numbers)) == text
+
+
 def test_a_missing_folder_setting_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(InputError, match="TOKENIZER_DIR"):
