@@ -25,8 +25,10 @@ DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 class QualityRules:
     """When a text fails by itself, when a line is boilerplate, and when its removal depletes a text.
 
-    A line is boilerplate on a host if the documents that have it are above both ``max_line_documents``
-    and ``max_line_share`` of the host's documents. The share spares common phrases on a huge host.
+    A line is boilerplate on a host of any size if more than ``max_line_documents`` of its documents have it.
+    Only a phrase short enough to recur by chance must also be in more than ``max_line_share`` of them. It has
+    at most ``max_phrase_words`` and, as a link or a script without spaces makes one word of a long line, at
+    most ``max_phrase_bytes`` of UTF-8 once normalised.
     """
 
     min_words: int = 50
@@ -35,6 +37,8 @@ class QualityRules:
     max_line_share: float = 0.002
     max_removed_share: float = 0.5
     host_column: str = "source"
+    max_phrase_words: int = 2
+    max_phrase_bytes: int = 20
 
 
 def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -78,7 +82,7 @@ def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
     columns = [
         f"key {KEY_TYPE}, doc_id long, host long, text_key {KEY_TYPE}",
         *(f"{name} long" for name in MEASURES),
-        "lines array<struct<line: int, words: long, line_hash: long>>",
+        "lines array<struct<line: int, words: long, line_bytes: int, line_hash: long>>",
     ]
     return saved(map_batches(texts, _measure, ", ".join(columns)))
 
@@ -109,11 +113,12 @@ def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) ->
     """The lines above their host's limits. Distinct counts shuffle by text too, which splits hot lines."""
     texts = F.count_distinct("text_key")
     hosts = saved(measured.groupBy("host").agg(texts.alias("host_documents")))
-    counts = lines.groupBy("host", "line_hash").agg(texts.alias("documents"))
+    is_phrase = (F.col("words") <= rules.max_phrase_words) & (F.col("line_bytes") <= rules.max_phrase_bytes)
+    counts = lines.groupBy("host", "line_hash", is_phrase.alias("is_phrase")).agg(texts.alias("documents"))
     repeated = counts.where(F.col("documents") > rules.max_line_documents)
     repeated = look_up(repeated, hosts, ["host"], "inner", spread_by="line_hash")
-    frequent = repeated.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-    return saved(frequent.select("host", "line_hash"))
+    by_chance = F.col("is_phrase") & (F.col("documents") <= rules.max_line_share * F.col("host_documents"))
+    return saved(repeated.where(~by_chance).select("host", "line_hash"))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
@@ -131,21 +136,21 @@ def _measure(batches: Batches) -> Iterator[Columns]:
 
 
 def _measure_text(text: bytes) -> tuple:
-    """The `MEASURES` of a text, and the number, word count and hash of each line that has a word."""
+    """The `MEASURES` of a text, and the number, word count, size and hash of each line that has a word."""
     words, lines, distinct_lines = [], [], set()
     for number, line in enumerate(text.split(b"\n")):
         if line_words := line.split():
             words += line_words
             distinct_lines.add(line)
-            lines.append((number, len(line_words), _line_hash(line_words)))
+            lines.append((number, len(line_words), *_size_and_hash(line_words)))
     word_chars = len(text.translate(None, STARTS_NO_WORD_CHARACTER))
     symbols = len(text) - len(text.translate(None, SYMBOLS))
     return len(words), word_chars, symbols, len(lines) - len(distinct_lines), _repeat_words(words), lines
 
 
-def _line_hash(words: list[bytes]) -> int:
-    normal = b" ".join(words).translate(DIGITS_TO_ZERO).decode(errors="replace").casefold()
-    return int.from_bytes(xxhash.xxh3_64_digest(normal.encode()), signed=True)
+def _size_and_hash(words: list[bytes]) -> tuple[int, int]:
+    normal = b" ".join(words).translate(DIGITS_TO_ZERO).decode(errors="replace").casefold().encode()
+    return len(normal), int.from_bytes(xxhash.xxh3_64_digest(normal), signed=True)
 
 
 def _repeat_words(words: list[bytes]) -> int:

@@ -18,7 +18,8 @@ WITH docs AS (
 ), boilerplate AS (
     SELECT DISTINCT text_key, line_no, true AS is_removed
     FROM lines JOIN hosts USING (text_key)
-    QUALIFY count(DISTINCT text_key) OVER (PARTITION BY source, normal) > greatest(5, 0.002 * host_texts)
+    QUALIFY count(DISTINCT text_key) OVER (PARTITION BY source, normal)
+        > CASE WHEN len(words) <= 2 AND strlen(normal) <= 20 THEN greatest(5, 0.002 * host_texts) ELSE 5 END
 ), line_counts AS (
     SELECT text_key, count(*) - count(DISTINCT line) AS repeated_lines,
            count(is_removed) AS removed_lines, sum(len(words)) FILTER (is_removed) AS removed_words

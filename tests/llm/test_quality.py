@@ -2,11 +2,15 @@
 
 from collections import Counter
 
-from demandprep.llm import queries
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from demandprep.llm import queries, queries_sql
 from demandprep.llm.quality import QualityRules, filter_documents
 from tests.llm.odd_corpus import CLASHING, words_of
 from tests.llm.support import bag
-from tests.support import frame_of
+from tests.support import assert_same_rows, frame_of, run_sql
 
 
 def measures(text):
@@ -60,3 +64,30 @@ def test_lines_are_counted_by_distinct_document_and_host(spark):
     changed = {1: "alpha beta gamma", 2: "delta epsilon zeta\n", 4: "alpha beta gamma"}
     expected = {doc_id: text for doc_id, _, text in rows if doc_id != 3} | changed
     assert dict(kept.select("doc_id", "text").collect()) == expected
+
+
+@pytest.mark.parametrize("host_size", [100, 50_000])
+def test_only_short_phrases_are_spared_on_a_large_host(spark, tmp_path, host_size):
+    # The lines are made up for the test. Each has its number of documents, and whether they lose it.
+    passage = " ".join("x" * length for length in range(1, 61))
+    cases = {
+        passage: (20, True),
+        "Subscribe to our newsletter": (20, True),
+        "本网站的所有内容均受版权保护": (20, True),
+        "Back to top": (6, True),
+        "Five documents may share a sentence": (5, False),
+        "Thank you.": (20, host_size == 100),
+        "Read more": (host_size // 20 + 1, True),
+    }
+    lines = [line for line, (count, _) in cases.items() for _ in range(count)]
+    lines += [""] * (host_size - len(lines))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [f"{str(n).translate(letters)}\n{line}" for n, line in enumerate(lines)]
+    table = pa.table({"doc_id": range(host_size), "source": ["host"] * host_size, "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+
+    verdicts = queries.document_quality(spark, str(tmp_path))
+    stripped = {row.doc_id for row in verdicts.where("n_removed_lines > 0").collect()}
+    assert stripped == {n for n, line in enumerate(lines) if line and cases[line][1]}
+    assert [row.kept for row in verdicts.where("NOT base_failed").collect()] == [False] * 20
+    assert_same_rows(verdicts, run_sql(str(tmp_path), queries_sql.DOCUMENT_QUALITY, ["documents"]))
