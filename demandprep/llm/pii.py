@@ -133,7 +133,7 @@ RECOGNIZERS = (
 class PiiRules:
     """The kinds to look for, the score that a span needs, and how its context changes that score.
 
-    The context reaches ``context_chars`` to both sides, but not beyond the next match of the same pattern.
+    The context reaches ``context_chars`` to both sides, also across other matches.
     """
 
     recognizers: Sequence[Recognizer] = RECOGNIZERS
@@ -177,14 +177,11 @@ def redact_documents(documents: DataFrame, rules: PiiRules = PiiRules()) -> Data
 
 
 def _spans_of(text: Column, recognizer: Recognizer, rules: PiiRules) -> Column:
-    def span(matches: Column, gaps: Column, end: Column, index: Column) -> Column:
-        found = record(
-            kind=recognizer.kind,
-            start=end - F.length(matches[index]),
-            end=end,
-            score=_score(gaps[index], gaps[index + 1], recognizer, rules),
-        )
-        return F.when(recognizer.confirms(matches[index]), found)
+    def span(wide: Column, match: Column, end: Column) -> Column:
+        start = end - F.length(match)
+        score = _score(wide, start, end, recognizer, rules)
+        found = record(kind=recognizer.kind, start=start, end=end, score=score)
+        return F.when(recognizer.confirms(match), found)
 
     def is_reported(found: Column) -> Column:
         return found.isNotNull() if recognizer.certain else found["score"] >= rules.min_score
@@ -192,7 +189,8 @@ def _spans_of(text: Column, recognizer: Recognizer, rules: PiiRules) -> Column:
     def located(matches: Column, gaps: Column) -> Column:
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
         ends = running(strides, operator.add)
-        return F.filter(F.transform(ends, lambda end, i: span(matches, gaps, end, i)), is_reported)
+        spans = let(_wide(text), lambda wide: F.transform(ends, lambda end, i: span(wide, matches[i], end)))
+        return F.filter(spans, is_reported)
 
     def if_any(matches: Column) -> Column:
         spans = let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
@@ -201,9 +199,9 @@ def _spans_of(text: Column, recognizer: Recognizer, rules: PiiRules) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
-def _score(before: Column, after: Column, recognizer: Recognizer, rules: PiiRules) -> Column:
-    reach = F.lit(rules.context_chars)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _score(wide: Column, start: Column, end: Column, recognizer: Recognizer, rules: PiiRules) -> Column:
+    before = _between(wide, F.greatest(start - rules.context_chars, F.lit(0)), start)
+    context = F.concat_ws(" ", before, _between(wide, end, end + rules.context_chars))
 
     def mentions(words: Sequence[str]) -> Column:
         quoted = "|".join(rf"\Q{word}\E" for word in words)
@@ -214,31 +212,35 @@ def _score(before: Column, after: Column, recognizer: Recognizer, rules: PiiRule
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """Slices are cut from UTF-32, because finding a position in UTF-8 means scanning up to it every time."""
-
     def joined(wide: Column, ordered: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
-
         def up_to(span: Column, index: Column) -> Column:
             done = F.coalesce(F.get(covered, index - 1), F.lit(0))
             mask = F.format_string("[%s]", F.upper(F.substring_index(span["kind"], "_", -1)))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mask))
+            return F.when(span["start"] >= done, F.concat(_between(wide, done, span["start"]), mask))
 
-        rest = between(F.element_at(covered, -1), F.length(text))
+        rest = _between(wide, F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def of_ordered(ordered: Column) -> Column:
         return let(
             running(ordered["end"], F.greatest),
-            lambda covered: let(F.encode(text, "UTF-32"), lambda wide: joined(wide, ordered, covered)),
+            lambda covered: let(_wide(text), lambda wide: joined(wide, ordered, covered)),
         )
 
     by_start = F.transform(spans, lambda s: record(start=s["start"], end=s["end"], kind=s["kind"]))
     return let(F.sort_array(by_start), of_ordered)
 
 
+def _wide(text: Column) -> Column:
+    """Slices are cut from UTF-32, because finding a position in UTF-8 means scanning up to it every time."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]+", "")
 

@@ -101,6 +101,21 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
     assert [list(map(tuple, row.spans)) for row in found] == list(cases.values())
 
 
+def test_context_reaches_across_neighbouring_matches_and_no_further(spark):
+    pair = "212-555-0100, 212-555-0101"
+    cases = {
+        f"Phone: {pair}": "Phone: [PHONE], [PHONE]",
+        "SSN: 219-09-9999, 219-09-9998": "SSN: [SSN], [SSN]",
+        f"fax {'😀' * 22}{pair}": f"fax {'😀' * 22}[PHONE], [PHONE]",
+        f"fax {'😀' * 23}{pair}": f"fax {'😀' * 23}[PHONE], 212-555-0101",
+        f"{pair}{'😀' * 22} fax": f"[PHONE], [PHONE]{'😀' * 22} fax",
+        f"{pair}{'😀' * 23} fax": f"212-555-0100, [PHONE]{'😀' * 23} fax",
+    }
+    assert [row.text for row in redact_documents(texts_of(spark, cases)).collect()] == list(cases.values())
+    versions = find_personal_data(texts_of(spark, ["version 1.2.3.4, 1.2.3.5"])).first()
+    assert [span.score for span in versions.spans] == [0.3, 0.3]
+
+
 def test_spans_are_masked_and_overlaps_count_once(spark):
     cases = {
         None: None,
