@@ -1,7 +1,7 @@
 """A forecast that knows the planned prices and the calendar: one linear model per demand type.
 
 Its terms use only sales from before the forecast's origin, so they exist for the whole horizon. It learns
-from the horizons that lead up to an origin, as if a forecast had been made at the start of each.
+from all the horizons that lead up to an origin, as if a forecast had been made at the start of each.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,6 @@ from demandprep.operators.histories import PRICES, SALES, Histories
 from demandprep.operators.joins import join_calendar
 
 METHOD = "price_regression"
-TRAINING_WINDOWS = 26
 LEVEL_DAYS = 28
 OTHER_MEANS = {"mean_7": 7, "mean_112": 112}
 KNOWN_LAGS = {"lag_14": 14, "lag_28": 28}
@@ -27,7 +26,7 @@ TERMS = ["level", *OTHER_MEANS, *KNOWN_LAGS, *(f"level_{name}" for name in (*SCA
 
 def fit(priced: Histories, origin: int, horizon: int) -> dict[str, LinearModel]:
     """The model of each ``demand_type``, from the days before the ``day_no`` ``origin``."""
-    starts = range(origin - horizon, 0, -horizon)[:TRAINING_WINDOWS]
+    starts = range(origin - horizon, 0, -horizon)
     rows = horizon_rows(priced, [FoldWindow(0, start, horizon) for start in starts]).dropna(subset=["sales"])
     return {kind: moments.fit() for kind, moments in moments_by(rows, TERMS, "sales", "demand_type").items()}
 

@@ -58,11 +58,8 @@ METHODS = {
 CANDIDATE_KEY = ["method", "parameter", "by_weekday"]
 # The mean of the last four weeks: the bar to clear, and the choice where nothing could be scored.
 DEFAULT_CANDIDATE = {"method": "moving_average", "parameter": 28.0, "by_weekday": False}
-PRICE_CANDIDATE = {
-    "method": price_regression.METHOD,
-    "parameter": float(price_regression.TRAINING_WINDOWS),
-    "by_weekday": True,
-}
+# The regression has no parameter to tune. It shows 0, because a null would be filled with the default's.
+PRICE_CANDIDATE = {"method": price_regression.METHOD, "parameter": 0.0, "by_weekday": True}
 
 
 def score_candidates(

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from demandprep.models import occurrence, segments, selection, smoothing
+from demandprep.models import occurrence, price_regression, segments, selection, smoothing
 from demandprep.models.least_squares import INTERCEPT, Moments, moments_by
 from demandprep.operators.histories import PRICES, SALES
+from demandprep.operators.prices import with_prices
 from demandprep.plans.outputs import FEATURES, FOLDS
 from demandprep.queries import common_sql, models, preparation_sql
 from demandprep.schemas import DAY_KEY, PREDICTORS, SERIES_KEY
@@ -248,3 +249,12 @@ def test_the_price_model_wins_where_promotions_drive_demand_and_no_choice_sees_t
 
     _, blind = choose(np.where(np.arange(len(sales)) < 266, sales, 500))
     assert blind.first()[:5] == best.first()[:5] and blind.first().held_out_rmse > 400
+
+
+def test_the_price_model_learns_from_every_horizon_before_the_origin(spark):
+    origin, horizon = 700, 14
+    sales = np.random.default_rng(5).poisson(6, 730).astype(float)
+    prices = frame_of(spark, "store_id string, item_id string, wm_yr_wk long, sell_price double", [])
+    series = histories_of(spark, sales).with_columns({"demand_type": F.lit("regular")})
+    priced = with_prices(series, prices, carry_forward=True).checkpointed()
+    assert price_regression.fit(priced, origin, horizon)["regular"].train_rows == origin - horizon
