@@ -86,9 +86,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that holds this application's tables; it can expire once that ends."""
+    return f"{shared_folder(spark).rstrip('/')}/demandprep-{spark.sparkContext.applicationId}"
+
+
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder that the caller chose, or else an unused one inside the shared folder."""
-    return chosen or f"{shared_folder(spark).rstrip('/')}/demandprep-{uuid.uuid4().hex}"
+    """The folder that the caller chose, or else an unused one inside the `run_folder`."""
+    return chosen or f"{run_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

@@ -165,3 +165,5 @@ def test_work_folders_are_new_and_inside_the_shared_folder(spark):
     folders = {session.work_folder(spark) for _ in range(2)}
     assert len(folders) == 2
     assert all(folder.startswith(session.shared_folder(spark)) for folder in folders)
+    assert {folder.rpartition("/")[0] for folder in folders} == {session.run_folder(spark)}
+    assert session.run_folder(spark).endswith(spark.sparkContext.applicationId)
