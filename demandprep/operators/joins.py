@@ -5,6 +5,11 @@ takes anything derived from the sales matrix for a thousand times smaller than i
 must never be left to the automatic broadcast; these joins say what may be built and where.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from demandprep.session import saved
 MAX_BROADCAST_KEYS = 1_000_000
 MIN_SLICE_ROWS = 128
 MAX_HOT_KEYS = 100_000
+MAX_FILTER_CELLS = 1 << 21
 
 
 def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
@@ -62,6 +68,37 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, sp
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+@dataclass(frozen=True)
+class HashFilter:
+    """A Bloom filter of 64-bit hashes, which thins out a large table before it is shuffled.
+
+    A hash sets four bits of one 64-bit cell. There are at most `MAX_FILTER_CELLS`, so the filter can be
+    broadcast however many hashes it holds: more of them only let more other rows through. That is about one
+    in 2,000 up to two million hashes, and one in 30 at sixteen million.
+    """
+
+    cells: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame, value: Column) -> HashFilter:
+        """The filter of a hash ``value`` of each row of a saved table."""
+        size = min(max(table.count(), 1), MAX_FILTER_CELLS)
+        cells = table.groupBy(_filter_cell(value, size).alias("filter_cell"))
+        return cls(saved(cells.agg(F.bit_or(_filter_bits(value)).alias("filter_bits"))), size)
+
+    def flagged(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add a column that is true if a row's hash is in the filter, and for a few other rows too."""
+        cell, bits = _filter_cell(value, self.size), _filter_bits(value)
+        probed = rows.join(F.broadcast(self.cells), cell == F.col("filter_cell"), "left")
+        passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return probed.withColumn(name, passes).drop(*self.cells.columns)
+
+    def passing(self, rows: DataFrame, value: Column) -> DataFrame:
+        """The rows that are `flagged`."""
+        return self.flagged(rows, value, "passes_filter").where("passes_filter").drop("passes_filter")
+
+
 def named_in(series: DataFrame, rows: DataFrame) -> DataFrame:
     """The series that stored ``rows`` name. While those are few, ``series`` is not shuffled."""
     return series.join(broadcast_if_few(distinct_series(rows)), SERIES_KEY, "left_semi")
@@ -84,3 +121,14 @@ def orphan_series(rows: DataFrame, known: DataFrame) -> DataFrame:
 def distinct_series(rows: DataFrame) -> DataFrame:
     """The series that occur in a table."""
     return rows.select(*SERIES_KEY).distinct()
+
+
+def _filter_cell(value: Column, size: int) -> Column:
+    return F.shiftrightunsigned(value, 24) % size
+
+
+def _filter_bits(value: Column) -> Column:
+    """The last 24 bits of a hash name four bits of its cell."""
+    one = F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(value, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6, 12, 18))
+    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))

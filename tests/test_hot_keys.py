@@ -1,6 +1,7 @@
 """A key that holds a third of a table is shared among tasks, and loses no row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandprep.operators import joins, reports
 from demandprep.sources.inputs import Tables
@@ -32,3 +33,12 @@ def test_each_unusable_report_beside_a_hot_series_is_listed_once(spark, odd_tabl
     feed = spark.range(30_000).selectExpr("id AS report_id", item, "'CA_1' AS store_id", "'d_1950' AS d")
     unusable = reports.unusable_reports(feed.union(feed), odd_tables.sales.series(), odd_tables.days)
     assert unusable.count() == 1_497
+
+
+@pytest.mark.parametrize(("cells", "most_others"), [(joins.MAX_FILTER_CELLS, 20), (50, ROWS)])
+def test_a_hash_filter_of_any_size_passes_all_its_rows(spark, monkeypatch, cells, most_others):
+    monkeypatch.setattr(joins, "MAX_FILTER_CELLS", cells)
+    known = joins.HashFilter.of(spark.range(1000), F.xxhash64("id"))
+    passed = known.passing(spark.range(ROWS), F.xxhash64("id"))
+    assert known.cells.count() <= cells and passed.columns == ["id"]
+    assert passed.where("id < 1000").count() == 1000 and passed.where("id >= 1000").count() <= most_others
