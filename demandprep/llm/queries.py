@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandprep.functions.arrays import constant
 from demandprep.llm import (
+    alignment,
+    decontamination,
     mixing,
     packing,
     pii,
@@ -14,19 +17,23 @@ from demandprep.llm import (
     token_counts,
     token_files,
     warc,
+    whitening,
 )
 from demandprep.llm.tasks import utf8
 from demandprep.llm.tokenizer import tokenizer_path
-from demandprep.session import widen_shuffles, work_folder
+from demandprep.session import saved, widen_shuffles, work_folder
 from demandprep.sources.storage import Location
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 4096
 SHARDS = 8
 QUERY_EVERY = 100
 NEIGHBOURS = 10
+COMPONENTS = 16
+LEVELS_PER_UNIT, ZERO_LEVEL = 64, 1_000_000
 MIX = mixing.MixSettings(weights=(5, 2, 1), share=1.0, max_epochs=3)
 
 
@@ -131,3 +138,55 @@ def stored_token_ids(
     token_files.write_token_files(read_table(spark, sf_dir, "documents"), folder, vocabulary, BYTE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each quantized embedding on each of the leading components, fitted on the distinct vectors.
+
+    With it come the number ``n`` of those, the vector's exact squared distance from their mean times n ** 2
+    (null beyond 64 bits), the component's share of the variance, and how far from white the result is.
+    """
+    levels = F.transform("vector", lambda value: F.floor(LEVELS_PER_UNIT * value) + ZERO_LEVEL)
+    vectors = whitening.usable_vectors(read_table(spark, sf_dir, "embeddings")).withColumn("vector", levels)
+    distinct = saved(vectors.select("vector").distinct())
+    model = whitening.Whitening.fit(distinct, COMPONENTS)
+
+    by_dimension = distinct.select(F.posexplode("vector")).groupBy("pos").sum("col")
+    sums = constant([total for _, total in sorted(by_dimension.collect())], "long")
+    gaps = F.zip_with("vector", sums, lambda level, total: model.count * level - total)
+    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    rows = model.apply(vectors).withColumn("deviation", deviation)
+    return rows.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(constant(model.explained.tolist(), "double"), "place").alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, with a digest of the items hit."""
+    documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return decontamination.find_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how typical of the corpus that is."""
+    paths = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = alignment.align_documents(read_table(spark, sf_dir, "documents"), *paths, alignment.SAME_END)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    sizes = ("doc_id", "n_a", "n_b", "n_groups")
+    scores = alignment.count_links(aligned.select(*sizes, digest, "id_pairs")).scores()
+    return scores.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")

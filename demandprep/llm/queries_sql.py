@@ -1,5 +1,7 @@
 """The results of the corpus jobs that plain SQL can state, for DuckDB and tables with unique ids."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 # SQL has no case folding, so lines that differ only as "ß" and "ss" do are told apart here.
 DOCUMENT_QUALITY = r"""
 WITH docs AS (
@@ -79,3 +81,30 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
        vec_id, score::BIGINT AS score
 FROM scores QUALIFY rank <= 10
 """
+
+_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+_RUNS = "unnest([array_to_string(words[n:n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)])"
+
+BENCHMARK_OVERLAP = f"""
+WITH items AS (
+    SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
+), windows AS (
+    SELECT item_id, size, {_RUNS} AS run
+    FROM items WHERE size > 0
+), docs AS (
+    SELECT doc_id, {_WORDS} AS words FROM documents
+), runs AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start, {_RUNS} AS run
+    FROM docs, (SELECT DISTINCT size FROM windows)
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS listed
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM runs NATURAL JOIN windows)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(listed, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""

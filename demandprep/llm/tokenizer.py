@@ -185,9 +185,10 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkMapper:
+def chunk_encoder(definition: str, special_as_text: bool = False) -> tuple[Callable[[str], list[int]], bool]:
+    """A function from a text or chunk to its ids, and whether texts may be cut into chunks for it."""
     tokenizer = load_tokenizer(definition)
+    tokenizer.encode_special_tokens = special_as_text
     by_chunks = works_by_chunks(json.loads(definition))
     merge = tokenizer.model.tokenize
     keeps_space = isinstance(tokenizer.pre_tokenizer, ByteLevel)
@@ -200,6 +201,12 @@ def _encoder(definition: str) -> ChunkMapper:
         word = chunk if keeps_space else chunk.lstrip()
         return [token.id for token in merge(byte_letters(word.lower() if lowers else word))]
 
+    return encode, by_chunks
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> ChunkMapper:
+    encode, by_chunks = chunk_encoder(definition)
     return ChunkMapper(encode, pa.uint32(), cut=by_chunks)
 
 

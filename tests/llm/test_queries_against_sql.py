@@ -5,11 +5,12 @@ import pytest
 from demandprep.llm import queries, queries_sql
 from tests.support import assert_same_rows, run_sql, scale_dir
 
-TABLES = ("documents", "pages", "embeddings")
+TABLES = ("documents", "pages", "embeddings", "benchmark")
 CASES = {
     queries.document_quality: queries_sql.DOCUMENT_QUALITY,
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
     queries.nearest_embeddings: queries_sql.NEAREST_EMBEDDINGS,
+    queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
 }
 
 
