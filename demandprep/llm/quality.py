@@ -18,23 +18,28 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = b"#*$%&|<>"
 # ASCII white space, and the bytes that continue a UTF-8 character.
 STARTS_NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
-DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
+# Every character beyond ASCII counts as a letter.
+STARTS_NO_LETTER = bytes(byte for byte in range(0xC0) if not bytes([byte]).isalpha())
+DIGITS = b"0123456789"
+DIGITS_TO_ZERO = bytes.maketrans(DIGITS, b"0" * len(DIGITS))
+# From this many letters for each digit, a line is a wording with a number filled in, not a row of figures.
+LETTERS_PER_DIGIT = 4
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """When a text fails by itself, when a line is boilerplate, and when its removal depletes a text.
 
-    A line is boilerplate on a host of any size if more than ``max_line_documents`` of its documents have it.
-    Only a phrase short enough to recur by chance must also be in more than ``max_line_share`` of them. It has
-    at most ``max_phrase_words`` and, as a link or a script without spaces makes one word of a long line, at
-    most ``max_phrase_bytes`` of UTF-8 once normalised.
+    A line is boilerplate if more than ``max_line_documents`` of its host's documents have it. A phrase short
+    enough to recur by chance has the higher limit ``max_phrase_documents``. It has at most
+    ``max_phrase_words`` and, as a link or a script without spaces makes one word of a long line, at most
+    ``max_phrase_bytes`` of UTF-8 once normalised. Neither limit depends on the size of the host.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_share: float = 0.002
+    max_phrase_documents: int = 15
     max_removed_share: float = 0.5
     host_column: str = "source"
     max_phrase_words: int = 2
@@ -51,8 +56,9 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     - ``base_failed`` (too short or too repetitive) and ``kept`` (neither that nor depleted);
     - ``removed_lines`` (numbers from 0) and ``n_removed_words``.
 
-    Lines are compared without regard to case, spacing or the value of digits. Equal texts count as one
-    document, and lose the same lines on all their hosts: copies are left intact for deduplication.
+    Lines are compared without regard to case or spacing and, if they are mostly letters, to the value of
+    digits. Equal texts count as one document, and lose the same lines on all their hosts: copies are left
+    intact for deduplication.
 
     Each row gives one row, also if it is repeated or its id is null. A null or empty text has no words
     and fails, texts of any length are read whole, null is a host of its own, and other columns are ignored.
@@ -62,7 +68,10 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
 
 
 def filter_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns, but without their boilerplate lines."""
+    """The rows that `judge_documents` keeps, with all their columns, but without their boilerplate lines.
+
+    A column ``n_chars`` is brought up to date if it holds whole numbers, and is otherwise left as it is.
+    """
     measured = _measured(documents, rules)
     kept = _verdicts(measured, rules).where("kept").select("key", "removed_lines")
     rows = with_rows(kept, documents, measured)
@@ -90,7 +99,7 @@ def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
 def _verdicts(measured: DataFrame, rules: QualityRules) -> DataFrame:
     lines = measured.select("host", "text_key", F.inline("lines"))
     removed = (
-        look_up(lines, _boilerplate(measured, lines, rules), ["host", "line_hash"], "left_semi", "text_key")
+        look_up(lines, _boilerplate(lines, rules), ["host", "line_hash"], "left_semi", "text_key")
         .select("text_key", "line", "words")
         .distinct()
         .groupBy("text_key")
@@ -109,16 +118,12 @@ def _verdicts(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The lines above their host's limits. Distinct counts shuffle by text too, which splits hot lines."""
-    texts = F.count_distinct("text_key")
-    hosts = saved(measured.groupBy("host").agg(texts.alias("host_documents")))
+def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
+    """The lines above their limit on a host. Distinct counts shuffle by text too, which splits hot lines."""
     is_phrase = (F.col("words") <= rules.max_phrase_words) & (F.col("line_bytes") <= rules.max_phrase_bytes)
-    counts = lines.groupBy("host", "line_hash", is_phrase.alias("is_phrase")).agg(texts.alias("documents"))
-    repeated = counts.where(F.col("documents") > rules.max_line_documents)
-    repeated = look_up(repeated, hosts, ["host"], "inner", spread_by="line_hash")
-    by_chance = F.col("is_phrase") & (F.col("documents") <= rules.max_line_share * F.col("host_documents"))
-    return saved(repeated.where(~by_chance).select("host", "line_hash"))
+    limit = F.when(is_phrase, rules.max_phrase_documents).otherwise(rules.max_line_documents).alias("limit")
+    counts = lines.groupBy("host", "line_hash", limit).agg(F.count_distinct("text_key").alias("documents"))
+    return saved(counts.where(F.col("documents") > F.col("limit")).select("host", "line_hash"))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
@@ -149,7 +154,11 @@ def _measure_text(text: bytes) -> tuple:
 
 
 def _size_and_hash(words: list[bytes]) -> tuple[int, int]:
-    normal = b" ".join(words).translate(DIGITS_TO_ZERO).decode(errors="replace").casefold().encode()
+    line = b" ".join(words)
+    digits = len(line) - len(line.translate(None, DIGITS))
+    if digits and len(line.translate(None, STARTS_NO_LETTER)) >= LETTERS_PER_DIGIT * digits:
+        line = line.translate(DIGITS_TO_ZERO)
+    normal = line.decode(errors="replace").casefold().encode()
     return len(normal), int.from_bytes(xxhash.xxh3_64_digest(normal), signed=True)
 
 

@@ -11,17 +11,19 @@ WITH docs AS (
     FROM (SELECT DISTINCT text_key, text FROM docs)
 ), lines AS (
     SELECT text_key, line_no, line, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
-           lower(regexp_replace(array_to_string(words, ' '), '[0-9]', '0', 'g')) AS normal
+           lower(array_to_string(words, ' ')) AS plain,
+           len(regexp_extract_all(line, '[A-Za-z]|[^\x00-\x7F]')) AS letters,
+           len(regexp_extract_all(line, '[0-9]')) AS digits,
+           IF(letters >= 4 * digits, regexp_replace(plain, '[0-9]', '0', 'g'), plain) AS normal
     FROM (SELECT text_key, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line FROM texts)
     WHERE len(words) > 0
 ), hosts AS (
-    SELECT source, text_key, count(*) OVER (PARTITION BY source) AS host_texts
-    FROM (SELECT DISTINCT source, text_key FROM docs)
+    SELECT DISTINCT source, text_key FROM docs
 ), boilerplate AS (
     SELECT DISTINCT text_key, line_no, true AS is_removed
     FROM lines JOIN hosts USING (text_key)
     QUALIFY count(DISTINCT text_key) OVER (PARTITION BY source, normal)
-        > CASE WHEN len(words) <= 2 AND strlen(normal) <= 20 THEN greatest(5, 0.002 * host_texts) ELSE 5 END
+        > CASE WHEN len(words) <= 2 AND strlen(normal) <= 20 THEN 15 ELSE 5 END
 ), line_counts AS (
     SELECT text_key, count(*) - count(DISTINCT line) AS repeated_lines,
            count(is_removed) AS removed_lines, sum(len(words)) FILTER (is_removed) AS removed_words

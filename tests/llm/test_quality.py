@@ -5,9 +5,10 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from demandprep.llm import queries, queries_sql
-from demandprep.llm.quality import QualityRules, filter_documents
+from demandprep.llm.quality import QualityRules, filter_documents, judge_documents
 from tests.llm.odd_corpus import CLASHING, words_of
 from tests.llm.support import bag
 from tests.support import assert_same_rows, frame_of, run_sql
@@ -59,7 +60,7 @@ def test_lines_are_counted_by_distinct_document_and_host(spark):
         *((10 + n, None, f"common\n{'own ' * (n + 1)}") for n in range(3)),
         *((20 + n, None, "word " * (n + 1)) for n in range(9)),
     ]
-    rules = QualityRules(min_words=1, max_repeat_percent=100, max_line_documents=2, max_line_share=0.25)
+    rules = QualityRules(min_words=1, max_repeat_percent=100, max_line_documents=2, max_phrase_documents=3)
     kept = filter_documents(frame_of(spark, "doc_id long, source string, text string", rows), rules)
     changed = {1: "alpha beta gamma", 2: "delta epsilon zeta\n", 4: "alpha beta gamma"}
     expected = {doc_id: text for doc_id, _, text in rows if doc_id != 3} | changed
@@ -67,7 +68,7 @@ def test_lines_are_counted_by_distinct_document_and_host(spark):
 
 
 @pytest.mark.parametrize("host_size", [100, 50_000])
-def test_only_short_phrases_are_spared_on_a_large_host(spark, tmp_path, host_size):
+def test_the_limits_are_the_same_on_hosts_of_any_size(spark, tmp_path, host_size):
     # The lines are made up for the test. Each has its number of documents, and whether they lose it.
     passage = " ".join("x" * length for length in range(1, 61))
     cases = {
@@ -76,8 +77,8 @@ def test_only_short_phrases_are_spared_on_a_large_host(spark, tmp_path, host_siz
         "本网站的所有内容均受版权保护": (20, True),
         "Back to top": (6, True),
         "Five documents may share a sentence": (5, False),
-        "Thank you.": (20, host_size == 100),
-        "Read more": (host_size // 20 + 1, True),
+        "Thank you.": (13, False),
+        "Read more": (16, True),
     }
     lines = [line for line, (count, _) in cases.items() for _ in range(count)]
     lines += [""] * (host_size - len(lines))
@@ -91,3 +92,22 @@ def test_only_short_phrases_are_spared_on_a_large_host(spark, tmp_path, host_siz
     assert stripped == {n for n, line in enumerate(lines) if line and cases[line][1]}
     assert [row.kept for row in verdicts.where("NOT base_failed").collect()] == [False] * 20
     assert_same_rows(verdicts, run_sql(str(tmp_path), queries_sql.DOCUMENT_QUALITY, ["documents"]))
+
+
+@pytest.mark.parametrize("host_size", [100, 50_000])
+def test_a_menu_depletes_its_documents_on_a_host_of_any_size(spark, host_size):
+    menu = "".join(f"\nMenu {first}{second}" for first in "abcde" for second in "fghijklm")
+    own_line = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    text = F.concat(own_line, F.when(F.col("id") < 20, menu).otherwise("")).alias("text")
+    documents = spark.range(host_size).select(F.col("id").alias("doc_id"), F.lit("web").alias("source"), text)
+    verdicts = judge_documents(documents).where("NOT base_failed")
+    assert bag(verdicts, "doc_id", "kept", "n_removed_words") == Counter((n, False, 80) for n in range(20))
+
+
+def test_tables_of_one_layout_but_other_figures_are_not_boilerplate(spark):
+    def table(number):
+        return "\n".join(f"Row {row} | {100 + 10 * number + row} | {number}.{row}5" for row in range(10))
+
+    rows = [(number, "host", table(number)) for number in range(8)]
+    kept = filter_documents(frame_of(spark, "doc_id long, source string, text string", rows))
+    assert bag(kept) == Counter(rows)
