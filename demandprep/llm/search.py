@@ -2,34 +2,43 @@
 
 By the triangle inequality, ``|d(q, p) - d(x, p)| <= d(q, x)`` for every pivot ``p``. The largest of these
 lower bounds caps the score, because ``2 q·x = |q|² + |x|² - d(q, x)²``. Candidates are scored in the order
-of their caps until no cap reaches the k-th score. Rows with the same nearest pivot form a *cell*, and the
-same bound on a whole cell saves sending a query there. That skips most of clustered or low-dimensional data,
-and little of data that fills many dimensions evenly; the result is exact either way.
+of their caps until no cap reaches the k-th score.
+
+The rows are stored in *cells* around centres, each of which is one more pivot for its own rows. They then
+stay in place, and blocks of queries pass over them. The same bound on a whole block of a cell keeps queries
+away from it. That skips most of clustered or low-dimensional data, and little of data that fills many
+dimensions evenly; the result is exact either way.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandprep.errors import InputError
 from demandprep.llm.tasks import Batches, Columns, columns_of, map_batches
+from demandprep.operators.tables import union_all
 from demandprep.session import saved
 
 # Caps are floating-point numbers. Raising them by this share of their terms outweighs any rounding.
 CAP_TOLERANCE = 1e-9
 MAX_SQUARED_NORM = 2.0**62
-NO_FLOOR = -(1 << 63)
+# Up to this squared norm, the products and sums of a score are exact in doubles, which multiply much faster.
+EXACT_IN_DOUBLES = 2.0**52
+NO_SCORE = 1 - (1 << 63)
+QUERY_BYTES_PER_PASS = 32 << 20
+PAIRS_PER_STEP = 1 << 16
 VECTOR = "vec_id long, vector array<long>"
-TILE = ("cell", "row_block", "query_block")
 
 
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -47,113 +56,141 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, and a saved table of every ``vec_id`` and ``vector`` with its ``distances`` and ``cell``.
+    """The pivots, the cells' centres, and a saved table of the rows in the order of their ``cell``.
 
-    ``extents[cell]`` holds the least and the greatest distance of that cell's rows to each pivot.
+    A row has ``vec_id``, ``vector`` and its ``distances``: to each pivot, and last to its cell's centre.
     """
 
     pivots: np.ndarray
-    extents: np.ndarray
+    centres: np.ndarray
     table: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 32, sample_rows: int = 2048) -> PivotIndex:
-        """Index all `quantized` vectors. Only the pivots come from a sample, of at most ``sample_rows``.
+    def build(cls, vectors: DataFrame, pivots: int = 32, sample_rows: int = 8192) -> PivotIndex:
+        """Index all `quantized` vectors. Only pivots and centres come from a sample, of ``sample_rows``.
 
+        There are as many cells as the root of the number of rows, as far as the sample has distinct vectors.
         Vectors that are shorter than the longest, or empty, are padded with zeros. No vectors give an index
         that finds nothing. A vector so large that a score could overflow 64 bits is an error.
         """
         vectors = saved(vectors.select("vec_id", "vector"))
-        (dimension,) = vectors.agg(F.max(F.size("vector"))).first()
-        sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
-        chosen = farthest_first(_matrix(sample["vector"], dimension or 0), pivots)
+        count, dimension = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+        sampled = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows)
+        sample = _matrix(saved(sampled).toArrow()["vector"], dimension or 0)
+        first_copies = np.sort(np.unique(sample, axis=0, return_index=True)[1])
+        chosen, centres = farthest_first(sample, pivots), sample[first_copies[: math.isqrt(count)]]
+
         columns = f"{VECTOR}, distances array<double>, cell int"
-        table = saved(map_batches(vectors, partial(_locate_rows, chosen), columns))
-        return cls(chosen, _extents(table, len(chosen)), table)
+        located = saved(map_batches(vectors, partial(_locate_rows, chosen, centres), columns))
+        return cls(chosen, centres, saved(located.orderBy("cell", F.element_at("distances", -1), "vec_id")))
 
-    def top_k(self, queries: DataFrame, k: int = 10, block_rows: int = 8192) -> DataFrame:
+    def top_k(
+        self, queries: DataFrame, k: int = 10, block_rows: int = 1024, scored: Accumulator | None = None
+    ) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
         Queries are `quantized` too, and never find the row with their own id. Ties go to the smaller id.
         With fewer than ``k`` other rows a query gets them all, and with none it has no result.
 
-        A query searches its own cell first. The k-th score from there is a floor: the query then goes only
-        to the cells whose cap reaches it, and scores only the rows whose cap does.
+        The queries are counted and split into passes of about `QUERY_BYTES_PER_PASS`. A query searches the
+        cell of its nearest centre first, and the other cells only for rows that beat its k-th from there.
+        Only those are shuffled. The accumulator ``scored`` counts the pairs whose score was computed.
         """
         if k < 1 or block_rows < 1:
             raise ValueError("k and the size of a block must be at least 1")
-        locate = partial(_locate_queries, self.pivots, self.extents)
-        columns = f"{VECTOR}, home int, caps array<double>"
-        queries = saved(map_batches(queries.select("vec_id", "vector"), locate, columns))
-
-        at_home = queries.withColumns({"cell": F.col("home"), "floor": F.lit(NO_FLOOR)})
-        nearby = saved(_ranked(self._search(at_home, k, block_rows), k))
-        floors = nearby.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
-        elsewhere = (
-            queries.join(floors.hint("merge"), "vec_id", "left")
-            .withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
-            .select("*", F.posexplode("caps").alias("cell", "cap"))
-            .where((F.col("cell") != F.col("home")) & (F.col("cap") >= F.col("floor")))
-        )
-        return _ranked(nearby.drop("rank").unionByName(self._search(elsewhere, k, block_rows)), k)
-
-    def _search(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
-        """For each visit of a query to a ``cell``, the best rows of every block that reach its ``floor``.
-
-        A task searches one block of a cell for one block of its visitors, both of about ``block_rows``, so a
-        crowded cell is spread like any other. Only the counts of blocks, a row per pivot, are broadcast.
-        """
-        row_blocks, query_blocks = (
-            side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-            for side, name in ((self.table, "row_blocks"), (visits, "query_blocks"))
-        )
-        grid = F.broadcast(saved(row_blocks.join(query_blocks, "cell")))
-        rows = self.table.join(grid, "cell").select(
-            "cell", _own_block("row"), _each_block("query"), "vec_id", "vector", "distances"
-        )
-        asked = visits.join(grid, "cell").select(
-            "cell", _each_block("row"), _own_block("query"), "vec_id", "vector", "floor"
-        )
-        pivots = self.pivots
-
-        def search(tile_rows: pa.Table, tile_queries: pa.Table) -> pa.Table:
-            return _search_tile(pivots, k, tile_rows, tile_queries)
-
-        tiles = rows.groupBy(*TILE).cogroup(asked.groupBy(*TILE))
-        return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-
-
-class PivotBlock:
-    """One block of the pivot table, in a task's memory."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
-        self._ids, self._vectors = ids, vectors
-        self._by_pivot = np.ascontiguousarray(distances.T)
-        self._squared_norms = _squared_norms(vectors)
-        self._squared_reach = distances.max(initial=0) ** 2
-
-    def search(
-        self, query_id: int, query: np.ndarray, to_pivots: np.ndarray, k: int, floor: int = NO_FLOOR
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k`` rows that reach ``floor``, and how many had to be scored."""
-        gaps = self._by_pivot - to_pivots[:, None]
-        least_distances = np.abs(gaps, out=gaps).max(axis=0)
-        caps = _caps(self._squared_norms + _squared_norms(query), least_distances, self._squared_reach)
-        candidates = np.flatnonzero((caps >= floor) & (self._ids != query_id))
-        order = candidates[np.argsort(-caps[candidates])]
-
-        ids = scores = np.zeros(0, np.int64)
-        scored, to_beat = 0, floor
-        while scored < len(order) and caps[order[scored]] >= to_beat:
-            chosen = order[scored : 2 * scored + k]
-            chosen = chosen[caps[chosen] >= to_beat]
-            products = self._vectors[chosen] @ query
-            contends = products >= to_beat
-            ids, scores = np.append(ids, self._ids[chosen[contends]]), np.append(scores, products[contends])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, scored = ids[best], scores[best], scored + len(chosen)
-            to_beat = scores[-1] if len(scores) == k else to_beat
-        return ids, scores, scored
+        queries = saved(queries.select("vec_id", "vector"))
+        query_bytes = 8 * (sum(self.pivots.shape) + 2 * k)
+        passes = max(1, math.ceil(queries.count() * query_bytes / QUERY_BYTES_PER_PASS))
+
+        def search(asked: Queries, at_home: bool) -> DataFrame:
+            work = partial(_search_cells, self.centres, asked, at_home, k, block_rows, scored)
+            return map_batches(self.table, work, "query_id long, vec_id long, score long")
+
+        def answers(number: int) -> DataFrame:
+            asked = self._located(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number))
+            nearby = saved(_ranked(search(asked, at_home=True), k))
+            floors = nearby.where(F.col("rank") == k).toArrow()
+            elsewhere = search(asked.with_floors(floors), at_home=False)
+            return saved(_ranked(nearby.drop("rank").unionByName(elsewhere), k))
+
+        return union_all(map(answers, range(passes)))
+
+    def _located(self, queries: DataFrame) -> Queries:
+        table = queries.toArrow().sort_by("vec_id")
+        ids, vectors = table["vec_id"].to_numpy(), _matrix(table["vector"], self.pivots.shape[1])
+        homes, no_floors = _nearest(self.centres, vectors), np.tile([NO_SCORE, 0], (len(ids), 1))
+        return Queries(ids, vectors, distances_to(self.pivots, vectors), homes, no_floors)
+
+
+@dataclass(frozen=True)
+class Queries:
+    """The queries of one pass, by id. ``floors`` holds the score and id that a row must beat for each."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    to_pivots: np.ndarray
+    homes: np.ndarray
+    floors: np.ndarray
+
+    def with_floors(self, found: pa.Table) -> Queries:
+        floors, places = self.floors.copy(), np.searchsorted(self.ids, found["query_id"].to_numpy())
+        floors[places] = np.column_stack([found["score"].to_numpy(), found["vec_id"].to_numpy()])
+        return replace(self, floors=floors)
+
+
+class Search:
+    """A task's best ``scores`` and ``ids`` so far, ``k`` for each query, which start as its floor."""
+
+    def __init__(self, queries: Queries, k: int) -> None:
+        self._queries = queries
+        self.scores, self.ids = np.repeat(queries.floors.T[:, :, None], k, axis=2)
+        self.scored = 0
+
+    def visit(self, asking: np.ndarray, centre: np.ndarray, block: pa.RecordBatch) -> None:
+        """Search a block of one cell for those of the ``asking`` queries that its extent doesn't rule out."""
+        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"], len(centre))
+        distances = pc.list_flatten(block["distances"]).to_numpy().reshape(len(ids), -1)
+        to_centre = distances_to(centre[None], self._queries.vectors[asking])
+        to_pivots = np.hstack([self._queries.to_pivots[asking], to_centre])
+
+        # The first pivot is the origin, so distances to it are norms.
+        least, greatest = distances.min(axis=0), distances.max(axis=0)
+        outside = np.maximum(least - to_pivots, to_pivots - greatest).max(axis=1, initial=0)
+        block_caps = _caps(to_pivots[:, 0] ** 2 + greatest[0] ** 2, outside, greatest.max() ** 2)
+        hopeful = np.flatnonzero(block_caps >= self.scores[asking, -1])
+        step = max(1, PAIRS_PER_STEP // len(ids))
+        for start in range(0, len(hopeful), step):
+            some = hopeful[start : start + step]
+            self._score_by_caps(asking[some], _row_caps(to_pivots[some], distances), ids, vectors)
+
+    def found(self) -> Columns:
+        """The rows that beat their query's floor."""
+        floors = self._queries.floors
+        query, place = np.nonzero((self.scores != floors[:, :1]) | (self.ids != floors[:, 1:]))
+        best = {"vec_id": self.ids[query, place], "score": self.scores[query, place]}
+        return {"query_id": self._queries.ids[query]} | best
+
+    def _score_by_caps(self, asking: np.ndarray, caps: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+        """Score ever more rows, the highest caps first, for the queries for which one could still count."""
+        waiting, size = np.argsort(-caps.max(axis=0)), self.scores.shape[1]
+        while (is_open := caps[:, waiting] >= self.scores[asking, -1:]).any():
+            remaining = np.flatnonzero(is_open.any(axis=0))
+            queries = asking[is_open[:, remaining[:size]].any(axis=1)]
+            chosen, waiting = np.split(waiting[remaining], [size])
+            self._keep_best(queries, ids[chosen], _products(self._queries.vectors[queries], rows[chosen]))
+            size *= 4
+
+    def _keep_best(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        self.scored += scores.size
+        last_score, last_id = self.scores[queries, -1:], self.ids[queries, -1:]
+        beats = (scores > last_score) | ((scores == last_score) & (ids < last_id))
+        beats &= ids != self._queries.ids[queries, None]
+        changed = beats.any(axis=1)
+        queries, scores = queries[changed], np.where(beats[changed], scores[changed], NO_SCORE)
+        scores = np.hstack([self.scores[queries], scores])
+        ids = np.hstack([self.ids[queries], np.where(beats[changed], ids, 0)])
+        best = np.lexsort((ids, -scores))[:, : self.scores.shape[1]]
+        self.scores[queries], self.ids[queries] = (np.take_along_axis(of, best, 1) for of in (scores, ids))
 
 
 def farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
@@ -171,15 +208,13 @@ def distances_to(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.column_stack([_squared_norms(vectors - pivot) for pivot in pivots]))
 
 
-def cell_caps(extents: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
-    """The highest score that any row of a cell can have, with a row per query and a column per cell."""
-
-    def of_cell(least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
-        outside = np.maximum(least - to_pivots, to_pivots - greatest).max(axis=1, initial=0)
-        # The first pivot is the origin, so distances to it are norms.
-        return _caps(to_pivots[:, 0] ** 2 + greatest[0] ** 2, outside, greatest.max() ** 2)
-
-    return np.column_stack([of_cell(*extent) for extent in extents])
+def _row_caps(to_pivots: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """The highest score that is possible, with a row per query and a column per row of the table."""
+    least, gaps = np.zeros((2, len(to_pivots), len(distances)))
+    for of_queries, of_rows in zip(to_pivots.T, np.ascontiguousarray(distances.T), strict=True):
+        np.subtract(of_queries[:, None], of_rows, out=gaps)
+        np.maximum(least, np.abs(gaps, out=gaps), out=least)
+    return _caps(to_pivots[:, :1] ** 2 + distances[:, 0] ** 2, least, distances.max() ** 2)
 
 
 def _caps(squared_norms: np.ndarray, least_distances: np.ndarray, squared_reach: float) -> np.ndarray:
@@ -187,25 +222,51 @@ def _caps(squared_norms: np.ndarray, least_distances: np.ndarray, squared_reach:
     return (squared_norms - least_distances**2) / 2 + CAP_TOLERANCE * (squared_norms + squared_reach)
 
 
-def _locate_rows(pivots: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        distances = distances_to(pivots, _matrix(batch["vector"], pivots.shape[1]))
-        yield columns_of(batch) | {"distances": list(distances), "cell": distances.argmin(axis=1)}
+def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    if max(_squared_norms(queries).max(), _squared_norms(rows).max()) > EXACT_IN_DOUBLES:
+        return queries @ rows.T
+    return (queries.astype(float) @ rows.T.astype(float)).astype(np.int64)
 
 
-def _locate_queries(pivots: np.ndarray, extents: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        distances = distances_to(pivots, _matrix(batch["vector"], pivots.shape[1]))
-        caps = cell_caps(extents, distances)
-        yield columns_of(batch) | {"home": distances.argmin(axis=1), "caps": list(caps)}
+def _nearest(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Each vector's cell. Rounding may choose a centre that is not quite the nearest, which is harmless."""
+    if not len(centres):
+        return np.zeros(len(vectors), int)
+    columns, halves = centres.T.astype(float), _squared_norms(centres) / 2
+    parts = np.array_split(vectors, 1 + len(vectors) * len(centres) // (16 * PAIRS_PER_STEP))
+    return np.concatenate([(part @ columns - halves).argmax(axis=1) for part in parts])
 
 
-def _extents(table: DataFrame, pivots: int) -> np.ndarray:
-    bounds = (F.array(*(bound(F.col("distances")[n]) for n in range(pivots))) for bound in (F.min, F.max))
-    extents = np.zeros((pivots, 2, pivots))
-    for cell, *extent in table.groupBy("cell").agg(*bounds).collect():
-        extents[cell] = extent
-    return extents
+def _locate_rows(pivots: np.ndarray, centres: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        vectors = _matrix(batch["vector"], pivots.shape[1])
+        cells = _nearest(centres, vectors)
+        to_centre = np.sqrt(_squared_norms(vectors - centres[cells]))
+        distances = np.column_stack([distances_to(pivots, vectors), to_centre])
+        yield columns_of(batch) | {"distances": list(distances), "cell": cells}
+
+
+def _search_cells(
+    centres: np.ndarray,
+    queries: Queries,
+    at_home: bool,
+    k: int,
+    block_rows: int,
+    scored: Accumulator | None,
+    batches: Batches,
+) -> Iterator[Columns]:
+    """Search a task's rows, each for the queries whose home is its cell, or else for all others."""
+    search = Search(queries, k)
+    for batch in batches:
+        cells = batch["cell"].to_numpy()
+        bounds = np.flatnonzero(np.diff(cells, prepend=-1, append=-1)).tolist()
+        for first, end in pairwise(bounds):
+            asking = np.flatnonzero((queries.homes == cells[first]) == at_home)
+            for start in range(first, end if len(asking) else first, block_rows):
+                search.visit(asking, centres[cells[first]], batch[start : min(start + block_rows, end)])
+    if scored:
+        scored.add(search.scored)
+    yield search.found()
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -213,20 +274,6 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_tile(pivots: np.ndarray, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
-    count, dimension = pivots.shape
-    distances = pc.list_flatten(rows["distances"]).to_numpy().reshape(-1, count)
-    block = PivotBlock(rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimension), distances)
-    vectors = _matrix(queries["vector"], dimension)
-    found = [np.zeros((3, 0), np.int64)]
-    query_ids, floors = queries["vec_id"].to_pylist(), queries["floor"].to_pylist()
-    asked = zip(query_ids, vectors, distances_to(pivots, vectors), floors, strict=True)
-    for query_id, vector, to_pivots, floor in asked:
-        ids, scores, _ = block.search(query_id, vector, to_pivots, k, floor)
-        found.append([np.full(len(ids), query_id), ids, scores])
-    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Vectors as rows of one length. Components beyond it would meet only zeros, and are left out."""
     lengths = pc.list_value_length(vectors).to_numpy()
@@ -239,11 +286,3 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
 
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=float).sum(axis=-1)
-
-
-def _own_block(side: str) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), f"{side}_blocks").alias(f"{side}_block")
-
-
-def _each_block(side: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)).alias(f"{side}_block")

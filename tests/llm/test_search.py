@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from demandprep.errors import InputError
-from demandprep.llm import queries
-from demandprep.llm.search import PivotBlock, PivotIndex, distances_to, farthest_first, quantized
+from demandprep.llm import queries, search
+from demandprep.llm.search import PivotIndex, quantized
 from tests.support import frame_of, rows_of
 
 
@@ -52,23 +52,34 @@ def test_any_number_of_rows_and_blocks_gives_the_exact_result(spark, embeddings,
     assert rows_of(index.top_k(index.table, 5, block_rows)) == list(expected)
 
 
-def test_queries_in_clustered_data_skip_most_cells_and_lose_nothing(spark, monkeypatch):
+def test_queries_in_clustered_data_score_few_rows_and_lose_nothing(spark):
     rng = np.random.default_rng(9)
     centres = rng.normal(size=(12, 24))
     vectors = centres[rng.integers(0, 12, 1500)] + rng.normal(0, 0.05, (1500, 24))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = list(enumerate(vectors.astype(np.float32).tolist()))
-    visits, search = [], PivotIndex._search
+    index, scored = PivotIndex.build(quantized(frame(spark, rows))), spark.sparkContext.accumulator(0)
+    found = index.top_k(index.table.where("vec_id % 20 = 0"), block_rows=50, scored=scored)
+    assert rows_of(found) == list(brute_force(rows, lambda vec_id: vec_id % 20 == 0, 10))
+    assert 75 * 10 <= scored.value < 75 * 1500 / 6
 
-    def counted(index, visitors, *settings):
-        visits.append(visitors.count())
-        return search(index, visitors, *settings)
 
-    monkeypatch.setattr(PivotIndex, "_search", counted)
+def test_evenly_spread_vectors_fill_many_cells_and_are_searched_in_several_passes(spark, monkeypatch):
+    vectors = np.random.default_rng(10).normal(size=(400, 64))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32).tolist()))
     index = PivotIndex.build(quantized(frame(spark, rows)))
-    found = index.top_k(index.table.where("vec_id % 20 = 0"), block_rows=50)
+    cells = [size for _, size in index.table.groupBy("cell").count().collect()]
+    assert len(cells) == 20 and max(cells) < 40
+
+    monkeypatch.setattr(search, "QUERY_BYTES_PER_PASS", 8000)
+    found = index.top_k(index.table.where("vec_id % 20 = 0"))
     assert rows_of(found) == list(brute_force(rows, lambda vec_id: vec_id % 20 == 0, 10))
-    assert sum(visits) < 75 * len(index.pivots) / 5
+
+
+def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
+    rows = [(n, [2.0**20, n / 1024]) for n in range(1, 6)]
+    index = PivotIndex.build(quantized(frame(spark, rows)))
+    assert rows_of(index.top_k(index.table, 2)) == list(brute_force(rows, lambda _: True, 2))
 
 
 def test_queries_from_elsewhere_are_answered_even_if_their_own_cell_is_empty(spark):
@@ -78,14 +89,12 @@ def test_queries_from_elsewhere_are_answered_even_if_their_own_cell_is_empty(spa
         assert rows_of(found) == list(brute_force(indexed + asked, lambda vec_id: vec_id == 9, 2))
 
 
-def test_most_of_a_low_dimensional_block_is_never_scored():
-    vectors = np.random.default_rng(8).integers(-1000, 1000, (5000, 4))
-    distances = distances_to(farthest_first(vectors[:500], 32), vectors)
-    block = PivotBlock(np.arange(len(vectors)), vectors, distances)
-    for query in range(20):
-        _, scores, scored = block.search(query, vectors[query], distances[query], 10)
-        assert scores.tolist() == sorted(np.delete(vectors @ vectors[query], query), reverse=True)[:10]
-        assert scored < len(vectors) / 10
+def test_most_of_low_dimensional_data_is_never_scored(spark):
+    rows = list(enumerate((np.random.default_rng(8).integers(-1000, 1000, (5000, 4)) / 1024).tolist()))
+    index, scored = PivotIndex.build(quantized(frame(spark, rows))), spark.sparkContext.accumulator(0)
+    found = index.top_k(index.table.where("vec_id < 20"), scored=scored)
+    assert rows_of(found) == list(brute_force(rows, lambda vec_id: vec_id < 20, 10))
+    assert scored.value < 20 * len(rows) / 10
 
 
 def test_vectors_whose_scores_would_overflow_are_refused(spark):
