@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandprep.llm.expressions import quotient
+from demandprep.llm.sharding import assign_shards
 from demandprep.llm.tables import numbered
 from demandprep.llm.tasks import (
     Batches,
@@ -29,10 +30,14 @@ from demandprep.llm.tasks import (
     utf8,
     whole_groups,
 )
-from demandprep.llm.tokenizer import encode_documents, read_definition
+from demandprep.llm.tokenizer import ID_TYPE, encode_documents, read_definition
 from demandprep.session import saved
 
 PIECE = "doc_id long, piece int, start long, length long"
+STORED_SEQUENCE = (
+    "shard int, slot long, sequence_id long, n_tokens long, ids binary, checksums array<long>, "
+    "pieces array<struct<offset: long, length: long, doc_id: long, piece: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -51,14 +56,45 @@ class Packing:
 
         ``ids`` is binary, little-endian unsigned 32-bit integers. ``pieces`` gives the attention boundaries.
         """
-        ids = self.tokenized.select("piece_id", "ids")
-        contents = ids.join(self.placements.hint("shuffle_hash"), "piece_id")
-        return contents.groupBy("sequence_id").agg(
-            F.sum("length").alias("n_tokens"),
-            F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece"))).alias("pieces"),
-            F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
+        return self._with_ids(self.placements).groupBy("sequence_id").agg(*_contents())
+
+    def write_shards(self, path: str, shards: int, seed: int = 42) -> None:
+        """Store the `sequences`, shuffled, as a new Parquet table with a folder per ``shard``.
+
+        A shard's files, in the order of their names, hold its sequences by ``slot``. Each has the
+        ``checksums`` that its pieces had when they were tokenized. Places are settled before any id moves.
+        """
+        placements = saved(self.placements)
+        sequence_ids = placements.where(F.col("offset") == 0).select("sequence_id")
+        places = assign_shards(sequence_ids, shards, seed, id_column="sequence_id")
+        placed = saved(placements.join(places.hint("merge"), "sequence_id"))
+        checksums = F.sort_array(F.collect_list(F.struct("offset", "ids_crc32")))["ids_crc32"]
+        (
+            self._with_ids(placed)
+            .repartitionByRange("shard", "slot")
+            .groupBy("shard", "slot", "sequence_id")
+            .agg(*_contents(), checksums.alias("checksums"))
+            .sortWithinPartitions("shard", "slot")
+            .write.partitionBy("shard")
+            .parquet(path, compression="zstd")
         )
 
+    def _with_ids(self, placements: DataFrame) -> DataFrame:
+        return self.tokenized.select("piece_id", "ids").join(placements.hint("shuffle_hash"), "piece_id")
+
+
+def stored_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Every piece in what `Packing.write_shards` stored, with the checksum of the ids that are there.
+
+    ``is_intact`` tells whether that is still the checksum that the piece had when it was tokenized.
+    """
+    sequences = spark.read.schema(STORED_SEQUENCE).parquet(path)
+    pieces = sequences.select("*", F.posexplode("pieces").alias("index", "piece"))
+    start, size = (F.col("piece")[name] * ID_TYPE.itemsize for name in ("offset", "length"))
+    checked = pieces.withColumn("ids_crc32", F.crc32(F.substring("ids", start + 1, size)))
+    is_intact = (F.col("ids_crc32") == F.get("checksums", "index")).alias("is_intact")
+    return checked.select("shard", "slot", "sequence_id", "piece.*", "ids_crc32", is_intact)
+
 
 def pack_documents(
     documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096, pool_pieces: int = 5000
@@ -110,6 +146,14 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
         yield contents
 
 
+def _contents() -> list[Column]:
+    return [
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece"))).alias("pieces"),
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
+    ]
+
+
 def _tightest_pair(ascending: np.ndarray, room: int) -> tuple[int, ...]:
     """The two lengths with the largest sum within ``room``, if any fit.
 

@@ -1,10 +1,12 @@
 """Helpers for comparing results that may hold nulls and repeated rows."""
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
+import xxhash
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -28,3 +30,21 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
 
 def checksum(ids: Sequence[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def spark_hash(*numbers: np.int32 | np.int64) -> np.int64:
+    """Spark's ``xxhash64`` of numbers: the hash of each seeds that of the next."""
+    state = 42
+    for number in numbers:
+        state = xxhash.xxh64_intdigest(number.tobytes(), state)
+    return np.uint64(state).astype(np.int64)
+
+
+def feistel(number: int, size: int, seed: np.int32 | np.int64) -> int:
+    """Eight Feistel steps on the smallest square that holds ``size``, repeated until the image is inside."""
+    side = math.isqrt(size - 1) + 1
+    left, right = divmod(number, side)
+    for step in range(8):
+        left, right = right, (left + int(spark_hash(seed, np.int32(step), np.int64(right)))) % side
+    image = left * side + right
+    return image if image < size else feistel(image, size, seed)

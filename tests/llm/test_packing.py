@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations, permutations
 
 import numpy as np
 from hypothesis import given
@@ -30,6 +30,46 @@ def test_every_length_is_packed_once_and_no_bin_overflows(lengths):
     assert all(0 < sum(contents) <= 30 for contents in bins)
 
 
+def naive_best_two_fit(lengths, capacity):
+    unpacked = list(lengths)
+    while unpacked:
+        contents = []
+        while fitting := [length for length in unpacked if sum(contents) + length <= capacity]:
+            contents.append(max(fitting))
+            unpacked.remove(max(fitting))
+        room = capacity - sum(contents[:-1])
+        pairs = combinations(sorted(unpacked, reverse=True), 2)
+        better = [pair for pair in pairs if contents[-1] < sum(pair) <= room]
+        if better and len(contents) > 1:
+            unpacked.append(contents.pop())
+            for length in max(better, key=lambda pair: (sum(pair), min(pair))):
+                contents.append(length)
+                unpacked.remove(length)
+        yield contents
+
+
+def fewest_bins(lengths, capacity):
+    def bins_in_order(order):
+        count, gap = 0, 0
+        for length in order:
+            count, gap = (count, gap - length) if length <= gap else (count + 1, capacity - length)
+        return count
+
+    return min(map(bins_in_order, permutations(lengths)))
+
+
+@given(st.lists(st.integers(1, 30), max_size=40))
+def test_bins_are_those_of_a_naive_best_two_fit(lengths):
+    assert list(best_two_fit(lengths, 30)) == list(naive_best_two_fit(lengths, 30))
+
+
+def test_small_inputs_nearly_always_get_the_fewest_bins_possible():
+    rng = random.Random(5)
+    cases = [[rng.randint(3, 20) for _ in range(7)] for _ in range(200)]
+    excess = Counter(len(list(best_two_fit(lengths, 30))) - fewest_bins(lengths, 30) for lengths in cases)
+    assert excess.keys() <= {0, 1} and excess[0] >= 190
+
+
 def test_two_for_one_saves_the_bin_that_greedy_filling_wastes():
     assert list(best_two_fit([4, 4, 3, 3, 3, 3], 10)) == [[4, 3, 3], [4, 3, 3]]
 
@@ -51,6 +91,8 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(spark, corpus, corp
         assert [piece.offset for piece in pieces] == offsets and end <= 4096
     fewest_conceivable = math.ceil(sum(row.length for row in rows) / 4096)
     assert len(sequences) <= fewest_conceivable + 1
+    contents = sorted([piece.length for piece in pieces] for pieces in sequences.values())
+    assert contents == sorted(naive_best_two_fit([row.length for row in rows], 4096))
 
 
 def test_many_pools_give_right_and_reproducible_sequences(corpus, documents, reordered, word_tokenizer):
