@@ -1,9 +1,10 @@
 """Mixing sources to target weights, with Spark's own functions only.
 
-Each source's documents, in a seeded order and repeated if need be, form a stream that ends at the source's
-target. The stream is cut into blocks of a fixed number of words, and a document belongs to the block in
-which it starts. A splitting tree shares each source's blocks among the shards; a shard draws its range of a
-permutation of the blocks, and shuffles the documents that it got. No step but the last moves any text.
+Each source's documents, in the order of their ids, are cut into blocks of a fixed number of words; a document
+belongs to the block in which it starts. A source's *draws* run through a new permutation of its blocks in
+every epoch, and its quota is the number of draws that reaches its target. A splitting tree shares each quota
+among the shards. A shard looks up the blocks of its range of draws, and shuffles the documents in them. No
+step but the last moves any text.
 """
 
 import math
@@ -18,7 +19,7 @@ from demandprep.llm.expressions import quotient
 from demandprep.llm.sharding import permuted
 from demandprep.llm.splitting_tree import split_quotas
 from demandprep.llm.tables import content_key, keyed, look_up, numbered, unwrapped, with_rows
-from demandprep.operators.tables import named
+from demandprep.operators.tables import named, union_all
 from demandprep.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,7 +31,7 @@ class MixSettings:
 
     ``weights`` maps sources to weights, with 0 for those left out. A sequence is instead dealt out
     cyclically to the sources in code point order, null last. The mix has ``share`` times the corpus' words,
-    and takes no document more than ``max_epochs`` times. A node of the splitting tree has a number for each
+    and takes no document more than ``max_epochs`` times. The root of the splitting tree lists every
     source, so more than ``max_sources`` are refused.
     """
 
@@ -60,30 +61,32 @@ class Mixture:
     sources: DataFrame
     draws: DataFrame
 
-    def rows(self, with_places: bool = True) -> DataFrame:
-        """The mix: all columns of a document, once for each time that it is drawn.
+    def rows(self) -> DataFrame:
+        """All columns of a document for each time that it is drawn, as `sharding.write_shards` needs them.
 
-        ``with_places`` adds ``epoch``, ``shard`` and ``slot``, each from 0, as `sharding.write_shards` needs
-        them. They replace input columns of the same name.
+        It has ``epoch``, ``shard`` and ``slot``, each from 0, in place of input columns with those names.
         """
-        places = ("epoch", "shard", "slot") if with_places else ()
-        return unwrapped(with_rows(self.draws.select("key", *places), self.documents, self.sizes), *places)
+        return unwrapped(with_rows(self.draws, self.documents, self.sizes), "epoch", "shard", "slot")
+
+    def in_order(self) -> DataFrame:
+        """The mix as one sequence, shard after shard and slot after slot, with only the input's columns."""
+        drawn = with_rows(self.draws.select("key", "shard", "slot"), self.documents, self.sizes)
+        return unwrapped(drawn.orderBy("shard", "slot"))
 
     def usage(self) -> DataFrame:
         """For each input row, in words: its ``size``, its ``source_size``, that source's ``target``, and
-        what is ``taken`` of the row. Also its ``doc_id``, its ``source`` and the ``shards`` that hold it.
+        what is ``taken`` of the row. Also its ``doc_id``, its ``source`` and the ``places`` of its draws.
         """
-        drawn = self.draws.groupBy("number", "size").agg(
-            F.sum("size").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
-        )
-        return self.sizes.join(saved(drawn).hint("merge"), ["number", "size"], "left").select(
+        places = F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places")
+        drawn = self.draws.groupBy("number", "size").agg(F.sum("size").alias("taken"), places)
+        return self.sizes.join(drawn.hint("merge"), ["number", "size"], "left").select(
             "doc_id",
             "size",
             "source_size",
             "target",
             F.coalesce("taken", F.lit(0)).alias("taken"),
             "source",
-            F.coalesce("shards", F.array()).alias("shards"),
+            F.coalesce("places", F.array()).alias("places"),
         )
 
 
@@ -102,21 +105,26 @@ def mix_sources(documents: DataFrame, settings: MixSettings) -> Mixture:
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long")
     labels = {"doc_id": F.col("row.doc_id").cast("long"), "source": F.col("row.source").cast("string")}
     sizes = keyed(documents).select("key", *named(labels), size.alias("size"))
-    shuffled = F.xxhash64(F.lit(settings.seed), "doc_id", "size")
-    sizes = saved(numbered(sizes, [F.col("source"), shuffled, F.col("key")], "size"))
+    sizes = saved(numbered(sizes, [F.col("source"), F.col("doc_id"), F.col("key")], "size"))
 
     sources = saved(_with_targets(_weighted_sources(sizes, settings), settings))
     source_key = content_key(F.col("source"))
     plans = sources.withColumn("source_key", source_key).drop("source")
     sizes = look_up(sizes.withColumn("source_key", source_key), plans, ["source_key"], "inner", "number")
 
-    blocks = _dealt_blocks(sources, settings)
-    placed = _streams(sizes, settings).join(blocks.hint("merge"), ["source_index", "block"])
+    members = saved(_in_last_epoch(sizes, settings))
+    blocks = saved(_drawn_blocks(_with_quotas(sources, members), settings))
+    in_blocks = members.join(blocks.hint("merge"), ["source_index", "block"])
+    closing = _closers(members).join(blocks.where("is_last").hint("merge"), "source_index")
+    placed = union_all(
+        part.select("key", "number", "size", "epoch", "shard")
+        for part in (in_blocks.where((F.col("epoch") < F.col("epochs")) | F.col("fits")), closing)
+    )
     locally = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(settings.seed), "number", "epoch"), "number", "epoch"
     )
     draws = placed.withColumn("slot", F.row_number().over(locally).cast("long") - 1)
-    return Mixture(documents, sizes, sources, draws)
+    return Mixture(documents, sizes, sources, saved(draws))
 
 
 def _weighted_sources(sizes: DataFrame, settings: MixSettings) -> DataFrame:
@@ -146,48 +154,34 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
         if raised is None or raised <= level:
             break
         level = raised
-    target = F.least(weight * level, ceiling)
-    return sources.withColumns({"target": target, "quota": F.ceil(target / settings.block_words)})
-
-
-def _streams(sizes: DataFrame, settings: MixSettings) -> DataFrame:
-    """A row for each ``epoch`` in which a document is drawn, with its ``block`` in the source's stream.
-
-    The last epoch takes documents while they fit, and then the one that closes the remaining gap best.
-    """
-    size, source_size, offset = F.col("size"), F.col("source_size"), F.col("offset")
-    whole_epochs = quotient(F.floor("target"), F.greatest(source_size, F.lit(1)))
-    rest = F.col("target") - whole_epochs * source_size
-    fits = offset + size <= rest
-
-    documents = _with_offsets(sizes.where(size > 0), rest)
-    left_over = documents.where(~fits)
-    filled = saved(left_over.groupBy("source_index").agg(F.min(offset).alias("filled")))
-    gap = rest - F.col("filled")
-    closers = (
-        left_over.join(F.broadcast(filled), "source_index")
-        .where(size < 2 * gap)
-        .groupBy("source_index", "filled")
-        .agg(F.min(F.struct(F.abs(size - gap), "number"))["number"].alias("number"))
+    target, source_size = F.least(weight * level, ceiling), F.col("source_size")
+    epochs = quotient(F.floor(target), F.greatest(source_size, F.lit(1)))
+    blocks = quotient(source_size + settings.block_words - 1, settings.block_words)
+    return sources.withColumns(
+        {"target": target, "epochs": epochs, "rest": target - epochs * source_size, "source_blocks": blocks}
     )
-    documents = documents.join(F.broadcast(saved(closers)), ["source_index", "number"], "left")
 
-    times = whole_epochs.cast("int") + (fits | F.col("filled").isNotNull()).cast("int")
-    drawn = documents.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), times - 1)))
-    epoch = F.col("epoch")
-    position = epoch * source_size + F.coalesce(F.when(epoch == whole_epochs, F.col("filled")), offset)
-    block = quotient(position, settings.block_words)
-    return drawn.select("key", "number", "size", "source_index", "epoch", block.alias("block"))
 
+def _block_at(turn: Column, epoch: Column, settings: MixSettings, inverse: bool = False) -> Column:
+    """The block that a source draws at this turn of an epoch or, inversely, the turn of a block."""
+    seed = F.xxhash64(F.lit(settings.seed), "source_index", epoch)
+    return permuted(turn, F.col("source_blocks"), seed, inverse)
 
-def _with_offsets(documents: DataFrame, rest: Column) -> DataFrame:
-    """Add each document's ``offset`` in an epoch, of which the last one has room for ``rest`` words.
 
-    The document that straddles that end would hide all shorter ones behind it. It goes to the back, unless
-    the source can come near its target only with it.
+def _in_last_epoch(sizes: DataFrame, settings: MixSettings) -> DataFrame:
+    """The documents with their ``block``, its ``turn`` after the whole ``epochs``, and their ``offset`` then.
+
+    That epoch has room for ``rest`` words, into which a document ``fits`` or not. The one that straddles the
+    end would hide all shorter ones behind it. It goes to the back, unless the source can come near its target
+    only with it.
     """
-    size, source_size = F.col("size"), F.col("source_size")
+    size, source_size, rest = F.col("size"), F.col("source_size"), F.col("rest")
     offset = F.col("number") - F.col("source_start")
+    blocked = sizes.where(size > 0).withColumn("block", quotient(offset, settings.block_words))
+    turned = blocked.withColumn("turn", _block_at(F.col("block"), F.col("epochs"), settings, inverse=True))
+    turned = turned.withColumnRenamed("number", "stored_at").drop("doc_id", "source_key", "weight", "target")
+    documents = saved(numbered(turned, [F.col("source"), F.col("turn"), F.col("stored_at")], "size"))
+
     straddles = (offset <= rest) & (rest < offset + size)
     is_dispensable = (source_size - size >= rest) | (size > 2 * (rest - offset))
     moved = documents.where(straddles & is_dispensable).select(
@@ -195,15 +189,42 @@ def _with_offsets(documents: DataFrame, rest: Column) -> DataFrame:
     )
     shifted = F.when(offset > F.col("moved_from"), offset - F.col("moved_size"))
     shifted = shifted.when(offset == F.col("moved_from"), source_size - size).otherwise(offset)
-    return documents.join(F.broadcast(saved(moved)), "source_index", "left").withColumn("offset", shifted)
+    return documents.join(F.broadcast(saved(moved)), "source_index", "left").select(
+        *("key", "size", "source_index", "epochs", "rest", "block", "turn"),
+        *named({"number": F.col("stored_at"), "offset": shifted, "fits": shifted + size <= rest}),
+    )
+
 
+def _with_quotas(sources: DataFrame, members: DataFrame) -> DataFrame:
+    """Each source's ``quota``: all blocks in each whole epoch, and then draws until the ``rest`` is full."""
+    last_turns = members.where("fits").groupBy("source_index").agg(F.max("turn").alias("last_turn"))
+    turns = F.when(F.col("rest") > 0, F.coalesce("last_turn", F.lit(0)) + 1).otherwise(0)
+    quota = F.col("epochs") * F.col("source_blocks") + turns
+    return saved(sources.join(last_turns.hint("merge"), "source_index", "left").withColumn("quota", quota))
 
-def _dealt_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """The ``shard`` of every ``block`` of every ``source_index``."""
+
+def _drawn_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """For every draw of every source: its ``shard``, ``epoch`` and ``block``, and whether it ``is_last``."""
     (words,) = sources.agg(F.coalesce(F.sum(F.ceil("target")), F.lit(0))).first()
     shards = max(settings.min_shards, math.ceil(words / settings.shard_words))
-    quotas = sources.select("source_index", "quota")
+    quotas = sources.select("source_index", "source_blocks", "quota")
     ranges = split_quotas(quotas, shards, settings.seed).join(F.broadcast(quotas), "source_index")
     draws = ranges.withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1)))
-    block = permuted(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(settings.seed), "source_index"))
-    return saved(draws.select("source_index", block.alias("block"), "shard"))
+    draw, blocks = F.col("draw"), F.col("source_blocks")
+    epoch = quotient(draw, blocks)
+    block, is_last = _block_at(draw % blocks, epoch, settings), draw == F.col("quota") - 1
+    return draws.select("source_index", "shard", *named({"epoch": epoch, "block": block, "is_last": is_last}))
+
+
+def _closers(members: DataFrame) -> DataFrame:
+    """For each source, the document that closes the remaining gap best. It goes with the last draw."""
+    left_over = members.where(~F.col("fits"))
+    filled = saved(left_over.groupBy("source_index").agg(F.min("offset").alias("filled")))
+    size, gap = F.col("size"), F.col("rest") - F.col("filled")
+    return (
+        left_over.join(F.broadcast(filled), "source_index")
+        .where(size < 2 * gap)
+        .groupBy("source_index")
+        .agg(F.min(F.struct(F.abs(size - gap), "number", "size", "key")).alias("best"))
+        .select("source_index", "best.*")
+    )

@@ -38,7 +38,12 @@ IBAN_COUNTRIES = {
 # Words that suggest a number which identifies a thing, not a person.
 IMPERSONAL_WORDS = ("build", "invoice", "isbn", "order", "part", "release", "serial", "tracking", "version")
 CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa")
+ACCOUNT_WORDS = ("account", "bank", "cuenta", "iban", "konto")
 PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
+SECRET_WORDS = (
+    *("access_key", "access_token", "api_key", "apikey", "auth_token", "bearer", "client_secret"),
+    *("key", "password", "secret", "secret_key", "token"),
+)
 UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -77,9 +82,17 @@ def is_issuable_ssn(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000$")
 
 
+def mixes_letters_and_digits(match: Column) -> Column:
+    return match.rlike("[A-Za-z]") & match.rlike("[0-9]")
+
+
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. Confirmed spans of a ``certain`` kind are reported whatever their score."""
+    """One kind of personal data.
+
+    A kind is ``certain`` if its checksum or layout is proof enough. Context can then lower the score of a
+    confirmed span, but never keeps it from being reported and masked.
+    """
 
     kind: str
     pattern: str
@@ -115,17 +128,25 @@ ADJOINING_CARD = (
     r"|(?<=[2-6])[0-9]{3}(?:[ -]?[0-9]{4}){3}(?= [01][0-9]/[0-9]{2}))"
 )
 ADJOINING_PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?=[ ().-]++[0-9])"
+SECRET = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+"
+# The prefixes by which widely used cloud, code hosting, payment and chat services mark their credentials.
+PREFIXED_SECRET = (
+    r"(?=[Agsx])(?<![A-Za-z0-9_-])"
+    r"(?:A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])|(?:gh[oprsu]_|sk_live_|xox[abprs]-)[A-Za-z0-9-]{20,}+)"
+)
 
 RECOGNIZERS = (
     Recognizer("email", EMAIL, F.isnotnull, 0.9, ("contact", "correo", "courriel", "email", "mail"), True),
     Recognizer("ip", IP, has_byte_parts, 0.6, ("address", "client", "host", "ip", "login"), True),
     Recognizer("card", CARD, passes_luhn, 0.7, CARD_WORDS, True),
     Recognizer("phone", PHONE, has_phone_length, 0.7, PHONE_WORDS, True),
-    Recognizer("iban", _iban_pattern(), passes_mod97, 0.9, ("account", "bank", "cuenta", "iban", "konto")),
+    Recognizer("iban", _iban_pattern(), passes_mod97, 0.9, ACCOUNT_WORDS, True),
     Recognizer("ssn", SSN, is_issuable_ssn, 0.4, ("social security", "ssn", "taxpayer")),
     Recognizer("local_phone", LOCAL_PHONE, has_phone_length, 0.4, PHONE_WORDS),
-    Recognizer("adjoining_card", ADJOINING_CARD, passes_luhn, 0.7, CARD_WORDS),
-    Recognizer("adjoining_phone", ADJOINING_PHONE, has_phone_length, 0.7, PHONE_WORDS),
+    Recognizer("adjoining_card", ADJOINING_CARD, passes_luhn, 0.7, CARD_WORDS, True),
+    Recognizer("adjoining_phone", ADJOINING_PHONE, has_phone_length, 0.7, PHONE_WORDS, True),
+    Recognizer("secret", SECRET, mixes_letters_and_digits, 0.4, SECRET_WORDS),
+    Recognizer("prefixed_secret", PREFIXED_SECRET, F.isnotnull, 0.9, SECRET_WORDS, True),
 )
 
 
@@ -166,7 +187,8 @@ def redact_documents(documents: DataFrame, rules: PiiRules = PiiRules()) -> Data
     """Every row with all its columns, and with each span replaced by its kind, such as ``[EMAIL]``.
 
     The mask is the last word of the kind, so a ``local_phone`` is a ``[PHONE]`` too. Spans that overlap are
-    masked as one, under the kind of the first. Null texts stay null.
+    masked as one, under the kind of the first. Null texts stay null. A column ``n_chars`` is brought up to
+    date if it holds whole numbers, and is otherwise left as it is.
     """
     text = F.col("text")
     masked = let(

@@ -29,6 +29,7 @@ WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 4096
+BASE_KINDS = ("email", "ip", "card", "phone")
 SHARDS = 8
 QUERY_EVERY = 100
 NEIGHBOURS = 10
@@ -71,9 +72,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of the certain kinds."""
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the base kinds."""
     spans = F.col("spans")
-    certain = [recognizer.kind for recognizer in pii.RECOGNIZERS if recognizer.certain]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
@@ -84,8 +84,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return pii.find_personal_data(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
-        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
     )
 
@@ -125,9 +125,10 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, beside its source's size and target."""
+    """The words that the mix takes of each document and at which ``shard:slot``, and its source's target."""
     usage = mixing.mix_sources(read_table(spark, sf_dir, "documents"), MIX).usage()
-    return usage.withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), ","))
+    labels = F.transform("places", lambda place: F.concat_ws(":", place["shard"], place["slot"]))
+    return usage.withColumn("places", F.array_join(labels, ","))
 
 
 def stored_token_ids(

@@ -6,17 +6,18 @@ seeded by its place in the tree, so subtrees are split independently and a retri
 """
 
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.functions.arrays import let
 from demandprep.llm.expressions import quotient, running
-from demandprep.operators.tables import record
+from demandprep.operators.tables import aggregate_rows, record
 
 # Outcomes further from the mean than this many deviations, plus as many units, have a chance below 1e-15.
 REACH = 12
-LEVELS_PER_STAGE = 6
+LEVELS_PER_STAGE = 2
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
@@ -51,61 +52,59 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     Returns ``shard``, ``source_index``, ``first`` and ``blocks``: the shard takes that source's draws from
     ``first`` on. A source's ranges cover its quota exactly once, and shards are at most one block apart.
     """
-    sources, total = quotas.agg(F.count("*"), F.coalesce(F.sum("quota"), F.lit(0))).first()
-    source_levels = max(sources - 1, 1).bit_length()
-
-    # Both arrays of a node are running totals over the sources: its own blocks, and those of earlier shards.
-    ordered = F.sort_array(F.collect_list(F.struct("source_index", "quota")))["quota"]
-    padded = F.concat(F.array(F.lit(0)), ordered, F.array_repeat(F.lit(0), (1 << source_levels) - sources))
-    nodes = quotas.agg(padded.cast("array<long>").alias("quotas")).select(
-        F.lit(0).alias("shard"),
-        F.lit(shards).alias("end"),
-        running(F.col("quotas"), operator.add).alias("own"),
-        F.transform("quotas", lambda quota: quota * 0).alias("earlier"),
-    )
+    (total,) = quotas.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()
+    whole = record(source_index=F.col("source_index"), first=F.lit(0).cast("long"), blocks=F.col("quota"))
+    root = record(shard=0, end=shards, shares=F.sort_array(F.collect_list(whole)))
+    nodes = aggregate_rows(quotas.where(F.col("quota") > 0), [root])
     for level in range((shards - 1).bit_length()):
         if level and level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "shard")
-        nodes = nodes.select(F.inline_outer(_children(total, shards, source_levels, seed)))
+        nodes = nodes.select(F.inline_outer(_children(total, shards, seed)))
+    return nodes.select("shard", F.inline("shares"))
 
-    def of_source(totals: str, index: Column) -> Column:
-        return F.col(totals)[index + 1] - F.col(totals)[index]
 
-    shares = F.transform(
-        F.sequence(F.lit(0), F.size("own") - 2),
-        lambda i: record(source_index=i, first=of_source("earlier", i), blocks=of_source("own", i)),
-    )
-    return nodes.select("shard", F.inline_outer(shares)).where(F.col("blocks") > 0)
-
-
-def _children(total: int, shards: int, source_levels: int, seed: int) -> Column:
-    shard, end, own, earlier = (F.col(name) for name in ("shard", "end", "own", "earlier"))
+def _children(total: int, shards: int, seed: int) -> Column:
+    """A node lists only the sources of which it has blocks, so nodes shrink on the way down."""
+    shard, end, shares = F.col("shard"), F.col("end"), F.col("shares")
     middle = quotient(shard + end, 2).cast("int")
 
     def blocks_before(boundary: Column) -> Column:
         return boundary.cast("long") * (total // shards) + F.least(boundary, F.lit(total % shards))
 
+    def child(start: Column, stop: Column, part: Callable[[Column, Column], Column]) -> Column:
+        parts = F.filter(F.transform(shares, part), lambda share: share["blocks"] > 0)
+        return record(shard=start, end=stop, shares=parts)
+
     def halves(drawn: Column) -> Column:
-        first = record(shard=shard, end=middle, own=drawn, earlier=earlier)
-        rest = F.zip_with(own, drawn, lambda blocks, taken: blocks - taken)
-        passed = F.zip_with(earlier, drawn, lambda blocks, taken: blocks + taken)
-        second = record(shard=middle, end=end, own=rest, earlier=passed)
-        return F.filter(F.array(first, second), lambda node: node["shard"] < node["end"])
+        def taken(share: Column, index: Column) -> Column:
+            return share.withField("blocks", drawn[index + 1] - drawn[index])
 
-    draws = blocks_before(middle) - blocks_before(shard)
-    return let(_multivariate(own, draws, source_levels, F.xxhash64(F.lit(seed), shard, end)), halves)
+        def left(share: Column, index: Column) -> Column:
+            gone = drawn[index + 1] - drawn[index]
+            return share.withField("first", share["first"] + gone).withField("blocks", share["blocks"] - gone)
 
+        both = F.array(child(shard, middle, taken), child(middle, end, left))
+        return F.filter(both, lambda node: node["shard"] < node["end"])
 
-def _multivariate(totals: Column, draws: Column, levels: int, seed: Column) -> Column:
-    """Draw from ``2 ** levels`` sources; both their blocks and the result are running totals from 0.
+    draws, own_seed = blocks_before(middle) - blocks_before(shard), F.xxhash64(F.lit(seed), shard, end)
+    totals = running(F.array_prepend(shares["blocks"], F.lit(0).cast("long")), operator.add)
+    return let(let(totals, lambda known: _multivariate(known, draws, own_seed)), halves)
+
+
+def _multivariate(totals: Column, draws: Column, seed: Column) -> Column:
+    """Draw from several sources; both their blocks and the result are running totals from 0.
 
     The draws are shared between the two halves of the sources, then between the halves of each, and so on.
     """
+    sources = F.size(totals) - 1
+
+    def before(source: Column) -> Column:
+        return totals[F.least(source, sources)]
 
     def refined(drawn: Column, half: Column) -> Column:
         def with_midpoint(so_far: Column, index: Column) -> Column:
             start = 2 * half * index
-            population, marked = (totals[start + step * half] - totals[start] for step in (2, 1))
+            population, marked = (before(start + step * half) - before(start) for step in (2, 1))
             own_seed = F.xxhash64(seed, start + half)
             to_first = hypergeometric(population, marked, drawn[index + 1] - so_far, own_seed)
             is_end = index == F.size(drawn) - 1
@@ -113,5 +112,6 @@ def _multivariate(totals: Column, draws: Column, levels: int, seed: Column) -> C
 
         return F.flatten(F.transform(drawn, with_midpoint))
 
-    halves = F.lit([1 << level for level in reversed(range(levels))])
+    levels = F.sequence(F.length(F.bin(F.greatest(sources - 1, F.lit(1)))) - 1, F.lit(0))
+    halves = F.transform(levels, lambda level: F.call_function("shiftleft", F.lit(1), level))
     return F.aggregate(halves, F.array(F.lit(0), draws).cast("array<long>"), refined)

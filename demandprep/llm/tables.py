@@ -61,10 +61,11 @@ def unwrapped(frame: DataFrame, *added: str) -> DataFrame:
 
 
 def recounted(documents: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, if the documents have it, up to date with their text."""
-    if "n_chars" not in documents.columns:
+    """Bring ``n_chars`` up to date with the text, if it is a column of whole numbers; null if too large."""
+    data_type = dict(documents.dtypes).get("n_chars")
+    if data_type not in ("tinyint", "smallint", "int", "bigint"):
         return documents
-    return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return documents.withColumn("n_chars", F.length("text").try_cast(data_type))
 
 
 def numbered(frame: DataFrame, order: Sequence[Column], size: str | None = None) -> DataFrame:

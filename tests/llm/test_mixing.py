@@ -1,7 +1,8 @@
 """Mixing: targets by their definition, exact quotas, and draws that follow the hypergeometric law."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate, takewhile
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from demandprep.llm import queries
 from demandprep.llm.mixing import MixSettings, mix_sources
 from demandprep.llm.splitting_tree import hypergeometric, split_quotas
 from tests.llm.odd_corpus import words_of
-from tests.llm.support import bag
+from tests.llm.support import bag, feistel, spark_hash
 from tests.support import frame_of
 
 
@@ -59,6 +60,59 @@ def test_a_document_that_is_too_long_does_not_keep_out_those_behind_it(spark):
     assert bag(usage.groupBy("source").sum("taken").drop("source")) == {(900,): 6}
 
 
+def plain_draws(sizes, source_index, target, block_words):
+    """The epoch and the documents of each draw, for a source whose documents are far below its target."""
+    blocks, count = defaultdict(list), math.ceil(sum(sizes.values()) / block_words)
+    for doc_id, start in zip(sizes, accumulate(sizes.values(), initial=0), strict=False):
+        blocks[start // block_words].append(doc_id)
+
+    def permutation(epoch):
+        seed = spark_hash(np.int32(42), np.int32(source_index), np.int64(epoch))
+        return [blocks[feistel(turn, count, seed)] for turn in range(count)]
+
+    def fitting(order):
+        ends = accumulate(map(sizes.get, order))
+        return order[: len(list(takewhile(lambda end: end <= rest, ends)))]
+
+    epochs, rest = int(target // sum(sizes.values())), target % sum(sizes.values())
+    order = [doc_id for block in permutation(epochs) for doc_id in block]
+    order.append(order.pop(len(fitting(order))))
+    last = [[doc_id for doc_id in block if doc_id in fitting(order)] for block in permutation(epochs)]
+    while not last[-1]:
+        last.pop()
+    gap = rest - sum(map(sizes.get, fitting(order)))
+    closers = [(abs(sizes[n] - gap), n) for n in sizes.keys() - fitting(order) if sizes[n] < 2 * gap]
+    last[-1] += [doc_id for _, doc_id in sorted(closers)[:1]]
+    whole = [(epoch, block) for epoch in range(epochs) for block in permutation(epoch)]
+    return whole + [(epochs, block) for block in last]
+
+
+def test_shards_hold_the_permuted_blocks_that_the_tree_deals_them(spark):
+    sizes = [{n: 1 + n * n % 23 for n in range(source, 150, 3)} for source in range(3)]
+    rows = [(n, str(n % 3), "word " * size) for own in sizes for n, size in own.items()]
+    documents = frame_of(spark, "doc_id long, source string, text string", rows).coalesce(2)
+    mixture = mix_sources(documents, MixSettings(weights=[5, 2, 1], block_words=25, min_shards=5))
+
+    total = sum(sum(own.values()) for own in sizes)
+    draws = [plain_draws(own, n, total * (5, 2, 1)[n] / 8, 25) for n, own in enumerate(sizes)]
+    quotas = frame_of(spark, "source_index int, quota long", list(enumerate(map(len, draws))))
+    expected = Counter(
+        (share.shard, epoch, doc_id)
+        for share in split_quotas(quotas, 5, seed=42).collect()
+        for epoch, block in draws[share.source_index][share.first : share.first + share.blocks]
+        for doc_id in block
+    )
+    placed = sorted(mixture.rows().select("shard", "slot", "epoch", "doc_id").collect())
+    assert Counter((row.shard, row.epoch, row.doc_id) for row in placed) == expected
+    assert [row.doc_id for row in mixture.in_order().collect()] == [row.doc_id for row in placed]
+
+    places = defaultdict(list)
+    for row in placed:
+        places[row.doc_id].append(row[:2])
+    for row in mixture.usage().collect():
+        assert (row.places, row.taken) == (places[row.doc_id], len(places[row.doc_id]) * row.size)
+
+
 def test_the_mix_is_reproducible_and_every_shard_is_a_shuffled_share(corpus, documents, reordered):
     weights = {"hot": 3, "é": 1, None: 1, "absent": 9}
     settings = MixSettings(weights, share=0.5, block_words=64, min_shards=5)

@@ -7,9 +7,12 @@ from collections import Counter
 from itertools import chain
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from demandprep.llm import queries
 from demandprep.llm.pii import find_personal_data, redact_documents
+from demandprep.llm.quality import QualityRules, filter_documents
 from tests.llm.odd_corpus import table_of
 from tests.llm.support import bag
 from tests.support import frame_of
@@ -92,7 +95,7 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
         "call +1 (212) 555-0100": [("phone", 5, 22, 1.0)],
         "4111 1111 1111 1111 09/27": [("adjoining_card", 0, 19, 0.7)],
         "4111111111111112 5555555555554444": [("adjoining_card", 17, 33, 0.7)],
-        "order 4111111111111111 5555555555554445": [],
+        "order 4111111111111111 5555555555554445": [("adjoining_card", 6, 22, 0.4)],
         "version 1.2.3.4": [("ip", 8, 15, 0.3)],
         "1.2.3.4 is the client": [("ip", 0, 7, 1.0)],
         "a" * 500_000 + " " + "1" * 500_000: [],
@@ -125,6 +128,8 @@ def test_spans_are_masked_and_overlaps_count_once(spark):
         "﻿😀 +1 555 555 0100﻿ é a@b.c!": "﻿😀 [PHONE]﻿ é [EMAIL]!",
         "root@10.0.0.1.example and 10.0.0.2": "[EMAIL] and [IP]",
         "4111111111111111 5555555555554444": "[CARD] [CARD]",
+        "Your order was paid with 4111 1111 1111 1111 09/27": "Your order was paid with [CARD] 09/27",
+        "invoice 7 4111111111111111": "invoice 7 [CARD]",
         "+1 (212) 555-0100 192.0.2.100 4111111111111111": "[PHONE] [IP] [CARD]",
         "😀 a@b.c " * 5_000: "😀 [EMAIL] " * 5_000,
     }
@@ -140,3 +145,23 @@ def test_masking_touches_nothing_else_and_needs_no_python_or_shuffle(corpus, doc
     assert [len(text) == n_chars for _, text, n_chars in after - before] == [True, True]
     masked.explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_credentials_are_masked_by_their_prefix_or_after_a_word_that_names_them(spark):
+    # These credentials are made up for the test.
+    digest, cloud_key = "0123456789abcdef" * 2, "AKIA" + "X" * 16
+    cases = {
+        f'token = "{digest}"': 'token = "[SECRET]"',
+        f"release API_KEY={digest.upper()}": "release API_KEY=[SECRET]",
+        f"commit {digest}": f"commit {digest}",
+        f"the key word is {'long' * 10}": f"the key word is {'long' * 10}",
+        f"order {cloud_key}, ghp_{digest}.": "order [SECRET], [SECRET].",
+    }
+    assert [row.text for row in redact_documents(texts_of(spark, cases)).collect()] == list(cases.values())
+
+
+@pytest.mark.parametrize(("own", "expected"), [("'a'", "a"), ("array(1)", [1]), ("0Y", None), ("0", 200)])
+def test_a_length_column_is_updated_only_if_it_holds_whole_numbers(spark, own, expected):
+    documents = texts_of(spark, ["x" * 200]).withColumns({"source": F.lit("web"), "n_chars": F.expr(own)})
+    assert redact_documents(documents).first().n_chars == expected
+    assert filter_documents(documents, QualityRules(min_words=1)).first().n_chars == expected
