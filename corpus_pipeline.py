@@ -9,8 +9,8 @@ source is a value like any other.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandprep.llm import mixing, pii, quality, queries, simhash
-from demandprep.session import saved
+from demandprep.llm import mixing, packing, pii, quality, queries, simhash
+from demandprep.session import saved, work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +34,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source to its target. A document has a row, under its own id, for each time it is drawn.
 
-    Texts without words are never drawn, and each of several equal rows can be.
+    The rows come in the order of the shuffled shards. Texts without words are never drawn, and each of
+    several equal rows can be.
     """
-    return mixing.mix_sources(docs, queries.MIX).rows(with_places=False)
+    return mixing.mix_sources(docs, queries.MIX).in_order()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in a folder."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def training_shards(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the sequences that `run` plans, ids included, in shuffled shards; list the pieces read back."""
+    folder = work_folder(spark, output_dir)
+    queries.pack(_after(STAGES[:-1], spark, sf_dir)).write_shards(folder, queries.SHARDS)
+    return packing.stored_pieces(spark, folder)
+
+
+def _after(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = saved(stage(spark, docs, sf_dir))
     return docs
