@@ -5,12 +5,12 @@ from functools import partial
 
 import corpus_pipeline
 from demandprep.llm import queries
-from demandprep.session import concurrently
-from demandprep.session import saved
-from tests.llm.support import ids_of
+from demandprep.session import concurrently, saved
+from tests.llm.support import bag, ids_of
 
 DOCUMENT_JOBS = [
     corpus_pipeline.run,
+    corpus_pipeline.training_shards,
     queries.document_token_counts,
     queries.document_quality,
     queries.near_duplicates,
@@ -54,6 +54,19 @@ def test_each_stage_acts_on_what_the_last_kept(spark, corpus_dir, documents, wor
     assert packed == expected
 
 
+def test_the_stored_shards_hold_exactly_the_planned_pieces(spark, corpus_dir, tmp_path):
+    planned, stored = concurrently(
+        spark,
+        lambda: corpus_pipeline.run(spark, corpus_dir),
+        lambda: corpus_pipeline.training_shards(spark, corpus_dir, str(tmp_path / "shards")),
+    )
+    columns = ["sequence_id", "offset", "length", "doc_id", "piece", "ids_crc32"]
+    assert bag(stored, *columns) == bag(planned, *columns)
+    assert bag(stored, "is_intact").keys() == {(True,)}
+    places = sorted(bag(stored, "slot", "shard", "sequence_id"))
+    assert [place[:2] for place in places] == [divmod(n, queries.SHARDS) for n in range(len(places))]
+
+
 def test_no_documents_give_no_rows(spark, empty_dir):
     def rows(job):
         return job(spark, empty_dir).collect()
