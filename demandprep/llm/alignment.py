@@ -31,7 +31,9 @@ ALIGNMENT = (
     "a_places array<int>, b_places array<int>, id_pairs array<long>"
 )
 ID_BITS = 32
-TEXT_BYTES_PER_STEP = 2 << 20
+# A step needs about sixty times its text in arrays.
+TEXT_BYTES_PER_STEP = 512 << 10
+CACHE_BYTES = 32 << 20
 # What follows an id in ``groups``: within a side, after the A side, after a group, and at the end of a text.
 SEPARATORS = (",", "|", ";", "")
 
@@ -120,6 +122,7 @@ class Aligner:
             lambda chunk: [*a.encode(chunk), *(b_shift + number for number in b.encode(chunk))],
             pa.int32(),
             cut=a.by_chunks and b.by_chunks,
+            cache_bytes=CACHE_BYTES,
         )
 
     def align(self, texts: pa.Array, rule: str) -> Columns:
@@ -161,7 +164,7 @@ class Aligner:
     def _listed(self, a: Tokens, b: Tokens, a_groups: np.ndarray, b_groups: np.ndarray) -> pa.Array:
         """Each text's ids with their separators. A group lists its A ids, and then its B ids."""
         side_sizes = np.column_stack([np.diff(a_groups), np.diff(b_groups)]).ravel()
-        is_b = np.repeat(np.resize([False, True], len(side_sizes)), side_sizes)
+        is_b = np.repeat(np.tile([False, True], len(a_groups) - 1), side_sizes)
         labels = np.empty(len(is_b), np.int32)
         labels[~is_b], labels[is_b] = a.ids, b.ids
         labels *= len(SEPARATORS)
