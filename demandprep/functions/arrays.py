@@ -54,6 +54,16 @@ def nulls(count: Column | int) -> Column:
     return F.array_repeat(F.lit(None), count)
 
 
+def without_nan(values: Column) -> Column:
+    """Null for every NaN. That is the greatest of all doubles, so an array without it is not copied."""
+
+    def replaced(known: Column) -> Column:
+        cleared = F.transform(known, lambda value: F.nanvl(value, F.lit(None)))
+        return F.when(F.isnan(F.array_max(known)), cleared).otherwise(known)
+
+    return let(values, replaced)
+
+
 def fill_forward(values: Column, limit: int) -> Column:
     """Fill the first ``limit`` elements of each gap with the last value before the gap."""
 

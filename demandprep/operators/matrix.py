@@ -113,8 +113,8 @@ class SalesMatrix:
         return self.scan(StructType([field for field in self.frame.schema if field.name in wanted]))
 
     def _cells(self, columns: Sequence[str]) -> Column:
-        """The columns as an array of doubles. Cells that are still text are parsed in one loop."""
+        """The columns as an array of doubles or nulls. Cells that are still text are parsed in one loop."""
         quoted = ", ".join("`" + name.replace("`", "``") + "`" for name in columns)
         if self.frame.schema[columns[0]].dataType != STRING:
-            return F.expr(f"CAST(array({quoted}) AS array<double>)")
+            return arrays.without_nan(F.expr(f"CAST(array({quoted}) AS array<double>)"))
         return F.transform(F.expr(f"array({quoted})"), lambda cell: parse_as(cell, DOUBLE, "sales"))

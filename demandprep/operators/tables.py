@@ -48,6 +48,18 @@ def try_conform(frame: DataFrame, schema: StructType) -> DataFrame:
     return frame.select(*(found[f.name].try_cast(f.dataType).alias(f.name) for f in schema))
 
 
+def nan_as_null(frame: DataFrame) -> DataFrame:
+    """Null for every NaN, which other tools store for a missing number, but which Spark takes for a value."""
+    fractions = {name: kind for name, kind in frame.dtypes if kind in ("float", "double")}
+    return frame.withColumns({n: F.nanvl(f"`{n}`", F.lit(None).cast(kind)) for n, kind in fractions.items()})
+
+
+def ticks(frame: DataFrame, column: str) -> Column:
+    """A column as a number: timestamps in microseconds, dates in days, and numbers as they are."""
+    convert = {"timestamp": F.unix_micros, "date": F.unix_date}
+    return convert.get(dict(frame.dtypes)[column], F.col)(column)
+
+
 def require_schema(frame: DataFrame, schema: StructType, what: str) -> None:
     """Raise unless the frame has exactly the schema's columns, order and types."""
     expected = [(field.name, field.dataType.simpleString()) for field in schema]

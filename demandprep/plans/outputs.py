@@ -8,11 +8,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from demandprep import schemas
 from demandprep.errors import MissingOutputError
-from demandprep.operators.tables import named, require_schema, try_conform
+from demandprep.operators.tables import named, nan_as_null, require_schema, try_conform
+from demandprep.session import widen_shuffles
 from demandprep.sources import formats
 from demandprep.sources.inputs import RawInputs
 from demandprep.sources.storage import Location
@@ -85,6 +87,10 @@ class OutputFolder:
         self.require(output)
         return output.scan(self.spark, self.location(output).path, output.schema)
 
+    def read_flagged(self, output: Output) -> DataFrame:
+        """As for an `ExternalRun`, but no line that this library wrote is malformed."""
+        return self.read(output).withColumn(formats.MALFORMED, F.lit(False))
+
     def read_as_stored(self, output: Output) -> DataFrame:
         """Read a finished output with the columns in its files rather than the declared ones."""
         self.require(output)
@@ -125,27 +131,34 @@ class OutputFolder:
 class ExternalRun:
     """The outputs that another tool wrote: bare files or folders, without receipts. They are only read.
 
-    The features are Parquet, the pre-test profile and the selection headed CSV, and the folds JSON.
+    The features are Parquet, the pre-test profile and the selection headed CSV, and the folds JSON. A
+    comparison needs only the first two.
     """
 
     spark: SparkSession
     features: str
     sampling_profile: str
-    selected_series: str
-    folds: str
+    selected_series: str | None = None
+    folds: str | None = None
 
     def read_as_stored(self, output: Output) -> DataFrame:
         """Read an output with the columns in its files; those of text formats are text."""
         location = Location(self.spark, getattr(self, output.name))
-        if all(name.startswith(("_", ".")) for name in location.children()):
-            raise MissingOutputError(f"{location.path} is missing or empty")
+        if not location.path or all(name.startswith(("_", ".")) for name in location.children()):
+            raise MissingOutputError(f"{location.path or output.name} is missing or empty")
+        widen_shuffles(self.spark, location.size())
         if output is FEATURES:
             return formats.raw_parquet_scan(self.spark, location.path, "date")
         if output is FOLDS:
             texts = schemas.schema_of(**dict.fromkeys(output.schema.names, schemas.STRING))
             return formats.raw_json_scan(self.spark, location.path, texts)
-        return formats.csv_scan(self.spark, location.path, None)
+        return formats.lenient_csv_scan(self.spark, location.path)
 
     def read(self, output: Output) -> DataFrame:
-        """Read an output with its declared columns; an absent or unreadable value is null."""
-        return try_conform(self.read_as_stored(output), output.schema)
+        """Read an output with its declared columns; NaN and an absent or unreadable value are null."""
+        return self.read_flagged(output).drop(formats.MALFORMED)
+
+    def read_flagged(self, output: Output) -> DataFrame:
+        """Like `read`, with the column `formats.MALFORMED`: whether a CSV line was too short or too long."""
+        flagged = StructType([*output.schema, StructField(formats.MALFORMED, schemas.BOOLEAN)])
+        return nan_as_null(try_conform(self.read_as_stored(output), flagged))

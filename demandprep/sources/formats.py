@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection, Sequence
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from demandprep.errors import InputError
 from demandprep.functions.text import parse_as
+from demandprep.operators.tables import nan_as_null
 from demandprep.sources.storage import Location
 
 # RFC 4180 quoting, no trimming, and a header that must match in every file.
@@ -21,33 +23,38 @@ CSV_DIALECT = {
     "enforceSchema": False,
     "mode": "FAILFAST",
 }
+STORED_CSV = CSV_DIALECT | {"multiLine": True, "nullValue": "\0"}
 # What Spark puts in a table's folder: data files, partitions, and markers of finished or running writes.
 TABLE_ENTRY = re.compile(r"part-|\w+=|_SUCCESS|_temporary|\.spark-staging")
+MALFORMED = "_malformed"
 NANOSECONDS_PER_DAY = 86_400 * 10**9
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read Parquet with the declared schema, or else with the one in its files."""
+    """Read Parquet as it is stored, with the declared schema or else with the one in its files."""
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def raw_parquet_scan(spark: SparkSession, path: str, date_column: str) -> DataFrame:
-    """Read Parquet from outside with its own types, except that a zoneless timestamp may stand for a date.
+    """Read Parquet from outside with its own types, and with null for NaN.
 
-    Spark refuses to infer nanosecond timestamps, but reads them as the numbers that they are stored as.
+    Zoneless timestamps stand for dates if all are at midnight; otherwise they stay timestamps. Spark refuses
+    to infer those in nanoseconds, but reads them as the numbers that they are stored as.
     """
     lenient = spark.newSession()
     lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    table = parquet_scan(spark, path, lenient.read.parquet(path).schema)
-    stored_as, value = dict(table.dtypes).get(date_column), F.col(date_column)
-    if stored_as == "timestamp_ntz":
-        return table.withColumn(date_column, value.cast("date"))
-    first_file = Location(spark, unquote(table.inputFiles()[0]))
-    if f" {date_column} (TIMESTAMP(NANOS,false))" in first_file.parquet_schema():
-        day = F.lit(NANOSECONDS_PER_DAY)
-        days = F.call_function("div", value - F.pmod(value, day), day)
-        return table.withColumn(date_column, F.date_from_unix_date(days.cast("int")))
-    return table
+    table = nan_as_null(parquet_scan(spark, path, lenient.read.parquet(path).schema))
+    value, first_file = F.col(date_column), Location(spark, unquote(table.inputFiles()[0]))
+    if dict(table.dtypes).get(date_column) == "timestamp_ntz":
+        moment, is_midnight = value, value == value.cast("date").cast("timestamp_ntz")
+    elif f" {date_column} (TIMESTAMP(NANOS,false))" in first_file.parquet_schema():
+        elapsed = F.call_function("div", value - F.pmod(value, F.lit(1000)), F.lit(1000))
+        moment = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.lit(timedelta(microseconds=1)) * elapsed
+        is_midnight = value % NANOSECONDS_PER_DAY == 0
+    else:
+        return table
+    are_dates = table.where(~is_midnight).isEmpty()
+    return table.withColumn(date_column, moment.cast("date") if are_dates else moment)
 
 
 def parquet_sink(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -68,8 +75,17 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     """Read what `csv_sink` wrote: only an empty, unquoted field is null."""
-    options = CSV_DIALECT | {"multiLine": True, "nullValue": "\0"}
-    return spark.read.options(**options).csv(path, schema)
+    return spark.read.options(**STORED_CSV).csv(path, schema)
+
+
+def lenient_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read such CSV as text, without stopping at a line that has too few or too many fields.
+
+    A short line is padded with nulls and a long one is cut. The added column `MALFORMED` is true for both.
+    """
+    reader = spark.read.options(**STORED_CSV).options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED)
+    lines = reader.csv(path, reader.csv(path).schema.add(MALFORMED, "string"))
+    return lines.withColumn(MALFORMED, F.isnotnull(MALFORMED))
 
 
 def csv_sink(frame: DataFrame, path: str) -> None:

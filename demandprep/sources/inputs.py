@@ -12,6 +12,7 @@ from demandprep import schemas
 from demandprep.operators.days import DayAxis
 from demandprep.operators.histories import Histories
 from demandprep.operators.matrix import SalesMatrix
+from demandprep.operators.tables import nan_as_null
 from demandprep.session import widen_shuffles
 from demandprep.sources.formats import parquet_scan, raw_csv_scan
 from demandprep.sources.storage import Location
@@ -59,7 +60,7 @@ class RawInputs(ABC):
 
 @dataclass(frozen=True)
 class Tables(RawInputs):
-    """A folder with one ``<table>.parquet`` file or folder per table."""
+    """A folder with one ``<table>.parquet`` file or folder per table. NaN in them is a missing value."""
 
     spark: SparkSession
     folder: str
@@ -111,7 +112,9 @@ class Tables(RawInputs):
 
     def _scan(self, table: str, schema: StructType | None = None) -> DataFrame:
         widen_shuffles(self.spark, Location(self.spark, self.path(table)).size())
-        return parquet_scan(self.spark, self.path(table), schema)
+        rows = parquet_scan(self.spark, self.path(table), schema)
+        # The matrix has too many columns for that, and sees to its cells once they are in an array.
+        return nan_as_null(rows) if schema else rows
 
 
 @dataclass(frozen=True)

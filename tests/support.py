@@ -1,6 +1,7 @@
 """Helpers that build small inputs, and compare results with DuckDB and with expected rows."""
 
 import os
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
@@ -147,6 +148,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def bag_of(frame: DataFrame) -> Counter:
+    """How often each row occurs."""
+    return Counter(map(tuple, frame.collect()))
+
+
+def with_nan(table: pa.Table) -> pa.Table:
+    """The table as tools write it that have NaN for a missing number."""
+    filled = (part.fill_null(np.nan) if pa.types.is_floating(part.type) else part for part in table.columns)
+    return pa.table(list(filled), table.schema.names)
+
+
 def _comparable(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]

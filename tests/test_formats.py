@@ -1,7 +1,8 @@
 """File formats: exact round trips, CSV from outside, and received files."""
 
 import json
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,9 +16,9 @@ from demandprep.plans.outputs import CLEAN
 from demandprep.queries.updates import clean_received_sales, price_files_ingest
 from demandprep.queries.updates_sql import DELIVERED_CELLS
 from demandprep.sources import formats
-from demandprep.sources.inputs import CsvFiles
+from demandprep.sources.inputs import CsvFiles, Tables
 from demandprep.sources.received import PRICE_FILES, SALES_FILES
-from tests.support import assert_same_rows, frame_of, rows_of, run_sql
+from tests.support import assert_same_rows, frame_of, rows_of, run_sql, with_nan
 
 SAMPLE = schemas.schema_of(day=schemas.DATE, name=schemas.STRING, value=schemas.DOUBLE)
 TEXTS = ["", " padded ", "NA", 'a "quote", a comma', "back\\slash", "two\nlines", "#hash", "灯祭", None]
@@ -120,6 +121,22 @@ def test_only_a_zoneless_timestamp_may_stand_for_a_date(spark, tmp_path, stored_
     assert [row.date for row in found.collect()] == (dates if read_type == "date" else values.to_pylist())
 
 
+@pytest.mark.parametrize("unit", ["ns", "us"])
+def test_timestamps_that_are_not_all_at_midnight_are_no_dates(spark, tmp_path, unit):
+    moments = [datetime(2016, 3, 1), datetime(1969, 12, 31, 13, 0, 0, 1)]
+    pq.write_table(pa.table({"date": pa.array(moments, pa.timestamp(unit))}), tmp_path / "f.parquet")
+    assert rows_of(formats.raw_parquet_scan(spark, str(tmp_path), "date")) == sorted(zip(moments))
+
+
+def test_nan_in_the_raw_tables_is_missing(spark, odd_dir, tmp_path):
+    for path in Path(odd_dir).iterdir():
+        pq.write_table(with_nan(pq.read_table(path)), tmp_path / path.name)
+    tables, expected = Tables(spark, str(tmp_path)), Tables(spark, odd_dir)
+    assert_same_rows(tables.sales.melt(), expected.sales.melt())
+    assert_same_rows(tables.prices, expected.prices)
+    assert_same_rows(tables.feed, expected.feed)
+
+
 def test_cleaning_received_sales_accounts_for_every_accepted_cell(spark, odd_dir, tmp_path):
     clean = clean_received_sales(spark, odd_dir, str(tmp_path))
     cells = f"FROM ({DELIVERED_CELLS}) LEFT JOIN retail_calendar USING (d)"

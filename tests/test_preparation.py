@@ -3,8 +3,11 @@
 import json
 import shutil
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from demandprep.queries.common_sql import PRE_TEST_PROFILE
 from demandprep.queries.preparation_sql import MODEL_FEATURE_TABLE
 from demandprep.settings import CleanSettings, RunSettings, SampleSettings
 from demandprep.sources.inputs import Tables
-from tests.support import assert_same_rows, file_versions, rows_of, run_sql
+from tests.support import assert_same_rows, file_versions, rows_of, run_sql, with_nan
 
 AFTER_CLEAN = ["features", "sampling_profile", "analysis_profile", "selected_series", "folds"]
 CHECKED = [FEATURES, SAMPLING_PROFILE, SELECTED_SERIES, FOLDS]
@@ -199,6 +202,26 @@ def test_the_single_files_of_another_tool_are_checked_as_they_are(spark, finishe
     assert file_versions(tmp_path) == before
 
 
+def test_nan_is_missing_and_broken_lines_and_times_of_day_are_violations(spark, finished_run, tmp_path):
+    own = finished_run.outputs
+    paths = [tmp_path / name for name in ("features.parquet", "profile.csv", "selection.csv")]
+    external = replace(finished_run, outputs=ExternalRun(spark, *map(str, paths), own.location(FOLDS).path))
+    features = with_nan(own.read(FEATURES).toArrow())
+    pq.write_table(features, paths[0])
+    for output, path in zip((SAMPLING_PROFILE, SELECTED_SERIES), paths[1:], strict=True):
+        own.read(output).toPandas().to_csv(path, index=False)
+    checks = (acceptance_checks(run.inputs, run.outputs, run.settings) for run in (external, finished_run))
+    assert_same_rows(*checks)
+
+    # The time of day, the long lines and the short lines are faults that are made up for the test.
+    afternoons = pc.add(features["date"].cast(pa.timestamp("ns")), timedelta(hours=13))
+    pq.write_table(features.set_column(0, "date", afternoons), paths[0])
+    for path in paths[1:]:
+        header, first, second, *others = path.read_text().splitlines()
+        path.write_text("\n".join([header, f"{first},more", second.rpartition(",")[0], *others]))
+    assert failed_checks(external) == {"schema": 1, "profile": 2, "sample_members": 2}
+
+
 def test_the_schema_audit_reads_the_stored_types(spark, run, finished_run, odd_dir):
     wrong = finished_run.outputs.read(FEATURES).withColumn("snap", F.col("snap").cast("int"))
     run.outputs.write(replace(FEATURES, schema=wrong.schema), wrong)
