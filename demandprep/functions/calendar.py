@@ -1,5 +1,7 @@
 """Expressions on dates and on the retail calendar's columns."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from demandprep.settings import SNAP_FLAGS
 
 SATURDAY = 5
 SECONDS_PER_DAY = 86_400
+QUARTER_DAYS = 91
 
 
 def flag(condition: Column) -> Column:
@@ -53,3 +56,29 @@ def period_end(first: Column, days: int, latest: Column) -> Column:
 def utc_date(moment: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+
+
+def quarter_of(date: Column) -> Column:
+    """The number of a date's period of 13 weeks, counted from 1970."""
+    return F.floor(F.unix_date(date) / QUARTER_DAYS).cast("int")
+
+
+def microseconds(duration: timedelta) -> int:
+    """A duration in the unit of timestamps."""
+    return duration // timedelta(microseconds=1)
+
+
+def duration_text(duration: timedelta) -> str:
+    """A duration as windows and watermarks take it."""
+    return f"{microseconds(duration)} microseconds"
+
+
+def shifted(moment: Column, duration: timedelta) -> Column:
+    """A timestamp after this much elapsed time. Adding an interval would follow the session's summer time."""
+    return F.timestamp_micros(F.unix_micros(moment) + microseconds(duration))
+
+
+def slot_of(moment: Column, width: timedelta) -> Column:
+    """The number of a timestamp's slot, when time from 1970 on is cut into slots of this width."""
+    elapsed, size = F.unix_micros(moment), F.lit(microseconds(width))
+    return F.call_function("div", elapsed - F.pmod(elapsed, size), size)
