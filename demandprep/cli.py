@@ -1,4 +1,4 @@
-"""The command line: prepare the data, check or inspect a finished run, or explore the raw data."""
+"""The command line: prepare the data, check, inspect or compare finished runs, or explore the raw data."""
 
 import argparse
 import logging
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandprep.errors import InputError, MissingOutputError
 from demandprep.plans.acceptance import acceptance_checks, inspect_outputs, preview_outputs
+from demandprep.plans.comparison import compare_runs
 from demandprep.plans.outputs import ExternalRun, OutputFolder
 from demandprep.plans.preparation import ALL_STEPS, STEPS, Preparation
 from demandprep.plans.report import write_exploration_report
 from demandprep.session import build_session
 from demandprep.settings import CleanSettings, RunSettings, SampleSettings, SplitSettings
+from demandprep.sources.formats import stored
 from demandprep.sources.inputs import CsvFiles, RawInputs, Tables
 from demandprep.sources.storage import Location
 
@@ -23,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, which is 1 if an output or a check is at fault."""
+    """Run a command and return its exit status: 1 if an output or a check is at fault, or runs differ."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -54,6 +56,16 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> bool:
     return all(map(_show, [inspect_outputs(outputs), *preview_outputs(outputs)]))
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> bool:
+    old, new = (
+        ExternalRun(spark, *files) if files else OutputFolder(spark, folder)
+        for folder, files in ((options.old, options.old_files), (options.new, options.new_files))
+    )
+    differences = stored(compare_runs(old, new), (Location(spark, options.output) / "differences").path)
+    _show(differences.groupBy("artifact", "changed_columns").count().orderBy("artifact", "changed_columns"))
+    return differences.isEmpty()
+
+
 def _explore(spark: SparkSession, options: argparse.Namespace) -> bool:
     folder = Location(spark, options.output) / "exploration"
     write_exploration_report(_inputs(spark, options), folder)
@@ -110,6 +122,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_inputs(check, required=True)
     _add_settings(check)
 
+    compare = add_command("compare", _compare, "store the feature and profile rows by which two runs differ")
+    for side in ("old", "new"):
+        run = compare.add_mutually_exclusive_group(required=True)
+        run.add_argument(f"--{side}", metavar="FOLDER", help=f"the outputs of the {side} run")
+        run.add_argument(f"--{side}-files", nargs=2, metavar=("FEATURES", "PROFILE"), help="or its files")
+
     add_command("inspect", _inspect, "list the columns and first rows of the stored features and profiles")
     _add_inputs(add_command("explore", _explore, "store the exploration report"), required=True)
     return parser

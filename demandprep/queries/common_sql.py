@@ -75,13 +75,13 @@ FROM ({priced(capped(cells), prices)})
 """
 
 
-def flagged(cells: str) -> str:
+def flagged(cells: str, prices: str = DISTINCT_PRICES) -> str:
     """The clean table of the cells with calendar flags."""
     return f"""
 SELECT date, item_id, store_id, sales, sell_price, month(date)::TINYINT AS month,
        (isodow(date) - 1)::TINYINT AS day_of_week, (event_name_1 IS NOT NULL)::TINYINT AS is_holiday,
        (isodow(date) >= 6)::TINYINT AS is_weekend, coalesce({OWN_SNAP_FLAG} = 1, false)::TINYINT AS snap
-FROM ({clean(cells)})
+FROM ({clean(cells, prices)})
 """
 
 
@@ -103,12 +103,12 @@ HISTORY_FEATURES = f"""
 """
 
 
-def features(cells: str) -> str:
+def features(cells: str, prices: str = DISTINCT_PRICES) -> str:
     """The feature table of the cells."""
     return f"""
 SELECT date, item_id, store_id, sales::DOUBLE AS sales, day_of_week, month, is_holiday, is_weekend, snap,
        sell_price::DOUBLE AS sell_price, {HISTORY_FEATURES}
-FROM ({flagged(cells)})
+FROM ({flagged(cells, prices)})
 """
 
 

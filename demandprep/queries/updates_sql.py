@@ -158,7 +158,7 @@ LEFT JOIN ({SALES_UPSERT}) USING (item_id, store_id, date)
 
 _FIRST_CELL = f"SELECT min(date) FROM ({DATED_CELLS})"
 _CORRECTED_HISTORY = corrected_cells(_FIRST_CELL, f"SELECT max(date) FROM ({DATED_CELLS})")
-_EXTENDED_HISTORY = corrected_cells(_FIRST_CELL, f"SELECT max(date) FROM ({SALES_UPSERT})")
+EXTENDED_HISTORY = corrected_cells(_FIRST_CELL, f"SELECT max(date) FROM ({SALES_UPSERT})")
 _DIFFERS = " OR ".join(
     f"abs(fresh.{name} - stored.{name}) > 1e-9 OR (fresh.{name} IS NULL) <> (stored.{name} IS NULL)"
     for name in ("sales", "rolling_7", "rolling_28", "lag_7", "lag_14", "lag_28")
@@ -166,7 +166,7 @@ _DIFFERS = " OR ".join(
 
 FEATURE_REFRESH = f"""
 SELECT fresh.*, IF(stored.date IS NULL, 'inserted', 'updated') AS outcome
-FROM ({features(_EXTENDED_HISTORY)}) AS fresh
+FROM ({features(EXTENDED_HISTORY)}) AS fresh
 LEFT JOIN ({MODEL_FEATURE_TABLE}) AS stored USING (item_id, store_id, date)
 WHERE stored.date IS NULL OR {_DIFFERS}
 """
