@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demandprep.errors import InputError
 from demandprep.functions import arrays
+from demandprep.functions.calendar import QUARTER_DAYS
 from demandprep.functions.text import nullify_sentinel
 from demandprep.schemas import EVENT_COLUMNS
 
@@ -144,6 +145,10 @@ class DayAxis:
         """The calendar months, keyed by ``100 * year + month``."""
         return self._periods(lambda day: 100 * day.date.year + day.date.month)
 
+    def quarters(self) -> list[Period]:
+        """The periods of 13 weeks, keyed as by `quarter_of`."""
+        return self._periods(lambda day: (day.date - date(1970, 1, 1)).days // QUARTER_DAYS)
+
     def _periods(self, key_of: Callable[[Day], int]) -> list[Period]:
         groups = ((key, list(days)) for key, days in groupby(self, key_of))
         return [Period(key, self.position(days[0].date), len(days)) for key, days in groups]

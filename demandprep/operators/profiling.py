@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandprep.functions import arrays
-from demandprep.functions.numeric import demand_type, percent, sample_std, variation
+from demandprep.functions.numeric import demand_type, percent, sample_std, total, variation
 from demandprep.operators.histories import Histories
 from demandprep.operators.tables import aggregate_rows, evaluated_once, record, slice_by
 from demandprep.schemas import SERIES_KEY
@@ -32,6 +32,49 @@ def scoped_profiles(daily: DataFrame, cutoff: date, position: Column | None = No
     return aggregate_rows(daily, profiles, SERIES_KEY).where(F.col("total_days") > 0)
 
 
+def quarterly_moments(daily: DataFrame) -> DataFrame:
+    """Per series, ``moments``: for each ``quarter`` of its daily rows, what `pooled_statistics` needs."""
+    sales = F.col("sales")
+    moments = record(
+        quarter=F.col("quarter"),
+        days=F.count("*"),
+        zeros=F.count_if(sales == 0),
+        observed=F.count(sales),
+        units=total(sales),
+        variance=F.var_pop(sales),
+    )
+    quarters = daily.groupBy(*SERIES_KEY, "quarter").agg(moments.alias("moments"))
+    return quarters.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_list("moments")).alias("moments"))
+
+
+def pooled_statistics(series: DataFrame) -> DataFrame:
+    """Add the level, spread, sparsity and demand type of all quarters in a series' ``moments`` together.
+
+    Spreads are pooled around the common mean (Chan, Golub and LeVeque, 1979), so no sums cancel.
+    """
+
+    def squares_around(mean: Column) -> Column:
+        def of_quarter(own: Column) -> Column:
+            offset = F.try_divide(own["units"], own["observed"]) - mean
+            return own["observed"] * (own["variance"] + offset * offset)
+
+        return arrays.sum_present(F.transform("moments", of_quarter))
+
+    fields = ("days", "zeros", "observed", "units")
+    days, zeros, observed, units = (arrays.sum_present(F.col("moments")[name]) for name in fields)
+    mean = F.try_divide(units, observed)
+    return series.withColumns(
+        {
+            "total_days": days.cast("bigint"),
+            "mean_sales": mean,
+            "std_sales": F.when(observed > 1, F.sqrt(arrays.let(mean, squares_around) / (observed - 1))),
+            "zero_ratio": zeros / days,
+            "missing_ratio": (days - observed) / days,
+            "demand_type": demand_type(zeros / days),
+        }
+    )
+
+
 def with_demand_type(cleaned: Histories, cutoff: date) -> Histories:
     """Add the ``demand_type`` of the pre-test profile, without building and joining that."""
     sales = cleaned.sales_before(cutoff)

@@ -9,7 +9,7 @@ from demandprep import schemas
 from demandprep.queries.common import output_location
 from demandprep.sources.inputs import Tables
 from demandprep.sources.storage import Location
-from demandprep.streaming import prices, reports, views
+from demandprep.streaming import activity, prices, reports, silence, views
 from demandprep.streaming.jobs import arrivals
 
 
@@ -49,7 +49,7 @@ def stream_series_stats(
 ) -> DataFrame:
     """Keep every series' level, spread and demand type current on top of its history."""
     tables, folder = Tables(spark, data_dir), output_location(spark, output_dir) / "live_stats"
-    return views.series_stats(_feed(tables), tables, folder).catch_up()
+    return views.series_stats(_feed(tables), tables, folder).catch_up().drop("moments")
 
 
 def stream_lag_features(
@@ -77,5 +77,29 @@ def stream_report_lateness(
     return job.catch_up().drop("total_delay_days")
 
 
+def stream_report_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each store's reports in the last 24 hours, every six hours, with state that expires."""
+    folder = output_location(spark, output_dir) / "report_rates"
+    return activity.report_rates(_feed(Tables(spark, data_dir)), folder).catch_up().drop("late_arrivals")
+
+
+def stream_silent_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raise an alert when a series has sent nothing for over three days, and close it on its next report."""
+    tables, folder = Tables(spark, data_dir), output_location(spark, output_dir) / "silent_series"
+    return silence.silent_series(_feed(tables), tables, folder).catch_up()
+
+
+def stream_upload_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group each store's reports into uploads with no pause over 30 minutes, and say what each covers."""
+    folder = output_location(spark, output_dir) / "upload_sessions"
+    return activity.upload_sessions(_feed(Tables(spark, data_dir)), folder).catch_up()
+
+
+def stream_report_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pair each report with every one that restates its series and day within three days."""
+    folder = output_location(spark, output_dir) / "report_corrections"
+    return activity.report_corrections(_feed(Tables(spark, data_dir)), folder).catch_up()
+
+
 def _feed(tables: Tables) -> DataFrame:
     return arrivals(Location(tables.spark, tables.path("sales_feed")), schemas.FEED)

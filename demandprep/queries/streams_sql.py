@@ -79,3 +79,49 @@ FROM (
 )
 GROUP BY ALL
 """
+
+STREAM_REPORT_RATES = """
+SELECT store_id, time_bucket(INTERVAL 6 HOUR, reported_at) - back * INTERVAL 6 HOUR AS window_start,
+       window_start + INTERVAL 24 HOUR AS window_end, count(*) AS reports,
+       count(*) - count(sales) AS empty_reports, count(*) / 24 AS reports_per_hour
+FROM (SELECT DISTINCT * FROM sales_feed WHERE store_id IS NOT NULL), range(4) AS slides(back)
+GROUP BY store_id, window_start
+"""
+
+STREAM_SILENT_SERIES = f"""
+WITH marks AS (
+  SELECT item_id, store_id, mark, bool_or(is_report) AS is_report
+  FROM (
+    SELECT item_id, store_id, reported_at AS mark, true AS is_report FROM ({USABLE_REPORTS})
+    UNION ALL
+    SELECT item_id, store_id, unnest((SELECT [min(reported_at), max(reported_at)] FROM sales_feed)), false
+    FROM sales_wide
+  )
+  GROUP BY ALL
+)
+SELECT item_id, store_id, lag(mark) OVER (PARTITION BY item_id, store_id ORDER BY mark) AS silent_since,
+       silent_since + INTERVAL 72 HOUR AS alert_at, IF(is_report, mark, NULL) AS resumed_at
+FROM marks QUALIFY mark > alert_at
+"""
+
+STREAM_UPLOAD_SESSIONS = """
+WITH paused AS (
+  SELECT *, reported_at > lag(reported_at) OVER in_store + INTERVAL 30 MINUTE AS opens
+  FROM (SELECT DISTINCT * FROM sales_feed WHERE store_id IS NOT NULL)
+  WINDOW in_store AS (PARTITION BY store_id ORDER BY reported_at)
+)
+SELECT store_id, min(reported_at) AS session_start, max(reported_at) AS session_end, count(*) AS reports,
+       count(DISTINCT item_id) AS item_count, count(DISTINCT d) AS day_count
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY store_id ORDER BY reported_at) AS n FROM paused)
+GROUP BY store_id, n
+"""
+
+STREAM_REPORT_CORRECTIONS = """
+WITH reports AS (SELECT DISTINCT * FROM sales_feed)
+SELECT reports.report_id, later.report_id AS correction_id, item_id, store_id, d,
+       reports.reported_at, later.reported_at AS corrected_at,
+       reports.sales, later.sales AS corrected_sales, later.sales - reports.sales AS sales_change
+FROM reports JOIN reports AS later USING (item_id, store_id, d)
+WHERE (later.reported_at, later.report_id) > (reports.reported_at, reports.report_id)
+  AND later.reported_at <= reports.reported_at + INTERVAL 72 HOUR
+"""

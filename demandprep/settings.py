@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from importlib import resources
 
 REGULAR = "regular"
@@ -122,6 +122,28 @@ class SplitSettings:
         return cls.from_json(resources.files(__package__).joinpath("config/split.json").read_text())
 
 
+@dataclass(frozen=True)
+class FeedSettings:
+    """The durations by which the feed is watched. A job must keep those of its first start.
+
+    ``late_after`` changes only the cost: streams keep that much of the feed in state, and look up stored
+    reports for one that is further behind.
+    """
+
+    session_gap: timedelta = timedelta(minutes=30)
+    silence_limit: timedelta = timedelta(days=3)
+    correction_within: timedelta = timedelta(days=3)
+    rate_window: timedelta = timedelta(hours=24)
+    rate_slide: timedelta = timedelta(hours=6)
+    late_after: timedelta = timedelta(days=2)
+
+    def __post_init__(self) -> None:
+        if any(value <= timedelta(0) or value % timedelta(seconds=1) for value in vars(self).values()):
+            raise ValueError("every duration must be a whole number of seconds, at least 1")
+        if self.rate_slide > self.rate_window:
+            raise ValueError("windows must not slide by more than their length")
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """Everything a preparation run can be told. The pre-test profile ends where the test starts."""

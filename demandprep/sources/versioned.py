@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from demandprep.errors import MissingOutputError
 from demandprep.operators.joins import broadcast_if_few
 from demandprep.operators.tables import conform, latest_per_key, union_all, union_labelled
-from demandprep.schemas import INT, SERIES_KEY, schema_of
+from demandprep.schemas import BOOLEAN, INT, SERIES_KEY, schema_of
 from demandprep.session import checkpointed, small_table
 from demandprep.sources.formats import parquet_scan, parquet_sink
 from demandprep.sources.storage import Location
@@ -30,14 +30,16 @@ FOLD_EVERY = 8
 WHOLE_TABLE_EVERY = 512
 MARKER = "_COMMITTED"
 
-# Periods repeat after this many, so that stray days or weeks can't scatter a table over countless folders.
-PERIODS = 32
 BUCKETS = 1024
-# For each kind of time key, its period of about three months.
-QUARTERS = {
-    "date": "unix_date(date) DIV 91",
-    "wm_yr_wk": "wm_yr_wk DIV 100 * 4 + wm_yr_wk % 100 DIV 14",
-    "d": "try_cast(regexp_substr(d, '[0-9]+') AS INT) DIV 91",
+# For each kind of time key, the number of its period, a quarter or a day, and after how many periods repeat.
+# That keeps stray days or weeks from scattering a table over countless folders.
+PERIODS = {
+    "date": ("unix_date(date) DIV 91", 32),
+    "wm_yr_wk": ("wm_yr_wk DIV 100 * 4 + wm_yr_wk % 100 DIV 14", 32),
+    "d": ("try_cast(regexp_substr(d, '[0-9]+') AS INT) DIV 91", 32),
+    "quarter": ("quarter", 32),
+    "window_start": ("unix_seconds(window_start) DIV 86400 DIV 91", 32),
+    "report_date": ("unix_date(report_date)", 512),
 }
 
 
@@ -45,7 +47,7 @@ QUARTERS = {
 class VersionedTable:
     """A table with one row per value of ``keys``; without keys, a table that is appended to.
 
-    ``period_key`` names the column, one of `QUARTERS`, by which a table that is looked up by time is divided.
+    ``period_key`` names the column, one of `PERIODS`, by which a table that is looked up by time is divided.
     """
 
     location: Location
@@ -127,8 +129,8 @@ class VersionedTable:
         """A row's ``period`` and ``bucket``, as far as they follow from these of its columns."""
         places = {}
         if self.period_key in columns:
-            quarter = F.coalesce(F.expr(QUARTERS[self.period_key]), F.lit(0))
-            places["period"] = F.pmod(quarter, F.lit(PERIODS)).cast("int")
+            number, cycle = PERIODS[self.period_key]
+            places["period"] = F.pmod(F.coalesce(F.expr(number), F.lit(0)), F.lit(cycle)).cast("int")
         if set(SERIES_KEY) <= set(columns):
             places["bucket"] = F.pmod(F.xxhash64(*SERIES_KEY), F.lit(BUCKETS)).cast("int")
         return places
@@ -183,6 +185,48 @@ class VersionedTable:
         return self.location / f"v{version}"
 
 
+@dataclass(frozen=True)
+class RevisableTable:
+    """A `VersionedTable` with keys from which rows can be withdrawn: a marked row hides earlier ones."""
+
+    location: Location
+    schema: StructType
+    keys: Sequence[str]
+
+    def version(self) -> int | None:
+        return self._marked.version()
+
+    def has(self, version: int) -> bool:
+        return self._marked.has(version)
+
+    def read(self) -> DataFrame:
+        return self._standing(self._marked.read())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        return self._standing(self._marked.lookup(wanted))
+
+    def commit(self, rows: DataFrame, version: int | None = None) -> None:
+        self._marked.commit(rows.withColumn("is_withdrawn", F.lit(False)), version)
+
+    def replace(self, stale: DataFrame, fresh: DataFrame, version: int | None = None) -> None:
+        """In one commit, withdraw the stored rows ``stale`` and insert ``fresh``, except those in both."""
+        row, is_fresh = F.struct(*self.schema.names), F.col("is_fresh")
+        both = union_labelled("is_fresh", {False: stale, True: conform(fresh, self.schema)})
+        paired = both.groupBy(*self.keys).agg(
+            F.max(F.when(is_fresh, row)).alias("fresh"), F.max(F.when(~is_fresh, row)).alias("stale")
+        )
+        changes = paired.where("NOT fresh <=> stale").withColumn("row", F.coalesce("fresh", "stale"))
+        self._marked.commit(changes.select("row.*", F.isnull("fresh").alias("is_withdrawn")), version)
+
+    @property
+    def _marked(self) -> VersionedTable:
+        schema = StructType([*self.schema, *schema_of(is_withdrawn=BOOLEAN)])
+        return VersionedTable(self.location, schema, self.keys)
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("is_withdrawn")).select(*self.schema.names)
+
+
 def _span(version: int) -> int:
     """How many commits a version holds, its own included."""
     return FOLD_EVERY * _span(version // FOLD_EVERY) if version % FOLD_EVERY == 0 else 1

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from demandprep.errors import MissingOutputError
+from demandprep.operators.tables import nan_as_null
 from demandprep.session import is_local, set_if_unset
 from demandprep.sources.formats import parquet_scan, parquet_sink
 from demandprep.sources.storage import Location
-from demandprep.sources.versioned import VersionedTable
+from demandprep.sources.versioned import RevisableTable, VersionedTable
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 COPY_GROUPS = 64
@@ -37,18 +38,19 @@ def arrivals(source: Location, schema: StructType, files_per_batch: int | None =
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     if source.is_file():
         # Spark streams from a folder or from a pattern, so a pattern stands in for the file.
-        return reader.parquet(f"{source.path[:-1]}[{source.path[-1]}]")
-    return reader.parquet(source.path)
+        return nan_as_null(reader.parquet(f"{source.path[:-1]}[{source.path[-1]}]"))
+    return nan_as_null(reader.parquet(source.path))
 
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, *id_columns: str) -> DataFrame:
     """Each id's row once, in the batch in which it first arrives, however late a copy comes.
 
-    The state holds nothing but ids. Copies are first dropped within salted groups, so that a row that is
-    repeated all over the input reaches its own task only a few times.
+    The state holds nothing but ids. If one of their columns has a watermark, ids behind it are evicted, and
+    rows behind it dropped. Copies are first dropped within salted groups, so that a row that is repeated all
+    over the input reaches its own task only a few times.
     """
     salted = stream.withColumn("salt", F.spark_partition_id() % COPY_GROUPS)
-    return salted.dropDuplicates([id_column, "salt"]).drop("salt").dropDuplicates([id_column])
+    return salted.dropDuplicates([*id_columns, "salt"]).drop("salt").dropDuplicates(list(id_columns))
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,8 @@ class StreamJob:
     folder: Location
     stream: DataFrame
     apply: Callable[[DataFrame, int], None]
-    result: VersionedTable
+    result: VersionedTable | RevisableTable
+    output_mode: str = "update"
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with the arguments of Spark's ``trigger``."""
@@ -70,7 +73,7 @@ class StreamJob:
         if self.result.version() and not checkpoint.exists():
             raise MissingOutputError(f"{checkpoint.path} is gone, so new batches would be taken for old ones")
         writer = (
-            self.stream.writeStream.outputMode("update")
+            self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.path)
             .foreachBatch(self._land_and_apply)
             .trigger(**trigger)
@@ -98,8 +101,8 @@ class StreamJob:
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, keep state on disk, in partitions that leave room to grow.
 
-    Late rows always count, so there is no watermark and the state outgrows any heap. Its number of
-    partitions is fixed at the first start, when a cluster may have few of its later executors.
+    Even a few days of a large feed outgrow any heap. The number of partitions is fixed at the first start,
+    when a cluster may have few of its later executors.
     """
     partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else MIN_STATE_PARTITIONS)
     defaults = {

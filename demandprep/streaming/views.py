@@ -14,8 +14,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from demandprep.functions.calendar import quarter_of
 from demandprep.functions.numeric import total
 from demandprep.operators import features, profiling, reports
 from demandprep.operators.days import DayAxis
@@ -29,13 +30,14 @@ from demandprep.schemas import (
     DAY_KEY,
     DOUBLE,
     FEATURES,
+    INT,
     PROFILE,
     SERIES_KEY,
     STRING,
     schema_of,
 )
 from demandprep.session import checkpointed
-from demandprep.settings import FULL, LAGS, LOOKBACK_DAYS, ROLLING_WINDOWS
+from demandprep.settings import LAGS, LOOKBACK_DAYS, ROLLING_WINDOWS
 from demandprep.sources.inputs import RawInputs
 from demandprep.sources.storage import Location
 from demandprep.sources.versioned import VersionedTable
@@ -51,7 +53,11 @@ STORE_TOTALS = schema_of(
     units=DOUBLE,
 )
 STATISTICS = ["total_days", "mean_sales", "std_sales", "zero_ratio", "missing_ratio", "demand_type"]
-SERIES_STATS = StructType([PROFILE[name] for name in (*SERIES_KEY, *STATISTICS)])
+MOMENTS = schema_of(quarter=INT, days=BIGINT, zeros=BIGINT, observed=BIGINT, units=DOUBLE, variance=DOUBLE)
+SERIES_STATS = StructType(
+    [*(PROFILE[name] for name in (*SERIES_KEY, *STATISTICS)), *schema_of(moments=ArrayType(MOMENTS))]
+)
+SERIES_QUARTER = [*SERIES_KEY, "quarter"]
 LAG_FEATURES = StructType([FEATURES[name] for name in (*DAY_KEY, "sales", *ROLLING_WINDOWS, *LAGS)])
 
 
@@ -76,18 +82,36 @@ def store_daily_totals(feed: DataFrame, inputs: RawInputs, folder: Location) ->
 
 
 def series_stats(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJob:
-    """Keep every series' level, spread and demand type, over its history and its reported days."""
-    history = inputs.histories()
-    series = _stored_once(history.frame.select(*SERIES_KEY, SALES), folder / "series")
+    """Keep every series' level, spread and demand type, over its history and its reported days.
+
+    A series keeps the ``moments`` of each quarter, and its history is stored by quarter. So a batch reads and
+    counts only the quarters in which it has reports, however long the histories are.
+    """
+    history, days = inputs.histories(), inputs.days
+    own_days = F.slice(SALES, F.col("day_no") + 1, "days").alias(SALES)
+    quarters = history.by_period(days.quarters()).withColumnRenamed("key", "quarter")
+    cells = _stored_once(quarters.select(*SERIES_QUARTER, "day_no", own_days), folder / "cells", "quarter")
+    series = _stored_once(inputs.sales.series().select(*SERIES_KEY), folder / "series")
+
+    def daily(stored: DataFrame) -> DataFrame:
+        unpacked = stored.select("*", F.posexplode_outer(SALES).alias("offset", "sales"))
+        date = days.date_at(F.col("day_no") + F.col("offset"))
+        return unpacked.select(*SERIES_QUARTER, date.alias("date"), "sales")
+
     view = VersionedTable(folder / "series_stats", SERIES_STATS, SERIES_KEY)
-    view.load(profiling.series_profile(replace(history, frame=series.read()).daily(), FULL))
+    view.load(profiling.pooled_statistics(profiling.quarterly_moments(daily(cells.read()))))
 
     def statistics(current: DataFrame) -> DataFrame:
-        days = _corrected(history, series, history.days.whole_calendar(), current).daily()
-        counted = history.days.holds(F.col("date")) | F.isnotnull("report")
-        return profiling.series_profile(days.where(counted), FULL)
+        stored_days = daily(cells.lookup(current.select(*SERIES_QUARTER).distinct()))
+        both = union_labelled("is_report", {False: stored_days, True: current.select(*stored_days.columns)})
+        counted = latest_per_key(both.repartition(*SERIES_KEY), DAY_KEY, ["is_report"])
+        recounted = profiling.quarterly_moments(counted).withColumnRenamed("moments", "recounted")
+        kept = F.filter("moments", lambda own: ~F.array_contains("recounted.quarter", own["quarter"]))
+        joined = join_series(recounted, view.lookup(distinct_series(current)), "inner")
+        updated = joined.withColumn("moments", F.sort_array(F.concat(kept, "recounted")))
+        return profiling.pooled_statistics(updated)
 
-    return _maintain(view, SERIES_KEY, statistics, feed, series, history.days, folder)
+    return _maintain(view, SERIES_QUARTER, statistics, feed, series, days, folder)
 
 
 def lag_features(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJob:
@@ -109,8 +133,8 @@ def lag_features(feed: DataFrame, inputs: RawInputs, folder: Location) -> Stream
     return _maintain(view, SERIES_KEY, lagged, feed, series, known, folder)
 
 
-def _stored_once(rows: DataFrame, location: Location) -> VersionedTable:
-    table = VersionedTable(location, rows.schema)
+def _stored_once(rows: DataFrame, location: Location, period_key: str | None = None) -> VersionedTable:
+    table = VersionedTable(location, rows.schema, period_key=period_key)
     table.load(rows)
     return table
 
@@ -131,11 +155,13 @@ def _maintain(
     folder: Location,
 ) -> StreamJob:
     """A job that upserts what ``derive`` makes of all current reports of the touched groups."""
-    period_key = "date" if "date" in group else None
-    current = VersionedTable(folder / "current_reports", CURRENT_REPORTS, DAY_KEY, period_key)
+    period_key = next((name for name in ("date", "quarter") if name in group), None)
+    added = {"quarter": quarter_of(F.col("date"))} if period_key == "quarter" else {}
+    schema = StructType([*CURRENT_REPORTS, *schema_of(**dict.fromkeys(added, INT))])
+    current = VersionedTable(folder / "current_reports", schema, DAY_KEY, period_key)
 
     def apply(batch: DataFrame, version: int) -> None:
-        latest = checkpointed(reports.latest_reports(batch, days))
+        latest = checkpointed(reports.latest_reports(batch, days).withColumns(added))
         arrived = join_series(latest, series.lookup(distinct_series(latest)), "left_semi")
         stored = current.lookup(latest.select(*group).distinct())
         both = union_labelled("is_stored", {False: arrived, True: stored})

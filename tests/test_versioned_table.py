@@ -12,7 +12,7 @@ from demandprep.operators import joins
 from demandprep.schemas import INT, schema_of
 from demandprep.session import small_table
 from demandprep.sources import versioned
-from demandprep.sources.versioned import VersionedTable
+from demandprep.sources.versioned import RevisableTable, VersionedTable
 from tests.support import FIRST_DATE, calendar_of, rows_of
 
 SCHEMA = schema_of(key=INT, value=INT)
@@ -101,3 +101,15 @@ def test_a_look_up_of_one_day_opens_only_its_own_period(spark, folder, tmp_path,
     assert rows_of(found) == [("I", "S", FIRST_DATE)]
     found.explain("formatted")
     assert "EqualTo(bucket," in capsys.readouterr().out
+
+
+def test_withdrawn_rows_stay_gone_and_unchanged_ones_are_not_written_again(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
+    table = RevisableTable(folder, SCHEMA, ["key"])
+    table.commit(rows((1, 10), (2, 20), (3, None), (4, 40)))
+    table.commit(rows((6, 60)))
+    table.replace(rows((1, 10), (2, 20), (3, None)), rows((2, 21), (3, None), (5, 50)))
+    assert rows_of(spark.read.parquet((folder / "v3").path), "key") == [(1,), (2,), (5,)]
+    table.replace(rows((6, 60)), rows())
+    assert rows_of(table.read()) == [(2, 21), (3, None), (4, 40), (5, 50)]
+    assert rows_of(table.lookup(rows((1, 0), (2, 0)).select("key"))) == [(2, 21)]
