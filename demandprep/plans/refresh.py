@@ -1,31 +1,33 @@
 """Keep the stored feature table up to date with new days and corrections, without ever reading it.
 
-The table is a function of the raw history and the reports so far. A refresh logs the reports that are news,
-cleans the affected series with and without them, and writes the rows in which the two differ.
+The table is a function of the raw history and the reports so far. A refresh logs the reports that are news
+and applies them to a short summary of each series, so a new day costs the same however long the history is.
+Only a series with an old correction or with moved fences is cleaned again as a whole.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandprep import schemas
-from demandprep.functions.numeric import one_is_null
-from demandprep.operators import cleaning, features
-from demandprep.operators.histories import BY_DAY, SALES, Histories
-from demandprep.operators.joins import distinct_series, named_in
-from demandprep.operators.reports import REPORT_ORDER, corrected_sales
-from demandprep.operators.tables import evaluated_once, latest_per_key
+from demandprep.operators import cleaning, features, revisions
+from demandprep.operators.days import DayAxis
+from demandprep.operators.histories import Histories
+from demandprep.operators.joins import named_in
+from demandprep.operators.reports import REPORT_ORDER
+from demandprep.operators.tables import conform, latest_per_key, union_all
 from demandprep.plans.updates import INSERTED, UPDATED
-from demandprep.schemas import DAY_KEY, INT, STRING
-from demandprep.session import checkpointed, small_table
+from demandprep.schemas import DAY_KEY, INT, SERIES_KEY, STRING
+from demandprep.session import checkpointed, concurrently, saved, small_table
 from demandprep.settings import CleanSettings
+from demandprep.sources.formats import parquet_scan, parquet_sink
 from demandprep.sources.storage import Location
-from demandprep.sources.versioned import VersionedTable
+from demandprep.sources.versioned import INITIAL_LOAD, VersionedTable
 
-TOLERANCE = 1e-9
+LAST_DATE = "_LAST_DATE"
 # ``refresh`` is the version of the feature table from which on a report counts.
 REPORT_LOG = StructType([*schemas.CURRENT_REPORTS, *schemas.schema_of(refresh=INT)])
 CHANGES = StructType([*schemas.FEATURES, *schemas.schema_of(outcome=STRING)])
@@ -33,7 +35,10 @@ CHANGES = StructType([*schemas.FEATURES, *schemas.schema_of(outcome=STRING)])
 
 @dataclass(frozen=True)
 class LiveFeatures:
-    """A feature table and its log of reports. History, prices and settings must stay those of its `load`."""
+    """A feature table and its log of reports. History, prices and settings must stay those of its `load`.
+
+    Each version of the table has its summaries in ``summaries/v<number>``; only the latest are read again.
+    """
 
     folder: Location
     raw: Histories
@@ -51,39 +56,52 @@ class LiveFeatures:
         return VersionedTable(self.folder / "report_log", REPORT_LOG, period_key="date")
 
     def load(self) -> None:
-        """Store the features of the raw history, unless the table exists already."""
-        self.table.load(features.features_of(cleaning.clean_histories(self.raw, self.prices, self.settings)))
+        """Store the features of the raw history and what refreshes start from, unless the table exists."""
+        if self.table.version() is not None:
+            return
+        raw, prices, settings = self.raw, self.prices, self.settings
+        upcoming = raw.days.between(revisions.summary_days(raw.days, settings).first, date.max)
+        recent = prices.where(F.col("wm_yr_wk") >= min(day.week for day in upcoming))
+        summaries = revisions.first_summaries(raw, prices, settings)
+        concurrently(
+            self.folder.spark,
+            lambda: parquet_sink(conform(recent, schemas.PRICES), self._recent_prices),
+            lambda: self._store_summaries(summaries, INITIAL_LOAD, raw.days.last),
+        )
+        self.table.load(features.features_of(cleaning.clean_histories(raw, prices, settings)))
 
     def refresh(self, current: DataFrame) -> DataFrame:
         """Add current reports to the earlier ones, and return the rows that this inserted or updated.
 
-        Reports that are known or outdated cost only their look-up. Corrections cost their own series, and
-        new days all series. A refresh that stops after logging its reports is completed by the next.
+        Reports that are known or outdated cost only their look-up. The table's commit comes last, so a
+        refresh that stops anywhere before it is completed by the next.
         """
-        version = self.table.next_version()
+        spark, version = self.folder.spark, self.table.next_version()
         self._log_news(checkpointed(current), version)
-        is_pending, history_end = F.col("refresh") >= version, F.lit(self.raw.days.last)
-        state = self.log.read().agg(
-            F.count_if(is_pending),
-            F.greatest(F.max(F.when(~is_pending, F.col("date"))), history_end),
-            F.greatest(F.max("date"), history_end),
-        )
-        pending, stored_end, new_end = state.first()
-        if not pending:
-            return small_table(self.folder.spark, [], CHANGES)
-
-        raw, prices, logged = self.raw, self.prices, self.log.read()
-        if new_end == stored_end:
-            corrected = checkpointed(distinct_series(logged.where(is_pending)))
-            raw = raw.transform(lambda series: named_in(series, corrected))
-            prices, logged = named_in(prices, corrected), self.log.lookup(corrected)
-        report = F.struct(*REPORT_ORDER, "sales")
-        reported = logged.groupBy(*DAY_KEY).agg(
-            F.max(F.when(~is_pending, report)).alias("before"), F.max(report).alias("after")
+        pending = self.log.read().where(F.col("refresh") >= version)
+        (last_reported,) = pending.agg(F.max("date")).first()
+        if last_reported is None:
+            return small_table(spark, [], CHANGES)
+
+        summaries = self._summaries(version - 1)
+        stored_last = summaries.days.last
+        days = self._days_until(max(stored_last, last_reported))
+        news = checkpointed(latest_per_key(pending.where(days.holds(F.col("date"))), DAY_KEY, REPORT_ORDER))
+        prices = parquet_scan(spark, self._recent_prices, schemas.PRICES)
+        recent = revisions.revise_summaries(summaries, news, days.last, prices, self.settings)
+        recent = recent.transform(saved)
+        revised = [recent.transform(lambda series: series.where("is_exact"))]
+        unsettled = recent.frame.where(~F.col("is_exact")).select(*SERIES_KEY)
+        if not unsettled.isEmpty():
+            revised.append(self._revise_whole(unsettled, days, stored_last, version))
+
+        outcome = F.when(F.col("date") > stored_last, INSERTED).otherwise(UPDATED)
+        following = union_all(revisions.summaries_of(part, self.settings) for part in revised)
+        changes, _ = concurrently(
+            spark,
+            lambda: saved(union_all(map(revisions.changed_rows, revised)).withColumn("outcome", outcome)),
+            lambda: self._store_summaries(following, version, days.last),
         )
-        extended = raw.over(raw.days.between(raw.days.first, new_end))
-        series = extended.with_rows("reports", reported, ["before", "after"])
-        changes = checkpointed(_changed_rows(self._cleaned_both_ways(series, prices, stored_end), stored_end))
         self.table.commit(changes, version)
         return changes
 
@@ -95,35 +113,28 @@ class LiveFeatures:
         if not news.isEmpty():
             self.log.commit(news)
 
-    def _cleaned_both_ways(self, series: Histories, prices: DataFrame, stored_end: date) -> Histories:
-        """The series as they are now, with the ``stored_sales`` that the table holds for them.
+    def _revise_whole(self, series: DataFrame, days: DayAxis, stored_last: date, version: int) -> Histories:
+        report = F.struct(*REPORT_ORDER, "sales")
+        before = F.max(F.when(F.col("refresh") < version, report)).alias("before")
+        reports = self.log.lookup(series).groupBy(*DAY_KEY).agg(before, F.max(report).alias("after"))
+        raw = self.raw.transform(lambda histories: named_in(histories, series)).over(days)
+        prices = named_in(self.prices, series)
+        return revisions.revise_histories(raw, reports, stored_last, prices, self.settings).transform(saved)
+
+    def _summaries(self, version: int) -> Histories:
+        location = self.folder / "summaries" / f"v{version}"
+        days = self._days_until(date.fromisoformat((location / LAST_DATE).read_text()))
+        rows = parquet_scan(location.spark, location.path, StructType.fromDDL(revisions.SUMMARY))
+        return replace(self.raw, frame=rows, days=revisions.summary_days(days, self.settings))
+
+    def _store_summaries(self, summaries: DataFrame, version: int, last: date) -> None:
+        location = self.folder / "summaries" / f"v{version}"
+        parquet_sink(summaries, location.path)
+        (location / LAST_DATE).write_text(last.isoformat())
+
+    def _days_until(self, last: date) -> DayAxis:
+        return self.raw.days.between(self.raw.days.first, last)
 
-        A single report can move a series' fences and with them any of its days, so both are whole.
-        """
-        before, after = (corrected_sales(F.col("reports" + BY_DAY)[name]) for name in ("before", "after"))
-        stored_days = series.days.position(stored_end) + 1
-        both = series.with_columns({SALES: F.slice(before, 1, stored_days), "raw_now": after})
-        both = both.transform(lambda rows: rows.drop("reports" + BY_DAY))
-        earlier = cleaning.clean_sales(both, self.settings)
-        now = earlier.with_columns({"stored_sales": F.col(SALES), SALES: F.col("raw_now")})
-        return cleaning.clean_histories(now, prices, self.settings)
-
-
-def _changed_rows(cleaned: Histories, stored_end: date) -> DataFrame:
-    """Features only look back, so a series is unpacked from its first new or revised sales on."""
-    revised = F.zip_with(SALES, "stored_sales", lambda new, old: ~new.eqNullSafe(old))
-    first_revised = F.nullif(F.array_position(revised, True), F.lit(0)).cast("int") - 1
-    marked = cleaned.with_columns({"first_change": F.least(first_revised, F.size("stored_sales"))})
-    marked = marked.transform(evaluated_once)
-    rows = features.features_of(marked, since=F.col("first_change"), extra=["stored_sales", "day_no"])
-
-    stored = {"sales": F.get("stored_sales", "day_no"), **features.history_features("stored_sales")}
-    rows = rows.withColumns({f"old_{name}": value for name, value in stored.items()})
-    differs = F.greatest(*(_differs(F.col(name), F.col(f"old_{name}")) for name in stored))
-    outcome = F.when(F.col("date") > stored_end, INSERTED).when(differs, UPDATED)
-    judged = evaluated_once(rows.select(*schemas.FEATURES.names, outcome.alias("outcome")))
-    return judged.dropna(subset=["outcome"])
-
-
-def _differs(new: Column, old: Column) -> Column:
-    return one_is_null(new, old) | (F.abs(new - old) > TOLERANCE)
+    @property
+    def _recent_prices(self) -> str:
+        return (self.folder / "recent_prices").path
