@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandprep.models import occurrence, price_regression, segments, selection, smoothing
+from demandprep.models.hierarchy import hierarchy_errors
 from demandprep.models.least_squares import INTERCEPT, Moments, moments_by
 from demandprep.operators.histories import PRICES, SALES
 from demandprep.operators.prices import with_prices
@@ -258,3 +259,20 @@ def test_the_price_model_learns_from_every_horizon_before_the_origin(spark):
     series = histories_of(spark, sales).with_columns({"demand_type": F.lit("regular")})
     priced = with_prices(series, prices, carry_forward=True).checkpointed()
     assert price_regression.fit(priced, origin, horizon)["regular"].train_rows == origin - horizon
+
+
+def test_hierarchy_errors_of_two_series_by_hand(spark):
+    # In 28 training days one series sells 1 and 3 by turns at a price of 1, the other 4 and 0 at 3.
+    series = histories_of(spark, [1, 3] * 14 + [4, 7], [4, 0] * 14 + [4, 0])
+    price = F.when(F.col("item_id") == "0", 1.0).otherwise(3.0)
+    labels = {"cat_id": F.lit("C"), "dept_id": F.lit("D")}
+    series = series.with_columns(labels | {PRICES: F.array_repeat(price, 30)})
+    split = SplitSettings(FIRST_DATE + timedelta(28), FIRST_DATE + timedelta(29), horizon=2, step=2)
+    errors = {row[1:3]: row[3:] for row in hierarchy_errors(series, split).collect()}
+
+    # Daily changes are 2 and 4, and 2 for the total. Revenues are 56 and 168, so the weights are 1 to 3.
+    assert len(errors) == 24
+    assert errors["item", "lag_14"] == pytest.approx((2, 224, ((9 + 16) / 2) ** 0.5 / 2 / 4))
+    assert errors["item", "rolling_28"] == pytest.approx((2, 224, (((4 + 25) / 2) ** 0.5 / 2 + 3 / 2) / 4))
+    assert errors["all", "lag_14"] == pytest.approx((1, 224, ((9 + 16) / 2) ** 0.5 / 2))
+    assert errors["store_dept", "rolling_28"] == pytest.approx((1, 224, ((16 + 9) / 2) ** 0.5 / 2))
