@@ -22,6 +22,7 @@ from demandprep.llm.tables import look_up
 from demandprep.llm.tasks import Batches, Columns, map_batches, slices, split_bytes, utf8
 from demandprep.llm.tokenizer import ChunkMapper
 from demandprep.llm.vocabulary import Vocabulary, read_vocabulary
+from demandprep.operators.tables import named
 from demandprep.session import saved
 
 # Two tokens are linked if they share a byte, if they end at the same byte, or if they are in the same group.
@@ -34,6 +35,8 @@ ID_BITS = 32
 # A step needs about sixty times its text in arrays.
 TEXT_BYTES_PER_STEP = 512 << 10
 CACHE_BYTES = 32 << 20
+# Spark reads thousands of stored rows at a time, so a row holds only this many links of a text.
+LINKS_PER_PIECE = 128
 # What follows an id in ``groups``: within a side, after the A side, after a group, and at the end of a text.
 SEPARATORS = (",", "|", ";", "")
 
@@ -61,9 +64,9 @@ def align_documents(documents: DataFrame, a_path: str, b_path: str, rule: str =
 
 @dataclass(frozen=True)
 class LinkCounts:
-    """Saved alignments, and the number of links in them that hold each pair of ids."""
+    """Alignments that are saved in pieces, and the number of links in them that hold each pair of ids."""
 
-    alignments: DataFrame
+    pieces: DataFrame
     counts: DataFrame
 
     def lexicon(self) -> DataFrame:
@@ -77,14 +80,12 @@ class LinkCounts:
 
         ``n_best`` of its ``n_links`` have a best pair of ids, and ``count_sum`` adds up their pairs' counts.
         """
-        links = self.alignments.select("alignment_id", F.explode("id_pairs").alias("pair"))
-        totals = (
-            look_up(links, self.counts, ["pair"], "inner", spread_by="alignment_id")
-            .groupBy("alignment_id")
-            .agg(F.count("*").alias("n_links"), F.count_if("is_best").alias("n_best"), F.sum("links"))
-            .withColumnRenamed("sum(links)", "count_sum")
-        )
-        scored = self.alignments.drop("id_pairs").join(totals.hint("merge"), "alignment_id", "left")
+        links = self.pieces.select("alignment_id", F.explode("id_pairs").alias("pair"))
+        counted = look_up(links, self.counts, ["pair"], "inner", spread_by="alignment_id")
+        sums = {"n_links": F.count("*"), "n_best": F.count_if("is_best"), "count_sum": F.sum("links")}
+        totals = counted.groupBy("alignment_id").agg(*named(sums))
+        rows = self.pieces.dropna(subset="row").select("alignment_id", "row.*")
+        scored = rows.join(totals.hint("merge"), "alignment_id", "left")
         return scored.fillna(0, totals.columns).drop("alignment_id")
 
 
@@ -93,12 +94,20 @@ def count_links(alignments: DataFrame) -> LinkCounts:
 
     Each task counts its own links first, so a frequent pair is no hot key.
     """
-    alignments = saved(alignments.withColumn("alignment_id", F.monotonically_increasing_id()))
-    links = alignments.select(F.explode("id_pairs").alias("pair"))
+    first, others = F.col("first_link"), F.struct(*alignments.drop("id_pairs").columns)
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("id_pairs"), F.lit(1)), F.lit(LINKS_PER_PIECE))
+    piece = {"row": F.when(first == 1, F.col("row")), "id_pairs": F.slice("id_pairs", first, LINKS_PER_PIECE)}
+    pieces = saved(
+        alignments.select(others.alias("row"), "id_pairs")
+        .withColumn("alignment_id", F.monotonically_increasing_id())
+        .withColumn("first_link", F.explode_outer(firsts))
+        .select("alignment_id", *named(piece))
+    )
+    links = pieces.select(F.explode("id_pairs").alias("pair"))
     counts = saved(links.groupBy("pair").agg(F.count("*").alias("links")))
     # A window holds the pairs of one B id, so no more than A has ids.
     most = F.expr(f"max(links) OVER (PARTITION BY pair % {1 << ID_BITS})")
-    return LinkCounts(alignments, saved(counts.withColumn("is_best", F.col("links") == most)))
+    return LinkCounts(pieces, saved(counts.withColumn("is_best", F.col("links") == most)))
 
 
 @dataclass(frozen=True)
