@@ -158,7 +158,9 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
     deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
     rows = model.apply(vectors).withColumn("deviation", deviation)
-    return rows.select("*", F.posexplode("whitened").alias("place", "value")).select(
+    # The outer form keeps the optimizer from whitening every vector again for an emptiness test.
+    entries = rows.select("*", F.posexplode_outer("whitened").alias("place", "value"))
+    return entries.dropna(subset="place").select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),
