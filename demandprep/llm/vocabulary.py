@@ -40,8 +40,9 @@ class Vocabulary:
 
     @classmethod
     def _of_json(cls, definition: dict) -> Vocabulary:
-        if (definition["decoder"] or {}).get("type") != "ByteLevel":
-            raise InputError("the tokens of this tokenizer are not byte-level, so they can't be aligned")
+        marks_words = any(map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        if marks_words or (definition["decoder"] or {}).get("type") != "ByteLevel":
+            raise InputError("the tokens of this tokenizer don't spell out bytes, so they can't be aligned")
         plain = [token for token in definition["added_tokens"] if not token["special"]]
         entries = definition["model"]["vocab"].items()
         spelled = {n: entry.translate(BYTE_OF_LETTER).encode("latin-1", "replace") for entry, n in entries}

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tests.support import bag_of
+
 FRAGMENTS = [
     *("a", "A", "the", "é", "É", "ß", "Σ", "́", "😀", "1", "23"),
     *(" ", "  ", "\n", "\r", "\t", "\x1c", "\x85", " ", " ", "​", "　"),
@@ -21,7 +23,7 @@ tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) |
 
 def bag(frame: DataFrame, *columns: str) -> Counter:
     """How often each row occurs."""
-    return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+    return bag_of(frame.select(*columns) if columns else frame)
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:

@@ -122,9 +122,17 @@ def test_no_documents_give_no_alignments(spark, empty_dir):
     assert queries.aligned_tokens(spark, empty_dir).collect() == []
 
 
-def test_a_tokenizer_without_bytes_is_refused():
-    with pytest.raises(InputError, match="not byte-level"):
-        Vocabulary.of(b'{"decoder": {"type": "WordPiece"}}')
+def test_a_tokenizer_that_marks_words_is_refused():
+    with pytest.raises(InputError, match="spell out bytes"):
+        Vocabulary.of(Path(tokenizer_path(queries.WORD_TOKENIZER)).read_bytes())
+
+
+def test_a_model_that_needs_whole_texts_is_aligned_alike(aligner, paths, corpus, monkeypatch):
+    monkeypatch.setattr("demandprep.llm.vocabulary._spans_chunks", lambda _: True)
+    a, b = (Vocabulary.of(Path(path).read_bytes()) for path in paths)
+    texts = pa.array([f" {row['text']}".encode() for row in corpus if row["text"]])
+    assert not b.by_chunks
+    assert pa.table(Aligner(a, b).align(texts, OVERLAP)) == pa.table(aligner.align(texts, OVERLAP))
 
 
 def test_a_sparse_product_equals_the_dense_one(monkeypatch):
