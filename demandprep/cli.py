@@ -58,7 +58,7 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> bool:
     old, new = (
-        ExternalRun(spark, *files) if files else OutputFolder(spark, folder)
+        ExternalRun(spark, *files) if files else OutputFolder(spark, folder).bare_files()
         for folder, files in ((options.old, options.old_files), (options.new, options.new_files))
     )
     differences = stored(compare_runs(old, new), (Location(spark, options.output) / "differences").path)

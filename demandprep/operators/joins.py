@@ -74,7 +74,7 @@ class HashFilter:
 
     A hash sets four bits of one 64-bit cell. There are at most `MAX_FILTER_CELLS`, so the filter can be
     broadcast however many hashes it holds: more of them only let more other rows through. That is about one
-    in 2,000 up to two million hashes, and one in 30 at sixteen million.
+    in 4,000 up to two million hashes, and one in 30 at sixteen million.
     """
 
     cells: DataFrame

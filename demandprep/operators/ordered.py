@@ -83,7 +83,7 @@ def with_dense_rank(frame: DataFrame, by: Sequence[str], value: str, name: str)
     parts = parts.withColumn("continues_tie", F.col("top") == F.lag("bottom").over(in_order))
     greater = F.sum("scores").over(in_order) - F.col("scores") - F.count_if("continues_tie").over(in_order)
     # Only the group with which a stretch opens can have rows before it, which bounds the broadcast.
-    offsets = parts.select("stretch", *GROUP, greater.alias("greater")).where(F.col("greater") > 0)
+    offsets = saved(parts.select("stretch", *GROUP, greater.alias("greater")).where(F.col("greater") > 0))
 
     within = F.dense_rank().over(Window.partitionBy("stretch", *GROUP).orderBy(score.desc()))
     ranked = rows.withColumn("within", within).join(F.broadcast(offsets), ["stretch", *GROUP], "left")

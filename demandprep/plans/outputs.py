@@ -96,6 +96,12 @@ class OutputFolder:
         self.require(output)
         return output.scan(self.spark, self.location(output).path, None)
 
+    def bare_files(self) -> ExternalRun:
+        """The finished features and pre-test profile, to be read as leniently as those of another tool."""
+        for output in (FEATURES, SAMPLING_PROFILE):
+            self.require(output)
+        return ExternalRun(self.spark, self.location(FEATURES).path, self.location(SAMPLING_PROFILE).path)
+
     def require(self, output: Output) -> None:
         """Raise unless the output is finished."""
         if not self._receipt(output):

@@ -1,7 +1,9 @@
 """Streams give the batch result however their input is cut up, and whenever they are stopped."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,29 +32,43 @@ def deliveries(odd_dir: str, table: str) -> list[pa.Table]:
     return [rows.slice(rows.num_rows // 4), rows.slice(0, rows.num_rows // 2 + 1)]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_survives_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path, monkeypatch, name):
-    table = "price_files" if name == "stream_price_files" else "sales_feed"
-    data_dir, inbox = tmp_path / "data", tmp_path / "data" / f"{table}.parquet"
-    shutil.copytree(odd_dir, data_dir, ignore=shutil.ignore_patterns(inbox.name))
-    inbox.mkdir()
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
+    """Run the selected jobs, several at a time, and stop each after one commit of its second batch."""
+    commit, stopping = VersionedTable.commit, set()
 
-    def catch_up():
-        return getattr(streams, name)(spark, str(data_dir), str(tmp_path / "out"))
+    def commit_then_stop(table, *arguments):
+        commit(table, *arguments)
+        if not stopping.isdisjoint(Path(table.location.path).parents):
+            raise OSError("stopped after the first commit")
 
-    def commit_then_stop(*arguments):
-        commit(*arguments)
-        raise OSError("stopped after the first commit")
+    def run(name, folder):
+        table = "price_files" if name == "stream_price_files" else "sales_feed"
+        data_dir, inbox = folder / "data", folder / "data" / f"{table}.parquet"
+        shutil.copytree(odd_dir, data_dir, ignore=shutil.ignore_patterns(inbox.name))
+        inbox.mkdir()
+        catch_up = partial(getattr(streams, name), spark, str(data_dir), str(folder / "out"))
 
-    first, second = deliveries(odd_dir, table)
-    pq.write_table(first, inbox / "1.parquet")
-    catch_up()
-    pq.write_table(second, inbox / "2.parquet")
-    commit = VersionedTable.commit
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after"):
-        patch.setattr(VersionedTable, "commit", commit_then_stop)
+        first, second = deliveries(odd_dir, table)
+        pq.write_table(first, inbox / "1.parquet")
         catch_up()
-    assert_same_rows(catch_up(), run_sql(odd_dir, getattr(streams_sql, name.upper())))
+        pq.write_table(second, inbox / "2.parquet")
+        stopping.add(folder)
+        with pytest.raises(StreamingQueryException, match="stopped after"):
+            catch_up()
+        stopping.remove(folder)
+        return catch_up().toArrow()
+
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = [item.callspec.params["name"] for item in users]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        patch.setattr(VersionedTable, "commit", commit_then_stop)
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_survives_a_stop_in_the_middle_of_a_batch(interrupted_runs, odd_dir, name):
+    assert_same_rows(interrupted_runs[name].result(), run_sql(odd_dir, getattr(streams_sql, name.upper())))
 
 
 def test_a_running_job_picks_up_files_and_quarantines_bad_lines_once(spark, odd_dir, odd_tables, tmp_path):
