@@ -108,6 +108,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         f"{STATE_STORE}.providerClass": ROCKSDB,
         f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Each operator has a store for every partition, and each would reserve megabytes of disk up front.
+        f"{STATE_STORE}.rocksdb.allowFAllocate": "false",
         "spark.sql.shuffle.partitions": str(partitions),
     }
     unset = set_if_unset(spark, defaults)
