@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandprep.operators.tables import named, ticks
+from demandprep.operators.tables import named, names_beside, record, require_same_ticks, ticks
 from demandprep.session import saved
 
 GROUP = ["group_hash", "group"]
 # At equal times, right rows take their turn before the left rows that ask, or in a strict join after them.
 BEFORE, ASKING, AFTER = range(3)
+# The passes of an as-of join, each with the sign of its times: looking ahead is looking back in negated time.
+PASSES = {"backward": {"earlier": 1}, "forward": {"later": -1}, "nearest": {"earlier": 1, "later": -1}}
 
 
 def in_stretches(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -24,6 +26,30 @@ def in_stretches(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return saved(ranged.withColumn("stretch", F.spark_partition_id()))
 
 
+def with_greatest_offer(asks: DataFrame, offers: DataFrame, strict: bool = False) -> DataFrame:
+    """Add to each ask the greatest ``offer`` of its ``group`` up to its ``time``, or before it if ``strict``.
+
+    That is null if there is none, as for a null time. Offers have just these three columns, none of them
+    null. Both tables are united and sorted, and one pass hands the offers on to the asks after them. So the
+    work is that of a sort, however many rows of both sides a group has.
+    """
+    offers = offers.withColumn("turn", F.lit(AFTER if strict else BEFORE))
+    united = asks.withColumn("turn", F.lit(ASKING)).unionByName(offers, allowMissingColumns=True)
+    # Keys are hashed after the union has given those of both sides one type.
+    events = in_stretches(united.withColumn("group_hash", F.xxhash64("group")), [*GROUP, "time", "turn"])
+
+    # Each stretch also gets the greatest offer of the last group that has one in the stretches before it.
+    last_offer = F.max(F.when(F.col("turn") != ASKING, F.struct(*GROUP, "offer", "time", "turn")))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    closing = events.groupBy("stretch").agg(last_offer.alias("last"))
+    opening = closing.withColumn("last", F.max("last").over(earlier)).dropna().select("stretch", "last.*")
+
+    so_far = Window.partitionBy("stretch", *GROUP).orderBy("time", "turn")
+    greatest = F.max("offer").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    passed = events.unionByName(opening, allowMissingColumns=True).withColumn("offer", greatest)
+    return passed.where(F.col("turn") == ASKING).select(*asks.columns, "offer")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -31,44 +57,43 @@ def asof_join(
     left_time: str,
     right_time: str,
     *,
+    direction: str = "backward",
     ties: Sequence[str] = (),
     strict: bool = False,
     tolerance: int | None = None,
 ) -> DataFrame:
-    """Give each left row the other columns of the latest right row with its keys ``by`` that is not later.
+    """Give each left row the other columns of the right row with its keys ``by`` that is closest in time.
 
-    They are null if there is none, as for a null key or time. If ``strict``, the right row must be earlier,
-    and with a ``tolerance`` by at most that many `ticks`. Among right rows of the same time, the greatest in
-    the columns ``ties`` wins, and then in all others.
+    By ``direction`` that is the latest one that is not later (backward), the earliest that is not earlier
+    (forward), or the closer of those two, and the earlier if they are equally close (nearest). The columns
+    are null if there is none, as for a null key or time. If ``strict``, the times must differ, and with a
+    ``tolerance`` by at most that many `ticks`. Among right rows of the same time, the greatest in the columns
+    ``ties`` wins, and then in all others. Right columns are named by `names_beside`.
 
-    Both tables are united and sorted, and one pass hands each right row on to the left rows after it. So the
-    work is that of a sort, however many rows of both sides a key has.
+    No pairs are formed: the work is one `with_greatest_offer`, or two for the nearest row.
     """
-    added = [name for name in right.columns if name not in by]
+    if direction not in PASSES:
+        raise ValueError(f"the direction must be one of {', '.join(PASSES)}")
+    require_same_ticks(left.select(left_time), right.select(right_time))
+    added = names_beside(left.columns, [name for name in right.columns if name not in by])
     match = F.struct(*ties, *(name for name in added if name not in ties))
-    turn = F.lit(AFTER if strict else BEFORE)
-    offers = right.dropna(subset=[*by, right_time]).select(
-        *_group(by), *named({"time": ticks(right, right_time), "turn": turn, "match": match})
-    )
-    asks = left.select(
-        *_group(by), *named({"time": ticks(left, left_time), "turn": F.lit(ASKING), "row": F.struct("*")})
-    )
-    order = [*GROUP, "time", "turn", "match"]
-    events = in_stretches(asks.unionByName(offers, allowMissingColumns=True), order)
-
-    # Each stretch also gets the last offer of all stretches before it.
-    last_offer = F.max(F.when(F.col("turn") != ASKING, F.struct(*order)))
-    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    closing = events.groupBy("stretch").agg(last_offer.alias("offer"))
-    opening = closing.withColumn("offer", F.max("offer").over(earlier)).dropna().select("stretch", "offer.*")
-
-    so_far = Window.partitionBy("stretch", *GROUP).orderBy("time", "turn", "match")
-    offer = F.when(F.col("turn") != ASKING, F.struct("time", "match"))
-    latest = F.last(offer, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    passed = events.unionByName(opening, allowMissingColumns=True).withColumn("offer", latest)
-    is_recent = F.lit(True) if tolerance is None else F.col("time") - F.col("offer.time") <= tolerance
-    matched = {name: F.when(is_recent, F.col("offer.match")[name]) for name in added}
-    return passed.where(F.col("turn") == ASKING).select("row.*", *named(matched))
+    group, offered_at = F.struct(*by).alias("group"), ticks(right, right_time)
+    known = right.dropna(subset=[*by, right_time])
+
+    asks = left.select(group, ticks(left, left_time).alias("asked_at"), F.struct("*").alias("row"))
+    for side, sign in PASSES[direction].items():
+        signed = F.lit(sign).cast("long")
+        time = signed * offered_at
+        offers = known.select(group, *named({"time": time, "offer": record(time=time, match=match)}))
+        passed = with_greatest_offer(asks.withColumn("time", signed * F.col("asked_at")), offers, strict)
+        offer = F.col("offer")
+        found = record(distance=F.col("time") - offer["time"], is_ahead=sign < 0, match=offer["match"])
+        asks = passed.select(*asks.columns, F.when(offer.isNotNull(), found).alias(side))
+
+    closest = F.array_min(F.array(*PASSES[direction]))
+    is_near = F.lit(True) if tolerance is None else closest["distance"] <= tolerance
+    matched = {free: F.when(is_near, closest["match"][name]) for name, free in added.items()}
+    return asks.select("row.*", *named(matched))
 
 
 def with_dense_rank(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

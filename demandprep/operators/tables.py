@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from demandprep.errors import SchemaError
 
+TICK_UNITS = {"timestamp": "microsecond", "timestamp_ntz": "microsecond", "date": "day"}
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, for ``select`` and ``agg``."""
@@ -55,11 +57,34 @@ def nan_as_null(frame: DataFrame) -> DataFrame:
 
 
 def ticks(frame: DataFrame, column: str) -> Column:
-    """A column as a number: timestamps in microseconds, dates in days, and numbers as they are."""
-    convert = {"timestamp": F.unix_micros, "date": F.unix_date}
+    """A column as a number: timestamps in microseconds, dates in days, and numbers as they are.
+
+    A timestamp without a zone is taken as UTC, whatever the session's zone.
+    """
+    convert = {"timestamp": F.unix_micros, "timestamp_ntz": _zoneless_micros, "date": F.unix_date}
     return convert.get(dict(frame.dtypes)[column], F.col)(column)
 
 
+def require_same_ticks(*times: DataFrame) -> None:
+    """Raise unless all columns of these tables count their `ticks` in one unit, and so can be compared."""
+    kinds = {kind for table in times for _, kind in table.dtypes}
+    if len({TICK_UNITS.get(kind) for kind in kinds}) > 1:
+        raise SchemaError(f"times of the types {', '.join(sorted(kinds))} can't be compared; cast them first")
+
+
+def names_beside(taken: Sequence[str], added: Sequence[str], suffix: str = "_right") -> dict[str, str]:
+    """A free name for each added column: its own, or else that with the suffix as often as it takes."""
+    names, clashing = {}, {name.lower() for name in taken}
+    used = clashing | {name.lower() for name in added}
+    for name in added:
+        free = name
+        while name.lower() in clashing and free.lower() in used:
+            free += suffix
+        names[name] = free
+        used.add(free.lower())
+    return names
+
+
 def require_schema(frame: DataFrame, schema: StructType, what: str) -> None:
     """Raise unless the frame has exactly the schema's columns, order and types."""
     expected = [(field.name, field.dataType.simpleString()) for field in schema]
@@ -124,3 +149,8 @@ def table_summary(frame: DataFrame) -> DataFrame:
             for position, (name, data_type) in enumerate(frame.dtypes, start=1)
         ),
     )
+
+
+def _zoneless_micros(column: str) -> Column:
+    elapsed = F.col(column) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (elapsed.cast("decimal(19, 6)") * 1_000_000).cast("long")

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
+from demandprep.errors import SchemaError
 from demandprep.operators import ordered
 from demandprep.operators.ordered import asof_join, with_dense_rank
 from tests.support import bag_of, frame_of, rows_of, with_fixed_partitions
@@ -59,6 +60,55 @@ def test_a_tolerance_counts_days_or_microseconds(spark, kind, start, tick):
     assert rows_of(joined, "n", "price") == [(-1, None), (0, 2.5), (2, 2.5), (3, None)]
 
 
+@pytest.mark.parametrize(
+    ("direction", "offers", "strict", "tolerance"),
+    [
+        ("forward", 300, False, None),
+        ("forward", 12, True, 9),
+        ("nearest", 30, False, 4),
+        ("nearest", 90, True, None),
+    ],
+)
+def test_each_row_gets_the_next_or_the_nearest_one(session, direction, offers, strict, tolerance):
+    left, right = random_rows(400, 1), random_rows(offers, 2)
+
+    def match(key, time):
+        known = [row[1:] for row in right if row[0] == key and None not in (key, time, row[1])]
+        on_side = [row for row in known if direction == "nearest" or row[0] >= time]
+        in_reach = [row for row in on_side if strict <= abs(time - row[0]) <= (tolerance or 99)]
+        return min(in_reach, key=lambda r: (abs(time - r[0]), r[0], -r[2], -r[1]), default=(None,) * 3)
+
+    joined = asof_join(
+        frame_of(session, "group string, time int, row int, offer int", left).coalesce(4),
+        frame_of(session, "group string, time int, time_right int, Offer int", right).coalesce(3),
+        *(["group"], "time", "time"),
+        direction=direction,
+        ties=["Offer"],
+        strict=strict,
+        tolerance=tolerance,
+    )
+    assert joined.columns[4:] == ["time_right_right", "time_right", "Offer_right"]
+    assert bag_of(joined) == Counter((*row, *match(*row[:2])) for row in left)
+
+
+def test_keys_of_different_widths_match_and_zoneless_times_are_utc(spark):
+    pacific = spark.newSession()
+    pacific.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    # Clocks in that zone skip this hour.
+    left = pacific.sql("SELECT 1 AS key, TIMESTAMP_NTZ '2016-03-13 02:30:00.000002' AS asked")
+    since = "timestamp_micros(unix_micros(TIMESTAMP '2016-03-13 02:30:00Z') + id) AS since"
+    right = pacific.range(5).selectExpr("1L AS key", since, "id")
+    assert rows_of(asof_join(left, right, ["key"], "asked", "since", tolerance=0), "id") == [(2,)]
+
+
+def test_times_in_different_units_and_unknown_directions_are_refused(spark):
+    rows = frame_of(spark, "key int, day date, moment timestamp", [])
+    with pytest.raises(SchemaError, match="date, timestamp"):
+        asof_join(rows, rows, ["key"], "day", "moment")
+    with pytest.raises(ValueError, match="direction"):
+        asof_join(rows, rows, ["key"], "day", "day", direction="sideways")
+
+
 def test_one_key_at_one_time_is_shared_among_many_windows(session, monkeypatch):
     cut, in_stretches = [], ordered.in_stretches
     monkeypatch.setattr(ordered, "in_stretches", lambda *given: cut.append(in_stretches(*given)) or cut[0])
