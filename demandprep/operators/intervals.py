@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.functions.calendar import microseconds, slot_of
-from demandprep.operators.joins import salted_join
-from demandprep.operators.tables import record, ticks
+from demandprep.operators.joins import tiled_join
+from demandprep.operators.ordered import with_greatest_offer
+from demandprep.operators.tables import named, names_beside, record, require_same_ticks, ticks
 from demandprep.session import saved
 
 
@@ -19,35 +20,48 @@ def interval_join(
     left_bounds: tuple[str, str],
     right_bounds: tuple[str, str],
     bin_width: int | None = None,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Every pair of a left and a right row with equal keys ``by`` whose intervals share a point, once.
 
     Bounds are inclusive, so a point is an interval whose bounds are the same column. A row with a null key
-    or bound, or that ends before it starts, matches nothing. The result has the columns of both sides.
+    or bound, or that ends before it starts, matches nothing. The result has the columns of both sides, the
+    right ones named by `names_beside`. With ``keep_unmatched``, a left row without a partner has nulls there.
 
     Intervals are listed under all bins of ``bin_width`` `ticks` that they touch and joined by bin, and a pair
     counts only in the bin in which its overlap starts. By default a bin is as wide as the mean interval,
-    which makes three entries for each on average at most. Crowded bins of the left side are shared among
-    tasks, so the side that can have them goes there.
+    which makes three entries for each on average at most. A bin that is crowded, on either side or on both,
+    is shared among tasks.
     """
-    added = [name for name in right.columns if name not in by]
-    left = saved(_intervals(left, by, left_bounds, left.columns))
-    right = saved(_intervals(right, by, right_bounds, added))
-    start, end = F.col("interval.start"), F.col("interval.end")
-    lengths = left.select(end - start).union(right.select(end - start)).toDF("length")
-    width = bin_width or lengths.agg(F.avg("length")).first()[0] or 1
-
-    def bin_of(point: Column) -> Column:
-        return F.floor(point / width)
-
-    def binned(side: DataFrame, name: str) -> DataFrame:
-        bins = F.explode(F.sequence(bin_of(start), bin_of(end)))
-        return side.select("group", bins.alias("bin"), F.col("interval").alias(name))
+    if bin_width is not None and bin_width <= 0:
+        raise ValueError("a bin needs a positive width")
+    require_same_ticks(left.select(*left_bounds), right.select(*right_bounds))
+    added = names_beside(left.columns, [name for name in right.columns if name not in by])
+    sides = _intervals(left, by, left_bounds, left.columns), _intervals(right, by, right_bounds, list(added))
+    partner = {free: F.col("right.row")[name] for name, free in added.items()}
+    pairs = _overlapping_pairs(*map(saved, sides), bin_width).select("left.row.*", *named(partner))
+    if not keep_unmatched:
+        return pairs
+    alone = _overlaps(left, right, by, left_bounds, right_bounds).where(~F.col("overlaps"))
+    return pairs.unionByName(alone.select("row.*"), allowMissingColumns=True)
+
+
+def with_overlap(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_bounds: tuple[str, str],
+    right_bounds: tuple[str, str],
+    name: str,
+) -> DataFrame:
+    """Add to each left row whether it has any partner in an `interval_join`, for a semi or an anti join.
 
-    pairs = salted_join(binned(left, "left"), binned(right, "right"), ["bin", "group"], "inner", "left")
-    shared_from, shared_to = F.greatest("left.start", "right.start"), F.least("left.end", "right.end")
-    once = pairs.where((shared_from <= shared_to) & (bin_of(shared_from) == F.col("bin")))
-    return once.select("left.row.*", "right.row.*")
+    It has one if, of the right intervals that start by its end, the one that ends last reaches its start. So
+    no pairs are formed, and the work is that of a sort even where everything overlaps.
+    """
+    require_same_ticks(left.select(*left_bounds), right.select(*right_bounds))
+    flagged = _overlaps(left, right, by, left_bounds, right_bounds)
+    return flagged.select(F.col("row").withField(name, F.col("overlaps")).alias("row")).select("row.*")
 
 
 def as_spans(events: DataFrame, by: Sequence[str], time: str) -> DataFrame:
@@ -69,6 +83,39 @@ def merge_spans(spans: DataFrame, by: Sequence[str], gap: timedelta) -> DataFram
     return slots.groupBy(*by, session).agg(*bounds).select(*by, "first_at", "last_at")
 
 
+def _overlapping_pairs(left: DataFrame, right: DataFrame, bin_width: int | None) -> DataFrame:
+    start, end = F.col("interval.start"), F.col("interval.end")
+    lengths = left.select(end - start).union(right.select(end - start)).toDF("length")
+    width = bin_width or lengths.agg(F.avg("length")).first()[0] or 1
+
+    def bin_of(point: Column) -> Column:
+        return F.floor(point / width)
+
+    def binned(side: DataFrame, name: str) -> DataFrame:
+        bins = F.explode(F.sequence(bin_of(start), bin_of(end)))
+        return side.select("group", bins.alias("bin"), F.col("interval").alias(name))
+
+    pairs = tiled_join(binned(left, "left"), binned(right, "right"), ["bin", "group"])
+    shared_from, shared_to = F.greatest("left.start", "right.start"), F.least("left.end", "right.end")
+    return pairs.where((shared_from <= shared_to) & (bin_of(shared_from) == F.col("bin")))
+
+
+def _overlaps(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_bounds: tuple[str, str],
+    right_bounds: tuple[str, str],
+) -> DataFrame:
+    """Each left ``row``, and whether it ``overlaps`` any right one."""
+    start, end = (ticks(left, name) for name in left_bounds)
+    asks = left.select(*named({"group": F.struct(*by), "time": end, "start": start, "row": F.struct("*")}))
+    known = _intervals(right, by, right_bounds, list(right_bounds[:1]))
+    offers = known.select("group", "interval.start", "interval.end").toDF("group", "time", "offer")
+    reaches = (F.col("start") <= F.col("time")) & (F.col("start") <= F.col("offer"))
+    return with_greatest_offer(asks, offers).select("row", reaches.eqNullSafe(True).alias("overlaps"))
+
+
 def _intervals(rows: DataFrame, by: Sequence[str], bounds: tuple[str, str], kept: list[str]) -> DataFrame:
     start, end = (ticks(rows, name) for name in bounds)
     interval = record(start=start, end=end, row=F.struct(*kept)).alias("interval")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.operators.days import DayAxis
+from demandprep.operators.tables import union_labelled
 from demandprep.schemas import SERIES_KEY
 from demandprep.session import saved
 
@@ -68,6 +69,33 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, sp
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner merge join of stored tables in which a key may be hot on either side, or on both.
+
+    Each side of a key is dealt into slices as in `salted_join`, and every slice meets every slice of the
+    other side in a tile of its own. A row is copied only as often as the other side has slices, so a key that
+    is hot on one side alone copies just its few partners. The same count bounds the broadcast.
+    """
+    key_types = left.select(*keys).union(right.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types)).alias("key_hash")
+    sides, count = {"left_slice": left, "right_slice": right}, F.col("count")
+    hashes = union_labelled("side", {name: side.select(key_hash) for name, side in sides.items()})
+    crowded = saved(hashes.groupBy("key_hash", "side").count().where(count > MIN_SLICE_ROWS))
+    (crowd,) = crowded.agg(F.sum(count)).first()
+    slice_rows = max(MIN_SLICE_ROWS, (crowd or 0) / MAX_HOT_KEYS)
+    by_side = crowded.where(count > slice_rows).groupBy("key_hash").pivot("side", list(sides))
+    hot = F.broadcast(by_side.agg(F.max(F.ceil(count / slice_rows))))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        slices = {name: F.coalesce(name, F.lit(1)) for name in sides}
+        dealt = F.pmod(F.xxhash64(*sides[own].columns, F.spark_partition_id()), slices[own])
+        copies = F.explode(F.sequence(F.lit(0), slices[other] - 1))
+        counted = sides[own].select("*", key_hash).join(hot, "key_hash", "left")
+        return counted.select(*sides[own].columns, dealt.alias(own), copies.alias(other))
+
+    return tiled(*sides).join(tiled(*reversed(sides)).hint("merge"), [*keys, *sides]).drop(*sides)
+
+
 @dataclass(frozen=True)
 class HashFilter:
     """A Bloom filter of 64-bit hashes, which thins out a large table before it is shuffled.
