@@ -1,14 +1,15 @@
 """Sales in money: what each report was worth when it was made, and what empty shelves cost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandprep.functions import arrays
 from demandprep.functions.calendar import inclusive_days
+from demandprep.functions.numeric import pct_lift
 from demandprep.operators.days import DayAxis
 from demandprep.operators.diagnostics import LONG_ZERO_RUN_DAYS
 from demandprep.operators.histories import SALES, Histories
-from demandprep.operators.intervals import interval_join
+from demandprep.operators.intervals import interval_join, with_overlap
 from demandprep.operators.joins import join_calendar, join_series
 from demandprep.operators.ordered import asof_join
 from demandprep.operators.prices import join_weeks, weekly_prices
@@ -19,6 +20,8 @@ from demandprep.session import saved
 from demandprep.sources.received import LINE_ORDER
 
 PRIOR_DAYS = 28
+# Prices are listed by the week, so a shelf can get a new one this much before or after its listed date.
+REPRICING_DAYS = 7
 REPORT = ["report_id", *DAY_KEY, "reported_at", "sales"]
 
 
@@ -124,6 +127,40 @@ def lost_sales(raw: Histories, prices: DataFrame, min_days: int = LONG_ZERO_RUN_
     )
 
 
+def repricings(spells: DataFrame) -> DataFrame:
+    """The date, ``repriced_on``, and the ``change_pct`` of each price that differs from the one before it.
+
+    The window holds the `price_spells` of one series, so no more than the calendar has weeks.
+    """
+    previous = F.lag("sell_price").over(Window.partitionBy(*SERIES_KEY).orderBy("spell_start"))
+    changed = spells.withColumn("previous", previous).where(F.col("sell_price") != F.col("previous"))
+    change = pct_lift(F.col("sell_price"), F.col("previous"))
+    return changed.select(*SERIES_KEY, F.col("spell_start").alias("repriced_on"), change.alias("change_pct"))
+
+
+def zero_run_causes(
+    raw: Histories, prices: DataFrame, min_days: int = LONG_ZERO_RUN_DAYS, within_days: int = REPRICING_DAYS
+) -> DataFrame:
+    """Each of the `zero_runs` with the repricing nearest to its start, if ``within_days``, and a ``cause``.
+
+    The cause is the first that applies: ``unlisted`` if no day of the run had a positive price, ``no_demand``
+    if the ``prior_mean`` is not positive, ``price_rise`` if that repricing is one, and else ``stock_out``.
+    Only in the last case do the zeros hide a demand that a forecast should not learn to be zero.
+    """
+    spells, run = saved(price_spells(prices, raw.days.whole_calendar())), ("run_start", "run_end")
+    runs = saved(zero_runs(raw, min_days))
+    listed = with_overlap(runs, spells, SERIES_KEY, run, ("spell_start", "spell_end"), "was_listed")
+    near = {"direction": "nearest", "tolerance": within_days}
+    repriced = asof_join(listed, repricings(spells), SERIES_KEY, "run_start", "repriced_on", **near)
+    cause = (
+        F.when(~F.col("was_listed"), "unlisted")
+        .when(F.coalesce("prior_mean", F.lit(0)) <= 0, "no_demand")
+        .when(F.col("change_pct") > 0, "price_rise")
+        .otherwise("stock_out")
+    )
+    return repriced.select(*SERIES_KEY, *run, "prior_mean", "repriced_on", "change_pct", cause.alias("cause"))
+
+
 def _listed_weeks(prices: DataFrame, days: DayAxis) -> DataFrame:
     """Per series its ``weekly_prices`` and, for each week, the latest ``listed_week`` up to it."""
     priced_weeks = F.transform("weekly_prices", lambda price, week_no: F.when(price.isNotNull(), week_no))

@@ -21,6 +21,12 @@ def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.lost_sales(tables.histories(), tables.prices)
 
 
+def zero_run_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell stock-outs from other long stretches without a sale: not listed, never in demand, or repriced."""
+    tables = Tables(spark, data_dir)
+    return revenue.zero_run_causes(tables.histories(), tables.prices)
+
+
 def best_seller_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each store's items day by day by the units that it reported for the last seven days."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `demandprep.queries.revenue`."""
 
-from demandprep.queries.cleaning_sql import SALES_GAP_RUNS
+from demandprep.queries.cleaning_sql import PRICE_CHANGES, SALES_GAP_RUNS
 from demandprep.queries.common_sql import CURRENT_REPORTS, DATED_CELLS, DISTINCT_PRICES, USABLE_REPORTS
 from demandprep.queries.updates_sql import PRICE_FILES_INGEST
 
@@ -28,13 +28,15 @@ SELECT report_id, item_id, store_id, date, reported_at, sales, known.wm_yr_wk AS
 FROM reports LEFT JOIN priced USING (report_id)
 """
 
+_ZERO_RUNS = f"""
+SELECT item_id, store_id, start_date AS run_start, end_date AS run_end,
+       avg(sales) FILTER (start_date - date BETWEEN 1 AND 28) AS prior_mean
+FROM ({SALES_GAP_RUNS}) JOIN ({DATED_CELLS}) USING (item_id, store_id)
+WHERE kind = 'zero' GROUP BY ALL
+"""
+
 LOST_SALES_ESTIMATE = f"""
-WITH runs AS (
-  SELECT item_id, store_id, start_date AS run_start, end_date AS run_end,
-         avg(sales) FILTER (start_date - date BETWEEN 1 AND 28) AS prior_mean
-  FROM ({SALES_GAP_RUNS}) JOIN ({DATED_CELLS}) USING (item_id, store_id)
-  WHERE kind = 'zero' GROUP BY ALL
-), spells AS (
+WITH runs AS ({_ZERO_RUNS}), spells AS (
   SELECT item_id, store_id, min(date) AS spell_start, max(date) AS spell_end, sell_price
   FROM (
     SELECT *, date - (rank() OVER (PARTITION BY item_id, store_id, sell_price ORDER BY date))::INT AS island
@@ -49,6 +51,30 @@ FROM runs JOIN spells USING (item_id, store_id)
 WHERE run_start <= spell_end AND spell_start <= run_end
 """
 
+ZERO_RUN_CAUSES = f"""
+WITH runs AS ({_ZERO_RUNS}), changes AS (
+  SELECT item_id, store_id, min(date) AS repriced_on, change_pct
+  FROM ({PRICE_CHANGES}) JOIN retail_calendar USING (wm_yr_wk)
+  GROUP BY item_id, store_id, wm_yr_wk, change_pct
+), nearest AS (
+  SELECT item_id, store_id, run_start, repriced_on, change_pct
+  FROM runs JOIN changes USING (item_id, store_id) WHERE abs(repriced_on - run_start) <= 7
+  QUALIFY 1 = row_number() OVER (
+    PARTITION BY item_id, store_id, run_start ORDER BY abs(repriced_on - run_start), repriced_on
+  )
+), listed AS (
+  SELECT DISTINCT item_id, store_id, run_start, true AS was_listed
+  FROM ({DISTINCT_PRICES}) JOIN retail_calendar USING (wm_yr_wk) JOIN runs USING (item_id, store_id)
+  WHERE sell_price > 0 AND date BETWEEN run_start AND run_end
+)
+SELECT item_id, store_id, run_start, run_end, prior_mean, repriced_on, change_pct,
+       CASE WHEN was_listed IS NULL THEN 'unlisted' WHEN coalesce(prior_mean, 0) <= 0 THEN 'no_demand'
+            WHEN change_pct > 0 THEN 'price_rise' ELSE 'stock_out' END AS cause
+FROM runs
+LEFT JOIN nearest USING (item_id, store_id, run_start)
+LEFT JOIN listed USING (item_id, store_id, run_start)
+"""
+
 BEST_SELLER_RANKS = f"""
 WITH reports AS ({CURRENT_REPORTS}), totals AS (
   SELECT item_id, store_id, reports.date, count(recent.sales)::INT AS observed_days,

@@ -77,6 +77,30 @@ def test_a_stock_out_is_split_by_the_prices_that_were_in_force(spark):
     ]
 
 
+def test_each_stretch_without_sales_gets_its_likely_cause(spark):
+    stopped = [2] * 31 + [0] * 32
+    raw = histories_of(spark, *[stopped] * 5, [0] * 63)
+    weeks = [week.key for week in raw.days.weeks()]
+    shelf = {
+        "0": [2] * 4 + [None, 0, None, None, None],
+        "1": [2] * 4 + [4] + [1] * 4,
+        "2": [2] * 5 + [3] * 4,
+        "3": [2] * 4 + [1] + [4] * 4,
+        "4": [1] * 3 + [2, None] + [2] * 4,
+        "5": [2] * 9,
+    }
+    prices = [("S", item, *row) for item, weekly in shelf.items() for row in zip(weeks, weekly, strict=True)]
+    causes = revenue.zero_run_causes(raw, small_table(spark, prices * 2, schemas.PRICES))
+    assert rows_of(causes, "item_id", "run_start", "repriced_on", "change_pct", "cause") == [
+        ("0", day(31), None, None, "unlisted"),
+        ("1", day(31), day(28), 100, "price_rise"),
+        ("2", day(31), day(35), 50, "price_rise"),
+        ("3", day(31), day(28), -50, "stock_out"),
+        ("4", day(31), None, None, "stock_out"),
+        ("5", day(0), None, None, "no_demand"),
+    ]
+
+
 def test_best_sellers_count_calendar_days_and_share_ranks(spark):
     reported = {"a": {0: 50, 1: 0.1, 7: 0.2}, "b": {7: 0.3}, "c": {6: 1, 7: -2}, "d": {7: None}}
     rows = [(item, "S", day(n), sales) for item, days in reported.items() for n, sales in days.items()]
