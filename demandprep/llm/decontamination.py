@@ -15,14 +15,17 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandprep.functions.arrays import count_where
-from demandprep.llm.tables import content_key, look_up
+from demandprep.functions.arrays import count_where, let
+from demandprep.llm.tables import content_key, look_up, recounted, unwrapped
 from demandprep.operators.joins import HashFilter
 from demandprep.operators.tables import record
 from demandprep.session import saved
 
 # Runs of digits, lower-case ASCII letters and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between the words of a text that still has its capitals.
+SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+MASK = "[BENCHMARK]"
 PREFIX_MATCHES = 2
 STRETCH = ["text_key", "start", "length"]
 
@@ -80,6 +83,22 @@ def drop_contaminated(
     return look_up(rows, verdicts.select("text_key"), ["text_key"], "left_anti", "text_key").select("row.*")
 
 
+def mask_contamination(
+    documents: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules(), mask: str = MASK
+) -> DataFrame:
+    """Every row with all its columns, and with the ``mask`` in place of each passage of `find_contamination`.
+
+    This keeps a long document that quotes one item. All else stays as it is, also the punctuation around a
+    passage, and null texts. The mask should hold a word, or the words on its two sides could form a window.
+    A column ``n_chars`` is brought up to date if it holds whole numbers.
+    """
+    _, verdicts = _verdicts(documents, benchmark, rules)
+    rows, text = documents.select(_text_key(), F.struct("*").alias("row")), F.col("row.text")
+    judged = look_up(rows, verdicts.select("text_key", "passages"), ["text_key"], "left", "text_key")
+    masked = F.when(F.isnull("passages"), text).otherwise(_masked(text, F.col("passages"), mask))
+    return recounted(unwrapped(judged.withColumn("text", masked), "text"))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, with A to Z in lower case; none for null."""
     lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
@@ -232,6 +251,19 @@ def _passages(hits: DataFrame) -> DataFrame:
     )
 
 
+def _masked(text: Column, passages: Column, mask: str) -> Column:
+    """With a space before the text, separators and words alternate in it: word i is its run 2 i + 1."""
+
+    def joined(runs: Column) -> Column:
+        firsts = F.array_prepend(F.transform(passages["end"], lambda end: 2 * end), 0)
+        ends = F.array_append(F.transform(passages["start"], lambda start: 2 * start + 1), F.size(runs))
+        kept = F.zip_with(firsts, ends, lambda at, end: F.array_join(F.slice(runs, at + 1, end - at), ""))
+        return F.substr(F.array_join(kept, mask), F.lit(2))
+
+    run = F.lit(f"[{SEPARATORS}]+|[^{SEPARATORS}]+")
+    return let(F.regexp_extract_all(F.concat(F.lit(" "), text), run, 0), joined)
+
+
 def _text_key() -> Column:
     return content_key(F.col("text")).alias("text_key")
 
