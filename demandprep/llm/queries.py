@@ -16,6 +16,7 @@ from demandprep.llm import (
     simhash,
     token_counts,
     token_files,
+    vectors,
     warc,
     whitening,
 )
@@ -147,17 +148,11 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     With it come the number ``n`` of those, the vector's exact squared distance from their mean times n ** 2
     (null beyond 64 bits), the component's share of the variance, and how far from white the result is.
     """
-    levels = F.transform("vector", lambda value: F.floor(LEVELS_PER_UNIT * value) + ZERO_LEVEL)
-    vectors = whitening.usable_vectors(read_table(spark, sf_dir, "embeddings")).withColumn("vector", levels)
-    distinct = saved(vectors.select("vector").distinct())
+    usable = whitening.usable_vectors(read_table(spark, sf_dir, "embeddings"))
+    levels = vectors.in_levels(usable, LEVELS_PER_UNIT, ZERO_LEVEL)
+    distinct = saved(levels.select("vector").distinct())
     model = whitening.Whitening.fit(distinct, COMPONENTS)
-
-    by_dimension = distinct.select(F.posexplode("vector")).groupBy("pos").sum("col")
-    sums = constant([total for _, total in sorted(by_dimension.collect())], "long")
-    gaps = F.zip_with("vector", sums, lambda level, total: model.count * level - total)
-    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
-    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
-    rows = model.apply(vectors).withColumn("deviation", deviation)
+    rows = vectors.ExactMean.of(distinct).with_deviation(model.apply(levels))
     # The outer form keeps the optimizer from whitening every vector again for an emptiness test.
     entries = rows.select("*", F.posexplode_outer("whitened").alias("place", "value"))
     return entries.dropna(subset="place").select(

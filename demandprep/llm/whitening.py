@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.llm.tasks import Batches, Columns, map_batches, supply_executors
+from demandprep.llm.vectors import matrix_of, vectors_of
 
 ROUNDING = np.finfo(float).eps / 2
 # The Cholesky factor of a Gram matrix this near to the identity leaves rows that are orthonormal to rounding.
@@ -37,7 +38,9 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     stay, other columns are ignored, and an empty table gives no rows.
     """
     values = F.col("embedding").cast("array<double>")
-    usable = embeddings.where(F.forall(values, lambda value: F.abs(value) < math.inf))
+    # NaN is the greatest value, and the search for an absent one gives null in an array that holds a null.
+    usable = embeddings.where(~F.array_contains(values, -math.inf))
+    usable = usable.where(F.coalesce(F.array_max(values), F.lit(0.0)) < math.inf)
     (dimension,) = usable.agg(F.max(F.size(values))).first()
     padding = F.array_repeat(F.lit(0.0), (dimension or 0) - F.size(values))
     return usable.select("vec_id", F.concat(values, padding).alias("vector"))
@@ -101,8 +104,7 @@ class Whitening:
 
         @F.arrow_udf("array<double>")
         def whitened(column: pa.Array) -> pa.Array:
-            rows = self.whiten(_matrix(column))
-            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+            return vectors_of(self.whiten(matrix_of(column)))
 
         return vectors.withColumn("whitened", whitened("vector"))
 
@@ -167,7 +169,7 @@ def _summed(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], siz
     def add_up(batches: Batches) -> Iterator[Columns]:
         totals = np.zeros(size)
         for batch in batches:
-            rows = _matrix(batch["vector"])
+            rows = matrix_of(batch["vector"])
             for block in np.array_split(rows, 1 + rows.size // VALUES_PER_STEP):
                 totals += measure(block)
         yield {"slot": np.flatnonzero(totals), "total": totals[totals != 0]}
@@ -177,8 +179,3 @@ def _summed(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], siz
     totals = np.zeros(size)
     totals[slots.to_numpy()] = sums.to_numpy()
     return totals
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    values = pc.list_flatten(vectors).to_numpy()
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
