@@ -51,7 +51,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, sp
     They are dealt into slices by their partition and the column ``spread_by``, so a retried task deals them
     alike, and each slice gets its own copy of the table's rows. Keys are judged by their rows, whereas
     adaptive execution sees only compressed bytes. Slices grow with the data, so that fewer than
-    `MAX_HOT_KEYS` keys fill more than one; that bounds the broadcast.
+    `MAX_HOT_KEYS` keys fill more than one; that bounds the broadcast. Both sides need the same key types.
     """
     key_hash, count = F.xxhash64(*keys), F.col("count")
     crowded = saved(rows.groupBy(key_hash.alias("key_hash")).count().where(count > MIN_SLICE_ROWS))
