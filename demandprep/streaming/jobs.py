@@ -112,6 +112,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         f"{STATE_STORE}.rocksdb.allowFAllocate": "false",
         "spark.sql.shuffle.partitions": str(partitions),
     }
+    if spark.conf.get(f"{STATE_STORE}.providerClass", ROCKSDB) == ROCKSDB:
+        # A join of streams then keeps its four tables in one store. A resumed job keeps the format it had.
+        defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
     unset = set_if_unset(spark, defaults)
     try:
         yield

@@ -34,14 +34,16 @@ class Inbox:
         self._path.mkdir()
         self.feed = arrivals(Location(self.spark, str(self._path)), schemas.FEED)
         self.folder = Location(self.spark, str(path / "out"))
-        self.state_rows = None
+        self.state_rows = self.stores = None
 
     def deliver(self, job, *reports):
         """Start the job anew on one more file, and return its table when it has caught up."""
         pq.write_table(arrow_table(reports, schemas.FEED), self._path / f"{next(self._files)}.parquet")
         query = job.start(availableNow=True)
         query.awaitTermination()
-        self.state_rows = max((state.numRowsTotal for state in query.lastProgress.stateOperators), default=0)
+        states = query.lastProgress.stateOperators
+        self.state_rows = max((state.numRowsTotal for state in states), default=0)
+        self.stores = {state.numStateStoreInstances / state.numShufflePartitions for state in states}
         table = job.result.read()
         origin = (START - datetime(1970, 1, 1)) // timedelta(microseconds=1)
         times = {name: F.unix_micros(name) - origin for name, kind in table.dtypes if kind == "timestamp"}
@@ -99,6 +101,7 @@ def test_each_correction_is_appended_once_while_join_state_stays_bounded(inbox,
         pairs = [(a[1], b[1]) for a, b in permutations(seen, 2) if a < b and b[0] - a[0] <= 3 * DAY]
         assert bag_of(inbox.deliver(job, *batch).select("report_id", "correction_id")) == Counter(pairs)
         assert inbox.state_rows < (8 + 5 + 3) * 4
+        assert inbox.stores == {1}
 
     batches, late = steady_batches()
     with monkeypatch.context() as patch:
