@@ -20,6 +20,7 @@ from demandprep.sources.versioned import RevisableTable, VersionedTable
 MAX_BYTES_PER_BATCH = 64 * 2**30
 COPY_GROUPS = 64
 MIN_STATE_PARTITIONS = 200
+MAX_OPEN_PARTITIONS_PER_CORE = 16
 STATE_STORE = "spark.sql.streaming.stateStore"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -115,6 +116,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if spark.conf.get(f"{STATE_STORE}.providerClass", ROCKSDB) == ROCKSDB:
         # A join of streams then keeps its four tables in one store. A resumed job keeps the format it had.
         defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
+    in_use = int(spark.conf.get("spark.sql.shuffle.partitions", str(partitions)))
+    if in_use > MAX_OPEN_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism:
+        # Every open store takes memory beyond the heap, so with this many, each is closed after its task.
+        defaults[f"{STATE_STORE}.unloadOnCommit"] = "true"
     unset = set_if_unset(spark, defaults)
     try:
         yield
