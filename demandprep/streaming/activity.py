@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandprep.functions.calendar import duration_text, microseconds, shifted, slot_of, utc_date
+from demandprep.functions.calendar import microseconds, shifted, slot_of, utc_date
 from demandprep.operators import activity
 from demandprep.operators.intervals import as_spans, interval_join, merge_spans
 from demandprep.operators.reports import REPORT_ORDER, REPORTED_DAY
@@ -16,8 +16,8 @@ from demandprep.session import checkpointed, saved
 from demandprep.settings import FeedSettings
 from demandprep.sources.storage import Location
 from demandprep.sources.versioned import RevisableTable, VersionedTable
-from demandprep.streaming.event_time import Ledger, apart, beside, unless_idle
-from demandprep.streaming.jobs import StreamJob, first_deliveries
+from demandprep.streaming.event_time import Ledger, apart, beside, first_seen, unless_idle
+from demandprep.streaming.jobs import StreamJob
 
 # Spark adds intervals in the session's time zone, whose clocks may be put forward by this much meanwhile.
 CLOCK_CHANGE = timedelta(hours=2)
@@ -71,15 +71,15 @@ def report_rates(feed: DataFrame, folder: Location, settings: FeedSettings = Fee
         )
 
     def apply(batch: DataFrame, version: int) -> None:
-        arrivals, first_seen = apart(batch)
-        on_time = first_seen.where(~ledger.is_late(version, settings.late_after))
+        arrivals, unseen = apart(batch)
+        on_time = unseen.where(~ledger.is_late(version, settings.late_after))
         late = ledger.late_news(arrivals, version, settings.late_after)
         news = union_labelled("late_arrivals", {0: on_time, 1: late}).withColumns(counts)
         windows = activity.in_sliding_windows(news, settings.rate_window, settings.rate_slide)
         table.accumulate(windows, reduce, version)
         ledger.record(arrivals, version)
 
-    stream = beside(reports, _first_seen(reports, settings.late_after))
+    stream = beside(reports, first_seen(reports, settings.late_after))
     return StreamJob(folder, stream, unless_idle(apply, table, ledger.table), table, "append")
 
 
@@ -147,14 +147,9 @@ def report_corrections(
         table.commit(pairs.withColumn("sales_change", F.col("corrected_sales") - F.col("sales")), version)
         ledger.record(arrivals, version)
 
-    remembered, made_at = _first_seen(reports, settings.late_after + within), F.col("reported_at")
+    remembered, made_at = first_seen(reports, settings.late_after + within), F.col("reported_at")
     # Spark derives how long to keep a row from this range; the exact condition is too intricate for that.
     in_range = F.col("corrected_at").between(made_at, made_at + F.lit(within + CLOCK_CHANGE))
     joined = remembered.join(remembered.withColumnsRenamed(activity.AS_CORRECTION), REPORTED_DAY)
     stream = beside(reports, joined.where(in_range & activity.is_correction(within)))
     return StreamJob(folder, stream, unless_idle(apply, table, ledger.table), table, "append")
-
-
-def _first_seen(reports: DataFrame, delay: timedelta) -> DataFrame:
-    """Each report once, unless it is more than ``delay`` behind the feed. State reaches back that far."""
-    return first_deliveries(reports.withWatermark("reported_at", duration_text(delay)), *REPORT_ORDER)

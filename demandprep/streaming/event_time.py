@@ -6,7 +6,7 @@ state alone. Late ones are settled against stored tables, so a result never depe
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from demandprep.functions.calendar import microseconds, utc_date
+from demandprep.functions.calendar import duration_text, microseconds, utc_date
+from demandprep.operators.reports import REPORT_ORDER
 from demandprep.schemas import DATE, schema_of
 from demandprep.session import checkpointed, small_table
 from demandprep.sources.storage import Location
 from demandprep.sources.versioned import RevisableTable, VersionedTable
+from demandprep.streaming.jobs import StreamJob, first_deliveries
 
 Apply = Callable[[DataFrame, int], None]
 
@@ -48,6 +50,33 @@ def unless_idle(apply: Apply, *tables: VersionedTable | RevisableTable) -> Apply
     return applied
 
 
+def first_seen(reports: DataFrame, delay: timedelta) -> DataFrame:
+    """Each report once, unless it is more than ``delay`` behind the feed. State reaches back that far."""
+    return first_deliveries(reports.withWatermark("reported_at", duration_text(delay)), *REPORT_ORDER)
+
+
+def once_per_report(
+    reports: DataFrame, folder: Location, apply: Apply, tables: Sequence[VersionedTable], delay: timedelta
+) -> StreamJob:
+    """A job that gives ``apply`` each distinct report once, however late the report or a copy of it comes.
+
+    ``apply`` commits to all ``tables``, of which the first is the result. State holds the ids of the latest
+    batch and of the ``delay`` before it. Only a report that is further behind is looked up in a `Ledger`.
+    """
+    ledger = Ledger(folder, reports.select(*REPORT_ORDER).schema)
+
+    def apply_to_news(batch: DataFrame, version: int) -> None:
+        arrivals, unseen = apart(batch)
+        on_time = unseen.where(~ledger.is_late(version, delay))
+        news = on_time.unionByName(ledger.late_news(arrivals, version, delay))
+        apply(news, version)
+        ledger.record(news.select(*REPORT_ORDER), version)
+
+    stream = beside(reports, first_seen(reports, delay))
+    applied = unless_idle(apply_to_news, *tables, ledger.table)
+    return StreamJob(folder, stream, applied, tables[0], "append", idle_batches=False)
+
+
 class FeedTime(NamedTuple):
     """The earliest and the latest ``reported_at`` so far, in microseconds since 1970."""
 
@@ -102,9 +131,12 @@ class Ledger:
         return self.table.lookup(checkpointed(wanted.distinct())).drop("report_date")
 
     def is_late(self, version: int, delay: timedelta) -> Column:
-        """Whether a report of this batch was made at least ``delay`` before one of an earlier batch."""
+        """Whether a report of this batch was made at least ``delay`` before one of an earlier batch.
+
+        Watermarks start at 1970, so a report from a clock that was never set is late even in the first batch.
+        """
         before = self._clock.before(version)
-        return F.unix_micros("reported_at") <= before.end - microseconds(delay) if before else F.lit(False)
+        return F.unix_micros("reported_at") <= (max(before.end - microseconds(delay), 0) if before else 0)
 
     def late_news(self, arrivals: DataFrame, version: int, delay: timedelta) -> DataFrame:
         """The late reports of a batch that no earlier batch had, each once."""

@@ -59,7 +59,8 @@ class StreamJob:
     """A stream, the way its batches change stored tables, and the table that holds its result.
 
     ``apply(batch, version)`` must commit to each of its tables under that version. A batch that is
-    replayed after a stop then changes only the tables that it had not reached.
+    replayed after a stop then changes only the tables that it had not reached. Without ``idle_batches``, what
+    a moved watermark sets off waits for the next batch that has input.
     """
 
     folder: Location
@@ -67,6 +68,7 @@ class StreamJob:
     apply: Callable[[DataFrame, int], None]
     result: VersionedTable | RevisableTable
     output_mode: str = "update"
+    idle_batches: bool = True
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with the arguments of Spark's ``trigger``."""
@@ -79,7 +81,7 @@ class StreamJob:
             .foreachBatch(self._land_and_apply)
             .trigger(**trigger)
         )
-        with _ONE_START_AT_A_TIME, _state_defaults(self.folder.spark):
+        with _ONE_START_AT_A_TIME, _state_defaults(self.folder.spark, self.idle_batches):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -99,7 +101,7 @@ class StreamJob:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, idle_batches: bool) -> Iterator[None]:
     """Unless the session says otherwise, keep state on disk, in partitions that leave room to grow.
 
     Even a few days of a large feed outgrow any heap. The number of partitions is fixed at the first start,
@@ -112,6 +114,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         # Each operator has a store for every partition, and each would reserve megabytes of disk up front.
         f"{STATE_STORE}.rocksdb.allowFAllocate": "false",
         "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
     }
     if spark.conf.get(f"{STATE_STORE}.providerClass", ROCKSDB) == ROCKSDB:
         # A join of streams then keeps its four tables in one store. A resumed job keeps the format it had.

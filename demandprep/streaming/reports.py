@@ -22,10 +22,12 @@ from demandprep.schemas import (
     schema_of,
 )
 from demandprep.session import checkpointed
+from demandprep.settings import FeedSettings
 from demandprep.sources.inputs import RawInputs
 from demandprep.sources.storage import Location
 from demandprep.sources.versioned import VersionedTable
-from demandprep.streaming.jobs import StreamJob, first_deliveries
+from demandprep.streaming.event_time import once_per_report
+from demandprep.streaming.jobs import StreamJob
 
 # A day is normally reported on the next one; the gap fill bridges up to three.
 NORMAL_DELAY_DAYS = 1
@@ -82,7 +84,9 @@ def quarantined_reports(folder: Location) -> VersionedTable:
     return VersionedTable(folder / "quarantine", ENRICHED_REPORTS)
 
 
-def enrich_feed(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJob:
+def enrich_feed(
+    feed: DataFrame, inputs: RawInputs, folder: Location, settings: FeedSettings = FeedSettings()
+) -> StreamJob:
     """Append each usable report with its calendar flags and price, and quarantine the others.
 
     Series and prices are taken as they are when the job starts.
@@ -90,20 +94,22 @@ def enrich_feed(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJ
     days = DayAxis.of(inputs.calendar)
     states = inputs.sales.series().select(*SERIES_KEY, "state_id")
     series = checkpointed(join_series(states, weekly_prices(inputs.prices, days)))
-    accepted = VersionedTable(folder / "reports", ENRICHED_REPORTS)
+    accepted, quarantined = VersionedTable(folder / "reports", ENRICHED_REPORTS), quarantined_reports(folder)
 
     def apply(batch: DataFrame, version: int) -> None:
         reported = checkpointed(named_in(series, batch))
         enriched = checkpointed(reports.enrich_reports(batch, reported, days))
         usable = F.col("status") == reports.OK
         accepted.commit(enriched.where(usable), version)
-        quarantined_reports(folder).commit(enriched.where(~usable), version)
+        quarantined.commit(enriched.where(~usable), version)
 
-    stream = first_deliveries(feed.select("report_id", *REPORTED_DAY, "sales"), "report_id")
-    return StreamJob(folder, stream, apply, accepted)
+    stated = feed.select(*REPORT_ORDER, *REPORTED_DAY, "sales")
+    return once_per_report(stated, folder, apply, [accepted, quarantined], settings.late_after)
 
 
-def outlier_alerts(feed: DataFrame, inputs: RawInputs, folder: Location) -> StreamJob:
+def outlier_alerts(
+    feed: DataFrame, inputs: RawInputs, folder: Location, settings: FeedSettings = FeedSettings()
+) -> StreamJob:
     """Append an alert for each usable report above the upper fence of its series' history."""
     fences = diagnostics.outlier_fences(inputs.histories()).select(*SERIES_KEY, "upper_fence")
     fences = checkpointed(fences)
@@ -118,10 +124,10 @@ def outlier_alerts(feed: DataFrame, inputs: RawInputs, folder: Location) -> Stre
 
     # Every fence is positive, so other reports need not be remembered.
     candidates = feed.where(F.col("sales") > 0).select(*REPORT_ORDER, *REPORTED_DAY, "sales")
-    return StreamJob(folder, first_deliveries(candidates, "report_id"), apply, alerts)
+    return once_per_report(candidates, folder, apply, [alerts], settings.late_after)
 
 
-def latest_sales(feed: DataFrame, folder: Location) -> StreamJob:
+def latest_sales(feed: DataFrame, folder: Location, settings: FeedSettings = FeedSettings()) -> StreamJob:
     """Keep the latest report of every series and day label, and how many reports it has had."""
     table = VersionedTable(folder / "latest_sales", LATEST_SALES, REPORTED_DAY, period_key="d")
 
@@ -132,10 +138,12 @@ def latest_sales(feed: DataFrame, folder: Location) -> StreamJob:
         table.accumulate(batch.withColumn("report_count", F.lit(1)), reduce, version)
 
     keyed = feed.dropna(subset=REPORTED_DAY).select(*REPORT_ORDER, *REPORTED_DAY, "sales", "note")
-    return StreamJob(folder, first_deliveries(keyed, "report_id"), apply, table)
+    return once_per_report(keyed, folder, apply, [table], settings.late_after)
 
 
-def report_lateness(feed: DataFrame, calendar: DataFrame, folder: Location) -> StreamJob:
+def report_lateness(
+    feed: DataFrame, calendar: DataFrame, folder: Location, settings: FeedSettings = FeedSettings()
+) -> StreamJob:
     """Count, per store and date of reporting, how long after the day itself its reports were made."""
     days = DayAxis.of(calendar)
     table = VersionedTable(folder / "lateness", LATENESS, ["store_id", "report_date"])
@@ -161,4 +169,4 @@ def report_lateness(feed: DataFrame, calendar: DataFrame, folder: Location) -> S
         table.accumulate(counts, reduce, version)
 
     located = feed.dropna(subset=["store_id", "d"]).select(*REPORT_ORDER, "store_id", "d")
-    return StreamJob(folder, first_deliveries(located, "report_id"), apply, table)
+    return once_per_report(located, folder, apply, [table], settings.late_after)

@@ -14,7 +14,7 @@ from demandprep.settings import FeedSettings
 from demandprep.sources.inputs import Tables
 from demandprep.sources.storage import Location
 from demandprep.sources.versioned import RevisableTable
-from demandprep.streaming import activity, silence
+from demandprep.streaming import activity, reports, silence
 from demandprep.streaming.event_time import Ledger
 from demandprep.streaming.jobs import arrivals
 from tests.support import arrow_table, bag_of
@@ -93,6 +93,36 @@ def test_rates_count_late_reports_once_while_state_stays_bounded(inbox, monkeypa
     assert {row.window_start: row.late_arrivals for row in rates if row.late_arrivals} == windows(behind)
 
 
+def test_a_job_on_single_reports_forgets_old_ids_and_still_counts_each_report_once(inbox, monkeypatch):
+    job, seen = reports.latest_sales(inbox.feed, inbox.folder), set()
+
+    def check(batch):
+        seen.update((row["time"], row["report_id"]) for row in batch)
+        (latest,) = inbox.deliver(job, *batch).collect()
+        assert (latest.reported_at, latest.report_id, latest.report_count) == (*max(seen), len(seen))
+        assert inbox.state_rows <= 40 + 2 * 4
+
+    batches, late = steady_batches()
+    with monkeypatch.context() as patch:
+        forbid_ledger_look_ups(patch)
+        for batch in batches:
+            check(batch)
+    check(late)
+    check([*late, report(2000, 0)])
+    assert inbox.state_rows < 3 * 4
+
+
+@pytest.mark.parametrize(
+    ("job_of", "count"),
+    [(reports.latest_sales, "sum(report_count)"), (activity.report_rates, "sum(reports) / 4")],
+)
+def test_reports_from_a_clock_that_was_never_set_count_once(inbox, job_of, count):
+    job, zero = job_of(inbox.feed, inbox.folder), (datetime(1970, 1, 1) - START) // timedelta(microseconds=1)
+    first = [report(1, zero), report(2, zero - HOUR), report(3, zero + 1)]
+    assert inbox.deliver(job, *first).selectExpr(count).first()[0] == 3
+    assert inbox.deliver(job, *first, report(4, zero - 1)).selectExpr(count).first()[0] == 4
+
+
 def test_each_correction_is_appended_once_while_join_state_stays_bounded(inbox, monkeypatch):
     job, seen = activity.report_corrections(inbox.feed, inbox.folder), set()
 
