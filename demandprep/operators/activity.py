@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandprep.functions.calendar import duration_text, microseconds, shifted, slot_of
+from demandprep.functions.numeric import pct_lift
+from demandprep.operators.frames import RangeSum, with_range_sums
 from demandprep.operators.intervals import as_spans, interval_join, merge_spans
 from demandprep.operators.joins import salted_join
 from demandprep.operators.ordered import with_dense_rank
 from demandprep.operators.reports import REPORT_ORDER, REPORTED_DAY
 from demandprep.operators.tables import record
 from demandprep.schemas import DAY_KEY, SERIES_KEY
+from demandprep.session import saved
 
 # The columns of a report, and their names in the report that corrects it.
 AS_CORRECTION = {"reported_at": "corrected_at", "report_id": "correction_id", "sales": "corrected_sales"}
+EXACT_UNITS = "decimal(24, 6)"
 
 
 def best_sellers(current: DataFrame, days: int = 7) -> DataFrame:
@@ -33,6 +37,31 @@ def best_sellers(current: DataFrame, days: int = 7) -> DataFrame:
     return with_dense_rank(totals, ["store_id", "date"], units, "store_rank")
 
 
+def trailing_volume(
+    feed: DataFrame, length: timedelta = timedelta(hours=24), season: timedelta = timedelta(weeks=1)
+) -> DataFrame:
+    """For each distinct report, its store's ``reports`` and ``units`` in the ``length`` of time up to it.
+
+    ``usual_reports`` and ``usual_units`` are those of the same hours a ``season`` earlier, and ``change_pct``
+    compares the numbers of reports. So the very report shows at which a store began to flood the feed or to
+    fall short. A frame includes its end but not its start. A correction counts like any report, one without a
+    store is left out, and units are added to six decimals, except for figures of over 18 digits.
+    """
+    reports = saved(feed.dropna(subset="store_id").select(*REPORT_ORDER, "store_id", "sales").distinct())
+    measures = {"reports": F.lit(1), "units": F.col("sales").try_cast(EXACT_UNITS)}
+    sums = {
+        prefix + name: RangeSum(value, end - microseconds(length) + 1, end)
+        for prefix, end in {"": 0, "usual_": -microseconds(season)}.items()
+        for name, value in measures.items()
+    }
+    change = pct_lift(F.col("reports"), F.col("usual_reports")).alias("change_pct")
+    return (
+        with_range_sums(reports, ["store_id"], "reported_at", sums)
+        .withColumns({name: F.col(name).cast("double") for name in ("units", "usual_units")})
+        .select("report_id", "store_id", "reported_at", *sums, change)
+    )
+
+
 def in_sliding_windows(reports: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """Each report once for every window that holds it, from ``window_start`` to before ``window_end``."""
     window = F.window("reported_at", duration_text(length), duration_text(slide))

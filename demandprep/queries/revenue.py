@@ -32,3 +32,8 @@ def best_seller_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     current = reports.current_reports(tables.feed, tables.sales.series(), DayAxis.of(tables.calendar))
     return activity.best_sellers(current)
+
+
+def report_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each report, compare what its store sent in the last 24 hours with the same hours a week before."""
+    return activity.trailing_volume(Tables(spark, data_dir).feed)

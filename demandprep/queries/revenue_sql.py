@@ -85,3 +85,21 @@ WITH reports AS ({CURRENT_REPORTS}), totals AS (
 SELECT *, IF(units_7d IS NULL, NULL, dense_rank() OVER in_store)::INT AS store_rank
 FROM totals WINDOW in_store AS (PARTITION BY store_id, date ORDER BY units_7d DESC NULLS LAST)
 """
+
+REPORT_VOLUME = """
+SELECT report_id, store_id, reported_at,
+       count(*) OVER today AS reports, coalesce(sum(amount) OVER today, 0)::DOUBLE AS units,
+       count(*) OVER usual AS usual_reports, coalesce(sum(amount) OVER usual, 0)::DOUBLE AS usual_units,
+       100 * (reports / nullif(usual_reports, 0) - 1) AS change_pct
+FROM (
+  SELECT DISTINCT report_id, store_id, reported_at, TRY_CAST(sales AS DECIMAL(24, 6)) AS amount
+  FROM sales_feed WHERE store_id IS NOT NULL
+)
+WINDOW today AS (
+  PARTITION BY store_id ORDER BY reported_at
+  RANGE BETWEEN INTERVAL 24 HOURS - INTERVAL 1 MICROSECOND PRECEDING AND CURRENT ROW
+), usual AS (
+  PARTITION BY store_id ORDER BY reported_at
+  RANGE BETWEEN INTERVAL 192 HOURS - INTERVAL 1 MICROSECOND PRECEDING AND INTERVAL 168 HOURS PRECEDING
+)
+"""
