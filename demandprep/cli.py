@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandprep.errors import InputError, MissingOutputError
 from demandprep.plans.acceptance import acceptance_checks, inspect_outputs, preview_outputs
-from demandprep.plans.comparison import compare_runs
+from demandprep.plans.comparison import changed_features, compare_runs
 from demandprep.plans.outputs import ExternalRun, OutputFolder
 from demandprep.plans.preparation import ALL_STEPS, STEPS, Preparation
 from demandprep.plans.report import write_exploration_report
@@ -61,7 +61,10 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> bool:
         ExternalRun(spark, *files) if files else OutputFolder(spark, folder).bare_files()
         for folder, files in ((options.old, options.old_files), (options.new, options.new_files))
     )
-    differences = stored(compare_runs(old, new), (Location(spark, options.output) / "differences").path)
+    report = Location(spark, options.output)
+    differences = stored(compare_runs(old, new), (report / "differences").path)
+    if options.rows:
+        stored(changed_features(old, new), (report / "changed_features").path)
     _show(differences.groupBy("artifact", "changed_columns").count().orderBy("artifact", "changed_columns"))
     return differences.isEmpty()
 
@@ -123,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings(check)
 
     compare = add_command("compare", _compare, "store the feature and profile rows by which two runs differ")
+    compare.add_argument("--rows", action="store_true", help="also store the values of changed feature rows")
     for side in ("old", "new"):
         run = compare.add_mutually_exclusive_group(required=True)
         run.add_argument(f"--{side}", metavar="FOLDER", help=f"the outputs of the {side} run")
