@@ -10,6 +10,7 @@ Texts are scanned once for their shingles, and only those with candidates are sp
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,6 +100,41 @@ def mask_contamination(
     return recounted(unwrapped(judged.withColumn("text", masked), "text"))
 
 
+def find_leaked_items(
+    documents: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()
+) -> DataFrame:
+    """The overlap of `find_contamination` by ``item_id``, to leave items out of the score of a trained model.
+
+    The corpus holds ``n_found`` of an item's ``n_windows`` distinct windows, in ``n_documents`` rows. No row
+    has more of them than ``most_in_one``, and ``doc_id`` is the smallest id of those that have as many, or
+    null. That tells an item that was copied from one whose phrases are merely common.
+
+    Rows with the same item id, null included, make one item. An item without words has no windows. Repeated
+    documents count each time, other columns are ignored, and only an empty benchmark gives no rows.
+    """
+    scanned, item_windows, hits = _matches(documents, benchmark, rules)
+    owned = saved(item_windows.select("window", "item_id").distinct())
+    quotes = saved(hits.select("text_key", "window").distinct())
+    quotes = saved(look_up(quotes, owned, ["window"], "inner", spread_by="text_key"))
+
+    texts = scanned.where("is_first").groupBy("text_key")
+    texts = texts.agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("doc_id"))
+    shares = quotes.groupBy("item_id", "text_key").agg(F.count("*").alias("shared"))
+    figures = [
+        benchmark.select("item_id"),
+        owned.groupBy("item_id").agg(F.count("*").alias("n_windows")),
+        quotes.groupBy("item_id").agg(F.count_distinct("window").alias("n_found")),
+        shares.join(texts.hint("merge"), "text_key").drop("text_key"),
+    ]
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    closest = F.min(F.when(F.col("shared") > 0, F.struct(-F.col("shared"), F.isnull("doc_id"), "doc_id")))
+    return united.groupBy("item_id").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_windows", "n_found", "n_documents")),
+        F.zeroifnull(F.max("shared")).alias("most_in_one"),
+        closest["doc_id"].alias("doc_id"),
+    )
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, with A to Z in lower case; none for null."""
     lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
@@ -107,6 +143,14 @@ def words_of(text: Column) -> Column:
 
 def _verdicts(documents: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> tuple[DataFrame, DataFrame]:
     """The `_scanned` documents, and a saved row for each distinct text that contains a window."""
+    scanned, item_windows, hits = _matches(documents, benchmark, rules)
+    named = look_up(hits, item_windows.select("window", "item_id"), ["window"], "inner", spread_by="text_key")
+    items = named.groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return scanned, saved(_passages(hits).join(items.hint("merge"), "text_key"))
+
+
+def _matches(documents: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> tuple[DataFrame, ...]:
+    """The `_scanned` documents, the `_item_windows` and the `_verified` hits, all saved."""
     item_windows = saved(_item_windows(benchmark, rules))
     windows = saved(_distinct_windows(item_windows, rules))
     members = saved(_members(windows, rules))
@@ -115,11 +159,7 @@ def _verdicts(documents: DataFrame, benchmark: DataFrame, rules: OverlapRules) -
     # Copies of a text become one here, before any join.
     found = saved(scanned.dropna(subset="shingle").drop("doc_id", "is_first").distinct())
     candidates = saved(_candidates(found, _prefixes(members, found)))
-    hits = saved(_verified(candidates, windows, documents))
-
-    named = look_up(hits, item_windows.select("window", "item_id"), ["window"], "inner", spread_by="text_key")
-    items = named.groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return scanned, saved(_passages(hits).join(items.hint("merge"), "text_key"))
+    return scanned, item_windows, saved(_verified(candidates, windows, documents))
 
 
 def _item_windows(benchmark: DataFrame, rules: OverlapRules) -> DataFrame:

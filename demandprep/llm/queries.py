@@ -180,6 +180,12 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leakage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each benchmark item the corpus holds, in how many documents, and which holds most."""
+    documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaked_items(documents, benchmark)
+
+
 def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How each document's tokens under two tokenizers line up, and how typical of the corpus that is."""
     paths = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))

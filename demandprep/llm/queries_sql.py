@@ -89,8 +89,7 @@ _WORDS = rf"""regexp_extract_all(
 )"""
 _RUNS = "unnest([array_to_string(words[n:n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)])"
 
-BENCHMARK_OVERLAP = f"""
-WITH items AS (
+_WINDOWS_AND_RUNS = f"""items AS (
     SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
 ), windows AS (
     SELECT item_id, size, {_RUNS} AS run
@@ -100,7 +99,10 @@ WITH items AS (
 ), runs AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start, {_RUNS} AS run
     FROM docs, (SELECT DISTINCT size FROM windows)
-), hits AS (
+)"""
+
+BENCHMARK_OVERLAP = f"""
+WITH {_WINDOWS_AND_RUNS}, hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS listed
     FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM runs NATURAL JOIN windows)
@@ -110,3 +112,18 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        sha256(coalesce(listed, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+BENCHMARK_LEAKAGE = f"""
+WITH {_WINDOWS_AND_RUNS}, quotes AS (
+    SELECT DISTINCT item_id, run, doc_id FROM windows NATURAL LEFT JOIN runs
+), closest AS (
+    SELECT item_id, doc_id, count(*) AS shared FROM quotes WHERE doc_id IS NOT NULL GROUP BY item_id, doc_id
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY shared DESC, doc_id) = 1
+)
+SELECT item_id, count(DISTINCT run) AS n_windows,
+       count(DISTINCT run) FILTER (quotes.doc_id IS NOT NULL) AS n_found,
+       count(DISTINCT quotes.doc_id) AS n_documents, coalesce(max(shared), 0) AS most_in_one,
+       min(closest.doc_id) AS doc_id
+FROM items LEFT JOIN quotes USING (item_id) LEFT JOIN closest USING (item_id)
+GROUP BY item_id
+"""

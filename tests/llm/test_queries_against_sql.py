@@ -11,6 +11,7 @@ CASES = {
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
     queries.nearest_embeddings: queries_sql.NEAREST_EMBEDDINGS,
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
+    queries.benchmark_leakage: queries_sql.BENCHMARK_LEAKAGE,
 }
 
 
