@@ -9,6 +9,7 @@ and the driver holds only square matrices of the vectors' dimension.
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -16,12 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandprep.errors import InputError
 from demandprep.llm.tasks import Batches, Columns, map_batches, supply_executors
 from demandprep.llm.vectors import matrix_of, vectors_of
+from demandprep.sources.storage import Location
 
 ROUNDING = np.finfo(float).eps / 2
 # The Cholesky factor of a Gram matrix this near to the identity leaves rows that are orthonormal to rounding.
@@ -31,9 +33,10 @@ MAX_PASSES = 6
 VALUES_PER_STEP = 1 << 20
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
+def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> DataFrame:
     """``vec_id`` and ``vector``: each ``embedding`` as doubles, padded with zeros to the longest one.
 
+    For a model that was fitted on other rows, give its ``dimension`` to pad to; a longer one is an error.
     A row is dropped if its embedding is null or holds a null or non-finite value. Repeated rows and null ids
     stay, other columns are ignored, and an empty table gives no rows.
     """
@@ -41,8 +44,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     # NaN is the greatest value, and the search for an absent one gives null in an array that holds a null.
     usable = embeddings.where(~F.array_contains(values, -math.inf))
     usable = usable.where(F.coalesce(F.array_max(values), F.lit(0.0)) < math.inf)
-    (dimension,) = usable.agg(F.max(F.size(values))).first()
-    padding = F.array_repeat(F.lit(0.0), (dimension or 0) - F.size(values))
+    longest = usable.agg(F.max(F.size(values))).first()[0] or 0
+    if dimension is not None and longest > dimension:
+        raise InputError(f"an embedding has {longest} entries, but the dimension is {dimension}")
+    padding = F.array_repeat(F.lit(0.0), (dimension or longest) - F.size(values))
     return usable.select("vec_id", F.concat(values, padding).alias("vector"))
 
 
@@ -89,6 +94,25 @@ class Whitening:
             direction *= np.sign(max(direction, key=abs))
         return cls(count, centre, directions, variances[: len(directions)], float(variances.sum()))
 
+    @classmethod
+    def load(cls, file: Location) -> Whitening:
+        """The model that `save` wrote, bit for bit."""
+        with np.load(io.BytesIO(file.read_bytes())) as stored:
+            centre = Centre(stored["origin"], stored["remainder"])
+            count, total_variance = stored["count"].item(), stored["total_variance"].item()
+            return cls(count, centre, stored["components"], stored["variances"], total_variance)
+
+    def save(self, file: Location) -> None:
+        """Store the model as a NumPy archive, so that later vectors can be brought into the same space."""
+        content, fields = io.BytesIO(), vars(self) | vars(self.centre)
+        np.savez(content, **{name: value for name, value in fields.items() if name != "centre"})
+        file.write_bytes(content.getvalue())
+
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors that the model takes."""
+        return len(self.centre.origin)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
