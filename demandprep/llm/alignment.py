@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandprep.llm.incidence import Incidence
@@ -31,6 +31,7 @@ ALIGNMENT = (
     "doc_id long, n_a long, n_b long, n_groups long, groups string, "
     "a_places array<int>, b_places array<int>, id_pairs array<long>"
 )
+TRANSFER = "doc_id long, b_ids array<int>, b_values array<double>"
 ID_BITS = 32
 # A step needs about sixty times its text in arrays.
 TEXT_BYTES_PER_STEP = 512 << 10
@@ -57,9 +58,23 @@ def align_documents(documents: DataFrame, a_path: str, b_path: str, rule: str =
     if rule not in LINK_RULES:
         raise ValueError(f"the rule must be one of {', '.join(LINK_RULES)}")
     contents = [read_vocabulary(documents.sparkSession, path) for path in (a_path, b_path)]
-    spaced = F.concat(F.lit(" "), F.nullif("text", F.lit("")))
-    texts = documents.select("doc_id", utf8(spaced).alias("text"))
-    return map_batches(texts, partial(_align, *contents, rule), ALIGNMENT)
+    return map_batches(documents.select("doc_id", _spaced()), partial(_align, *contents, rule), ALIGNMENT)
+
+
+def transfer_values(
+    documents: DataFrame, a_path: str, b_path: str, column: str, additive: bool = True
+) -> DataFrame:
+    """Carry the array ``column``, a number for each A token of `align_documents`, over to the B tokens.
+
+    An ``additive`` value, such as a log-probability, is shared out by the bytes that two tokens have in
+    common, so every group keeps its sum. Otherwise, as for a loss mask, a B token gets the mean of its bytes.
+
+    Returns ``doc_id``, ``b_ids`` and ``b_values``, which is null unless the array has as many numbers as A
+    has tokens. A null or NaN makes the values null that it has a part in. Odd rows fare as in the alignment.
+    """
+    contents = [read_vocabulary(documents.sparkSession, path) for path in (a_path, b_path)]
+    texts = documents.select("doc_id", _spaced(), F.col(column).cast("array<double>").alias("values"))
+    return map_batches(texts, partial(_transfer, *contents, additive), TRANSFER)
 
 
 @dataclass(frozen=True)
@@ -158,6 +173,20 @@ class Aligner:
             "id_pairs": by_text(a.ids.take(in_a).astype(np.int64) << ID_BITS | b.ids.take(in_b)),
         }
 
+    def transfer(self, texts: pa.Array, values: pa.Array, additive: bool) -> Columns:
+        """The columns of `transfer_values`: the values times the overlaps, as shares of either token."""
+        a, b = self._tokens(texts)
+        fits = pc.list_value_length(values).fill_null(-1).to_numpy() == np.diff(a.firsts)
+        given = np.zeros(len(a.ids))
+        given[np.repeat(fits, np.diff(a.firsts))] = np.asarray(pc.list_flatten(values.filter(fits)))
+
+        in_a, in_b, shared = Incidence.of_parts(a.bounds).times(Incidence.of_elements(b.bounds))
+        shares = shared / (np.diff(a.bounds)[in_a] if additive else np.diff(b.bounds)[in_b])
+        carried = np.bincount(in_b, given[in_a] * shares, len(b.ids)).astype(float)
+        by_text = partial(pa.ListArray.from_arrays, b.firsts)
+        b_values = by_text(pa.array(carried, mask=np.isnan(carried)), mask=pa.array(~fits))
+        return {"b_ids": by_text(b.ids), "b_values": b_values}
+
     def _tokens(self, texts: pa.Array) -> list[Tokens]:
         numbers, offsets = self._mapper(texts)
         is_b = numbers >= self._b_shift
@@ -185,6 +214,10 @@ class Aligner:
         return split_bytes(listing, bounds[text_bounds]).view(pa.large_string())
 
 
+def _spaced() -> Column:
+    return utf8(F.concat(F.lit(" "), F.nullif("text", F.lit("")))).alias("text")
+
+
 def _joined(table: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the numbered entries end to end, and the bounds of each among them."""
     _, bounds, data = table.take(numbers).buffers()
@@ -199,3 +232,9 @@ def _aligner(a_content: bytes, b_content: bytes) -> Aligner:
 def _align(a_content: bytes, b_content: bytes, rule: str, batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, "text", TEXT_BYTES_PER_STEP):
         yield {"doc_id": batch["doc_id"]} | _aligner(a_content, b_content).align(batch["text"], rule)
+
+
+def _transfer(a_content: bytes, b_content: bytes, additive: bool, batches: Batches) -> Iterator[Columns]:
+    for batch in slices(batches, "text", TEXT_BYTES_PER_STEP):
+        carried = _aligner(a_content, b_content).transfer(batch["text"], batch["values"], additive)
+        yield {"doc_id": batch["doc_id"]} | carried

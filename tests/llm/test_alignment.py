@@ -146,3 +146,30 @@ def test_a_sparse_product_equals_the_dense_one(monkeypatch):
         rows, columns, values = sparse(left).times(sparse(right))
         assert np.array_equal([rows, columns], (left @ right).nonzero())
         assert np.array_equal(values, (left @ right)[rows, columns])
+
+
+@pytest.mark.parametrize("additive", [True, False])
+@settings(deadline=None)
+@given(texts=st.lists(st.text(max_size=30), min_size=1, max_size=4))
+def test_values_are_carried_over_byte_by_byte(aligner, tokens_of, additive, texts):
+    sides = list(map(tokens_of, texts))
+    values = pa.array([[float(number) for number, *_ in a] for a, _ in sides], pa.list_(pa.float64()))
+    spaced = pa.array([f" {text}".encode() if text else b"" for text in texts])
+    found = aligner.transfer(spaced, values, additive)["b_values"].to_pylist()
+    for (a, b), carried in zip(sides, found, strict=True):
+        of_byte = [n / (end - start if additive else 1) for n, start, end in a for _ in range(start, end)]
+        combine = np.sum if additive else np.mean
+        assert carried == pytest.approx([combine(of_byte[start:end]) for _, start, end in b])
+
+
+def test_values_that_do_not_fit_their_text_give_null_and_spare_the_other_rows(spark, paths, tokens_of):
+    text, long_text = "the 2024", "tokenizers disagree 12345 " * 5000
+    a, b = tokens_of(long_text)
+    rows = [(1, text, [1.0]), (2, text, None), (3, None, []), (4, "", [1.0]), (5, "the cat", [None, -2.0])]
+    rows.append((None, long_text, [-1.0] * len(a)))
+    documents = frame_of(spark, "doc_id long, text string, b_ids array<float>", rows).coalesce(1)
+    found = {row.doc_id: row for row in alignment.transfer_values(documents, *paths, "b_ids").collect()}
+    assert [found[n].b_values for n in range(1, 6)] == [None, None, [], None, [None, -2.0]]
+    assert found[None].b_ids == [number for number, *_ in b]
+    assert sum(found[None].b_values) == pytest.approx(-len(a))
+    assert alignment.transfer_values(documents.limit(0), *paths, "b_ids").isEmpty()
