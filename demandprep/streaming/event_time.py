@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from demandprep.functions.calendar import duration_text, microseconds, utc_date
 from demandprep.operators.reports import REPORT_ORDER
 from demandprep.schemas import DATE, schema_of
-from demandprep.session import checkpointed, small_table
+from demandprep.session import checkpointed, concurrently, small_table
 from demandprep.sources.storage import Location
 from demandprep.sources.versioned import RevisableTable, VersionedTable
 from demandprep.streaming.jobs import StreamJob, first_deliveries
@@ -67,10 +68,14 @@ def once_per_report(
 
     def apply_to_news(batch: DataFrame, version: int) -> None:
         arrivals, unseen = apart(batch)
-        on_time = unseen.where(~ledger.is_late(version, delay))
-        news = on_time.unionByName(ledger.late_news(arrivals, version, delay))
-        apply(news, version)
-        ledger.record(news.select(*REPORT_ORDER), version)
+        late = ledger.late_news(arrivals, version, delay)
+        news = unseen.where(~ledger.is_late(version, delay)).unionByName(late)
+        record = partial(ledger.record, news.select(*REPORT_ORDER), version)
+        if late.isEmpty():
+            concurrently(folder.spark, partial(apply, news, version), record)
+        else:
+            apply(news, version)
+            record()
 
     stream = beside(reports, first_seen(reports, delay))
     applied = unless_idle(apply_to_news, *tables, ledger.table)
@@ -111,7 +116,8 @@ class FeedClock:
 class Ledger:
     """The reports of all finished batches, in a folder per UTC day, so that a look-up opens only its days.
 
-    A report is listed once for each batch that brought it. A job must `record` a batch after all else.
+    A report is listed once for each batch that brought it. A job must `record` a batch with `late_news` after
+    all else, or a replay would take those for copies.
     """
 
     folder: Location
