@@ -1,6 +1,6 @@
 """The Spark session and the inputs that the tests share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -60,3 +60,20 @@ def finished_run(odd_tables: Tables, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
+
+
+@pytest.fixture
+def executed_plans(spark: SparkSession) -> Callable[[], list[str]]:
+    """Gives the outlines of the physical plans that have run since the test began, writes included."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(at) for at in range(listed.size())]
+
+    def outlines() -> list[str]:
+        plans = (run.physicalPlanDescription() for run in executions() if run.executionId() > before)
+        return [plan.partition("\n\n")[0] for plan in plans]
+
+    before = max((run.executionId() for run in executions()), default=-1)
+    return outlines

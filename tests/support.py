@@ -1,6 +1,7 @@
 """Helpers that build small inputs, and compare results with DuckDB and with expected rows."""
 
 import os
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
@@ -99,6 +100,13 @@ def rows_per_task(result: DataFrame, column: str) -> list[int]:
     return [rows for _, rows, _ in counts.collect()]
 
 
+def writes_days_unsorted(plans: Sequence[str]) -> bool:
+    """Whether some of the plans write the rows that they unpack, and none of those sorts them first."""
+    writes = [found[1] for plan in plans if (found := re.search(r"WriteFiles(.*?)Generate", plan, re.DOTALL))]
+    direct = [steps for steps in writes if "Exchange" not in steps]
+    return bool(direct) and not any("Sort " in steps for steps in direct)
+
+
 def file_versions(folder: str | Path) -> dict[str, int]:
     """When each file below a folder was last written."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

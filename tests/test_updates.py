@@ -12,7 +12,7 @@ from demandprep.schemas import DAY_KEY
 from demandprep.sources.formats import csv_sink
 from demandprep.sources.inputs import CsvFiles
 from demandprep.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, file_versions, rows_of, run_sql
+from tests.support import assert_same_rows, file_versions, rows_of, run_sql, writes_days_unsorted
 
 
 def current_reports(tables, feed):
@@ -110,3 +110,11 @@ def test_the_export_of_new_days_reads_back_as_a_sales_matrix(spark, odd_dir, odd
     reported = current_reports(odd_tables, odd_tables.feed).where(F.col("date") > odd_tables.days.last)
     columns = [*DAY_KEY, "sales"]
     assert_same_rows(exported.histories().daily()[columns].dropna(), reported[columns].dropna())
+
+
+def test_the_raw_history_is_loaded_without_sorting_its_days(odd_tables, folder, executed_plans):
+    table = updates.sales_table(folder)
+    updates.load_sales(table, odd_tables.histories())
+    assert writes_days_unsorted(executed_plans())
+    assert table.read().count() == odd_tables.sales.cell_count()
+    assert folder.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

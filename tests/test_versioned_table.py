@@ -1,6 +1,7 @@
 """Tables that take upserts and appends."""
 
 import shutil
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from demandprep.schemas import INT, schema_of
 from demandprep.session import small_table
 from demandprep.sources import versioned
 from demandprep.sources.versioned import RevisableTable, VersionedTable
-from tests.support import FIRST_DATE, calendar_of, rows_of
+from tests.support import FIRST_DATE, assert_same_rows, calendar_of, rows_of
 
 SCHEMA = schema_of(key=INT, value=INT)
 
@@ -113,3 +114,26 @@ def test_withdrawn_rows_stay_gone_and_unchanged_ones_are_not_written_again(spark
     table.replace(rows((6, 60)), rows())
     assert rows_of(table.read()) == [(2, 21), (3, None), (4, 40), (5, 50)]
     assert rows_of(table.lookup(rows((1, 0), (2, 0)).select("key"))) == [(2, 21)]
+
+
+def test_many_changes_bring_only_the_stored_rows_that_may_match_to_a_join(spark, folder, monkeypatch):
+    def cells(count, value):
+        day = F.date_add(F.lit(FIRST_DATE), F.expr("int(id DIV 100)")).alias("date")
+        return spark.range(count).select(F.expr("int(id % 100) AS key"), day, F.lit(value).alias("value"))
+
+    def recorded(left, right, on=None, how=None):
+        if how in ("left_semi", "left_anti") and "value" in left.columns:
+            joined.append(left.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    is_changed = (F.col("key") == 3) | (F.col("date") >= FIRST_DATE + timedelta(50))
+    stored, changes = cells(5000, 1), cells(6000, 2).where(is_changed)
+    table = VersionedTable(folder, stored.schema, ["key", "date"], period_key="date")
+    table.load(stored, gather=False)
+    table.commit(changes)
+    joined, join = [], type(stored).join
+    monkeypatch.setattr(type(stored), "join", recorded)
+    assert_same_rows(table.read(), stored.where(~is_changed).union(changes))
+    assert_same_rows(table.lookup(changes.selectExpr("date", "bigint(key) AS key")), changes)
+    assert 50 <= joined[0] < 100 and 50 <= joined[1] < 100
