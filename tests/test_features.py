@@ -11,7 +11,7 @@ from demandprep import schemas
 from demandprep.functions import arrays
 from demandprep.operators import cleaning, features, windows
 from demandprep.operators.histories import SALES
-from demandprep.plans.outputs import FEATURES
+from demandprep.plans.outputs import CLEAN, FEATURES
 from demandprep.session import small_table
 from demandprep.settings import LAGS, ROLLING_WINDOWS, SplitSettings
 from tests.support import FIRST_DATE, assert_same_rows, by_series, frame_of, histories_of, rows_of
@@ -75,3 +75,15 @@ def test_stored_features_are_ordered_across_their_files(finished_run):
     files = sorted(Path(finished_run.outputs.location(FEATURES).path).glob("*.parquet"))
     keys = pa.concat_tables(pq.read_table(file, columns=schemas.DAY_KEY) for file in files)
     assert keys.equals(keys.sort_by([(name, "ascending") for name in schemas.DAY_KEY]))
+
+
+def test_scattered_days_are_gathered_without_an_aggregate_that_sorts_them(finished_run, capsys):
+    few = F.col("item_id").isin("I1", "I2") & (F.month("date") < 7)
+    scattered = finished_run.outputs.read(CLEAN).where(few).repartition(5, "date")
+    found = features.feature_table(features.calendar_features(scattered))
+    found.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    expected = finished_run.outputs.read(FEATURES).where(few)
+    expected = windows.lags(windows.rolling_means(expected, "sales", ROLLING_WINDOWS), "sales", LAGS)
+    assert not expected.isEmpty()
+    assert_same_rows(found, expected)
