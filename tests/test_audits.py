@@ -3,9 +3,9 @@
 from pyspark.sql import functions as F
 
 from demandprep import schemas
-from demandprep.operators import audits, folds, joins
+from demandprep.operators import audits, folds, joins, windows
 from demandprep.settings import SampleSettings, SplitSettings
-from tests.support import FIRST_DATE, calendar_of, frame_of, histories_of, rows_of
+from tests.support import FIRST_DATE, assert_same_rows, calendar_of, frame_of, histories_of, rows_of
 
 SERIES = "item_id string, store_id string"
 
@@ -70,3 +70,22 @@ def test_a_series_must_match_as_a_whole(spark):
     known = frame_of(spark, SERIES, [("a", "S"), ("b", "T")])
     named = frame_of(spark, SERIES, [("a", "S"), ("a", "T"), ("a", "T"), ("a", "s"), (None, "S")])
     assert rows_of(joins.orphan_series(named, known)) == [("a", "T", 2), ("a", "s", 1)]
+
+
+def scattered_days(spark):
+    """Series with null keys, dates and sales, whose rows lie in several partitions and in no order."""
+    return spark.range(1200, numPartitions=3).selectExpr(
+        "array('a', '', NULL)[id % 3] AS item_id",
+        "array('S', NULL)[id % 2] AS store_id",
+        "IF(id = 77, NULL, date_from_unix_date(int(id * 37 % 1201))) AS date",
+        "IF(id % 53 = 0, NULL, float(hash(id) % 40 / 4)) AS sales",
+    )
+
+
+def test_expected_lags_are_those_of_a_window_but_no_day_is_sorted(spark, capsys):
+    daily, lags = scattered_days(spark), {"near": 1, "far": 28, "beyond": 5000}
+    found = audits.with_expected(daily, {}, lags)
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    expected = windows.lags(daily, "sales", {f"expected_{name}": n for name, n in lags.items()})
+    assert rows_of(found) == rows_of(expected)
