@@ -89,3 +89,12 @@ def test_expected_lags_are_those_of_a_window_but_no_day_is_sorted(spark, capsys)
     assert "Window" not in capsys.readouterr().out
     expected = windows.lags(daily, "sales", {f"expected_{name}": n for name, n in lags.items()})
     assert rows_of(found) == rows_of(expected)
+
+
+def test_expected_means_are_those_of_a_window_but_no_day_is_sorted(spark, capsys):
+    daily, means = scattered_days(spark), {"short": 1, "long": 28, "beyond": 500}
+    found = audits.with_expected(daily, means, {})
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    expected = windows.rolling_means(daily, "sales", {f"expected_{name}": n for name, n in means.items()})
+    assert_same_rows(found, expected)
