@@ -11,11 +11,14 @@ from demandprep.operators.days import DayAxis
 from demandprep.operators.joins import join_calendar
 from demandprep.operators.tables import conform, union_labelled
 from demandprep.schemas import DAY_KEY, SERIES_KEY
-from demandprep.session import concurrently
+from demandprep.session import concurrently, tasks_for_rows
 from demandprep.sources.formats import stored
 from demandprep.sources.received import LINE_ORDER, FileKind
 from demandprep.sources.storage import Location
 
+# The lines of one series are first reduced in this many slices, so that a hot series is shared among tasks.
+SERIES_SLICES = 64
+
 log = logging.getLogger(__name__)
 
 
@@ -59,10 +62,16 @@ def latest_received_sales(
 
     order = [LINE_ORDER[0], "table_no", *LINE_ORDER[1:]]
     named_state = F.when(F.isnotnull("state_id"), F.struct(*order, "state_id"))
+    tasks = tasks_for_rows(folder.spark, sum(table.count() for table in tables))
     return (
         cells.dropna(subset=["date"])
+        .withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(SERIES_SLICES)))
+        .repartition(tasks, *SERIES_KEY, "slice")
+        .groupBy(*DAY_KEY, "slice")
+        .agg(F.max(F.struct(*order, "sales")).alias("latest"), F.max(named_state).alias("named"))
+        .repartition(tasks, *SERIES_KEY)
         .groupBy(*DAY_KEY)
-        .agg(F.max(F.struct(*order, "sales"))["sales"].alias("sales"), F.max(named_state).alias("named"))
+        .agg(F.max("latest")["sales"].alias("sales"), F.max("named").alias("named"))
         .withColumn("state_id", F.max("named").over(Window.partitionBy(*SERIES_KEY))["state_id"])
         .drop("named")
     )

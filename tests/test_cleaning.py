@@ -13,7 +13,7 @@ from demandprep.operators import cleaning, diagnostics, windows
 from demandprep.operators.prices import with_prices
 from demandprep.session import small_table
 from demandprep.settings import CleanSettings
-from tests.support import FIRST_DATE, by_series, frame_of, histories_of, rows_of
+from tests.support import FIRST_DATE, by_series, frame_of, histories_of, rows_of, rows_per_task
 
 _ = None
 
@@ -125,3 +125,12 @@ def test_runs_are_placed_and_a_missing_day_ends_a_zero_run(spark):
 def test_a_series_that_never_sells_has_no_fences(spark):
     fences = diagnostics.outlier_fences(histories_of(spark, [0, -1, _])).drop(*schemas.SERIES_KEY)
     assert rows_of(fences) == [(0, _, _, _, _, 0, 0)]
+
+
+def test_tasks_that_clean_daily_rows_are_sized_by_the_days_between_deliveries_too(spark, monkeypatch):
+    monkeypatch.setattr("demandprep.session.ROWS_PER_TASK", 1000)
+    raw = histories_of(spark, *[[1] * 50] * 400)
+    prices = small_table(spark, [("S", "0", raw.days.weeks()[0].key, 2.0)], schemas.PRICES)
+    clean = cleaning.clean_daily_rows(raw.daily().where("day_no IN (0, 49)"), raw.days, prices)
+    by_task = rows_per_task(clean, "sell_price")
+    assert sum(by_task) == 20_000 and max(by_task) <= 2000
