@@ -98,3 +98,13 @@ def test_expected_means_are_those_of_a_window_but_no_day_is_sorted(spark, capsys
     assert "Window" not in capsys.readouterr().out
     expected = windows.rolling_means(daily, "sales", {f"expected_{name}": n for name, n in means.items()})
     assert_same_rows(found, expected)
+
+
+def test_backfilled_rows_include_those_without_a_date_or_a_first_price(spark):
+    later = FIRST_DATE.replace(day=30)
+    early = [("a", "S", FIRST_DATE, 1.0), ("b", "S", None, 1.0), ("unpriced", "S", later, 1.0)]
+    early += [(None, "S", later, 1.0)]
+    fine = [("a", "S", later, 1.0), ("b", "S", later, 1.0), ("c", "S", FIRST_DATE, None)]
+    daily = frame_of(spark, f"{SERIES}, date date, sell_price double", early + fine)
+    first_prices = frame_of(spark, f"{SERIES}, first_priced_date date", [(i, "S", later) for i in "abc"])
+    assert rows_of(audits.backfilled_rows(daily, first_prices), *daily.columns) == [early[-1], *early[:-1]]
