@@ -178,3 +178,10 @@ def test_a_load_stores_its_quarantine(spark, odd_dir, odd_tables, tmp_path):
     price_files_ingest(spark, odd_dir, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "rejected_lines" / "price_files"))
     assert_same_rows(quarantine, PRICE_FILES.rejected(odd_tables.price_files))
+
+
+@pytest.mark.parametrize("sink", [formats.parquet_sink, formats.replace_partitions])
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path, sink):
+    sink(spark.range(4).selectExpr("id", "id % 2 AS part"), str(tmp_path), ["part"])
+    chunks = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.rglob("*.parquet")]
+    assert {chunk.compression for chunk in chunks} == {"ZSTD"}
