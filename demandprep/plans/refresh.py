@@ -25,7 +25,7 @@ from demandprep.session import checkpointed, concurrently, saved, small_table
 from demandprep.settings import CleanSettings
 from demandprep.sources.formats import parquet_scan, parquet_sink
 from demandprep.sources.storage import Location
-from demandprep.sources.versioned import INITIAL_LOAD, VersionedTable
+from demandprep.sources.versioned import INITIAL_LOAD, VersionedTable, series_bucket
 
 LAST_DATE = "_LAST_DATE"
 # ``refresh`` is the version of the feature table from which on a report counts.
@@ -68,7 +68,9 @@ class LiveFeatures:
             lambda: parquet_sink(conform(recent, schemas.PRICES), self._recent_prices),
             lambda: self._store_summaries(summaries, INITIAL_LOAD, raw.days.last),
         )
-        self.table.load(features.features_of(cleaning.clean_histories(raw, prices, settings)))
+        cleaned = cleaning.clean_histories(raw, prices, settings)
+        ordered = cleaned.transform(lambda series: series.sortWithinPartitions(series_bucket()))
+        self.table.load(features.features_of(ordered), gather=False)
 
     def refresh(self, current: DataFrame) -> DataFrame:
         """Add current reports to the earlier ones, and return the rows that this inserted or updated.
