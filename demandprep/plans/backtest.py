@@ -16,13 +16,13 @@ from demandprep.operators.tables import slice_by
 from demandprep.plans.outputs import FOLDS, Output, OutputFolder
 from demandprep.schemas import SERIES_KEY
 from demandprep.session import checkpointed
-from demandprep.sources.formats import parquet_sink
+from demandprep.sources.formats import unsorted_parquet_sink
 
 PERIOD = "period_start"
 FOLD_ROWS = Output(
     "fold_rows",
     StructType([*schemas.FEATURES, StructField(PERIOD, schemas.DATE)]),
-    lambda frame, path: parquet_sink(frame, path, [PERIOD]),
+    lambda frame, path: unsorted_parquet_sink(frame, path, [PERIOD]),
 )
 BACKTEST_SET = Output(
     "backtest_set",
