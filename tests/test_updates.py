@@ -118,3 +118,10 @@ def test_the_raw_history_is_loaded_without_sorting_its_days(odd_tables, folder,
     assert writes_days_unsorted(executed_plans())
     assert table.read().count() == odd_tables.sales.cell_count()
     assert folder.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_stores_get_their_folders_without_a_sort_of_their_days(odd_tables, folder, executed_plans):
+    stored = updates.CleanByStore(folder / "clean")
+    stored.load(odd_tables.histories(), odd_tables.prices)
+    assert writes_days_unsorted(executed_plans())
+    assert stored.read().count() == odd_tables.sales.cell_count()
