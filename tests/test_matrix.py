@@ -19,6 +19,7 @@ from tests.support import (
     frame_of,
     histories_of,
     rows_of,
+    rows_per_task,
     scale_dir,
 )
 
@@ -131,3 +132,11 @@ def test_daily_rows_are_aligned_with_histories(spark):
         [_] * 5,
         [0, 1, 2, 3, 4],
     ]
+
+
+def test_joined_histories_get_more_tasks_as_their_cells_grow(spark, many_files_dir, monkeypatch):
+    tables, tasks = Tables(spark, many_files_dir), 4 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("demandprep.operators.histories.CELLS_PER_TASK", tables.sales.cell_count() // tasks)
+    labels = tables.sales.series().selectExpr("item_id", "store_id", "id AS label")
+    by_task = rows_per_task(tables.histories().join(labels).frame, "label")
+    assert sum(by_task) == labels.count() and len(by_task) > min(tasks, sum(by_task)) / 2
