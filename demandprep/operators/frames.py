@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 from demandprep.errors import SchemaError
 from demandprep.operators.ordered import AFTER, ASKING, BEFORE, GROUP, in_stretches
 from demandprep.operators.tables import named, record, ticks
+from demandprep.session import tasks_for_rows
 
 ORDER = [*GROUP, "time", "turn"]
 
@@ -42,7 +43,8 @@ def with_range_sums(
     A null value adds nothing, and an empty frame has the sum 0. Null is a key like any other. A row without a
     time is in no frame, and its sums are null. Rows of one group and time get the same sums.
 
-    All sums share one sort, before which rows of the same group and time are added up.
+    All sums share one sort, before which rows of the same group and time are added up. The table is read
+    several times, so it should be stored.
     """
     values = {f"value_{number}": wanted for number, wanted in enumerate(sums.values())}
     at = ticks(frame, time) + F.lit(0).cast("long")
@@ -52,11 +54,14 @@ def with_range_sums(
         raise SchemaError("range sums need whole numbers or decimals; cast fractions first")
 
     asks = frame.select(*place, F.lit(ASKING).alias("turn"), F.struct("*").alias("row"))
-    events = in_stretches(asks.unionByName(_changes(measured, values), allowMissingColumns=True), ORDER)
+    events_per_row = 1 + 2 * len({(wanted.start, wanted.end) for wanted in sums.values()})
+    tasks = tasks_for_rows(frame.sparkSession, frame.count() * events_per_row)
+    united = asks.unionByName(_changes(measured, values), allowMissingColumns=True)
+    events = in_stretches(united, ORDER, tasks)
     row = F.col("row")
     for name, value in zip(sums, values, strict=True):
         row = row.withField(name, F.when(F.isnotnull("time"), F.coalesce(value, F.lit(0))))
-    answered = _running_totals(events, list(values)).where(F.col("turn") == ASKING)
+    answered = _running_totals(events, list(values), tasks).where(F.col("turn") == ASKING)
     return answered.select(row.alias("row")).select("row.*")
 
 
@@ -73,13 +78,13 @@ def _changes(measured: DataFrame, values: Mapping[str, RangeSum]) -> DataFrame:
     return moments.select(*GROUP, F.inline(F.array(*steps)))
 
 
-def _running_totals(events: DataFrame, values: list[str]) -> DataFrame:
+def _running_totals(events: DataFrame, values: list[str], tasks: int) -> DataFrame:
     """Each stretch gets a row with the totals before it, which has no group and so comes first."""
     earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("stretch").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
     closing = events.groupBy("stretch").agg(*_summed(values))
     opening = closing.withColumns({name: F.sum(name).over(earlier) for name in values})
-    united = events.unionByName(opening, allowMissingColumns=True)
+    united = events.unionByName(opening, allowMissingColumns=True).repartitionById(tasks, "stretch")
     return united.withColumns({name: F.sum(name).over(so_far) for name in values})
 
 

@@ -20,9 +20,13 @@ BEFORE, ASKING, AFTER = range(3)
 PASSES = {"backward": {"earlier": 1}, "forward": {"later": -1}, "nearest": {"earlier": 1, "later": -1}}
 
 
-def in_stretches(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Save the rows with a ``stretch`` that never falls along the order. Rows that tie may span several."""
-    ranged = frame.withColumn("stretch", F.spark_partition_id()).repartitionByRange(*order, "stretch")
+def in_stretches(frame: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
+    """Save the rows with a ``stretch`` that never falls along the order. Rows that tie may span several.
+
+    Without a ``count``, Spark chooses the number of stretches.
+    """
+    numbered = frame.withColumn("stretch", F.spark_partition_id())
+    ranged = numbered.repartitionByRange(*([count] if count else []), *order, "stretch")
     return saved(ranged.withColumn("stretch", F.spark_partition_id()))
 
 

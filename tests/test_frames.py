@@ -73,3 +73,11 @@ def test_volume_counts_a_copy_once_and_leaves_out_the_start_of_a_frame(spark):
         (3, 2, 2.0, 0, 0.0, None),
         (4, 1, 0.0, 2, 3.5, -50.0),
     ]
+
+
+def test_a_task_gets_one_stretch_of_bounded_size_however_well_rows_compress(spark, monkeypatch):
+    monkeypatch.setattr("demandprep.session.ROWS_PER_TASK", 900)
+    table = spark.range(6000).selectExpr("'hot' AS key", "id AS at")
+    summed = with_range_sums(table, ["key"], "at", {"rows": RangeSum(F.lit(1), -9)})
+    assert max(rows_per_task(summed, "rows")) < 600
+    assert rows_of(summed, "at", "rows") == [(at, min(at + 1, 10)) for at in range(6000)]
