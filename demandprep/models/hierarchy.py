@@ -14,6 +14,7 @@ from demandprep.functions.numeric import total
 from demandprep.operators.folds import FoldWindow, for_each_window, windows_with_data
 from demandprep.operators.histories import PRICES, SALES, Histories
 from demandprep.operators.tables import record
+from demandprep.session import checkpointed, tasks_for_rows
 from demandprep.settings import SplitSettings
 
 PLACES = ("state", "store")
@@ -23,6 +24,8 @@ LAG_DAYS = 14
 RECENT_DAYS = 28
 # As many values as one generated aggregation handles comfortably.
 VALUES_PER_BLOCK = 32
+# The totals of so many values fit in a few hundred megabytes.
+VALUES_PER_TASK = 2_000_000
 
 
 def hierarchy_errors(cleaned: Histories, split: SplitSettings) -> DataFrame:
@@ -39,8 +42,11 @@ def hierarchy_errors(cleaned: Histories, split: SplitSettings) -> DataFrame:
         F.slice("totals", days + 1, len(windows)).alias("revenues"),
     )
     first_sale = F.array_position(F.transform("units", lambda sold: sold > 0), True).cast("int") - 1
-    trials = for_each_window(groups.withColumn("first_sale", first_sale), windows).withColumns(
-        {"scale": _scale(), "recent": arrays.mean_before(F.col("units"), F.col("origin"), RECENT_DAYS)}
+    shared = F.lit(min((window.origin for window in windows), default=0))
+    groups = groups.withColumn("first_sale", first_sale)
+    groups = groups.withColumn("shared_changes", _squared_changes(F.lit(0.0), F.lit(0), shared))
+    trials = for_each_window(groups, windows).withColumns(
+        {"scale": _scale(shared), "recent": arrays.mean_before(F.col("units"), F.col("origin"), RECENT_DAYS)}
     )
     forecasts = {
         "lag_14": lambda day: F.get("units", day - LAG_DAYS),
@@ -78,27 +84,57 @@ def _group_totals(series: DataFrame, values: Column, length: int) -> DataFrame:
     """The element-wise ``totals`` of an array over the series of each group of each ``level``.
 
     Blocks of fixed width are summed by a plain hash aggregation, so each task sends a large group once.
+    Levels above the item are rolled up from the departments of each store. The others have too many groups
+    for that to save much, so their series meet by item first; an item has one series per store at most.
     """
-    ids = {"_".join(level) or "all": [f"{name}_id" for name in level] for level in LEVELS}
-    groups = (record(level=level, ids=F.array(*names).cast("array<string>")) for level, names in ids.items())
+    labels = [f"{name}_id" for name in (*PLACES, *PRODUCTS)]
     sums = ", ".join(f"sum(get(block, {slot}))" for slot in range(VALUES_PER_BLOCK))
-    return (
-        series.select(F.array(*groups).alias("groups"), values.alias("values"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(length), F.lit(VALUES_PER_BLOCK))))
-        .withColumn("block", F.slice("values", "start", VALUES_PER_BLOCK))
-        .select("start", "block", F.inline_outer("groups"))
-        .groupBy("level", "ids", "start")
-        .agg(F.expr(f"array({sums})").alias("block"))
-        .groupBy("level", "ids")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("start", "block")))["block"]).alias("totals"))
-    )
+    summed = F.expr(f"array({sums})").alias("block")
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        starts = F.explode(F.sequence(F.lit(1), F.lit(length), F.lit(VALUES_PER_BLOCK)))
+        block = F.slice("values", "start", VALUES_PER_BLOCK)
+        return rows.withColumn("start", starts).withColumn("block", block)
+
+    def totals(blocks: DataFrame, levels: Sequence[tuple[str, ...]], *within: str) -> DataFrame:
+        ids = {"_".join(level) or "all": F.array(*(f"{name}_id" for name in level)) for level in levels}
+        groups = (record(level=level, ids=names.cast("array<string>")) for level, names in ids.items())
+        return (
+            blocks.select(*within, "start", "block", F.inline_outer(F.array(*groups)))
+            .groupBy(*within, "level", "ids", "start")
+            .agg(summed)
+            .groupBy(*within, "level", "ids")
+            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("start", "block")))["block"]).alias("totals"))
+            .drop(*within)
+        )
+
+    series = checkpointed(series.select(*labels, values.alias("values")))
+    tasks = tasks_for_rows(series.sparkSession, series.count() * length, VALUES_PER_TASK)
+    items = in_blocks(series.repartition(tasks, "item_id"))
+    departments = in_blocks(series).groupBy(*(name for name in labels if name != "item_id"), "start")
+    of_items = totals(items, [level for level in LEVELS if "item" in level], "item_id")
+    above_items = totals(departments.agg(summed), [level for level in LEVELS if "item" not in level])
+    return of_items.unionByName(above_items)
+
 
+def _scale(shared: Column) -> Column:
+    """The mean squared change between training days, from the first sale on; null without any.
 
-def _scale() -> Column:
-    """The mean squared change between training days, from the first sale on; null without any."""
+    The changes before the day ``shared`` are those of every fold, and come summed as ``shared_changes``.
+    """
     first, last = F.col("first_sale"), F.col("origin") - 1
-    changes = _mean_squared(F.sequence(first + 1, last), lambda day: F.get("units", day - 1))
-    return F.when((first >= 0) & (first < last), changes)
+    changes = _squared_changes(F.col("shared_changes"), shared, F.col("origin"))
+    return F.when((first >= 0) & (first < last), changes / (last - first))
+
+
+def _squared_changes(so_far: Column, start: Column, end: Column) -> Column:
+    """Add the squared change of each day after the first sale, from ``start`` to before ``end``."""
+
+    def add(changes: Column, day: Column) -> Column:
+        return changes + (F.get("units", day) - F.get("units", day - 1)) ** 2
+
+    first = F.greatest(F.col("first_sale") + 1, start)
+    return F.when(first < end, F.aggregate(F.sequence(first, end - 1), so_far, add)).otherwise(so_far)
 
 
 def _mean_squared(days: Column, forecast: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,7 @@
 """Models, against brute-force fits and on days that they were not trained on."""
 
 import json
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -14,7 +15,7 @@ from demandprep.models.least_squares import INTERCEPT, Moments, moments_by
 from demandprep.operators.histories import PRICES, SALES
 from demandprep.operators.prices import with_prices
 from demandprep.plans.outputs import FEATURES, FOLDS
-from demandprep.queries import common_sql, models, preparation_sql
+from demandprep.queries import backtests, common_sql, models, preparation_sql
 from demandprep.schemas import DAY_KEY, PREDICTORS, SERIES_KEY
 from demandprep.session import checkpointed
 from demandprep.settings import TEST_START, SplitSettings
@@ -276,3 +277,10 @@ def test_hierarchy_errors_of_two_series_by_hand(spark):
     assert errors["item", "rolling_28"] == pytest.approx((2, 224, (((4 + 25) / 2) ** 0.5 / 2 + 3 / 2) / 4))
     assert errors["all", "lag_14"] == pytest.approx((1, 224, ((9 + 16) / 2) ** 0.5 / 2))
     assert errors["store_dept", "rolling_28"] == pytest.approx((1, 224, ((16 + 9) / 2) ** 0.5 / 2))
+
+
+def test_levels_above_the_item_are_rolled_up_from_department_totals(spark, odd_dir, capsys):
+    backtests.hierarchy_forecast_error(spark, odd_dir).explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert "keys=[state_id, store_id, cat_id, dept_id, start]" in plan
+    assert "hashpartitioning(item_id, level" not in plan
