@@ -73,7 +73,7 @@ def executed_plans(spark: SparkSession) -> Callable[[], list[str]]:
 
     def outlines() -> list[str]:
         plans = (run.physicalPlanDescription() for run in executions() if run.executionId() > before)
-        return [plan.partition("\n\n")[0] for plan in plans]
+        return [plan.partition("\n\n")[0] for plan in plans if plan]
 
     before = max((run.executionId() for run in executions()), default=-1)
     return outlines
