@@ -167,3 +167,15 @@ def test_work_folders_are_new_and_inside_the_shared_folder(spark):
     assert all(folder.startswith(session.shared_folder(spark)) for folder in folders)
     assert {folder.rpartition("/")[0] for folder in folders} == {session.run_folder(spark)}
     assert session.run_folder(spark).endswith(spark.sparkContext.applicationId)
+
+
+def test_a_job_with_its_own_settings_inherits_all_others_and_changes_none(spark):
+    own, zone = spark.newSession(), "spark.sql.session.timeZone"
+    own.conf.set(zone, "UTC")
+    # The file system and its setting are made up for the test.
+    own.conf.set("fs.example.region", "north")
+    with session.with_settings(own.range(1), {zone: "Asia/Tokyo"}) as rows:
+        assert rows.sparkSession.conf.get("fs.example.region") == "north"
+    stored = session.saved(own.sql("SELECT current_timezone() AS zone"), {zone: "Asia/Tokyo"})
+    assert rows_of(stored) == [("Asia/Tokyo",)]
+    assert stored.sparkSession is own and own.conf.get(zone) == "UTC"

@@ -30,3 +30,22 @@ def test_a_day_takes_about_a_byte(spark):
     packed = Parcels.of(spark.range(20_000, numPartitions=2).selectExpr(*columns), ["key"]).frame
     count, size = packed.agg(F.count("*"), F.sum(F.length("parcel"))).first()
     assert count == 10 and size < 30_000
+
+
+def test_a_mean_that_recurs_takes_about_a_byte(spark):
+    columns = "id DIV 2000 AS key", "pmod(hash(id), 40) / 7 AS mean"
+    means = spark.range(20_000, numPartitions=2).selectExpr(*columns)
+    (size,) = Parcels.of(means, ["key"]).frame.agg(F.sum(F.length("parcel"))).first()
+    assert size < 22_000
+
+
+def test_fractions_arrive_exactly_however_many_differ(spark):
+    rows = spark.range(3000, numPartitions=1).selectExpr(
+        "0 AS key",
+        "double(array('NaN', '-0.0', '0.0', 'Infinity', '1e-320', NULL)[id % 6]) AS special",
+        "id % 300 / 7 AS many",
+        "id / 7 AS all_distinct",
+        "float(NULL) AS empty",
+    )
+    moved = Parcels.of(rows, ["key"]).map_groups(lambda _, group: group, rows.drop("key").schema)
+    assert list(map(repr, moved.collect())) == list(map(repr, rows.drop("key").collect()))
