@@ -185,3 +185,9 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path, sink):
     sink(spark.range(4).selectExpr("id", "id % 2 AS part"), str(tmp_path), ["part"])
     chunks = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.rglob("*.parquet")]
     assert {chunk.compression for chunk in chunks} == {"ZSTD"}
+
+
+def test_midnights_in_nanoseconds_are_dates_on_both_sides_of_1970(spark, tmp_path):
+    days, file = [date(1700, 3, 1), date(1969, 12, 31), None, date(2016, 2, 29)], tmp_path / "days.parquet"
+    pq.write_table(pa.table({"date": pa.array(days).cast(pa.timestamp("ns"))}), file)
+    assert [row.date for row in formats.raw_parquet_scan(spark, str(file), "date").collect()] == days

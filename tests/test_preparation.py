@@ -286,3 +286,15 @@ def test_the_command_line_fails_on_too_few_folds(run, tmp_path):
 
 def test_the_command_line_fails_without_earlier_outputs(spark, tmp_path):
     assert cli.main(["prepare", "--output", str(tmp_path), "--step", "profile"]) == 1
+
+
+def test_acceptance_counts_sound_features_and_reads_them_twice(finished_run, monkeypatch, executed_plans):
+    def marked(outputs, output):
+        """A sample of all rows shows in a plan wherever the table is read."""
+        return read_as_stored(outputs, output).sample(1.0)
+
+    read_as_stored = OutputFolder.read_as_stored
+    monkeypatch.setattr(OutputFolder, "read_as_stored", marked)
+    assert failed_checks(finished_run) == {}
+    jobs_run = [plan for plan in executed_plans() if "CreateViewCommand" not in plan]
+    assert sum(plan.rpartition("Initial Plan")[2].count("Sample") for plan in jobs_run) == 3
