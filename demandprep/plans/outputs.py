@@ -28,7 +28,7 @@ class Output:
 
     name: str
     schema: StructType
-    sink: Callable[[DataFrame, str], None] = formats.parquet_sink
+    sink: Callable[[DataFrame, str], None] = formats.daily_parquet_sink
     scan: Callable[[SparkSession, str, StructType | None], DataFrame] = formats.parquet_scan
 
 

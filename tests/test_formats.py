@@ -191,3 +191,20 @@ def test_midnights_in_nanoseconds_are_dates_on_both_sides_of_1970(spark, tmp_pat
     days, file = [date(1700, 3, 1), date(1969, 12, 31), None, date(2016, 2, 29)], tmp_path / "days.parquet"
     pq.write_table(pa.table({"date": pa.array(days).cast(pa.timestamp("ns"))}), file)
     assert [row.date for row in formats.raw_parquet_scan(spark, str(file), "date").collect()] == days
+
+
+def days_of_series(spark):
+    """Fifty series of 1,941 days each, one after the other."""
+    return spark.range(50 * 1941, numPartitions=1).selectExpr(
+        "string(id DIV 1941) AS item_id",
+        "date_from_unix_date(int(15000 + id % 1941)) AS date",
+        "id % 1941 DIV 7 AS wm_yr_wk",
+        "IF(id % 1941 = 7, 'Easter', NULL) AS event_name_1",
+    )
+
+
+def test_the_dates_and_weeks_of_a_daily_table_take_little_room(spark, tmp_path):
+    days = days_of_series(spark)
+    CLEAN.sink(days, str(tmp_path))
+    assert sum(file.stat().st_size for file in tmp_path.glob("*.parquet")) < days.count() / 5
+    assert_same_rows(CLEAN.scan(spark, str(tmp_path), None), days)
