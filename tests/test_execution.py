@@ -179,3 +179,9 @@ def test_a_job_with_its_own_settings_inherits_all_others_and_changes_none(spark)
     stored = session.saved(own.sql("SELECT current_timezone() AS zone"), {zone: "Asia/Tokyo"})
     assert rows_of(stored) == [("Asia/Tokyo",)]
     assert stored.sparkSession is own and own.conf.get(zone) == "UTC"
+
+
+def test_prices_are_gathered_in_the_tasks_that_join_them(large_histories, odd_tables, plan_of):
+    cleaned = cleaning.clean_histories(replace(large_histories, tasks=3), odd_tables.prices).frame
+    assert shuffles(plan_of(cleaned)) == 3
+    assert cleaned.rdd.getNumPartitions() == 3
