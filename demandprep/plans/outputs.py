@@ -29,7 +29,7 @@ class Output:
     name: str
     schema: StructType
     sink: Callable[[DataFrame, str], None] = formats.daily_parquet_sink
-    scan: Callable[[SparkSession, str, StructType | None], DataFrame] = formats.parquet_scan
+    scan: Callable[[SparkSession, str, StructType | None], DataFrame] = formats.daily_parquet_scan
 
 
 DAILY_SALES = Output("daily_sales", schemas.DAILY_SALES)

@@ -185,3 +185,11 @@ def test_prices_are_gathered_in_the_tasks_that_join_them(large_histories, odd_ta
     cleaned = cleaning.clean_histories(replace(large_histories, tasks=3), odd_tables.prices).frame
     assert shuffles(plan_of(cleaned)) == 3
     assert cleaned.rdd.getNumPartitions() == 3
+
+
+def test_more_files_of_a_daily_table_give_more_tasks_rather_than_larger_ones(spark, tmp_path):
+    files, before = 3 * spark.sparkContext.defaultParallelism, spark.conf.getAll
+    CLEAN.sink(spark.range(10 * files, numPartitions=files), str(tmp_path))
+    by_task = CLEAN.scan(spark, str(tmp_path), None).select(F.spark_partition_id()).groupBy(1).count()
+    assert rows_of(by_task, "count") == [(10,)] * files
+    assert spark.conf.getAll == before
