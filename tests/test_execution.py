@@ -193,3 +193,9 @@ def test_more_files_of_a_daily_table_give_more_tasks_rather_than_larger_ones(spa
     by_task = CLEAN.scan(spark, str(tmp_path), None).select(F.spark_partition_id()).groupBy(1).count()
     assert rows_of(by_task, "count") == [(10,)] * files
     assert spark.conf.getAll == before
+
+
+def test_all_cores_get_equally_many_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = [session.tasks_for_rows(spark, rows, 10) for rows in (0, 10 * cores, 10 * cores + 1)]
+    assert tasks == [cores, cores, 2 * cores]

@@ -208,3 +208,12 @@ def test_the_dates_and_weeks_of_a_daily_table_take_little_room(spark, tmp_path):
     CLEAN.sink(days, str(tmp_path))
     assert sum(file.stat().st_size for file in tmp_path.glob("*.parquet")) < days.count() / 5
     assert_same_rows(CLEAN.scan(spark, str(tmp_path), None), days)
+
+
+def test_a_daily_table_keeps_bounds_for_its_keys_but_not_for_its_calendar(spark, tmp_path):
+    CLEAN.sink(days_of_series(spark), str(tmp_path))
+    columns = pq.read_metadata(next(tmp_path.glob("*.parquet"))).row_group(0).to_dict()["columns"]
+    assert [column["path_in_schema"] for column in columns if column["is_stats_set"]] == ["item_id", "date"]
+    stored = CLEAN.scan(spark, str(tmp_path), None)
+    counts = {"event_name_1 = 'Easter'": 50, "event_name_1 IS NULL": 50 * 1940, "wm_yr_wk = 3": 50 * 7}
+    assert {condition: stored.where(condition).count() for condition in counts} == counts
