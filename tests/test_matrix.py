@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +141,14 @@ def test_joined_histories_get_more_tasks_as_their_cells_grow(spark, many_files_d
     labels = tables.sales.series().selectExpr("item_id", "store_id", "id AS label")
     by_task = rows_per_task(tables.histories().join(labels).frame, "label")
     assert sum(by_task) == labels.count() and len(by_task) > min(tasks, sum(by_task)) / 2
+
+
+def test_a_very_wide_matrix_is_decoded_a_few_rows_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("demandprep.operators.matrix.readers_per_file", lambda frame: 1)
+    cells = {f"d_{number}": [float(number + row) for row in range(200)] for number in range(1000)}
+    pq.write_table(pa.table({"item_id": list(range(200)), **cells}), tmp_path / "sales_wide.parquet")
+    packed = Tables(spark, str(tmp_path)).sales.pack(list(cells), "sales")
+    assert dict(packed.collect()) == {row: list(range(row, row + 1000)) for row in range(200)}
+    scan = packed._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    batch_rows = "spark.sql.parquet.columnarReaderBatchSize"
+    assert int(scan.relation().sparkSession().conf().get(batch_rows)) < 200 < int(spark.conf.get(batch_rows))
