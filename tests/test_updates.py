@@ -8,11 +8,11 @@ from demandprep.plans import updates
 from demandprep.plans.refresh import LiveFeatures
 from demandprep.queries import updates as jobs
 from demandprep.queries import updates_sql
-from demandprep.schemas import DAY_KEY
+from demandprep.schemas import DAY_KEY, PRICE_KEY
 from demandprep.sources.formats import csv_sink
 from demandprep.sources.inputs import CsvFiles
 from demandprep.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, file_versions, rows_of, run_sql, writes_days_unsorted
+from tests.support import assert_same_rows, bag_of, file_versions, rows_of, run_sql, writes_days_unsorted
 
 
 def current_reports(tables, feed):
@@ -125,3 +125,22 @@ def test_stores_get_their_folders_without_a_sort_of_their_days(odd_tables, folde
     stored.load(odd_tables.histories(), odd_tables.prices)
     assert writes_days_unsorted(executed_plans())
     assert stored.read().count() == odd_tables.sales.cell_count()
+
+
+def test_the_first_load_of_prices_neither_shuffles_nor_sorts_weeks(spark, odd_dir, folder, executed_plans):
+    jobs.price_upsert(spark, odd_dir, folder.path)
+    assert writes_days_unsorted(executed_plans())
+
+
+def test_loaded_prices_have_every_key_once_whatever_its_week_or_price(spark, folder):
+    weeks = f"array(NULL, -33, -1, 0, 31, 32, 201105, 201106, {2**63 - 1}, {-(2**63)})"
+    prices = spark.range(400).where("id % 90 <> 14")
+    prices = prices.selectExpr(
+        "array('S', '', NULL)[id % 3] AS store_id",
+        "array('a', 'b', NULL)[id DIV 3 % 3] AS item_id",
+        f"bigint({weeks}[id % 10]) AS wm_yr_wk",
+        "double(nullif(id % 90 % 7, 3) - 1) AS sell_price",
+    )
+    table = updates.price_table(folder)
+    updates.load_prices(table, prices)
+    assert bag_of(table.read().select(*PRICE_KEY, "sell_price")) == bag_of(prices.distinct())
